@@ -1,0 +1,68 @@
+"""The training jobs on short schedules, to try new data or a new cluster before a full run.
+
+A trial uses every row, the full-size model and all the usual settings. It only stops sooner than the 500 trees or
+100 epochs of the job that it calls.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillcast.plans import end_to_end, networks, trees
+
+TRIAL_ROUNDS = 20
+TRIAL_INTRADAY_EPOCHS = 2
+TRIAL_DAILY_EPOCHS = 4
+
+
+def tactical_gbt_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``tactical_gbt`` with few trees."""
+    return trees.tactical_gbt(spark, data_dir, out_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def strategic_gbt_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``strategic_gbt`` with few trees."""
+    return trees.strategic_gbt(spark, data_dir, out_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def strategic_next_day_forecast_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``strategic_next_day_forecast`` with few trees."""
+    return trees.strategic_next_day_forecast(spark, data_dir, out_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def strategic_gbt_backtest_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``strategic_gbt_backtest`` with few trees."""
+    return trees.strategic_gbt_backtest(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def strategic_gbt_tuning_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``strategic_gbt_tuning`` with few trees."""
+    return trees.strategic_gbt_tuning(spark, data_dir, out_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def strategic_gbt_with_weather_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``strategic_gbt_with_weather`` with few trees."""
+    return trees.strategic_gbt_with_weather(spark, data_dir, out_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def raw_to_daily_forecast_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``raw_to_daily_forecast`` with few trees."""
+    return end_to_end.raw_to_daily_forecast(spark, data_dir, out_dir, max_rounds=TRIAL_ROUNDS)
+
+
+def tactical_recurrent_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``tactical_recurrent`` with few epochs."""
+    return networks.tactical_recurrent(spark, data_dir, out_dir, epochs=TRIAL_INTRADAY_EPOCHS)
+
+
+def tactical_lstm_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``tactical_lstm`` with few epochs."""
+    return networks.tactical_lstm(spark, data_dir, out_dir, epochs=TRIAL_INTRADAY_EPOCHS)
+
+
+def strategic_recurrent_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``strategic_recurrent`` with few epochs."""
+    return networks.strategic_recurrent(spark, data_dir, out_dir, epochs=TRIAL_DAILY_EPOCHS)
+
+
+def recurrent_training_resume_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``recurrent_training_resume`` with few epochs."""
+    return networks.recurrent_training_resume(spark, data_dir, out_dir, epochs=TRIAL_DAILY_EPOCHS)
