@@ -8,16 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How tills write a time: day-month-year hour:minute, like 25-03-2024 09:58, leading zeros optional.
-DAY_FIRST_PATTERN = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\z"
+DAY_FIRST_PATTERN = r"([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{1,2})"
 
 
 def parse_day_first(text: Column) -> Column:
     """The time that a till wrote, or null unless the text is a real day-first time and nothing else."""
-    date = F.substring_index(text, " ", 1)
-    day, year = F.substring_index(date, "-", 1), F.substring_index(date, "-", -1)
-    month = F.substring_index(F.substring_index(date, "-", 2), "-", -1)
-    iso = F.concat_ws(" ", F.concat_ws("-", year, month, day), F.substring_index(text, " ", -1))
-    return F.when(text.rlike(DAY_FIRST_PATTERN), parse_iso(iso))
+    # Any other text matches the second alternative, which leaves just the separators.
+    iso = F.regexp_replace(text, rf"(?s)\A(?:{DAY_FIRST_PATTERN}|.*)\z", "$3-$2-$1 $4")
+    return parse_iso(F.nullif(iso, F.lit("-- ")))
 
 
 def parse_iso(text: Column) -> Column:
@@ -31,14 +29,13 @@ def midnight(time: Column | str) -> Column:
 
 
 def floor_time(time: Column | str, minutes: int) -> Column:
-    """The start of the bin that holds ``time``, with bins of ``minutes`` counted from midnight."""
-    minute_of_day = F.hour(time) * 60 + F.minute(time)
-    return F.timestamp_add("MINUTE", minute_of_day - minute_of_day % minutes, midnight(time))
+    """The start of the bin of ``minutes`` that holds ``time``. Rows with a null time are dropped."""
+    return F.window(time, f"{minutes} minutes")["start"]
 
 
 def hour_start(time: Column | str) -> Column:
-    """The start of the hour that holds ``time``."""
-    return F.timestamp_add("HOUR", F.hour(time), midnight(time))
+    """``floor_time`` to the hour."""
+    return floor_time(time, 60)
 
 
 def week_start(date: Column | str) -> Column:

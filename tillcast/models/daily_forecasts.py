@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import calendar_features
@@ -20,12 +20,17 @@ from tillcast.operators.daily_features import (
 from tillcast.schemas import SHOP_ITEM
 
 
-def forecast_next_day(fact: DataFrame, model: TreeModel) -> DataFrame:
+def next_day_prediction(model: TreeModel, aligned: bool = False) -> Column:
+    """The model's value for a row of ``next_day_rows``; with ``aligned``, from the means as training defines them."""
+    return model.prediction(**{f"roll_mean_{n}": f"aligned_mean_{n}" for n in MEANS if aligned})
+
+
+def forecast_next_day(fact: DataFrame, model: TreeModel, aligned: bool = False) -> DataFrame:
     """The ``prediction`` for the day after each series' last sale; none if the model has no trees."""
     return (
         next_day_table(fact)
         .where(F.lit(bool(model.trees)))
-        .withColumns({"last_sales": F.col("lag_1").cast("bigint"), "prediction": model.prediction()})
+        .withColumns({"last_sales": F.col("lag_1").cast("bigint"), "prediction": next_day_prediction(model, aligned)})
         .select(*SHOP_ITEM, "forecast_date", "last_sales", "prediction")
     )
 

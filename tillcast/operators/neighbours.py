@@ -16,10 +16,10 @@ from tillcast.sources.folders import materialize
 _FINEST_LEVEL = 15
 
 # The walk starts at the finest grid with at most this many occupied cells, and ends once no cell holds more stations.
-_FAN_OUT = 64
+_FAN_OUT = 32
 
-# Covers rounding in the distances, so that a tie is never pruned.
-_SLACK = 1e-9
+# Distances in the walk run straight through a globe of radius 1. The slack keeps rounding from pruning a tie.
+_DIAMETER, _SLACK = 2.0, 1e-9
 
 _POSITION, _AXES = ["lat", "lon"], ("x", "y", "z")
 
@@ -30,12 +30,13 @@ def rank_nearest_stations(shops: DataFrame, stations: DataFrame, count: int) ->
     shops = shops.where(is_on_globe(lat, lon)).select("shop_id", *_POSITION)
     stations = stations.where(is_on_globe(lat, lon)).select("station_id", *_POSITION)
     # Shops at one position share a search, and only the lowest ids at one position can win its tie.
-    sites = shops.select(_POSITION).distinct()
+    sites = shops.select(_POSITION).distinct().withColumns(unit_vector(lat, lon))
     stations = top_per_key(stations, _POSITION, ["station_id"], count).drop("place")
 
     cells = materialize(_summarise_cells(stations))
     first, last = _levels_to_walk(cells)
     starts = [row.cell for row in cells.where(F.col("level") == first).select("cell").collect()]
+    sites = _with_first_radius(sites, cells, last, count)
     reachable = sites.withColumn("cell", F.explode(F.lit(starts).cast("array<bigint>")))
     for level in range(first, last + 1):
         on_level = cells.where(F.col("level") == level)
@@ -77,20 +78,36 @@ def _levels_to_walk(cells: DataFrame) -> tuple[int, int]:
     return first, max(first, last)
 
 
-def _prune(site_cells: DataFrame, count: int) -> DataFrame:
-    """Keep the cells that can hold one of their site's ``count`` nearest stations."""
-    closest = farthest = F.lit(0.0)
-    for axis, own in unit_vector(F.col("lat"), F.col("lon")).items():
-        below, above = F.col(f"low_{axis}") - own, own - F.col(f"high_{axis}")
-        closest += F.pow(F.greatest(below, above, F.lit(0.0)), 2)
-        farthest += F.pow(F.least(below, above), 2)
+def _with_first_radius(sites: DataFrame, cells: DataFrame, last_level: int, count: int) -> DataFrame:
+    """Add a ``_radius`` from the cells around each site that hold enough stations, so that coarse levels prune too."""
+    around = sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(last_level))))
+    around = around.withColumn("cell", _cell(F.col("level")))
+    full_enough = around.join(cells.where(F.col("stations") >= count), ["level", "cell"], "left")
+    reach = F.when(F.col("stations").isNotNull(), _box_distances()["_farthest"])
+    return full_enough.groupBy(*sites.columns).agg(F.least(F.min(reach), F.lit(_DIAMETER)).alias("_radius"))
+
 
+def _prune(site_cells: DataFrame, count: int) -> DataFrame:
+    """Keep the cells that can hold one of their site's ``count`` nearest stations, and tighten its ``_radius``."""
+    in_reach = F.col("_closest") <= F.col("_radius") + _SLACK
     outwards = Window.partitionBy(_POSITION).orderBy("_farthest")
+    enough = F.sum("stations").over(outwards.rowsBetween(Window.unboundedPreceding, 0)) >= count
     whole_site = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        site_cells.withColumns({"_closest": F.sqrt(closest), "_farthest": F.sqrt(farthest)})
-        .withColumn("_enough", F.sum("stations").over(outwards) >= count)
-        .withColumn("_radius", F.min(F.when(F.col("_enough"), F.col("_farthest"))).over(whole_site))
-        .where(F.col("_radius").isNull() | (F.col("_closest") <= F.col("_radius") + _SLACK))
-        .select(*_POSITION, "cell")
+        site_cells.withColumns(_box_distances())
+        .where(in_reach)
+        .withColumn("_bound", F.when(enough, F.col("_farthest")))
+        .withColumn("_radius", F.least("_radius", F.min("_bound").over(whole_site)))
+        .where(in_reach)
+        .select(*_POSITION, *_AXES, "_radius", "cell")
     )
+
+
+def _box_distances() -> dict[str, Column]:
+    """The straight distances from a site to the ``_closest`` and the ``_farthest`` point of a cell's box."""
+    closest = farthest = F.lit(0.0)
+    for axis in _AXES:
+        below, above = F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")
+        closest += F.pow(F.greatest(below, above, F.lit(0.0)), 2)
+        farthest += F.pow(F.least(below, above), 2)
+    return {"_closest": F.sqrt(closest), "_farthest": F.sqrt(farthest)}

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.series import Series, block_rows
+from tillcast.operators.series import BLOCK, Series, block_rows
 
 
 def share_of(total: int, fraction: float) -> int:
@@ -25,9 +25,9 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     table = Series((), order_by).cut_to_fit(rows)
     starts = _block_starts(rows, table)
     offsets = F.from_json(F.lit(str(starts)), "array<bigint>")
-    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*order_by))
-    position = F.get(offsets, "_block") + in_block + (start - 1)
-    return rows.withColumn("_block", table.block(rows)).withColumn(name, position).drop("_block"), starts[-1]
+    in_block = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order_by))
+    position = F.get(offsets, BLOCK) + in_block + (start - 1)
+    return table.with_block(rows).withColumn(name, position).drop(BLOCK), starts[-1]
 
 
 def place_after_share(rows: DataFrame, order_by: Sequence[str], fraction: float) -> Column:
@@ -40,7 +40,7 @@ def place_after_share(rows: DataFrame, order_by: Sequence[str], fraction: float)
     position = share_of(starts[-1], fraction)
     while table.cuts:
         block = bisect_right(starts, position) - 1
-        rows, position = rows.where(table.block(rows) == block), position - starts[block]
+        rows, position = table.with_block(rows).where(F.col(BLOCK) == block).drop(BLOCK), position - starts[block]
         if position < 2 * block_rows(rows.sparkSession):
             break
         table = table.cut_to_fit(rows)
@@ -65,5 +65,5 @@ def _block_starts(rows: DataFrame, table: Series) -> list[int]:
     """The number of rows before each block, and last the number of all rows."""
     if not table.cuts:
         return [0, rows.count()]
-    sizes = dict(rows.groupBy(table.block(rows)).count().collect())
+    sizes = dict(table.with_block(rows).groupBy(BLOCK).count().collect())
     return list(accumulate((sizes.get(block, 0) for block in range(len(table.cuts) + 1)), initial=0))

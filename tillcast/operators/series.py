@@ -27,7 +27,7 @@ DEFAULT_BLOCK_ROWS = 100_000
 MAX_BLOCKS = 32_768
 _DRAWS_PER_BLOCK = 8
 
-_BLOCK = "_block"
+BLOCK = "_block"
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -74,17 +74,17 @@ class Series:
         if not self.cuts:
             return rows.withColumns(columns(self._window()))
         # Both branches below read this one shuffle.
-        blocks = rows.withColumn(_BLOCK, self.block(rows)).repartition(*self.keys, _BLOCK)
-        in_block = self._window(_BLOCK)
-        near_end = F.lag(_BLOCK, reach).over(in_block).isNull() | F.lead(_BLOCK, reach).over(in_block).isNull()
-        feeds_end = F.lag(_BLOCK, 2 * reach).over(in_block).isNull() | F.lead(_BLOCK, 2 * reach).over(in_block).isNull()
+        blocks = self.with_block(rows).repartition(*self.keys, BLOCK)
+        in_block = self._window(BLOCK)
+        near_end = F.lag(BLOCK, reach).over(in_block).isNull() | F.lead(BLOCK, reach).over(in_block).isNull()
+        feeds_end = F.lag(BLOCK, 2 * reach).over(in_block).isNull() | F.lead(BLOCK, 2 * reach).over(in_block).isNull()
         blocks = with_column_once(blocks, "_is_cut", self._is_cut(rows))
 
         inner = blocks.withColumns({**columns(in_block), "_at_seam": F.col("_is_cut") & near_end})
         seams = blocks.where("_is_cut").withColumns({"_at_seam": near_end, "_needed": feeds_end}).where("_needed")
         seams = seams.drop("_needed").withColumns(columns(self._window()))
         mended = inner.where(~F.col("_at_seam")).unionByName(seams.where("_at_seam"))
-        return mended.drop(_BLOCK, "_is_cut", "_at_seam")
+        return mended.drop(BLOCK, "_is_cut", "_at_seam")
 
     def with_running(
         self,
@@ -100,30 +100,53 @@ class Series:
         """
         if not self.cuts:
             return rows.withColumn(name, aggregate(value).over(_up_to(self._window(), 0)))
-        blocks = with_column_once(rows, _BLOCK, self.block(rows))
-        totals = blocks.where(self._is_cut(rows)).groupBy(*self.keys, _BLOCK).agg(aggregate(value).alias("_total"))
-        earlier = _up_to(Window.partitionBy(*self.keys).orderBy(_BLOCK), -1)
-        stretch = F.struct(*self.keys, _BLOCK)
+        blocks = self.with_block(rows)
+        totals = blocks.where(self._is_cut(rows)).groupBy(*self.keys, BLOCK).agg(aggregate(value).alias("_total"))
+        earlier = _up_to(Window.partitionBy(*self.keys).orderBy(BLOCK), -1)
+        stretch = F.struct(*self.keys, BLOCK)
         carried = totals.select(stretch.alias("_stretch"), aggregate(F.col("_total")).over(earlier).alias("_carried"))
 
         own, before = F.col(name), F.col("_carried")
         return (
-            blocks.withColumn(name, aggregate(value).over(_up_to(self._window(_BLOCK), 0)))
+            blocks.withColumn(name, aggregate(value).over(_up_to(self._window(BLOCK), 0)))
             # At most two rows per cut.
             .join(F.broadcast(carried), stretch == F.col("_stretch"), "left")
             .withColumn(name, F.when(before.isNull(), own).otherwise(combine(before, own)))
-            .drop(_BLOCK, "_stretch", "_carried")
+            .drop(BLOCK, "_stretch", "_carried")
         )
 
-    def block(self, rows: DataFrame) -> Column:
-        """Each row's block: the number of cuts at or before its place, by binary search."""
-        cuts, place = self.places_literal(rows, self.cuts), self.place()
-        strides = [2**power for power in reversed(range(max(1, len(self.cuts).bit_length())))]
+    def join_groups(self, rows: DataFrame, groups: DataFrame, *leading: str) -> DataFrame:
+        """Join ``rows`` to ``groups``, which has one row per keys and ``leading`` order columns.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        A group that holds several cuts is salted: its row is copied once per cut, and its members are dealt among
+        the copies.
+        """
+        coarse, on = self.ordered_by(*leading), [*self.keys, *leading]
+        cuts_inside = [list(cuts) for _, cuts in groupby(self.cuts, key=lambda cut: [cut[name] for name in on])]
+        large = [cuts for cuts in cuts_inside if len(cuts) > 1]
+        if not large:
+            return rows.join(groups, on)
+        # At most one row per two cuts.
+        places = coarse.places_literal(rows, [cut for cuts in large for cut in cuts])
+        sizes = F.broadcast(rows.sparkSession.tvf.explode(places).groupBy("col").count().toDF("_group", "_copies"))
+        is_large, copies = coarse.place() == F.col("_group"), F.coalesce("_copies", F.lit(1))
+
+        dealt = rows.join(sizes, is_large, "left").withColumn("_salt", F.pmod(F.xxhash64(*self.order_by), copies))
+        copied = groups.join(sizes, is_large, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        return dealt.join(copied, [*on, "_salt"]).drop("_group", "_copies", "_salt")
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``BLOCK``: the number of cuts at or before a row's place.
+
+        The binary search takes one projection per halving, which keeps it in generated code. Written as a lambda
+        over an array it is interpreted, and twenty times slower.
+        """
+        rows, passed = rows.withColumns({"_place": self.place(), "_passed": F.lit(0)}), F.col("_passed")
+        for power in reversed(range(len(self.cuts).bit_length())):
+            middles = self.places_literal(rows, self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            beyond = F.when(F.get(middles, passed) <= F.col("_place"), 1).otherwise(0)
+            rows = rows.withColumn("_passed", 2 * passed + beyond)
+        return with_column_once(rows, BLOCK, passed).drop("_place", "_passed")
 
     def place(self) -> Column:
         """Each row's place, as a struct that compares in series order."""
@@ -153,7 +176,7 @@ class Series:
             return F.lit(True)
         only_keys = self.ordered_by()
         cut_keys, own = only_keys.places_literal(rows, self.cuts), only_keys.place()
-        return own.eqNullSafe(F.get(cut_keys, F.col(_BLOCK) - 1)) | own.eqNullSafe(F.get(cut_keys, _BLOCK))
+        return own.eqNullSafe(F.get(cut_keys, F.col(BLOCK) - 1)) | own.eqNullSafe(F.get(cut_keys, BLOCK))
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

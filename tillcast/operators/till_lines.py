@@ -30,7 +30,7 @@ def untimed_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_failed_checks(lines: DataFrame, shops: DataFrame) -> DataFrame:
-    """Add ``reasons``, the names of all the checks that a line fails."""
+    """Add ``reasons``, the names of all the checks that a line fails; null if it passes them all."""
     time = F.col("date_time")
     failures = {
         "no_time": time.isNull(),
@@ -40,7 +40,8 @@ def with_failed_checks(lines: DataFrame, shops: DataFrame) -> DataFrame:
         "bad_day_kind": recode(F.col("weekday_weekend"), DAY_KINDS).isNull(),
         "unknown_shop": F.col("_known").isNull(),
     }
-    reasons = F.array_compact(F.array(*[F.when(failed, reason) for reason, failed in failures.items()]))
+    listed = F.concat_ws(",", *[F.when(failed, reason) for reason, failed in failures.items()])
+    reasons = F.split(F.nullif(listed, F.lit("")), ",")
     known = shops.select("shop_id", F.lit(True).alias("_known"))
     return with_sale_time(lines).join(known, "shop_id", "left").select(*lines.columns, reasons.alias("reasons"))
 

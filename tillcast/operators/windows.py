@@ -1,32 +1,32 @@
-"""Lags, rolling means and targets of ``sales``. Offsets count rows, never time: series hold no zeros."""
+"""Lags, rolling means and targets of ``sales``.
+
+Offsets count rows, never time, and a mean is null unless all its values exist.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tillcast.functions.values import mean_of
 from tillcast.operators.series import Series
 
 
 def add_history(counts: DataFrame, series: Series, lags: Sequence[int], means: Sequence[int] = ()) -> DataFrame:
     """Add ``lag_k``, the sales k rows earlier, and ``roll_mean_n``, their mean over the n previous rows."""
-
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        return {
-            **{f"lag_{k}": F.lag("sales", k).over(window).cast("double") for k in lags},
-            **{f"roll_mean_{n}": _mean_if_full("sales", window, -n, -1) for n in means},
-        }
-
-    return series.with_columns(counts, max([*lags, *means]), columns)
+    looked_back, earlier = _look_back(counts, series, "sales", max([*lags, *means]))
+    return looked_back.select(
+        *counts.columns,
+        *[earlier[k - 1].cast("double").alias(f"lag_{k}") for k in lags],
+        *[mean_of(earlier[:n]).alias(f"roll_mean_{n}") for n in means],
+    )
 
 
 def add_interleaved_means(counts: DataFrame, series: Series, means: Sequence[int]) -> DataFrame:
     """Add ``roll_mean_n``, the mean of ``lag_1`` over the last n rows of a series in which items mix."""
-
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        return {f"roll_mean_{n}": _mean_if_full("lag_1", window, 1 - n, 0) for n in means}
-
-    return series.with_columns(counts, max(means), columns)
+    looked_back, earlier = _look_back(counts, series, "lag_1", max(means) - 1)
+    values = [F.col("lag_1"), *earlier]
+    return looked_back.select(*counts.columns, *[mean_of(values[:n]).alias(f"roll_mean_{n}") for n in means])
 
 
 def add_target(rows: DataFrame, series: Series, horizon: int) -> DataFrame:
@@ -37,6 +37,11 @@ def add_target(rows: DataFrame, series: Series, horizon: int) -> DataFrame:
     return labelled.where(F.col("target").isNotNull())
 
 
-def _mean_if_full(value: str, window: WindowSpec, first: int, last: int) -> Column:
-    frame = window.rowsBetween(first, last)
-    return F.when(F.count(value).over(frame) == last - first + 1, F.avg(value).over(frame))
+def _look_back(rows: DataFrame, series: Series, value: str, reach: int) -> tuple[DataFrame, list[Column]]:
+    """Add ``value`` as it was 1 to ``reach`` rows earlier. Means of these cost less than a sliding frame each."""
+    offsets = {f"_earlier_{k}": k for k in range(1, reach + 1)}
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(value, k).over(window) for name, k in offsets.items()}
+
+    return series.with_columns(rows, reach, columns), [F.col(name) for name in offsets]

@@ -26,7 +26,7 @@ from tillcast.schemas import ITEM_DICTIONARY
 from tillcast.session import concurrently
 from tillcast.sources.folders import Folder, output_folder
 from tillcast.sources.stages import Stages
-from tillcast.sources.tables import locate_table, read_table, read_tables
+from tillcast.sources.tables import locate_table, read_table, read_tables, spread
 
 CONTEXT_TABLES = ("shops", "weather_hourly", "holidays")
 TRAINING_TABLES = (
@@ -101,7 +101,7 @@ class _Run:
 
     def enrich(self) -> None:
         """The stages that lead to the fact table."""
-        raw = read_table(self.spark, self.data_dir, "till_lines", spread=True)
+        raw = spread(read_table(self.spark, self.data_dir, "till_lines"))
         lines, context = timed_lines(raw), read_tables(self.spark, self.data_dir, *CONTEXT_TABLES)
 
         def write_dictionary() -> None:

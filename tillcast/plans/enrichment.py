@@ -13,31 +13,39 @@ from tillcast.operators.enrichment import (
     join_last_known_weather,
     repeated_hours,
 )
+from tillcast.operators.holidays import HolidayMatch
 from tillcast.operators.till_lines import timed_lines, untimed_lines
 from tillcast.schemas import ITEM_DICTIONARY
 from tillcast.session import concurrently
 from tillcast.sources.csv_files import write_csv
 from tillcast.sources.folders import Folder, output_folder
 from tillcast.sources.store import Store, Table
-from tillcast.sources.tables import read_table, read_tables
+from tillcast.sources.tables import read_table, read_tables, spread
 
 STORED_ITEMS = Table("items", ITEM_DICTIONARY)
 
 
-def enrich_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False) -> DataFrame:
+def enrich_sales(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    holiday_match: HolidayMatch = "month_day",
+) -> DataFrame:
     """Build the fact table: till lines with hourly weather, a holiday flag and item numbers.
 
     It is written with its dictionary under the names that the feature jobs read, so ``out_dir`` can be their
     ``data_dir``. Lines without a valid time are set aside, or with ``strict`` fail the job before it writes.
     """
-    out, raw = output_folder(spark, out_dir, "enrich_sales"), read_table(spark, data_dir, "till_lines", spread=True)
+    out, raw = output_folder(spark, out_dir, "enrich_sales"), spread(read_table(spark, data_dir, "till_lines"))
     context = read_tables(spark, data_dir, "shops", "weather_hourly", "holidays")
     if strict:
         reject_any(untimed_lines(raw), "some till lines have no valid date_time")
     dictionary, _ = concurrently(
         spark, lambda: _export(number_items(timed_lines(raw)), out), lambda: quarantine_untimed(raw, out)
     )
-    return write_csv(build_fact(timed_lines(raw), *context, dictionary), out / "sales_history.csv")
+    return write_csv(build_fact(timed_lines(raw), *context, dictionary, holiday_match), out / "sales_history.csv")
 
 
 def item_dictionary_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +74,7 @@ def fact_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, out_dir, "fact_csv_round_trip")
     fact, dictionary = concurrently(
         spark,
-        lambda: write_csv(read_table(spark, data_dir, "sales_history", spread=True), out / "sales_history.csv"),
+        lambda: write_csv(spread(read_table(spark, data_dir, "sales_history")), out / "sales_history.csv"),
         lambda: _export(read_table(spark, data_dir, "item_dictionary"), out),
     )
     return name_items(fact, dictionary)

@@ -12,7 +12,7 @@ from tillcast.operators.sketches import (
     weekly_receipt_sketches,
 )
 from tillcast.sources.folders import output_folder
-from tillcast.sources.tables import read_fact, read_table
+from tillcast.sources.tables import read_fact, read_table, spread
 
 
 def approx_item_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Compare the spread of each weather feature month by month, to spot drift between training and holdout."""
-    return weather_quantiles(read_table(spark, data_dir, "sales_history", spread=True), percents)
+    return weather_quantiles(spread(read_table(spark, data_dir, "sales_history")), percents)
 
 
 def approx_best_sellers(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.daily_forecasts import forecast_days_ahead
+from tillcast.models.daily_forecasts import forecast_days_ahead, next_day_prediction
 from tillcast.models.network import Network, batch_losses
 from tillcast.models.network_training import DAILY_SCHEDULE, INTRADAY_SCHEDULE, fine_tune
 from tillcast.models.tree_model import CURVE_SCHEMA, TreeModel
@@ -40,8 +40,8 @@ def saved_trees_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
         *SHOP_ITEM,
         "item",
         "forecast_date",
-        model.prediction().alias("prediction"),
-        model.prediction(roll_mean_3="aligned_mean_3", roll_mean_7="aligned_mean_7").alias("aligned_prediction"),
+        next_day_prediction(model).alias("prediction"),
+        next_day_prediction(model, aligned=True).alias("aligned_prediction"),
     )
 
 

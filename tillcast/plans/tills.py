@@ -15,7 +15,7 @@ from tillcast.operators.till_lines import (
 from tillcast.session import concurrently
 from tillcast.sources.folders import output_folder
 from tillcast.sources.store import Store
-from tillcast.sources.tables import read_table
+from tillcast.sources.tables import read_table, spread
 from tillcast.sources.uploads import audit_uploads, bad_lines, checked_lines, current_uploads, good_lines
 
 
@@ -47,8 +47,8 @@ def daily_sales_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 def till_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Divide the raw lines into a clean table and a quarantine, and report every failed check."""
     out = output_folder(spark, out_dir, "till_line_quarantine")
-    lines = read_table(spark, data_dir, "till_lines", spread=True)
-    checked, passes = with_failed_checks(lines, read_table(spark, data_dir, "shops")), F.array_size("reasons") == 0
+    lines = spread(read_table(spark, data_dir, "till_lines"))
+    checked, passes = with_failed_checks(lines, read_table(spark, data_dir, "shops")), F.col("reasons").isNull()
     failed, _ = concurrently(
         spark,
         lambda: (out / "quarantine/failed_lines.parquet").write_parquet(checked.where(~passes)),

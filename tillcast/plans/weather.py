@@ -27,7 +27,7 @@ from tillcast.sources.replies import (
     unusable,
 )
 from tillcast.sources.store import Store
-from tillcast.sources.tables import read_table, read_tables
+from tillcast.sources.tables import read_table, read_tables, spread
 
 
 def station_choice(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -84,7 +84,7 @@ def weather_backfill_resume(spark: SparkSession, data_dir: str, *, days: int = C
 
 def response_audit(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Judge every hourly reply as failed, malformed, empty or ok. ``strict`` fails on any status other than 200."""
-    replies = hourly_replies(read_table(spark, data_dir, "responses", spread=True))
+    replies = hourly_replies(spread(read_table(spark, data_dir, "responses")))
     if strict:
         failed = replies.where(F.col("status_code") != HTTP_OK).select("response_id", "status_code", "body")
         reject_any(failed, "the weather service refused some requests")
@@ -108,6 +108,6 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parse_and_quarantine(spark: SparkSession, data_dir: str, out: Folder) -> DataFrame:
     """Parse each hourly reply once, and set the failed and malformed ones aside."""
-    replies = materialize(hourly_replies(read_table(spark, data_dir, "responses", spread=True)))
+    replies = materialize(hourly_replies(spread(read_table(spark, data_dir, "responses"))))
     (out / "quarantine/weather_replies.parquet").write_parquet(unusable(replies))
     return replies

@@ -1,10 +1,13 @@
 """The input tables of a data folder, checked against their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillcast.errors import SchemaError
 from tillcast.schemas import INPUT_TABLES
+from tillcast.session import concurrently
 from tillcast.sources.csv_files import read_csv_by_name
 from tillcast.sources.folders import Folder
 
@@ -18,24 +21,16 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> Folder:
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """The declared columns of an input table.
-
-    ``spread`` is for jobs that parse or format every row: a table too small to give each core a split is dealt out
-    by its first column. Larger tables are never shuffled for it.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The declared columns of an input table."""
     source, schema = locate_table(spark, data_dir, name), INPUT_TABLES[name]
     stored = read_csv_by_name(source, schema) if source.path.endswith(".csv") else spark.read.parquet(source.path)
-    table = check_schema(stored, schema, name)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and table.rdd.getNumPartitions() < cores:
-        return table.repartition(cores, schema.names[0])
-    return table
+    return check_schema(stored, schema, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """``read_table`` for several tables."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +38,16 @@ def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_history")
 
 
+def spread(table: DataFrame, splits_per_core: int = 1) -> DataFrame:
+    """Deal a table out by its first column if it has too few splits to keep all cores parsing or formatting it.
+
+    Large tables have enough splits, and are never shuffled for this.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = table.rdd.getNumPartitions() < cores * splits_per_core
+    return table.repartition(cores, table.columns[0]) if is_small else table
+
+
 def check_schema(table: DataFrame, schema: StructType, name: str) -> DataFrame:
     """Keep the declared columns, or raise ``SchemaError`` listing those that are absent or of another type."""
     found = dict(table.dtypes)

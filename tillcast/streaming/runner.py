@@ -11,7 +11,7 @@ from tillcast.operators.ordering import in_arrival_order
 from tillcast.schemas import INPUT_TABLES
 from tillcast.sources.folders import Folder
 from tillcast.sources.store import Store, Table
-from tillcast.sources.tables import read_table
+from tillcast.sources.tables import read_table, spread
 
 REPLAY_BATCHES = 3
 
@@ -48,7 +48,8 @@ class StreamJob:
 
     def replay(self, data_dir: str, out: Folder, batches: int = REPLAY_BATCHES) -> Store:
         """Feed a stored table to the stream in order of arrival. A later call feeds it only the rows added since."""
-        rows, landing, receipts = read_table(out.spark, data_dir, self.source), out / "landing", out / "deliveries"
+        rows = spread(read_table(out.spark, data_dir, self.source), splits_per_core=batches)
+        landing, receipts = out / "landing", out / "deliveries"
         arrival, delivered = rows.columns[0], receipts.count_published()
         if delivered:
             rows = rows.where(F.col(arrival) > (receipts / f"{delivered - 1}.json").read_json())
