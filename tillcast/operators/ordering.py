@@ -41,7 +41,7 @@ def place_after_share(rows: DataFrame, order_by: Sequence[str], fraction: float)
     while table.cuts:
         block = bisect_right(starts, position) - 1
         rows, position = table.with_block(rows).where(F.col(BLOCK) == block).drop(BLOCK), position - starts[block]
-        if position < 2 * block_rows(rows.sparkSession):
+        if starts[block + 1] - starts[block] < 3 * block_rows(rows.sparkSession):
             break
         table = table.cut_to_fit(rows)
         starts = _block_starts(rows, table)

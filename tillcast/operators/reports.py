@@ -71,3 +71,14 @@ def baseline_errors(test_rows: DataFrame) -> DataFrame:
         mean_squared_error("sales", "prediction").alias("mse"),
     )
     return errors.withColumn("rmse", F.sqrt("mse"))
+
+
+def item_errors(scored: DataFrame) -> DataFrame:
+    """Per item of scored daily rows: the ``bias`` (above 0 means too much baked), and the error beside a weekly mean's."""
+    return scored.groupBy("item_id").agg(
+        F.count("*").alias("test_rows"),
+        F.sum("sales").alias("sales"),
+        F.avg(F.col("prediction") - F.col("sales")).alias("bias"),
+        mean_absolute_error("sales", "prediction").alias("mae"),
+        mean_absolute_error("sales", "roll_mean_7").alias("weekly_mean_mae"),
+    )

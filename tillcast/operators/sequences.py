@@ -6,7 +6,8 @@ Sales are counted per bin or day first, so even a shop that never closes has at
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.counts import sales_by_bin, sales_by_day
+from tillcast.operators.counts import latest_counts, sales_by_bin, sales_by_day
+from tillcast.schemas import SHOP
 
 # Inputs and outputs of a sample: ten-minute bins for the intraday network, selling days for the daily one.
 INTRADAY_INPUTS, INTRADAY_OUTPUTS = 12, 3
@@ -60,7 +61,26 @@ def daily_samples(fact: DataFrame) -> DataFrame:
     return samples.withColumnsRenamed({"sale_date": "first_date", "target_start": "target_date"})
 
 
-def latest_inputs(recent_counts: DataFrame, inputs: int) -> DataFrame:
-    """The rows of ``latest_counts`` that have all ``inputs`` counts, with those as ``x``."""
-    full = recent_counts.where(F.array_size("recent") == inputs)
-    return full.withColumn("x", F.col("recent.sales").cast("array<float>"))
+def recent_bins(fact: DataFrame) -> DataFrame:
+    """Each shop's ``recent`` ten-minute totals: all that its intraday forecast depends on."""
+    return latest_counts(sales_by_bin(fact), SHOP, "bin_start", INTRADAY_INPUTS)
+
+
+def next_bins_inputs(recent: DataFrame) -> DataFrame:
+    """The ``last_bin`` and the input ``x`` of each shop of ``recent_bins`` that has enough of them."""
+    return _with_input(recent, INTRADAY_INPUTS).select("shop_id", F.array_max("recent.bin_start").alias("last_bin"), "x")
+
+
+def next_day_inputs(fact: DataFrame) -> DataFrame:
+    """The input ``x`` of each shop with enough selling days, with the dates that it spans and its sum."""
+    return _with_input(latest_counts(sales_by_day(fact), SHOP, "sale_date", DAILY_INPUTS), DAILY_INPUTS).select(
+        "shop_id",
+        F.array_min("recent.sale_date").alias("first_date"),
+        F.array_max("recent.sale_date").alias("last_date"),
+        F.aggregate("recent.sales", F.lit(0).cast("bigint"), lambda total, sales: total + sales).alias("input_sales"),
+        "x",
+    )
+
+
+def _with_input(recent: DataFrame, inputs: int) -> DataFrame:
+    return recent.where(F.array_size("recent") == inputs).withColumn("x", F.col("recent.sales").cast("array<float>"))

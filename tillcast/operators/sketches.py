@@ -78,7 +78,8 @@ def heavy_hitters(lines: DataFrame, share: float, tolerance: float) -> DataFrame
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .agg(units_sold(), F.call_function("approx_top_k_accumulate", F.col("item"), counters).alias("summary"))
     )
-    merged = partial.agg(
+    # Without a grouping key, Spark would try to merge the empty summary of an empty partition, and fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("sales").alias("total_sales"),
         F.call_function("approx_top_k_combine", F.col("summary"), counters).alias("summary"),
     )

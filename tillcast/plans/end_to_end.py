@@ -1,11 +1,11 @@
-"""Jobs that go all the way from raw till lines. Started again on the same folders, they skip their finished stages.
+"""Jobs that go all the way from raw input. Started again on the same folders, they skip their finished stages.
 
 Each stage reads what earlier ones wrote, so a restarted run and an unbroken one take the same path.
 """
 
 import logging
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +18,21 @@ from tillcast.operators.daily_features import daily_training_table
 from tillcast.operators.dictionary import name_items, number_items
 from tillcast.operators.enrichment import build_fact
 from tillcast.operators.intraday_features import line_features
+from tillcast.operators.ordering import number_rows
 from tillcast.operators.sequences import daily_samples, intraday_samples
 from tillcast.operators.splits import in_split
 from tillcast.operators.till_lines import timed_lines
 from tillcast.plans.enrichment import quarantine_untimed
-from tillcast.schemas import ITEM_DICTIONARY
+from tillcast.plans.holidays import holiday_calendar_extract
+from tillcast.plans.tills import till_file_ingest
+from tillcast.plans.weather import station_choice, weather_backfill
 from tillcast.session import concurrently
 from tillcast.sources.folders import Folder, output_folder
 from tillcast.sources.stages import Stages
-from tillcast.sources.tables import locate_table, read_table, read_tables, spread
+from tillcast.sources.tables import locate_table, read_tables, spread
 
-CONTEXT_TABLES = ("shops", "weather_hourly", "holidays")
+RAW_INPUTS = ("till_lines", "shops", "weather_hourly", "holidays")
+LANDED_INPUTS = ("till_files", "shops", "responses")
 TRAINING_TABLES = (
     "sales_fact",
     "item_dictionary",
@@ -42,16 +46,37 @@ TRAINING_TABLES = (
 log = logging.getLogger(__name__)
 
 
+def landed_to_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a fact table and its dictionary from nothing but what has landed: till uploads and web replies.
+
+    Stations, weather and holidays all come from the replies, and lines are numbered from 1 in file order.
+    """
+    run = _Run(data_dir, LANDED_INPUTS, output_folder(spark, out_dir, "landed_to_sales_fact"))
+
+    def numbered_lines() -> DataFrame:
+        ingested = till_file_ingest(spark, data_dir, run.out.path)
+        return number_rows(ingested, ["file_id", "file_line"], "line_no", start=1)[0]
+
+    prepared = concurrently(
+        spark,
+        lambda: run.table("numbered_lines", numbered_lines),
+        lambda: run.table("chosen_stations", station_choice, spark, data_dir),
+        lambda: run.table("weather_hourly", weather_backfill, spark, data_dir, run.out.path),
+        lambda: run.table("holidays", holiday_calendar_extract, spark, data_dir, run.out.path),
+    )
+    return run.enrich(*prepared)
+
+
 def raw_to_training_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact table, its dictionary and every training table, and report the size of each."""
-    run = _Run(data_dir, output_folder(spark, out_dir, "raw_to_training_tables"))
-    run.enrich()
+    run = _Run(data_dir, RAW_INPUTS, output_folder(spark, out_dir, "raw_to_training_tables"))
+    fact = run.enrich_raw_lines()
     concurrently(
         spark,
-        partial(run.derive, "tactical_features", line_features),
-        partial(run.derive, "tactical_sequences", intraday_samples),
-        partial(run.derive, "strategic_sequences", daily_samples),
-        partial(run.stages.run, "strategic_features", run.write_daily_features),
+        lambda: run.table("tactical_features", line_features, fact),
+        lambda: run.table("tactical_sequences", intraday_samples, fact),
+        lambda: run.table("strategic_sequences", daily_samples, fact),
+        lambda: run.daily_features(fact),
     )
 
     def size(name: str) -> DataFrame:
@@ -66,62 +91,63 @@ def raw_to_daily_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
     """Write the fact table, its dictionary, daily features, a trained model and next-day forecasts by item name."""
-    run = _Run(data_dir, output_folder(spark, out_dir, "raw_to_daily_forecast"), max_rounds=max_rounds)
+    run = _Run(data_dir, RAW_INPUTS, output_folder(spark, out_dir, "raw_to_daily_forecast"), max_rounds=max_rounds)
+    fact = run.enrich_raw_lines()
+    rows = run.daily_features(fact)
 
     def write_model() -> dict:
-        rows = run.read("strategic_train").unionByName(run.read("strategic_test"))
         fit = fit_daily_trees(rows, max_rounds=max_rounds)
         fit.save(run.out / "model")
         return {"holdout_mae": fit.holdout_error}
 
-    def forecast(fact: DataFrame) -> DataFrame:
+    def forecasts() -> DataFrame:
         named = name_items(forecast_next_day(fact, TreeModel.load(run.out / "model")), run.read("item_dictionary"))
         return named.select("shop_id", "item", "item_id", "forecast_date", "last_sales", "prediction")
 
-    run.enrich()
-    run.stages.run("strategic_features", run.write_daily_features)
     log.info("holdout mean absolute error: %s", run.stages.run("model", write_model)["holdout_mae"])
-    run.derive("forecasts", forecast)
-    return run.read("forecasts")
+    return run.table("forecasts", forecasts)
 
 
 class _Run:
-    """The folders of one run, and the stages that both jobs have."""
+    """The output folder of one run, and the stages that the jobs share."""
 
-    def __init__(self, data_dir: str, out: Folder, **settings):
+    def __init__(self, data_dir: str, inputs: Sequence[str], out: Folder, **settings):
         self.spark, self.data_dir, self.out = out.spark, data_dir, out
-        inputs = [locate_table(self.spark, data_dir, name).signature() for name in ("till_lines", *CONTEXT_TABLES)]
-        self.stages = Stages(out, [inputs, settings])
+        self.stages = Stages(out, [[locate_table(self.spark, data_dir, name).signature() for name in inputs], settings])
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet((self.out / f"{name}.parquet").path)
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        (self.out / f"{name}.parquet").write_parquet(rows)
-
-    def enrich(self) -> None:
-        """The stages that lead to the fact table."""
-        raw = spread(read_table(self.spark, self.data_dir, "till_lines"))
-        lines, context = timed_lines(raw), read_tables(self.spark, self.data_dir, *CONTEXT_TABLES)
-
-        def write_dictionary() -> None:
-            self.write("item_dictionary", number_items(lines).select(*ITEM_DICTIONARY.names))
+    def table(self, name: str, build: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """A stage that writes ``build(*arguments)``. Returns the table as written, now or by an earlier attempt."""
+        self.stages.run(name, lambda: self._write(name, build(*arguments)))
+        return self.read(name)
 
-        def write_fact() -> None:
-            self.write("sales_fact", build_fact(lines, *context, self.read("item_dictionary")))
+    def enrich(self, lines: DataFrame, shops: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+        """The stages that write the dictionary and the fact table."""
+        dictionary = self.table("item_dictionary", number_items, lines)
+        return self.table("sales_fact", build_fact, lines, shops, weather, holidays, dictionary)
 
-        concurrently(
+    def enrich_raw_lines(self) -> DataFrame:
+        """``enrich`` for the stored till lines, with a stage that sets those without a valid time aside."""
+        raw, *context = read_tables(self.spark, self.data_dir, *RAW_INPUTS)
+        fact, _ = concurrently(
             self.spark,
-            partial(self.stages.run, "quarantine", partial(quarantine_untimed, raw, self.out)),
-            partial(self.stages.run, "item_dictionary", write_dictionary),
+            lambda: self.enrich(timed_lines(spread(raw)), *context),
+            lambda: self.stages.run("quarantine", lambda: quarantine_untimed(raw, self.out)),
         )
-        self.stages.run("sales_fact", write_fact)
+        return fact
 
-    def derive(self, name: str, from_fact: Callable[[DataFrame], DataFrame]) -> None:
-        """A stage that writes one table from the written fact table."""
-        self.stages.run(name, lambda: self.write(name, from_fact(self.read("sales_fact"))))
+    def daily_features(self, fact: DataFrame) -> DataFrame:
+        """The stage that writes the train and test parts of the daily training table. Returns both as one."""
 
-    def write_daily_features(self) -> None:
-        rows = daily_training_table(self.read("sales_fact"))
-        for split in ("train", "test"):
-            self.write(f"strategic_{split}", rows.where(in_split(split)))
+        def write_parts() -> None:
+            rows = daily_training_table(fact)
+            for split in ("train", "test"):
+                self._write(f"strategic_{split}", rows.where(in_split(split)))
+
+        self.stages.run("strategic_features", write_parts)
+        return self.read("strategic_train").unionByName(self.read("strategic_test"))
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        (self.out / f"{name}.parquet").write_parquet(rows)

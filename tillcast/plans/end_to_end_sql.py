@@ -1,8 +1,20 @@
-"""The sizes of the training tables built from raw lines, as DuckDB SQL over views of the input tables."""
+"""The results of the end-to-end jobs, as DuckDB SQL over views of the input tables."""
 
 from tillcast.plans.enrichment_sql import NUMBERED_ITEMS, SALES_FACT
 from tillcast.plans.features_sql import DAILY_TRAINING_TABLE, LINE_FEATURES
+from tillcast.plans.holidays_sql import PUBLISHED_HOLIDAYS
 from tillcast.plans.samples_sql import DAILY_SAMPLES, INTRADAY_SAMPLES
+from tillcast.plans.tills_sql import INGESTED_LINES
+from tillcast.plans.weather_sql import FETCHED_WEATHER, STATION_CHOICES
+
+FACT_OF_LANDED_INPUT = f"""
+    WITH till_lines AS (
+        SELECT * REPLACE (strftime(date_time, '%d-%m-%Y %H:%M') AS date_time),
+               row_number() OVER (ORDER BY file_id, file_line) AS line_no
+        FROM ({INGESTED_LINES})),
+    chosen AS ({STATION_CHOICES}), shops AS (FROM chosen),
+    weather_hourly AS ({FETCHED_WEATHER}), holidays AS ({PUBLISHED_HOLIDAYS})
+    FROM ({SALES_FACT})"""
 
 _SIZE = "count(*) AS row_count, count(DISTINCT shop_id) AS shops"
 

@@ -16,7 +16,8 @@ def _means(value: str, newest: int, *lengths: int) -> str:
 
 
 _HISTORY = ("lag_1", "lag_2", "lag_3", "roll_mean_3", "roll_mean_5", "roll_mean_10")
-_COMPLETE = " AND ".join(f"NOT isnan({name}::DOUBLE)" for name in (*_HISTORY, *SALE_CONTEXT))
+HAS_CONTEXT = " AND ".join(f"NOT isnan({name}::DOUBLE)" for name in SALE_CONTEXT)
+_COMPLETE = f"{HAS_CONTEXT} AND {' + '.join(_HISTORY)} IS NOT NULL"
 
 ITEM_SALES = "SELECT * FROM sales_history WHERE date_time IS NOT NULL AND item_id IS NOT NULL"
 
@@ -36,6 +37,17 @@ LINE_FEATURES = f"""
     FROM sales_history JOIN averaged USING (shop_id, item_id, date_time)
     WHERE {_COMPLETE} QUALIFY target IS NOT NULL"""
 
+LOST_LINES = f"""
+    WITH fates AS (
+        SELECT shop_id, CASE WHEN date_time IS NULL OR item_id IS NULL THEN 'uncounted'
+                             WHEN line_no IN (SELECT line_no FROM ({LINE_FEATURES})) THEN 'kept'
+                             WHEN {HAS_CONTEXT} THEN 'too_few' ELSE 'incomplete' END AS fate
+        FROM sales_history)
+    SELECT shop_id, count(*) AS lines, count(*) FILTER (fate = 'uncounted') AS no_time_or_item,
+           count(*) FILTER (fate = 'incomplete') AS incomplete_context,
+           count(*) FILTER (fate = 'too_few') AS no_history_or_target, count(*) FILTER (fate = 'kept') AS kept
+    FROM fates GROUP BY shop_id"""
+
 ITEM_TIME_FEATURES = f"""
     WITH first_lines AS (
         SELECT *, count(*) OVER moment AS sales FROM ({ITEM_SALES})

@@ -1,8 +1,8 @@
 """The results of the exact reports, as DuckDB SQL over views of the input tables."""
 
-from tillcast.plans.features_sql import DAILY_TRAINING_TABLE, ITEM_DAYS, ITEM_SALES
+from tillcast.plans.features_sql import DAILY_TRAINING_TABLE, HAS_CONTEXT, ITEM_DAYS, ITEM_SALES
 from tillcast.plans.samples_sql import SHOP_BINS, SHOP_DAYS
-from tillcast.schemas import FACT_MEASURES, SALE_CONTEXT
+from tillcast.schemas import FACT_MEASURES
 
 SALES_BY_GRAIN = f"""
     SELECT 'item_time' AS grain, shop_id, item_id, date_time AS period_start, count(*) AS sales
@@ -51,7 +51,7 @@ BASKETS_WITH_CONTEXT = f"""
     SELECT min(line_no) AS first_line_no, shop_id, transaction_id, date_time, weekday_weekend,
            {", ".join(FACT_MEASURES)}, is_holiday, list(item_id ORDER BY line_no) AS item_ids
     FROM sales_history
-    WHERE date_time IS NOT NULL AND {" AND ".join(f"NOT isnan({name}::DOUBLE)" for name in SALE_CONTEXT)}
+    WHERE date_time IS NOT NULL AND {HAS_CONTEXT}
     GROUP BY ALL"""
 
 _BASKET_TABLES = """

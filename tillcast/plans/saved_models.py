@@ -8,7 +8,7 @@ from tillcast.models.network import Network, batch_losses
 from tillcast.models.network_training import DAILY_SCHEDULE, INTRADAY_SCHEDULE, fine_tune
 from tillcast.models.tree_model import CURVE_SCHEMA, TreeModel
 from tillcast.models.tree_training import DAILY_BOOSTING
-from tillcast.operators.counts import latest_counts, sales_by_day, sales_by_item_day
+from tillcast.operators.counts import sales_by_item_day
 from tillcast.operators.daily_features import (
     DAILY_FEATURES,
     SERIES_DAY,
@@ -18,9 +18,17 @@ from tillcast.operators.daily_features import (
 )
 from tillcast.operators.dictionary import name_items
 from tillcast.operators.ordering import number_rows, share_of
-from tillcast.operators.sequences import DAILY_INPUTS, INTRADAY_SAMPLE, daily_samples, intraday_samples, latest_inputs
-from tillcast.operators.splits import TRAIN_FRACTION
-from tillcast.schemas import SHOP, SHOP_ITEM
+from tillcast.operators.reports import item_errors
+from tillcast.operators.sequences import (
+    INTRADAY_SAMPLE,
+    daily_samples,
+    intraday_samples,
+    next_bins_inputs,
+    next_day_inputs,
+    recent_bins,
+)
+from tillcast.operators.splits import TRAIN_FRACTION, in_split
+from tillcast.schemas import SHOP_ITEM
 from tillcast.session import small_table
 from tillcast.sources.folders import materialize, output_folder
 from tillcast.sources.tables import read_fact, read_table
@@ -32,6 +40,13 @@ def saved_trees_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_training_table(read_fact(spark, data_dir)).select(*SERIES_DAY, "split", "sales", prediction)
 
 
+def saved_trees_item_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per item whether the saved trees run high or low on the holdout, and whether they beat a weekly mean."""
+    test_rows = daily_training_table(read_fact(spark, data_dir)).where(in_split("test"))
+    errors = item_errors(test_rows.withColumn("prediction", _saved_trees(spark, data_dir).prediction()))
+    return name_items(errors, read_table(spark, data_dir, "item_dictionary"))
+
+
 def saved_trees_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next day for every shop and item from the saved trees, also with the means aligned to training."""
     model = _saved_trees(spark, data_dir)
@@ -71,15 +86,14 @@ def saved_lstm_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_gru_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each shop's total for its next selling day from its latest thirty, with the saved daily network."""
-    recent = latest_counts(sales_by_day(read_fact(spark, data_dir)), SHOP, "sale_date", DAILY_INPUTS)
-    scored = _saved_network(spark, data_dir, "daily_gru").score(latest_inputs(recent, DAILY_INPUTS))
-    return scored.select(
-        "shop_id",
-        F.array_min("recent.sale_date").alias("first_date"),
-        F.array_max("recent.sale_date").alias("last_date"),
-        F.aggregate("recent.sales", F.lit(0).cast("bigint"), lambda total, sales: total + sales).alias("input_sales"),
-        F.get("prediction", 0).alias("prediction"),
-    )
+    scored = _saved_network(spark, data_dir, "daily_gru").score(next_day_inputs(read_fact(spark, data_dir)))
+    return scored.withColumn("prediction", F.get("prediction", 0)).drop("x")
+
+
+def saved_gru_next_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each shop's next three ten-minute totals from its latest twelve, with the saved intraday network."""
+    inputs = next_bins_inputs(recent_bins(read_fact(spark, data_dir)))
+    return _saved_network(spark, data_dir, "intraday_gru").score_in_columns(inputs)
 
 
 def saved_gru_validation_loss(

@@ -29,6 +29,13 @@ SCORED_DAYS = f"""
     WITH RECURSIVE {_TRAINING_INPUTS}, {_RUNNING_SUMS}
     SELECT shop_id, item_id, sale_date, split, sales, prediction FROM inputs JOIN scores USING (f)"""
 
+ITEM_ERRORS = f"""
+    WITH RECURSIVE {_TRAINING_INPUTS}, {_RUNNING_SUMS}
+    SELECT item_id, count(*) AS test_rows, sum(sales)::BIGINT AS sales, avg(prediction - sales) AS bias,
+           avg(abs(prediction - sales)) AS mae, avg(abs(roll_mean_7 - sales)) AS weekly_mean_mae, item
+    FROM inputs JOIN scores USING (f) LEFT JOIN item_dictionary USING (item_id)
+    WHERE split = 'test' GROUP BY item_id, item"""
+
 NEXT_DAY_FORECASTS = f"""
     WITH RECURSIVE series AS (
         SELECT *, {_FEATURES} AS usual, {_FEATURES.replace("roll_mean", "aligned_mean")} AS aligned

@@ -10,21 +10,31 @@ from tillcast.schemas import INPUT_TABLES
 from tillcast.session import concurrently
 from tillcast.sources.csv_files import read_csv_by_name
 from tillcast.sources.folders import Folder
+from tillcast.sources.uploads import read_upload_folder
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    """The file or folder ``<name>.parquet`` in ``data_dir``, or else ``<name>.csv``."""
-    for suffix in ("parquet", "csv"):
-        source = Folder(spark, data_dir) / f"{name}.{suffix}"
+    """The file or folder ``<name>.parquet`` in ``data_dir``, or else ``<name>.csv``.
+
+    The table ``till_files`` may also be a folder of that name with the uploaded files themselves.
+    """
+    candidates = [f"{name}.parquet", f"{name}.csv"] + ([name] if name == "till_files" else [])
+    for candidate in candidates:
+        source = Folder(spark, data_dir) / candidate
         if source.exists():
             return source
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+    raise FileNotFoundError(f"{data_dir} holds none of {candidates}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table."""
     source, schema = locate_table(spark, data_dir, name), INPUT_TABLES[name]
-    stored = read_csv_by_name(source, schema) if source.path.endswith(".csv") else spark.read.parquet(source.path)
+    if source.path.endswith(".parquet"):
+        stored = spark.read.parquet(source.path)
+    elif source.path.endswith(".csv"):
+        stored = read_csv_by_name(source, schema)
+    else:
+        stored = read_upload_folder(source)
     return check_schema(stored, schema, name)
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import parse_day_first
 from tillcast.functions.text import has_csv_fields, parse_csv_line
+from tillcast.operators.ordering import number_rows
 from tillcast.operators.rows import greatest_per_key, with_column_once
 from tillcast.schemas import BIGINT, INT, STRING, struct_of
+from tillcast.sources.folders import Folder
 
 # A shop may upload a name again; the newest upload replaces the others.
 UPLOAD_NAME = ("shop_id", "file_name")
@@ -19,6 +21,20 @@ BAD_LINES = struct_of(file_id=BIGINT, shop_id=BIGINT, file_name=STRING, file_lin
 _LINES_PER_PIECE = 1000
 
 
+def read_upload_folder(folder: Folder) -> DataFrame:
+    """The CSV files in ``shop_id=<n>`` subfolders as a ``till_files`` table, landed when they were last modified."""
+    files = folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder.path)
+    listing = files.select("path", F.unix_micros("modificationTime").alias("modified"))
+    numbered, _ = number_rows(listing, ["modified", "path"], "file_id", start=1)
+    return files.join(numbered, "path").select(
+        "file_id",
+        F.col("shop_id").cast("bigint"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.timestamp_add("MICROSECOND", "modified", F.lit("1970-01-01").cast("timestamp_ntz")).alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def current_uploads(files: DataFrame) -> DataFrame:
     """Name and age of the newest upload of each shop and file name. No body is read."""
     return greatest_per_key(files.select(*UPLOAD_NAME, *UPLOAD_AGE), UPLOAD_NAME, UPLOAD_AGE)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillcast.models.network import Network
-from tillcast.operators.counts import latest_counts, merge_latest_counts, sales_by_bin, sales_by_item_day
+from tillcast.operators.counts import merge_latest_counts, sales_by_item_day
 from tillcast.operators.daily_features import (
     CALENDAR_FEATURES,
     DAYS_TO_FORECAST,
@@ -19,7 +19,7 @@ from tillcast.operators.daily_features import (
     next_day_rows,
     recent_item_days,
 )
-from tillcast.operators.sequences import INTRADAY_INPUTS, latest_inputs
+from tillcast.operators.sequences import INTRADAY_INPUTS, next_bins_inputs, recent_bins
 from tillcast.operators.till_lines import timed_lines
 from tillcast.schemas import BIGINT, DATE, DOUBLE, FLOATS, INT, SHOP, SHOP_ITEM, WALL_CLOCK, struct_of
 from tillcast.sources.folders import output_folder
@@ -66,10 +66,9 @@ def intraday_forecast_stream(network: Network) -> StreamJob:
     """Scores the latest twelve totals of every shop that a batch has lines for."""
 
     def update_forecasts(store: Store, lines: DataFrame) -> None:
-        arrived = latest_counts(sales_by_bin(timed_lines(lines)), SHOP, "bin_start", INTRADAY_INPUTS)
         merge = partial(merge_latest_counts, period="bin_start", length=INTRADAY_INPUTS)
-        inputs = latest_inputs(store.fold(RECENT_BINS, arrived, merge), INTRADAY_INPUTS)
-        store.write(FORECASTS, network.score_in_columns(inputs.withColumn("last_bin", F.array_max("recent.bin_start"))))
+        changed = store.fold(RECENT_BINS, recent_bins(timed_lines(lines)), merge)
+        store.write(FORECASTS, network.score_in_columns(next_bins_inputs(changed)))
         store.commit()
 
     return StreamJob("till_lines", [RECENT_BINS, FORECASTS], update_forecasts)
