@@ -15,7 +15,8 @@ def walk_trees(trees: list[dict], features: dict) -> float:
 
 
 def run_network(network, x) -> list[float]:
-    tensors = {row["tensor_name"]: np.reshape(row["weights"], row["shape"]).astype(float) for row in network.tensor_rows()}
+    rows = network.tensor_rows()
+    tensors = {row["tensor_name"]: np.reshape(row["weights"], row["shape"]).astype(float) for row in rows}
     values = [np.array([value], float) for value in x]
     for layer in range(1, network.architecture.layers + 1):
         w, u, b, c = (tensors[f"{name}_{layer}"] for name in "wubc")

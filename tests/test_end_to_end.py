@@ -73,6 +73,6 @@ saved_models.saved_trees_week_ahead(spark, data).collect()
 saved_models.saved_trees_next_day(spark, data).collect()
 trees.strategic_gbt_per_shop(spark, data, max_rounds=2).collect()
 """
-    environment = {**os.environ, "PYTHONPATH": ""}
-    run = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, timeout=300)
+    command, environment = [sys.executable, "-c", script], {**os.environ, "PYTHONPATH": ""}
+    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
     assert run.returncode == 0, run.stderr.decode()[-2000:]

@@ -74,7 +74,8 @@ def test_only_a_whole_json_object_is_a_document(spark):
     whole = ["{}", ' {"data": [1], "more": {"closed": false}}\n', '{"data": null}']
     damaged = [None, "", "null", "3", "[{}]", "{'data': []}", '{"data": [1]', '{"data": [1', "{} x", "{},{}", "{}]}"]
     cases = {**dict.fromkeys(whole, True), **dict.fromkeys(damaged, False)}
-    assert_maps(spark, "string", lambda text: parse_json_object(text, struct_of(data=ArrayType(INT))).isNotNull(), cases)
+    schema = struct_of(data=ArrayType(INT))
+    assert_maps(spark, "string", lambda text: parse_json_object(text, schema).isNotNull(), cases)
 
 
 def test_distances_cross_longitude_180_and_reach_the_antipodes(spark):

@@ -1,5 +1,8 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +12,9 @@ from tillcast.operators.enrichment import build_fact
 from tillcast.operators.intraday_features import line_features
 from tillcast.plans import enrichment, features, holidays, reports, samples, tills, weather
 from tillcast.schemas import HOLIDAYS
+from tillcast.sources.store import Store
 from tillcast.sources.tables import read_fact, read_tables
+from tillcast.streaming.sales import BINS
 
 
 def final_plan(result: DataFrame) -> str:
@@ -72,3 +77,12 @@ def test_each_join_of_the_enrichment_splits_a_hot_key_when_nothing_can_be_broadc
     shops, hourly, dictionary = read_tables(spark, awkward_dir, "shops", "weather_hourly", "item_dictionary")
     plan = final_plan(build_fact(lines, shops, hourly, frame(spark, HOLIDAYS, []), dictionary))
     assert plan.count("skew=true") == 3
+
+
+def test_a_load_looks_up_only_the_days_that_it_touches(spark, out):
+    store, bins = Store(out, [BINS]), [(1, datetime(1970, 1, day), 1) for day in (2, 3, 4)]
+    store.write(BINS, frame(spark, BINS.schema, bins))
+    store.commit()
+    found = store.read(BINS, matching=frame(spark, BINS.schema, bins[1:2]).select(*BINS.key))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_day,2\)", final_plan(found))
+    assert found.count() == 1

@@ -20,7 +20,9 @@ WHOLE = Series(["key"], ["time", "id"])
 def rows(spark):
     rng = random.Random(0)
     keys, times = ["hot"] * 6 + [None] * 3, [None, 5, 5, 5]
-    values = [(rng.choice([*keys, f"k{n % 30}"]), rng.choice([*times, n % 40]), n, rng.randrange(99)) for n in range(900)]
+    values = [
+        (rng.choice([*keys, f"k{n % 30}"]), rng.choice([*times, n % 40]), n, rng.randrange(99)) for n in range(900)
+    ]
     return frame(spark, "key string, time int, id bigint, value int", values).repartition(5)
 
 

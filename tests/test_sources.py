@@ -20,7 +20,7 @@ from tillcast.sources.tables import read_table
 
 
 def test_any_text_survives_csv(spark, out):
-    rng, pieces = random.Random(0), [*' ,"\\\n\r\t#a', "null", "NaN", " ", "\U0001f382"]
+    rng, pieces = random.Random(0), [*' ,"\\\n\r\t#a', "null", "NaN", "\0", "\ufeff", "\u2028", "\U0001f382"]
     texts = [None, *ODD_NAMES, *["".join(rng.choices(pieces, k=rng.randrange(1, 6))) for _ in range(2000)]]
     rows = frame(spark, "first string, id int, last string", [(text, n, text) for n, text in enumerate(texts)])
     assert_same_rows(write_csv(rows, out), rows)

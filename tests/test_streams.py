@@ -14,6 +14,7 @@ from tillcast.models.network import Network
 from tillcast.plans import enrichment_sql, features_sql, tills_sql
 from tillcast.sources.folders import Folder
 from tillcast.sources.store import Store
+from tillcast.sources.tables import read_table
 from tillcast.streaming import final_tables_sql, forecasts, learning, weather
 from tillcast.streaming import sales as sales_streams
 
@@ -49,14 +50,23 @@ def test_rows_may_land_in_any_order(spark, awkward_dir, tmp_path, out, job, tabl
     landing.mkdir()
     for part in range(4):
         write_tables(landing / str(part), **{job.source: rows[part::4]})
-    job.start(Folder(spark, str(landing)), out, files_per_batch=1).awaitTermination()
+    job.start(Folder(spark, str(landing)) / "*", out, files_per_batch=1).awaitTermination()
     expected = run_sql(awkward_dir, statement)
     assert job.store(out).loads == 4
     assert_same_rows(job.store(out).read(table).select(*expected.column_names), expected)
 
 
+def test_a_table_of_several_files_is_streamed_in_place_as_it_grows(spark, awkward_dir, tmp_path, out):
+    lines, table = read_table(spark, awkward_dir, "till_lines"), str(tmp_path / "till_lines.parquet")
+    for part in lines.randomSplit([1.0, 1.0], seed=0):
+        part.write.mode("append").partitionBy("shop_id").parquet(table)
+        bins = sales_streams.stream_ten_minute_sales(spark, str(tmp_path), out.path)
+    assert not (out / "landing").exists()
+    assert_same_rows(bins, run_sql(awkward_dir, final_tables_sql.TEN_MINUTE_SALES))
+
+
 def test_unusable_replies_are_quarantined(spark, awkward_dir, out):
-    quarantine = weather.WEATHER_STREAM.replay(awkward_dir, out, batches=1).read(weather.UNUSABLE_REPLIES)
+    quarantine = weather.WEATHER_STREAM.catch_up(awkward_dir, out, batches=1).read(weather.UNUSABLE_REPLIES)
     expected = [(3, "failed"), *[(reply, "malformed") for reply in (6, 9, 10, 11)]]
     assert_same_rows(quarantine.select("response_id", "fault"), expected)
 
@@ -71,7 +81,8 @@ def test_intraday_forecasts_come_from_the_latest_twelve_bins(spark, awkward_dir)
 
 
 def test_the_network_learns_from_each_sample_once_and_across_a_restart(spark, tmp_path, out):
-    bins = [(shop, 1, datetime(2024, 1, 1) + timedelta(minutes=10 * n), 3 * shop) for n in range(215) for shop in (1, 2)]
+    times = [datetime(2024, 1, 1) + timedelta(minutes=10 * n) for n in range(215)]
+    bins = [(shop, 1, time, 3 * shop) for time in times for shop in (1, 2)]
     too_late, network = (1, 1, datetime(2023, 12, 31), 1), random_network("intraday_gru")
     lines = till_lines_of(sales(*bins, too_late, (1, None, None, 1)))
     data_dir = write_tables(tmp_path / "data", till_lines=lines, rnn_weights=network.tensor_rows())

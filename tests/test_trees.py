@@ -4,6 +4,7 @@ import json
 import math
 from dataclasses import replace
 from datetime import timedelta
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -93,7 +94,7 @@ def test_a_tree_corrects_the_stated_share_of_the_error(spark):
 def test_training_goes_beyond_its_first_try_only_while_the_error_improves(spark):
     def rows(holdout_effect: int):
         effects = {"train": 20, "test": holdout_effect}
-        cases = [(a, b, 100.0 * a + effect * b, split) for a in (0, 1) for b in (0, 1) for split, effect in effects.items()]
+        cases = [(a, b, 100.0 * a + effects[split] * b, split) for a, b, split in product((0, 1), (0, 1), effects)]
         return frame(spark, "a int, b int, y double, split string", cases * 20)
 
     settings = Boosting("rmse", leaves=2, max_rounds=8, patience=1)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.schemas import STRING, struct_of
+from tillcast.schemas import BOOLEAN, STRING, struct_of
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -26,7 +26,7 @@ def parse_json_object(text: Column, schema: T.StructType) -> Column:
     ``from_json`` stops reading after the first value. Inside an envelope with a closing mark, it has to read past
     the end of the text, so one pass also notices anything that trails the object.
     """
-    envelope = struct_of(values=T.ArrayType(schema), closed=T.BooleanType(), damage=STRING)
+    envelope = struct_of(values=T.ArrayType(schema), closed=BOOLEAN, damage=STRING)
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(wrapped, envelope, {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false"})
 

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillcast.functions.values import without_nan
-from tillcast.schemas import HOLIDAYS, INT, STRING, WEATHER_HOURLY, WEATHER_MEASURES, struct_of
+from tillcast.schemas import HOLIDAYS, INT, STRING, WEATHER_HOURLY, WEATHER_MEASURES, extended
 from tillcast.sources.store import Store, Table
 
-WEATHER = Table("weather", StructType([*WEATHER_HOURLY, *struct_of(origin=STRING)]), key=["station_id", "obs_time"])
-CALENDAR = Table("calendar", StructType([*HOLIDAYS, *struct_of(origin=STRING, year=INT)]), key=["year"])
+WEATHER = Table("weather", extended(WEATHER_HOURLY, origin=STRING), key=["station_id", "obs_time"], time="obs_time")
+CALENDAR = Table("calendar", extended(HOLIDAYS, origin=STRING, year=INT), key=["year"])
 
 
 def seed_weather(store: Store, weather: DataFrame) -> None:

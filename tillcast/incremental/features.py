@@ -17,7 +17,7 @@ from tillcast.sources.store import Store, Table
 _COUNT = {"shop_id": BIGINT, "item_id": BIGINT, "sale_date": DATE, "sales": BIGINT}
 _FEATURES = {**dict.fromkeys(HISTORY_FEATURES, DOUBLE), **dict.fromkeys(CALENDAR_FEATURES, INT)}
 
-STORED_COUNTS = Table("daily_counts", struct_of(**_COUNT), SERIES_DAY)
+STORED_COUNTS = Table("daily_counts", struct_of(**_COUNT), SERIES_DAY, time="sale_date")
 STORED_FEATURES = Table(
     "daily_features", struct_of(**_COUNT, **_FEATURES, previous_sales=BIGINT, change=STRING), SERIES_DAY
 )

@@ -16,7 +16,7 @@ APPLIED_UPLOADS = Table(
     "applied_uploads", struct_of(shop_id=BIGINT, file_name=STRING, landed_at=WALL_CLOCK, file_id=BIGINT), UPLOAD_NAME
 )
 UPLOAD_SALES = Table("upload_sales", struct_of(file_name=STRING, **_SALES), UPLOAD_NAME)
-DAILY_ITEM_SALES = Table("daily_item_sales", struct_of(**_SALES), _ITEM_DAY)
+DAILY_ITEM_SALES = Table("daily_item_sales", struct_of(**_SALES), _ITEM_DAY, time="sale_date")
 QUARANTINED_LINES = Table("quarantine", BAD_LINES)
 UPLOAD_TABLES = (APPLIED_UPLOADS, UPLOAD_SALES, DAILY_ITEM_SALES, QUARANTINED_LINES)
 

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillcast.models.kernels.arrays import to_matrix
 from tillcast.models.kernels.leaves import LeafIndex
@@ -18,13 +17,13 @@ from tillcast.models.kernels.trees import Boosting, boost, saved_tree
 from tillcast.models.tree_model import feature_array
 from tillcast.models.tree_training import fit_trees
 from tillcast.operators.splits import in_split
-from tillcast.schemas import BIGINT, DOUBLE, SAVED_TREES, struct_of
+from tillcast.schemas import BIGINT, DOUBLE, SAVED_TREES, extended
 from tillcast.session import compute_partitions, small_table
 
 # About 40 MB of feature rows.
 MAX_ROWS_PER_TASK = 500_000
 
-SHOP_TREES = StructType([*struct_of(shop_id=BIGINT), *SAVED_TREES])
+SHOP_TREES = extended(SAVED_TREES, shop_id=BIGINT)
 
 
 def fit_shop_trees(
@@ -87,5 +86,4 @@ def score_by_shop(
     def grouped(table: DataFrame):
         return table.repartition(compute_partitions(rows.sparkSession), "shop_id", "_part").groupBy("shop_id", "_part")
 
-    schema = StructType([*rows.schema, *struct_of(prediction=DOUBLE)])
-    return grouped(salted).cogroup(grouped(copies)).applyInArrow(score, schema)
+    return grouped(salted).cogroup(grouped(copies)).applyInArrow(score, extended(rows.schema, prediction=DOUBLE))

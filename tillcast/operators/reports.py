@@ -74,7 +74,7 @@ def baseline_errors(test_rows: DataFrame) -> DataFrame:
 
 
 def item_errors(scored: DataFrame) -> DataFrame:
-    """Per item of scored daily rows: the ``bias`` (above 0 means too much baked), and the error beside a weekly mean's."""
+    """Per item: the ``bias``, above 0 if too much would be baked, and the error beside that of a weekly mean."""
     return scored.groupBy("item_id").agg(
         F.count("*").alias("test_rows"),
         F.sum("sales").alias("sales"),

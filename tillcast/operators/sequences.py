@@ -68,7 +68,8 @@ def recent_bins(fact: DataFrame) -> DataFrame:
 
 def next_bins_inputs(recent: DataFrame) -> DataFrame:
     """The ``last_bin`` and the input ``x`` of each shop of ``recent_bins`` that has enough of them."""
-    return _with_input(recent, INTRADAY_INPUTS).select("shop_id", F.array_max("recent.bin_start").alias("last_bin"), "x")
+    last_bin = F.array_max("recent.bin_start").alias("last_bin")
+    return _with_input(recent, INTRADAY_INPUTS).select("shop_id", last_bin, "x")
 
 
 def next_day_inputs(fact: DataFrame) -> DataFrame:

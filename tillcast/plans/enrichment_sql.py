@@ -26,7 +26,8 @@ SALES_FACT = f"WITH item_dictionary AS ({NUMBERED_ITEMS}) {FACT_BY_SAVED_DICTION
 
 EXTENDED_DICTIONARY = """
     WITH seen AS (
-        SELECT item, min(line_no) AS first_line_no, count(*) AS lines FROM till_lines WHERE item IS NOT NULL GROUP BY ALL)
+        SELECT item, min(line_no) AS first_line_no, count(*) AS lines
+        FROM till_lines WHERE item IS NOT NULL GROUP BY ALL)
     SELECT item, item_id, false AS is_new, coalesce(lines, 0) AS lines FROM item_dictionary LEFT JOIN seen USING (item)
     UNION ALL
     SELECT item, (SELECT coalesce(max(item_id), 0) FROM item_dictionary) + row_number() OVER (ORDER BY first_line_no),

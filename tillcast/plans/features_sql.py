@@ -67,7 +67,8 @@ _DEMAND_AHEAD = ", ".join(
 )
 
 CLOCK_TARGETS = f"""
-    SELECT *, {_DEMAND_AHEAD} FROM ({_ITEM_TIMES}) WINDOW series AS (PARTITION BY shop_id, item_id ORDER BY date_time)"""
+    SELECT *, {_DEMAND_AHEAD}
+    FROM ({_ITEM_TIMES}) WINDOW series AS (PARTITION BY shop_id, item_id ORDER BY date_time)"""
 
 ITEM_CODES = """
     SELECT if(item_id IS NULL, -1, rank() OVER (ORDER BY item_id NULLS LAST) - 1) AS item_code, item_id, item, lines
@@ -87,7 +88,8 @@ DAILY_TRAINING_TABLE = f"""
 CALENDAR_DAY_FEATURES = f"""
     WITH sold AS ({ITEM_DAYS}),
     spans AS (
-        SELECT shop_id, item_id, min(sale_date) AS first_day, max(max(sale_date)) OVER (PARTITION BY shop_id) AS last_day
+        SELECT shop_id, item_id, min(sale_date) AS first_day,
+               max(max(sale_date)) OVER (PARTITION BY shop_id) AS last_day
         FROM sold GROUP BY shop_id, item_id),
     dates AS (
         SELECT shop_id, item_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS sale_date

@@ -26,7 +26,8 @@ DAILY_SAMPLES = f"""
     SELECT * EXCLUDE (counts), counts[1:30] AS x, counts[31:31] AS y FROM spans WHERE len(counts) = 31"""
 
 SAMPLES_SPLIT_BY_TIME = f"""
-    WITH samples AS (SELECT shop_id, first_bin, bins[13] AS target_start, bins[15] AS target_end FROM ({_SIXTEEN_BINS})),
+    WITH samples AS (
+        SELECT shop_id, first_bin, bins[13] AS target_start, bins[15] AS target_end FROM ({_SIXTEEN_BINS})),
     cutoff AS (
         SELECT target_start FROM samples
         QUALIFY row_number() OVER (ORDER BY target_start) - 1 = count(*) OVER () * 4 // 5)

@@ -12,9 +12,11 @@ _RUNNING_SUMS = f"""
                list_position({list(DAILY_FEATURES)}, unnest(split_feature)) AS feature,
                unnest(left_child) AS left_child, unnest(right_child) AS right_child
         FROM saved_trees),
-    leaves AS (SELECT tree_no, -generate_subscripts(leaf_value, 1) AS node, unnest(leaf_value) AS value FROM saved_trees),
+    leaves AS (
+        SELECT tree_no, -generate_subscripts(leaf_value, 1) AS node, unnest(leaf_value) AS value FROM saved_trees),
     walk AS (
-        SELECT f, unnest((SELECT list(tree_no) FROM saved_trees)) AS tree_no, 0 AS node FROM (SELECT DISTINCT f FROM inputs)
+        SELECT f, unnest((SELECT list(tree_no) FROM saved_trees)) AS tree_no, 0 AS node
+        FROM (SELECT DISTINCT f FROM inputs)
         UNION ALL
         SELECT f, tree_no, if(f[feature] <= threshold, left_child, right_child)
         FROM walk JOIN splits USING (tree_no, node)),

@@ -58,7 +58,7 @@ def till_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far out of time order each shop's lines arrive, to judge when its daily counts are final."""
+    """Measure how far out of time order each shop's lines arrive, to tell when its daily counts are final."""
     return arrival_delays(read_table(spark, data_dir, "till_lines"))
 
 

@@ -10,20 +10,22 @@ TIMED_LINES = f"""
     SELECT * EXCLUDE (sale_time) REPLACE (sale_time AS date_time) FROM ({PARSED_LINES}) WHERE sale_time IS NOT NULL"""
 
 _UPLOADS = """
-    SELECT *, row_number() OVER (PARTITION BY shop_id, file_name ORDER BY landed_at DESC, file_id DESC) = 1 AS is_current
+    SELECT *,
+           row_number() OVER (PARTITION BY shop_id, file_name ORDER BY landed_at DESC, file_id DESC) = 1 AS is_current
     FROM till_files"""
 
 _FIELD_NAMES = ("transaction_no", "item", "date_time", "period_day", "weekday_weekend")
 _FIVE_FIELDS = "^" + ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * len(_FIELD_NAMES)) + "$"
 _UNQUOTED_FIELDS = ", ".join(
-    rf"""nullif(replace(regexp_replace(regexp_extract(text, '{_FIVE_FIELDS}', {group}), '^"(.*)"$', '\1'), '""', '"'), '')
-         AS {name}"""
+    rf"""nullif(replace(regexp_replace(regexp_extract(text, '{_FIVE_FIELDS}', {group}), '^"(.*)"$', '\1'),
+                        '""', '"'), '') AS {name}"""
     for group, name in enumerate(_FIELD_NAMES, 1)
 )
 
 _UPLOADED_LINES = rf"""
     WITH bodies AS (SELECT *, string_split_regex(body, '\r?\n') AS texts FROM ({_UPLOADS})),
-    lines AS (SELECT file_id, shop_id, is_current, unnest(texts) AS text, generate_subscripts(texts, 1) AS n FROM bodies),
+    lines AS (
+        SELECT file_id, shop_id, is_current, unnest(texts) AS text, generate_subscripts(texts, 1) AS n FROM bodies),
     fields AS (SELECT *, {_UNQUOTED_FIELDS} FROM lines WHERE n > 1 AND text <> '')
     SELECT *, {_SALE_TIME} AS sale_time,
            sale_time IS NOT NULL AND coalesce(regexp_full_match(transaction_no, '\d{{1,18}}'), true) AS is_good

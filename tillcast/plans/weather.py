@@ -83,7 +83,7 @@ def weather_backfill_resume(spark: SparkSession, data_dir: str, *, days: int = C
 
 
 def response_audit(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Judge every hourly reply as failed, malformed, empty or ok. ``strict`` fails on any status other than 200."""
+    """Class every hourly reply as failed, malformed, empty or ok. ``strict`` fails on any status other than 200."""
     replies = hourly_replies(spread(read_table(spark, data_dir, "responses")))
     if strict:
         failed = replies.where(F.col("status_code") != HTTP_OK).select("response_id", "status_code", "body")

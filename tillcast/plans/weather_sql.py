@@ -6,7 +6,8 @@ MEASURES = ", ".join(WEATHER_MEASURES)
 NEWEST_FIRST = "ORDER BY fetched_at DESC, response_id DESC"
 
 REPLIES = r"""
-    SELECT *, CASE WHEN status_code = 200 AND json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS document
+    SELECT *, CASE WHEN status_code = 200 AND json_valid(body) AND regexp_matches(body, '^\s*\{')
+                   THEN body END AS document
     FROM responses"""
 
 _WITHOUT_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in WEATHER_MEASURES)
@@ -26,7 +27,8 @@ NEAREST_STATIONS = """
     WITH distances AS (
         SELECT a.shop_id, b.station_id,
                2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
-                   + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+                   + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))
+               AS distance_km
         FROM shops a JOIN stations b
           ON greatest(abs(a.lat), abs(b.lat)) <= 90 AND greatest(abs(a.lon), abs(b.lon)) <= 180
         WHERE a.lat + a.lon + b.lat + b.lon IS NOT NULL)

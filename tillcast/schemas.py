@@ -5,8 +5,8 @@ All times are wall-clock times without a zone, so no result depends on the sessi
 
 from pyspark.sql import types as T
 
-BIGINT, INT, DOUBLE, STRING = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
-DATE, WALL_CLOCK, FLOATS = T.DateType(), T.TimestampNTZType(), T.ArrayType(T.FloatType())
+BIGINT, INT, DOUBLE, FLOATS = T.LongType(), T.IntegerType(), T.DoubleType(), T.ArrayType(T.FloatType())
+STRING, BOOLEAN, DATE, WALL_CLOCK = T.StringType(), T.BooleanType(), T.DateType(), T.TimestampNTZType()
 
 # What a station reports each hour, and the part of it that the fact table carries.
 WEATHER_MEASURES = ("temp_c", "dwpt", "rhum", "prcp", "snow", "wdir", "wspd", "wpgt", "pres", "tsun", "coco")
@@ -24,6 +24,11 @@ def struct_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """A schema with more columns at its end."""
+    return T.StructType([*schema, *struct_of(**columns)])
+
+
 TILL_LINES = struct_of(
     line_no=BIGINT,
     shop_id=BIGINT,
@@ -57,7 +62,7 @@ RESPONSES = struct_of(
     status_code=INT,
     body=STRING,
 )
-HOLIDAYS = struct_of(title=STRING, holiday_date=DATE, notes=STRING, bunting=T.BooleanType())
+HOLIDAYS = struct_of(title=STRING, holiday_date=DATE, notes=STRING, bunting=BOOLEAN)
 ITEM_DICTIONARY = struct_of(item=STRING, item_id=BIGINT)
 SAVED_TREES = struct_of(
     tree_no=BIGINT,

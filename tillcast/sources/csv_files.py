@@ -13,7 +13,13 @@ from pyspark.sql.types import StructType
 from tillcast.schemas import STRING, WALL_CLOCK, struct_of
 from tillcast.sources.folders import Folder
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(rows: DataFrame, target: Folder) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillcast.functions.clock import parse_iso
 from tillcast.functions.text import parse_json_object
 from tillcast.functions.values import without_nan
 from tillcast.operators.rows import greatest_per_key, with_column_once
-from tillcast.schemas import DOUBLE, STRING, WEATHER_MEASURES, struct_of
+from tillcast.schemas import BOOLEAN, DOUBLE, STRING, WEATHER_MEASURES, struct_of
 
 HTTP_OK = 200
 REPLY_AGE = ("fetched_at", "response_id")
@@ -22,9 +22,7 @@ _MEASURE_KEYS = tuple("temp" if name == "temp_c" else name for name in WEATHER_M
 
 NEARBY_BODY = struct_of(data=ArrayType(struct_of(id=STRING)))
 HOURLY_BODY = struct_of(data=ArrayType(struct_of(time=STRING, **dict.fromkeys(_MEASURE_KEYS, DOUBLE))))
-CALENDAR_DIVISION = struct_of(
-    events=ArrayType(struct_of(title=STRING, date=STRING, notes=STRING, bunting=BooleanType()))
-)
+CALENDAR_DIVISION = struct_of(events=ArrayType(struct_of(title=STRING, date=STRING, notes=STRING, bunting=BOOLEAN)))
 
 
 def parse_replies(responses: DataFrame, endpoint: str, schema: StructType) -> DataFrame:

@@ -9,27 +9,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
+from tillcast.schemas import BOOLEAN, INT, extended
 from tillcast.session import small_table
 from tillcast.sources.folders import Folder
 
 # Keyed tables are rewritten whole after this many loads, which bounds the changes that a reader has to apply.
 LOADS_PER_SNAPSHOT = 32
 
-_LOAD, _DELETED = "_load", "_deleted"
+_BOOKKEEPING = {"_load": INT, "_deleted": BOOLEAN, "_day": INT}
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. The rows that a load writes replace all earlier ones with the same non-null ``key``.
 
-    A table without a key only grows.
+    A table without a key only grows. If the key includes a date or time, ``time`` names it, and looking up recent
+    keys then skips the stored data of older days.
     """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
+    time: str | None = None
+
+    def day(self) -> Column:
+        return F.unix_date(F.to_date(self.time)) if self.time else F.lit(0)
 
 
 class Store:
@@ -45,9 +51,13 @@ class Store:
         Rows where ``deleted`` holds take back their key's earlier rows without being stored themselves. Every load
         writes each of the store's tables once, be it with no rows.
         """
-        flag = F.lit(False) if deleted is None else deleted
-        stamped = rows.select(*table.schema.names, F.lit(self.loads).alias(_LOAD), flag.alias(_DELETED))
-        return self._load_folder(table, self.loads).write_parquet(stamped).drop(_LOAD, _DELETED)
+        stamped = rows.select(
+            *table.schema.names,
+            F.lit(self.loads).alias("_load"),
+            (F.lit(False) if deleted is None else deleted).alias("_deleted"),
+            table.day().alias("_day"),
+        )
+        return self._load_folder(table, self.loads).write_parquet(stamped).drop(*_BOOKKEEPING)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute an intermediate table of the open load once. The next load reuses its space."""
@@ -67,8 +77,8 @@ class Store:
         if self.loads and self.loads % LOADS_PER_SNAPSHOT == 0:
             for table in self._tables:
                 if table.key:
-                    merged = self._merged(table, self.loads - LOADS_PER_SNAPSHOT, self.loads)
-                    self._snapshot_folder(table, self.loads).write_parquet(merged)
+                    merged = self._merged(table, self.loads - LOADS_PER_SNAPSHOT, self.loads, F.lit(True))
+                    self._snapshot_folder(table, self.loads).write_parquet(merged.sortWithinPartitions("_day"))
         (self._folder / f"_commits/{self.loads}.json").publish_json(notes)
         self.loads += 1
 
@@ -82,7 +92,7 @@ class Store:
             return small_table(self._folder.spark, [], table.schema)
         last = self.loads - 1
         if table.key:
-            rows = self._merged(table, last - last % LOADS_PER_SNAPSHOT, last)
+            rows = self._merged(table, last - last % LOADS_PER_SNAPSHOT, last, _days_to_read(table, matching))
         else:
             rows = self._scan(table, [self._load_folder(table, load) for load in range(self.loads)])
         if matching is not None:
@@ -92,28 +102,36 @@ class Store:
     def last_changes(self, table: Table) -> DataFrame:
         """The rows that the last committed load inserted or updated."""
         if not self.loads:
-            return small_table(self._folder.spark, [], table.schema)
+            return self.read(table)
         changes = self._scan(table, [self._load_folder(table, self.loads - 1)])
-        return changes.where(~F.col(_DELETED)).select(*table.schema.names)
+        return changes.where(~F.col("_deleted")).select(*table.schema.names)
 
-    def _merged(self, table: Table, snapshot: int, last: int) -> DataFrame:
+    def _merged(self, table: Table, snapshot: int, last: int, days: Column) -> DataFrame:
         """A snapshot with the later loads applied. Only the changes are ranked; the snapshot is just probed."""
-        rows = self._scan(table, [self._snapshot_folder(table, snapshot)])
-        if last > snapshot:
-            changes = self._scan(table, [self._load_folder(table, load) for load in range(snapshot + 1, last + 1)])
+        rows = self._scan(table, [self._snapshot_folder(table, snapshot)]).where(days)
+        later = [self._load_folder(table, load) for load in range(snapshot + 1, last + 1)]
+        if later:
+            changes = self._scan(table, later).where(days)
             untouched = rows.join(changes, list(table.key), "left_anti")
-            if last > snapshot + 1:
-                age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(_LOAD)))
+            if len(later) > 1:
+                age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_load")))
                 changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
             rows = untouched.unionByName(changes)
-        return rows.where(~F.col(_DELETED))
+        return rows.where(~F.col("_deleted"))
 
     def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
-        schema = StructType(list(table.schema)).add(_LOAD, IntegerType()).add(_DELETED, BooleanType())
-        return self._folder.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
+        reader = self._folder.spark.read.schema(extended(table.schema, **_BOOKKEEPING))
+        return reader.parquet(*[folder.path for folder in folders])
 
     def _load_folder(self, table: Table, load: int) -> Folder:
         return self._folder / f"{table.name}/load-{load}"
 
     def _snapshot_folder(self, table: Table, load: int) -> Folder:
         return self._folder / f"{table.name}/snapshot-{load}" if load else self._load_folder(table, 0)
+
+
+def _days_to_read(table: Table, matching: DataFrame | None) -> Column:
+    """A filter with constant bounds, which the Parquet reader checks against its statistics."""
+    if matching is None or table.time not in matching.columns:
+        return F.lit(True)
+    return F.col("_day").between(*matching.agg(F.min(table.day()), F.max(table.day())).first())

@@ -5,5 +5,5 @@ stored tables rather than on the executors: each batch is aggregated, merged wit
 committed as one load.
 
 Each module offers ``StreamJob`` objects, which follow a landing folder, and jobs called as ``job(spark, data_dir)``,
-which replay a stored table through such a stream and return the table that it keeps.
+which let such a stream catch up with an input table and return the table that it keeps.
 """

@@ -6,7 +6,6 @@ Their state is a fixed number of counts per series, however long they run.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillcast.models.network import Network
@@ -25,7 +24,7 @@ from tillcast.schemas import BIGINT, DATE, DOUBLE, FLOATS, INT, SHOP, SHOP_ITEM,
 from tillcast.sources.folders import output_folder
 from tillcast.sources.store import Store, Table
 from tillcast.sources.tables import read_table
-from tillcast.streaming.runner import REPLAY_BATCHES, StreamJob
+from tillcast.streaming.runner import CATCH_UP_BATCHES, StreamJob
 
 _BINS = ArrayType(struct_of(bin_start=WALL_CLOCK, sales=BIGINT))
 _DAYS = ArrayType(struct_of(sale_date=DATE, sales=BIGINT))
@@ -75,16 +74,16 @@ def intraday_forecast_stream(network: Network) -> StreamJob:
 
 
 def stream_next_day_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
     """Keep every shop and item's next-day feature row current as fact rows arrive, late ones included."""
     out = output_folder(spark, out_dir, "stream_next_day_features")
-    return NEXT_DAY_STREAM.replay(data_dir, out, batches).read(NEXT_DAY_ROWS)
+    return NEXT_DAY_STREAM.catch_up(data_dir, out, batches).read(NEXT_DAY_ROWS)
 
 
 def stream_intraday_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
     """Refresh each shop's forecast for its next three ten-minute totals as till lines arrive."""
     job = intraday_forecast_stream(Network.from_table(read_table(spark, data_dir, "rnn_weights"), "intraday_gru"))
-    return job.replay(data_dir, output_folder(spark, out_dir, "stream_intraday_forecast"), batches).read(FORECASTS)
+    return job.catch_up(data_dir, output_folder(spark, out_dir, "stream_intraday_forecast"), batches).read(FORECASTS)

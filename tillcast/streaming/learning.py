@@ -8,7 +8,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillcast.models.kernels.cells import Adam
 from tillcast.models.network import Network, scored_mse
@@ -16,18 +15,18 @@ from tillcast.models.network_training import ADAM_STATE, INTRADAY_SCHEDULE, Sche
 from tillcast.operators.counts import latest_counts, sales_by_bin, sum_counts
 from tillcast.operators.sequences import INTRADAY_INPUTS, INTRADAY_OUTPUTS, INTRADAY_SAMPLE, samples_from_bins
 from tillcast.operators.till_lines import timed_lines
-from tillcast.schemas import BIGINT, DOUBLE, INT, RNN_WEIGHTS, SHOP, STRING, struct_of
+from tillcast.schemas import BIGINT, DOUBLE, INT, RNN_WEIGHTS, SHOP, STRING, extended, struct_of
 from tillcast.session import concurrently, small_table
 from tillcast.sources.folders import output_folder
 from tillcast.sources.store import Store, Table
 from tillcast.sources.tables import read_table
 from tillcast.streaming.forecasts import RECENT_BINS
-from tillcast.streaming.runner import REPLAY_BATCHES, StreamJob
+from tillcast.streaming.runner import CATCH_UP_BATCHES, StreamJob
 
 _KEPT_BINS = INTRADAY_INPUTS + INTRADAY_OUTPUTS + 1
 
-OPTIMISER = Table("optimiser", StructType([*struct_of(model_name=STRING), *ADAM_STATE]), key=["model_name"])
-VERSION_WEIGHTS = Table("rnn_weights", StructType([*struct_of(version=INT), *RNN_WEIGHTS]))
+OPTIMISER = Table("optimiser", extended(ADAM_STATE, model_name=STRING), key=["model_name"])
+VERSION_WEIGHTS = Table("rnn_weights", extended(RNN_WEIGHTS, version=INT))
 VERSIONS = Table("versions", struct_of(version=INT, samples=BIGINT, mse_before=DOUBLE, mse_after=DOUBLE))
 
 
@@ -60,7 +59,8 @@ def training_stream(network: Network, schedule: Schedule = INTRADAY_SCHEDULE) ->
         write(VERSIONS, [{"samples": count, "mse_before": mse_before, "mse_after": mse_after}])
         store.commit()
 
-    return StreamJob("till_lines", [RECENT_BINS, OPTIMISER, VERSION_WEIGHTS, VERSIONS], train_on_batch)
+    tables = [RECENT_BINS, OPTIMISER, VERSION_WEIGHTS, VERSIONS]
+    return StreamJob("till_lines", tables, train_on_batch, order_matters=True)
 
 
 def _open_bins(kept: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def _open_bins(kept: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def stream_model_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
     """Keep training the saved intraday network as till lines arrive, with one published version per batch.
 
@@ -82,4 +82,4 @@ def stream_model_refresh(
     service. ``mse_after`` is the new version's error on the same samples.
     """
     job = training_stream(Network.from_table(read_table(spark, data_dir, "rnn_weights"), "intraday_gru"))
-    return job.replay(data_dir, output_folder(spark, out_dir, "stream_model_refresh"), batches).read(VERSIONS)
+    return job.catch_up(data_dir, output_folder(spark, out_dir, "stream_model_refresh"), batches).read(VERSIONS)

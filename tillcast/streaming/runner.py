@@ -10,19 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.operators.ordering import in_arrival_order
 from tillcast.schemas import INPUT_TABLES
 from tillcast.sources.folders import Folder
+from tillcast.sources.stages import Stages
 from tillcast.sources.store import Store, Table
-from tillcast.sources.tables import read_table, spread
+from tillcast.sources.tables import locate_table, read_table, spread
 
-REPLAY_BATCHES = 3
+CATCH_UP_BATCHES = 3
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Keeps ``tables`` current from a stream of the input table ``source``. ``apply`` commits one load per batch."""
+    """Keeps ``tables`` current from a stream of the input table ``source``. ``apply`` commits one load per batch.
+
+    ``order_matters`` marks a job whose result depends on which rows arrive first.
+    """
 
     source: str
     tables: Sequence[Table]
     apply: Callable[[Store, DataFrame], None]
+    order_matters: bool = False
 
     def store(self, out: Folder) -> Store:
         """The tables as committed so far."""
@@ -40,22 +45,35 @@ class StreamJob:
             if batch_id >= store.loads:
                 self.apply(store, batch)
 
-        reader = out.spark.readStream.schema(INPUT_TABLES[self.source]).option("recursiveFileLookup", True)
+        reader = out.spark.readStream.schema(INPUT_TABLES[self.source])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = reader.parquet(landing.path).writeStream.option("checkpointLocation", (out / "progress").path)
         return writer.foreachBatch(apply_once).trigger(**(trigger or {"availableNow": True})).start()
 
-    def replay(self, data_dir: str, out: Folder, batches: int = REPLAY_BATCHES) -> Store:
-        """Feed a stored table to the stream in order of arrival. A later call feeds it only the rows added since."""
-        rows = spread(read_table(out.spark, data_dir, self.source), splits_per_core=batches)
+    def catch_up(self, data_dir: str, out: Folder, batches: int = CATCH_UP_BATCHES) -> Store:
+        """Stream the rows of the source table that this output folder has not seen yet.
+
+        A table of several Parquet files is streamed where it lies. Any other is first cut into deliveries.
+        """
+        source, rows = locate_table(out.spark, data_dir, self.source), read_table(out.spark, data_dir, self.source)
+        files = len(rows.inputFiles()) if source.path.endswith(".parquet") else 0
+        # Chosen once per output folder: a change of mind would offer the same rows under new file names.
+        in_place = Stages(out, self.source).run("in_place", lambda: files >= max(2, batches) and not self.order_matters)
+        if in_place:
+            self.start(source, out, files // batches).awaitTermination()
+        else:
+            self._deliver(spread(rows, splits_per_core=batches), out, batches)
+        return self.store(out)
+
+    def _deliver(self, rows: DataFrame, out: Folder, batches: int) -> None:
+        """Land the undelivered rows in order of arrival, which is their first column, and stream each delivery."""
         landing, receipts = out / "landing", out / "deliveries"
         arrival, delivered = rows.columns[0], receipts.count_published()
         if delivered:
             rows = rows.where(F.col(arrival) > (receipts / f"{delivered - 1}.json").read_json())
-            self.start(landing, out).awaitTermination()
+            self.start(landing / "*", out).awaitTermination()
         for number, (load, last_arrival) in enumerate(in_arrival_order(rows, arrival, batches), delivered):
             (landing / str(number)).write_parquet(load)
             (receipts / f"{number}.json").publish_json(last_arrival)
-            self.start(landing, out).awaitTermination()
-        return self.store(out)
+            self.start(landing / "*", out).awaitTermination()

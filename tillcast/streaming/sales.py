@@ -13,12 +13,15 @@ from tillcast.session import concurrently
 from tillcast.sources.folders import output_folder
 from tillcast.sources.store import Store, Table
 from tillcast.sources.tables import read_tables
-from tillcast.streaming.runner import REPLAY_BATCHES, StreamJob
+from tillcast.streaming.runner import CATCH_UP_BATCHES, StreamJob
 
 FACT = Table("sales_fact", SALES_FACT)
 UNTIMED_LINES = Table("quarantine", TILL_LINES)
 BINS = Table(
-    "ten_minute_sales", struct_of(shop_id=BIGINT, bin_start=WALL_CLOCK, sales=BIGINT), key=["shop_id", "bin_start"]
+    "ten_minute_sales",
+    struct_of(shop_id=BIGINT, bin_start=WALL_CLOCK, sales=BIGINT),
+    key=["shop_id", "bin_start"],
+    time="bin_start",
 )
 RECEIPTS = Table(
     "receipts",
@@ -77,32 +80,32 @@ UPLOAD_STREAM = StreamJob("till_files", UPLOAD_TABLES, apply_uploads)
 
 
 def stream_enrich_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
     """Enrich till lines as they arrive, with item numbers from the saved dictionary."""
     job = enrichment_stream(*read_tables(spark, data_dir, "shops", "weather_hourly", "holidays", "item_dictionary"))
-    return job.replay(data_dir, output_folder(spark, out_dir, "stream_enrich_sales"), batches).read(FACT)
+    return job.catch_up(data_dir, output_folder(spark, out_dir, "stream_enrich_sales"), batches).read(FACT)
 
 
 def stream_ten_minute_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
     """Keep each shop's ten-minute totals current, counting every line however late."""
     out = output_folder(spark, out_dir, "stream_ten_minute_sales")
-    return TEN_MINUTE_STREAM.replay(data_dir, out, batches).read(BINS)
+    return TEN_MINUTE_STREAM.catch_up(data_dir, out, batches).read(BINS)
 
 
 def stream_daily_item_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
     """Keep daily item sales current as till files and their corrections are uploaded."""
     out = output_folder(spark, out_dir, "stream_daily_item_sales")
-    return UPLOAD_STREAM.replay(data_dir, out, batches).read(DAILY_ITEM_SALES)
+    return UPLOAD_STREAM.catch_up(data_dir, out, batches).read(DAILY_ITEM_SALES)
 
 
 def stream_baskets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
     """Assemble receipts from till lines that arrive apart and out of order."""
-    receipts = RECEIPT_STREAM.replay(data_dir, output_folder(spark, out_dir, "stream_baskets"), batches).read(RECEIPTS)
-    return receipts.withColumn("item_names", F.col("lines.item")).drop("lines")
+    store = RECEIPT_STREAM.catch_up(data_dir, output_folder(spark, out_dir, "stream_baskets"), batches)
+    return store.read(RECEIPTS).withColumn("item_names", F.col("lines.item")).drop("lines")

@@ -1,15 +1,14 @@
 """A stream that keeps each station's most recent observation."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillcast.operators.rows import greatest_per_key
-from tillcast.schemas import BIGINT, DOUBLE, FACT_MEASURES, INT, RESPONSES, STRING, WALL_CLOCK, struct_of
+from tillcast.schemas import BIGINT, DOUBLE, FACT_MEASURES, INT, RESPONSES, STRING, WALL_CLOCK, extended, struct_of
 from tillcast.session import concurrently
 from tillcast.sources.folders import output_folder
 from tillcast.sources.replies import REPLY_AGE, hourly_replies, unusable, usable, weather_records
 from tillcast.sources.store import Store, Table
-from tillcast.streaming.runner import REPLAY_BATCHES, StreamJob
+from tillcast.streaming.runner import CATCH_UP_BATCHES, StreamJob
 
 LATEST_WEATHER = Table(
     "latest_weather",
@@ -23,7 +22,7 @@ LATEST_WEATHER = Table(
     ),
     key=["station_id"],
 )
-UNUSABLE_REPLIES = Table("quarantine", StructType([*RESPONSES, *struct_of(fault=STRING)]))
+UNUSABLE_REPLIES = Table("quarantine", extended(RESPONSES, fault=STRING))
 
 
 def _keep_latest(store: Store, responses: DataFrame) -> None:
@@ -45,8 +44,8 @@ WEATHER_STREAM = StreamJob("responses", [LATEST_WEATHER, UNUSABLE_REPLIES], _kee
 
 
 def stream_weather_latest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
     """Keep each station's latest observation as replies land; on equal times the newer reply and later record win."""
-    store = WEATHER_STREAM.replay(data_dir, output_folder(spark, out_dir, "stream_weather_latest"), batches)
+    store = WEATHER_STREAM.catch_up(data_dir, output_folder(spark, out_dir, "stream_weather_latest"), batches)
     return store.read(LATEST_WEATHER).drop("fetched_at", "record_no")
