@@ -96,7 +96,7 @@ def random_network(name: str, seed: int = 0) -> Network:
 
 
 def patterned_tables() -> dict[str, list]:
-    """Sales that a model can learn: a level per shop and item, a weekly rhythm, warm-day peaks and a little noise."""
+    """Sales that a model can learn: a level per shop and item, a weekly rhythm, warm-day peaks, noise and flaws."""
     rng, lines, warm = random.Random(1), [], set()
     for day in range(100):
         opening = datetime(2023, 1, 2, 9) + timedelta(days=day)
@@ -108,7 +108,8 @@ def patterned_tables() -> dict[str, list]:
                 units = level + rng.randrange(2)
                 lines += [(shop, item, opening + timedelta(minutes=10 * (unit % 4)), 1) for unit in range(units)]
     fact = [{**row, "temp_c": 25.0 if row["date_time"].date() in warm else 5.0} for row in sales(*lines)]
-    return {"sales_history": fact, "till_lines": till_lines_of(fact), "shops": [], "weather_hourly": [], "holidays": []}
+    flaws = [{"date_time": None}, {"item_id": None}, {"item_id": None, "temp_c": math.nan, "transaction_id": None}]
+    return {"sales_history": fact + [{**fact[-n], "line_no": 2**40 + n, **flaw} for n, flaw in enumerate(flaws, 1)]}
 
 
 def awkward_tables() -> dict[str, list]:

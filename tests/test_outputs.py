@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.datasets import HEADER, reply, write_tables
 from tillcast.errors import DataError
-from tillcast.plans import enrichment, features, holidays, tills, weather
+from tillcast.plans import end_to_end, enrichment, features, holidays, tills, weather
 from tillcast.plans.tills_sql import PARSED_LINES
 from tillcast.sources.csv_files import read_csv
 from tillcast.sources.tables import read_table
@@ -90,6 +90,12 @@ def test_daily_features_are_written_as_train_and_test(spark, awkward_dir, out):
         assert_same_rows(read_csv(out / f"strategic_{split}.csv", part.schema), part)
 
 
+@pytest.mark.parametrize("job", [enrichment.fact_csv_round_trip, end_to_end.landed_to_sales_fact])
+def test_jobs_do_not_overwrite_their_input(spark, awkward_dir, job):
+    with pytest.raises(ValueError, match="would overwrite input"):
+        job(spark, awkward_dir, f"file://{awkward_dir}/")
+
+
 @pytest.mark.parametrize(
     "job, message",
     [

@@ -180,7 +180,8 @@ def test_a_backtest_fold_knows_nothing_of_later_sales(spark, patterned_dir, days
         assert np.allclose(rows.fold_mae, mae(rows)) and mae(rows) < (rows.sales - days.sales.mean()).abs().mean()
 
     fact, last_week = patterned_tables()["sales_history"], folds.query("fold == 1").sale_date.min()
-    boom = [{**row, "line_no": -row["line_no"]} for row in fact if row["date_time"].date() >= last_week]
+    late = [row for row in fact if row["date_time"] and row["date_time"].date() >= last_week]
+    boom = [{**row, "line_no": -row["line_no"]} for row in late]
     altered = trees.strategic_gbt_backtest(spark, write_tables(tmp_path, sales_history=fact + boom), rounds=2, folds=2)
     known = F.col("sale_date") <= last_week
     assert_same_rows(*[run.where(known).drop("sales", "fold_mae") for run in (altered, result)])

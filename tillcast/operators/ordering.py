@@ -38,6 +38,8 @@ def place_after_share(rows: DataFrame, order_by: Sequence[str], fraction: float)
     table = Series((), order_by).cut_to_fit(rows)
     starts = _block_starts(rows, table)
     position = share_of(starts[-1], fraction)
+    if position >= starts[-1]:
+        return F.get(table.places_literal(rows, []), 0)
     while table.cuts:
         block = bisect_right(starts, position) - 1
         rows, position = table.with_block(rows).where(F.col(BLOCK) == block).drop(BLOCK), position - starts[block]

@@ -112,6 +112,7 @@ class _Run:
     """The output folder of one run, and the stages that the jobs share."""
 
     def __init__(self, data_dir: str, inputs: Sequence[str], out: Folder, **settings):
+        out.require_apart_from(data_dir)
         self.spark, self.data_dir, self.out = out.spark, data_dir, out
         self.stages = Stages(out, [[locate_table(self.spark, data_dir, name).signature() for name in inputs], settings])
 

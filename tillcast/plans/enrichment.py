@@ -72,6 +72,7 @@ def item_dictionary_extend(spark: SparkSession, data_dir: str, out_dir: str | No
 def fact_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hand the fact table and its dictionary on as CSV, and return the named rows as the next job will read them."""
     out = output_folder(spark, out_dir, "fact_csv_round_trip")
+    out.require_apart_from(data_dir)
     fact, dictionary = concurrently(
         spark,
         lambda: write_csv(spread(read_table(spark, data_dir, "sales_history")), out / "sales_history.csv"),

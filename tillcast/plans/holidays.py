@@ -10,6 +10,7 @@ from tillcast.sources.replies import published_holidays
 from tillcast.sources.store import Store
 from tillcast.sources.tables import read_table, read_tables
 
+# The part of the published calendar that applies to the shops.
 DIVISION = "scotland"
 
 

@@ -34,6 +34,12 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def require_apart_from(self, data_dir: str) -> None:
+        """Refuse to be the input folder, for a job whose outputs bear the names of input tables."""
+        (files, own), (other_files, other) = self._resolve(), Folder(self.spark, str(data_dir))._resolve()
+        if files.makeQualified(own).equals(other_files.makeQualified(other)):
+            raise ValueError(f"writing to {self.path} would overwrite input tables; choose another output folder")
+
     def signature(self) -> list:
         """Place, file count, size and modification time: enough to notice that a table was replaced or added to."""
         files, path = self._resolve()

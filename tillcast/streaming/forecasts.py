@@ -58,7 +58,9 @@ def _update_next_day_rows(store: Store, fact: DataFrame) -> None:
     store.commit()
 
 
-NEXT_DAY_STREAM = StreamJob("sales_history", [RECENT_DAYS, NEXT_DAY_ROWS], _update_next_day_rows)
+NEXT_DAY_STREAM = StreamJob(
+    "sales_history", [RECENT_DAYS, NEXT_DAY_ROWS], _update_next_day_rows, columns=[*SHOP_ITEM, "date_time"]
+)
 
 
 def intraday_forecast_stream(network: Network) -> StreamJob:
@@ -70,7 +72,7 @@ def intraday_forecast_stream(network: Network) -> StreamJob:
         store.write(FORECASTS, network.score_in_columns(next_bins_inputs(changed)))
         store.commit()
 
-    return StreamJob("till_lines", [RECENT_BINS, FORECASTS], update_forecasts)
+    return StreamJob("till_lines", [RECENT_BINS, FORECASTS], update_forecasts, columns=["shop_id", "date_time"])
 
 
 def stream_next_day_features(

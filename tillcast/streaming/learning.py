@@ -60,7 +60,7 @@ def training_stream(network: Network, schedule: Schedule = INTRADAY_SCHEDULE) ->
         store.commit()
 
     tables = [RECENT_BINS, OPTIMISER, VERSION_WEIGHTS, VERSIONS]
-    return StreamJob("till_lines", tables, train_on_batch, order_matters=True)
+    return StreamJob("till_lines", tables, train_on_batch, columns=["shop_id", "date_time"], order_matters=True)
 
 
 def _open_bins(kept: DataFrame, arrived: DataFrame) -> DataFrame:

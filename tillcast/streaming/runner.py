@@ -21,12 +21,14 @@ CATCH_UP_BATCHES = 3
 class StreamJob:
     """Keeps ``tables`` current from a stream of the input table ``source``. ``apply`` commits one load per batch.
 
-    ``order_matters`` marks a job whose result depends on which rows arrive first.
+    Spark does not prune a batch's columns by what ``apply`` uses, so a job that needs only some names them as
+    ``columns``. ``order_matters`` marks a job whose result depends on which rows arrive first.
     """
 
     source: str
     tables: Sequence[Table]
     apply: Callable[[Store, DataFrame], None]
+    columns: Sequence[str] = ("*",)
     order_matters: bool = False
 
     def store(self, out: Folder) -> Store:
@@ -48,7 +50,8 @@ class StreamJob:
         reader = out.spark.readStream.schema(INPUT_TABLES[self.source])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = reader.parquet(landing.path).writeStream.option("checkpointLocation", (out / "progress").path)
+        rows = reader.parquet(landing.path).select(*self.columns)
+        writer = rows.writeStream.option("checkpointLocation", (out / "progress").path)
         return writer.foreachBatch(apply_once).trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, data_dir: str, out: Folder, batches: int = CATCH_UP_BATCHES) -> Store:
@@ -74,6 +77,6 @@ class StreamJob:
             rows = rows.where(F.col(arrival) > (receipts / f"{delivered - 1}.json").read_json())
             self.start(landing / "*", out).awaitTermination()
         for number, (load, last_arrival) in enumerate(in_arrival_order(rows, arrival, batches), delivered):
-            (landing / str(number)).write_parquet(load)
+            (landing / str(number)).write_parquet(load.select(*self.columns))
             (receipts / f"{number}.json").publish_json(last_arrival)
             self.start(landing / "*", out).awaitTermination()

@@ -74,8 +74,10 @@ def _join_receipt_parts(parts: DataFrame) -> DataFrame:
     )
 
 
-TEN_MINUTE_STREAM = StreamJob("till_lines", [BINS], _add_to_bins)
-RECEIPT_STREAM = StreamJob("till_lines", [RECEIPTS], _add_to_receipts)
+TEN_MINUTE_STREAM = StreamJob("till_lines", [BINS], _add_to_bins, columns=["shop_id", "date_time"])
+RECEIPT_STREAM = StreamJob(
+    "till_lines", [RECEIPTS], _add_to_receipts, columns=[*RECEIPTS.key, "line_no", "item", "date_time"]
+)
 UPLOAD_STREAM = StreamJob("till_files", UPLOAD_TABLES, apply_uploads)
 
 
