@@ -46,6 +46,12 @@ def test_windows_reach_across_empty_blocks_and_blocks_of_one_row(rows):
     assert_same_rows(cut.with_columns(rows, 3, neighbours), WHOLE.with_columns(rows, 3, neighbours))
 
 
+def test_exact_copies_keep_their_own_positions_at_a_seam(rows, tiny_blocks):
+    copies = rows.withColumn("copy", F.explode(F.lit([1, 2, 3, 4]))).drop("copy")
+    cut = WHOLE.cut_to_fit(copies)
+    assert_same_rows(cut.with_columns(copies, 3, neighbours), WHOLE.with_columns(copies, 3, neighbours))
+
+
 def test_salting_large_groups_changes_no_joined_row(rows, tiny_blocks):
     groups = rows.groupBy("key", "time").count()
     salted = WHOLE.cut_to_fit(rows).join_groups(rows, groups, "time")

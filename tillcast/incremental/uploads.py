@@ -22,10 +22,10 @@ UPLOAD_TABLES = (APPLIED_UPLOADS, UPLOAD_SALES, DAILY_ITEM_SALES, QUARANTINED_LI
 
 
 def apply_uploads(store: Store, files: DataFrame) -> None:
-    """Apply the uploads that are newer than the applied one of their name. Each body is parsed in one load only."""
+    """Apply the uploads that are newer than the applied one of their name. No body is parsed twice."""
     accepted = store.write(APPLIED_UPLOADS, _newer_than_applied(store, files))
     names = accepted.select(*UPLOAD_NAME)
-    lines = checked_lines(files.join(accepted, "file_id", "left_semi"))
+    lines = store.stage("lines", checked_lines(files.join(accepted, "file_id", "left_semi")))
 
     # What the replaced uploads held stays in the load without its sales, to mark the days that must be recounted.
     withdrawn = store.read(UPLOAD_SALES, matching=names).drop("sales", "last_sale")

@@ -13,6 +13,9 @@ _BITS = 32
 # Masks take thresholds times words of memory, so they are kept for this many words at a time.
 _WORDS_PER_TABLE = 128
 
+# Rows are looked up this many at a time, which bounds the memory for their leaf values.
+_ROWS_PER_PIECE = 1024
+
 
 class LeafIndex:
     """Trees in the layout of the ``saved_trees`` table, prepared for rows of the given ``features``."""
@@ -40,7 +43,17 @@ class LeafIndex:
         return self._word_values(rows).cumsum(axis=1)[:, self._ends - 1]
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        return self._word_values(rows).sum(axis=1)
+        """Each row's prediction by all the trees."""
+        return np.concatenate([self._word_values(piece).sum(axis=1) for piece in _pieces(rows)])
+
+    def error_sums(self, rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of the absolute and of the squared errors after each tree."""
+        absolute, squared = np.zeros((2, len(self._ends)))
+        for piece, truth in zip(_pieces(rows), _pieces(labels), strict=True):
+            misses = self.running_sums(piece) - truth[:, None]
+            absolute += np.abs(misses).sum(axis=0)
+            squared += np.square(misses).sum(axis=0)
+        return absolute, squared
 
     def _word_values(self, rows: np.ndarray) -> np.ndarray:
         # A missing value is not "at most" any threshold, so it always goes right.
@@ -52,6 +65,10 @@ class LeafIndex:
         return self._values.take(set_bit + np.arange(len(self._values)) * (_BITS + 1))
 
 
+def _pieces(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_ROWS_PER_PIECE, len(rows), _ROWS_PER_PIECE))
+
+
 def _leaf_boxes(tree: dict, features: Sequence[str]):
     """Yield each leaf with the exclusive lower and inclusive upper bounds of the values that reach it."""
     pending = [(0, np.full(len(features), -np.inf), np.full(len(features), np.inf))]

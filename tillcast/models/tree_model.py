@@ -98,14 +98,14 @@ class TreeModel:
             for batch in batches:
                 for trains in batch["trains"].unique().to_pylist():
                     part = batch.filter(pc.equal(batch["trains"], trains))
-                    misses = index.running_sums(to_matrix(part["features"], width)) - part["label"].to_numpy()[:, None]
+                    absolute, squared = index.error_sums(to_matrix(part["features"], width), part["label"].to_numpy())
                     yield pa.record_batch(
                         {
                             "round_no": rounds,
                             "trains": np.full(len(rounds), trains),
                             "rows": np.full(len(rounds), len(part)),
-                            "absolute": np.abs(misses).sum(axis=0),
-                            "squared": np.square(misses).sum(axis=0),
+                            "absolute": absolute,
+                            "squared": squared,
                         }
                     )
 

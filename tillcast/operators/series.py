@@ -73,17 +73,18 @@ class Series:
         """Add new window ``columns`` that look at most ``reach`` rows back or ahead."""
         if not self.cuts:
             return rows.withColumns(columns(self._window()))
-        # Both branches below read this one shuffle.
-        blocks = self.with_block(rows).repartition(*self.keys, BLOCK)
-        in_block = self._window(BLOCK)
-        near_end = F.lag(BLOCK, reach).over(in_block).isNull() | F.lead(BLOCK, reach).over(in_block).isNull()
-        feeds_end = F.lag(BLOCK, 2 * reach).over(in_block).isNull() | F.lead(BLOCK, 2 * reach).over(in_block).isNull()
-        blocks = with_column_once(blocks, "_is_cut", self._is_cut(rows))
-
-        inner = blocks.withColumns({**columns(in_block), "_at_seam": F.col("_is_cut") & near_end})
-        seams = blocks.where("_is_cut").withColumns({"_at_seam": near_end, "_needed": feeds_end}).where("_needed")
-        seams = seams.drop("_needed").withColumns(columns(self._window()))
-        mended = inner.where(~F.col("_at_seam")).unionByName(seams.where("_at_seam"))
+        # Both branches below read this one shuffle, since no filter can pass the flag to get beneath it.
+        blocks = with_column_once(self.with_block(rows).repartition(*self.keys, BLOCK), "_is_cut", self._is_cut(rows))
+        in_block, across_blocks = self._window(BLOCK), Window.partitionBy(*self.keys).orderBy(BLOCK, "_row")
+
+        def near_an_end(distance: int) -> Column:
+            return F.lag(BLOCK, distance).over(in_block).isNull() | F.lead(BLOCK, distance).over(in_block).isNull()
+
+        inner = blocks.withColumns({**columns(in_block), "_at_seam": F.col("_is_cut") & near_an_end(reach)})
+        marks = {"_row": F.row_number().over(in_block), "_at_seam": near_an_end(reach), "_seen": near_an_end(2 * reach)}
+        # The rows at a seam, and the rows that they can see, form a short series of their own.
+        seams = blocks.where("_is_cut").withColumns(marks).where("_seen").withColumns(columns(across_blocks))
+        mended = inner.where(~F.col("_at_seam")).unionByName(seams.where("_at_seam").drop("_row", "_seen"))
         return mended.drop(BLOCK, "_is_cut", "_at_seam")
 
     def with_running(
@@ -119,13 +120,13 @@ class Series:
         """Join ``rows`` to ``groups``, which has one row per keys and ``leading`` order columns.
 
         A group that holds several cuts is salted: its row is copied once per cut, and its members are dealt among
-        the copies.
+        the copies. Both sides grow with the data, so neither is broadcast, however well its files compress.
         """
         coarse, on = self.ordered_by(*leading), [*self.keys, *leading]
         cuts_inside = [list(cuts) for _, cuts in groupby(self.cuts, key=lambda cut: [cut[name] for name in on])]
         large = [cuts for cuts in cuts_inside if len(cuts) > 1]
         if not large:
-            return rows.join(groups, on)
+            return rows.join(groups.hint("merge"), on)
         # At most one row per two cuts.
         places = coarse.places_literal(rows, [cut for cuts in large for cut in cuts])
         sizes = F.broadcast(rows.sparkSession.tvf.explode(places).groupBy("col").count().toDF("_group", "_copies"))
@@ -133,7 +134,7 @@ class Series:
 
         dealt = rows.join(sizes, is_large, "left").withColumn("_salt", F.pmod(F.xxhash64(*self.order_by), copies))
         copied = groups.join(sizes, is_large, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return dealt.join(copied, [*on, "_salt"]).drop("_group", "_copies", "_salt")
+        return dealt.join(copied.hint("merge"), [*on, "_salt"]).drop("_group", "_copies", "_salt")
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         """Add the column ``BLOCK``: the number of cuts at or before a row's place.

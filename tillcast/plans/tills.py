@@ -13,7 +13,7 @@ from tillcast.operators.till_lines import (
     with_failed_checks,
 )
 from tillcast.session import concurrently
-from tillcast.sources.folders import output_folder
+from tillcast.sources.folders import materialize, output_folder
 from tillcast.sources.store import Store
 from tillcast.sources.tables import read_table, spread
 from tillcast.sources.uploads import audit_uploads, bad_lines, checked_lines, current_uploads, good_lines
@@ -22,7 +22,7 @@ from tillcast.sources.uploads import audit_uploads, bad_lines, checked_lines, cu
 def till_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the current uploads into typed lines, and set bad lines aside with their file, number and text."""
     out, files = output_folder(spark, out_dir, "till_file_ingest"), read_table(spark, data_dir, "till_files")
-    lines = checked_lines(files.join(current_uploads(files), "file_id", "left_semi"))
+    lines = materialize(checked_lines(files.join(current_uploads(files), "file_id", "left_semi")))
     good, _ = concurrently(
         spark,
         lambda: (out / "uploaded_lines.parquet").write_parquet(good_lines(lines)),

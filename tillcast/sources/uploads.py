@@ -41,7 +41,7 @@ def current_uploads(files: DataFrame) -> DataFrame:
 
 
 def checked_lines(files: DataFrame) -> DataFrame:
-    """Every non-empty line after a file's first, with its ``fields`` and its ``fault``, null if it is good.
+    """Every non-empty line after a file's first, with its ``fields``. A bad one also has a ``fault`` and its ``text``.
 
     Lines are dealt out in pieces before they are parsed, so a very long file is shared among tasks.
     """
@@ -61,7 +61,7 @@ def checked_lines(files: DataFrame) -> DataFrame:
         .when(~fields["transaction_no"].rlike(r"\A[0-9]{1,18}\z"), "bad_transaction")
         .when(F.col("date_time").isNull(), "bad_time")
     )
-    return lines.withColumn("fault", fault)
+    return lines.withColumn("fault", fault).withColumn("text", F.when(F.col("fault").isNotNull(), text))
 
 
 def good_lines(checked: DataFrame) -> DataFrame:

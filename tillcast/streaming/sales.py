@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from tillcast.incremental.uploads import DAILY_ITEM_SALES, UPLOAD_TABLES, apply_uploads
 from tillcast.operators.counts import sales_by_bin, sum_counts
-from tillcast.operators.enrichment import build_fact
+from tillcast.operators.enrichment import build_fact, weather_around
 from tillcast.operators.till_lines import timed_lines, untimed_lines
 from tillcast.schemas import BIGINT, SALES_FACT, STRING, TILL_LINES, WALL_CLOCK, struct_of
 from tillcast.session import concurrently
@@ -39,10 +39,13 @@ RECEIPTS = Table(
 def enrichment_stream(shops: DataFrame, weather: DataFrame, holidays: DataFrame, dictionary: DataFrame) -> StreamJob:
     """Appends arriving till lines to the fact table, and those without a valid time to a quarantine."""
 
+    def enrich(lines: DataFrame) -> DataFrame:
+        return build_fact(lines, shops, weather_around(lines, weather), holidays, dictionary)
+
     def append_sales(store: Store, lines: DataFrame) -> None:
         concurrently(
             lines.sparkSession,
-            lambda: store.write(FACT, build_fact(timed_lines(lines), shops, weather, holidays, dictionary)),
+            lambda: store.write(FACT, enrich(timed_lines(lines))),
             lambda: store.write(UNTIMED_LINES, untimed_lines(lines)),
         )
         store.commit()

@@ -26,7 +26,7 @@ UNUSABLE_REPLIES = Table("quarantine", extended(RESPONSES, fault=STRING))
 
 
 def _keep_latest(store: Store, responses: DataFrame) -> None:
-    replies = hourly_replies(responses)
+    replies = store.stage("replies", hourly_replies(responses))
     records = weather_records(usable(replies)).dropna(subset=["station_id", "obs_time"])
     concurrently(
         responses.sparkSession,
