@@ -19,9 +19,18 @@ def start_session(name: str, master: str | None = None, settings: dict[str, str]
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def compute_partitions(spark: SparkSession) -> int:
-    """A partition count for steps that are costly per row, which Spark's sizing by bytes would run in few tasks."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """A partition count for steps that are costly per row, which Spark's sizing by bytes would run in few tasks.
+
+    A cluster may still be gaining executors, so it gets at least as many as it uses for a shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

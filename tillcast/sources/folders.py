@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.session import small_table
+from tillcast.session import is_local, small_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -93,7 +93,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if path is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
         path = tempfile.mkdtemp(prefix="tillcast-")
     if context.getCheckpointDir() is None:
