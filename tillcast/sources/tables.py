@@ -49,12 +49,12 @@ def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(table: DataFrame, splits_per_core: int = 1) -> DataFrame:
-    """Deal a table out by its first column if it has too few splits to keep all cores parsing or formatting it.
+    """Deal a table out by its first column if parsing or formatting it would leave half the cores idle.
 
     Large tables have enough splits, and are never shuffled for this.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    is_small = table.rdd.getNumPartitions() < cores * splits_per_core
+    is_small = 2 * table.rdd.getNumPartitions() <= cores * splits_per_core
     return table.repartition(cores, table.columns[0]) if is_small else table
 
 

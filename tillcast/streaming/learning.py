@@ -36,7 +36,8 @@ def training_stream(network: Network, schedule: Schedule = INTRADAY_SCHEDULE) ->
 
     def train_on_batch(store: Store, lines: DataFrame) -> None:
         spark, version = lines.sparkSession, store.loads + 1
-        bins = store.stage("bins", _open_bins(store.read(RECENT_BINS), sales_by_bin(timed_lines(lines))))
+        arrived = store.stage("arrived", sales_by_bin(timed_lines(lines)))
+        bins = _open_bins(store.read(RECENT_BINS, matching=arrived.select("shop_id")), arrived)
         samples = store.stage("samples", samples_from_bins(bins.where("is_open")).select(*INTRADAY_SAMPLE, "x", "y"))
         count = samples.count()
 
@@ -65,7 +66,6 @@ def training_stream(network: Network, schedule: Schedule = INTRADAY_SCHEDULE) ->
 
 def _open_bins(kept: DataFrame, arrived: DataFrame) -> DataFrame:
     """The kept bins of the batch's shops plus its counts. A new sample can start at those marked ``is_open``."""
-    kept = kept.join(arrived, "shop_id", "left_semi")
     trained = kept.where(F.array_size("recent") == _KEPT_BINS)
     trained = trained.select("shop_id", F.array_min("recent.bin_start").alias("_trained_through"))
     bins = sum_counts(kept.select("shop_id", F.inline("recent")).unionByName(arrived))
