@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import frame
 from tillcast.operators import series as series_module
+from tillcast.operators.dictionary import encode_items
 from tillcast.operators.ordering import in_arrival_order, number_rows, place_after_share, share_of
 from tillcast.operators.series import BLOCK, BLOCK_ROWS_SETTING, Series
 
@@ -59,6 +60,12 @@ def test_salting_large_groups_changes_no_joined_row(rows, tiny_blocks):
     assert_same_rows(salted, rows.join(groups, ["key", "time"]))
 
 
+def test_a_large_dictionary_encodes_best_sellers_rare_unknown_and_null_names(spark, rows, tiny_blocks):
+    dictionary = frame(spark, "item string, item_id bigint", [("hot", 0), *[(f"k{n}", n) for n in range(5, 60)]])
+    lines = rows.select("id", F.when(F.col("id") < 200, "hot but unknown").otherwise(F.col("key")).alias("item"))
+    assert_same_rows(encode_items(lines, dictionary), lines.join(dictionary, "item", "left").drop("item"))
+
+
 def test_a_key_with_a_third_of_the_rows_at_one_time_is_spread(spark, settings):
     settings({BLOCK_ROWS_SETTING: 1000})
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)

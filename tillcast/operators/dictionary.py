@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.ordering import number_rows
+from tillcast.operators.series import Series, block_rows
 from tillcast.sources.folders import materialize
 
 MISSING_CODE = -1
@@ -26,8 +27,22 @@ def extend_dictionary(dictionary: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def encode_items(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Replace ``item`` by its ``item_id``; null for a null or unknown name."""
-    return lines.join(dictionary.select("item", "item_id"), "item", "left").drop("item")
+    """Replace ``item`` by its ``item_id``; null for a null or unknown name.
+
+    A large dictionary cannot be broadcast, and a shuffle by name would pile each best seller into one task. Best
+    sellers and null names are then encoded where they lie, and only the lines of the long tail are shuffled.
+    """
+    names = dictionary.select("item", "item_id")
+    if names.count() <= block_rows(lines.sparkSession):
+        return lines.join(names, "item", "left").drop("item")
+
+    has_name = F.col("item").isNotNull()
+    by_name = Series(["item"], ()).cut_to_fit(lines.where(has_name))
+    # At most one name per cut.
+    best_sellers = F.broadcast(names.join(by_name.cut_table(lines), "item", "left_semi"))
+    common = lines.join(best_sellers, "item", "left").where(~has_name | F.col("item_id").isNotNull())
+    rare = lines.where(has_name).join(best_sellers, "item", "left_anti").join(names, "item", "left")
+    return common.unionByName(rare).drop("item")
 
 
 def name_items(rows: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -123,13 +123,10 @@ class Series:
         the copies. Both sides grow with the data, so neither is broadcast, however well its files compress.
         """
         coarse, on = self.ordered_by(*leading), [*self.keys, *leading]
-        cuts_inside = [list(cuts) for _, cuts in groupby(self.cuts, key=lambda cut: [cut[name] for name in on])]
-        large = [cuts for cuts in cuts_inside if len(cuts) > 1]
-        if not large:
+        if len({tuple(cut[name] for name in on) for cut in self.cuts}) == len(self.cuts):
             return rows.join(groups.hint("merge"), on)
-        # At most one row per two cuts.
-        places = coarse.places_literal(rows, [cut for cuts in large for cut in cuts])
-        sizes = F.broadcast(rows.sparkSession.tvf.explode(places).groupBy("col").count().toDF("_group", "_copies"))
+        # At most one row per cut.
+        sizes = F.broadcast(coarse.cut_table(rows).groupBy(coarse.place()).count().toDF("_group", "_copies"))
         is_large, copies = coarse.place() == F.col("_group"), F.coalesce("_copies", F.lit(1))
 
         dealt = rows.join(sizes, is_large, "left").withColumn("_salt", F.pmod(F.xxhash64(*self.order_by), copies))
@@ -149,6 +146,10 @@ class Series:
             rows = rows.withColumn("_passed", 2 * passed + beyond)
         return with_column_once(rows, BLOCK, passed).drop("_place", "_passed")
 
+    def cut_table(self, rows: DataFrame) -> DataFrame:
+        """One row per cut, typed like the places of ``rows``."""
+        return rows.sparkSession.tvf.inline(self.places_literal(rows, self.cuts))
+
     def place(self) -> Column:
         """Each row's place, as a struct that compares in series order."""
         return F.struct(*self._place_columns)
