@@ -69,6 +69,11 @@ def test_models_with_unknown_features_or_too_many_leaves_are_refused(spark, monk
         TreeModel.from_table(table, ["moon_phase"])
 
 
+def test_a_tree_with_a_cycle_is_refused():
+    with pytest.raises(ModelError, match="tree 7"):
+        TreeModel(DAILY_FEATURES, [saved_tree(7, (0, 1.0, 2.0, 3.0), DAILY_FEATURES) | {"left_child": [0]}])
+
+
 def test_a_week_ahead_feeds_each_forecast_back(spark, awkward_dir):
     model, expected = awkward_tables()["saved_trees"], []
     for shop, item, last_date, latest_first in rows_of(run_sql(awkward_dir, features_sql.FORECAST_SERIES)):

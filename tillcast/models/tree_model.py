@@ -40,6 +40,10 @@ class TreeModel:
         unknown = {name for tree in self.trees for name in tree["split_feature"]} - set(self.features)
         if unknown:
             raise ModelError(f"the model splits on unknown features: {sorted(unknown)}")
+        for tree in self.trees:
+            nodes = [0, *tree["left_child"], *tree["right_child"]]
+            if len(set(nodes)) < len(nodes):
+                raise ModelError(f"tree {tree['tree_no']} reaches a node in more than one way")
 
     @classmethod
     def from_table(cls, saved_trees: DataFrame, features: Sequence[str]) -> TreeModel:

@@ -7,7 +7,8 @@ from tillcast.models.daily_forecasts import forecast_days_ahead, next_day_predic
 from tillcast.models.network import Network, batch_losses
 from tillcast.models.network_training import DAILY_SCHEDULE, INTRADAY_SCHEDULE, fine_tune
 from tillcast.models.tree_model import CURVE_SCHEMA, TreeModel
-from tillcast.models.tree_training import DAILY_BOOSTING
+from tillcast.models.tree_training import DAILY_BOOSTING, score_holdout
+from tillcast.operators.baking import bake_plan, safety_margins
 from tillcast.operators.counts import sales_by_item_day
 from tillcast.operators.daily_features import (
     DAILY_FEATURES,
@@ -27,7 +28,7 @@ from tillcast.operators.sequences import (
     next_day_inputs,
     recent_bins,
 )
-from tillcast.operators.splits import TRAIN_FRACTION, in_split
+from tillcast.operators.splits import TRAIN_FRACTION
 from tillcast.schemas import SHOP_ITEM
 from tillcast.session import small_table
 from tillcast.sources.folders import materialize, output_folder
@@ -42,9 +43,8 @@ def saved_trees_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_trees_item_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per item whether the saved trees run high or low on the holdout, and whether they beat a weekly mean."""
-    test_rows = daily_training_table(read_fact(spark, data_dir)).where(in_split("test"))
-    errors = item_errors(test_rows.withColumn("prediction", _saved_trees(spark, data_dir).prediction()))
-    return name_items(errors, read_table(spark, data_dir, "item_dictionary"))
+    scored = score_holdout(daily_training_table(read_fact(spark, data_dir)), _saved_trees(spark, data_dir))
+    return name_items(item_errors(scored), read_table(spark, data_dir, "item_dictionary"))
 
 
 def saved_trees_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,17 @@ def saved_trees_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def saved_trees_bake_plan(spark: SparkSession, data_dir: str, *, service_level: float = 0.9) -> DataFrame:
+    """Say how many units each shop should bake for the next day, to meet demand on ``service_level`` of its days.
+
+    The margins come from the holdout rows, so the forecasts use the aligned means that those rows have.
+    """
+    fact, model = read_fact(spark, data_dir), _saved_trees(spark, data_dir)
+    prediction = next_day_prediction(model, aligned=True).alias("prediction")
+    forecasts = next_day_table(fact).select(*SHOP_ITEM, "forecast_date", prediction)
+    return bake_plan(forecasts, safety_margins(score_holdout(daily_training_table(fact), model), service_level))
+
+
 def saved_trees_best_round(spark: SparkSession, data_dir: str, *, patience: int = DAILY_BOOSTING.patience) -> DataFrame:
     """Trace the saved trees' error round by round, up to where early stopping would have ended."""
     model = _saved_trees(spark, data_dir)

@@ -26,17 +26,18 @@ _RUNNING_SUMS = f"""
     scores AS (SELECT f, arg_max(prediction, round_no) AS prediction FROM running GROUP BY f)"""
 
 _TRAINING_INPUTS = f"inputs AS (SELECT *, {_FEATURES} AS f FROM ({DAILY_TRAINING_TABLE}))"
+_HOLDOUT_INPUTS = f"inputs AS (SELECT *, {_FEATURES} AS f FROM ({DAILY_TRAINING_TABLE}) WHERE split = 'test')"
 
 SCORED_DAYS = f"""
     WITH RECURSIVE {_TRAINING_INPUTS}, {_RUNNING_SUMS}
     SELECT shop_id, item_id, sale_date, split, sales, prediction FROM inputs JOIN scores USING (f)"""
 
 ITEM_ERRORS = f"""
-    WITH RECURSIVE {_TRAINING_INPUTS}, {_RUNNING_SUMS}
+    WITH RECURSIVE {_HOLDOUT_INPUTS}, {_RUNNING_SUMS}
     SELECT item_id, count(*) AS test_rows, sum(sales)::BIGINT AS sales, avg(prediction - sales) AS bias,
            avg(abs(prediction - sales)) AS mae, avg(abs(roll_mean_7 - sales)) AS weekly_mean_mae, item
     FROM inputs JOIN scores USING (f) LEFT JOIN item_dictionary USING (item_id)
-    WHERE split = 'test' GROUP BY item_id, item"""
+    GROUP BY item_id, item"""
 
 NEXT_DAY_FORECASTS = f"""
     WITH RECURSIVE series AS (
@@ -46,6 +47,15 @@ NEXT_DAY_FORECASTS = f"""
     SELECT shop_id, item_id, item, forecast_date, a.prediction, b.prediction AS aligned_prediction
     FROM series JOIN scores a ON a.f = usual JOIN scores b ON b.f = aligned"""
 
+BAKE_PLAN = f"""
+    WITH margins AS (
+        SELECT item_id, list(sales - prediction ORDER BY sales - prediction)[(9 * count(*) + 9) // 10] AS quantile
+        FROM (WITH RECURSIVE {_HOLDOUT_INPUTS}, {_RUNNING_SUMS} FROM inputs JOIN scores USING (f))
+        GROUP BY item_id)
+    SELECT shop_id, item_id, forecast_date, aligned_prediction AS prediction, coalesce(quantile, 0) AS margin,
+           greatest(0, ceil(round(aligned_prediction + margin, 6)))::BIGINT AS units
+    FROM ({NEXT_DAY_FORECASTS}) LEFT JOIN margins USING (item_id)"""
+
 ERROR_CURVE = f"""
     WITH RECURSIVE {_TRAINING_INPUTS}, {_RUNNING_SUMS},
     curve AS (

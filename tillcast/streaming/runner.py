@@ -66,7 +66,7 @@ class StreamJob:
         if in_place:
             self.start(source, out, files // batches).awaitTermination()
         else:
-            self._deliver(spread(rows, splits_per_core=batches), out, batches)
+            self._deliver(rows, out, batches)
         return self.store(out)
 
     def _deliver(self, rows: DataFrame, out: Folder, batches: int) -> None:
@@ -77,6 +77,6 @@ class StreamJob:
             rows = rows.where(F.col(arrival) > (receipts / f"{delivered - 1}.json").read_json())
             self.start(landing / "*", out).awaitTermination()
         for number, (load, last_arrival) in enumerate(in_arrival_order(rows, arrival, batches), delivered):
-            (landing / str(number)).write_parquet(load.select(*self.columns))
+            (landing / str(number)).write_parquet(spread(load, splits_per_core=batches).select(*self.columns))
             (receipts / f"{number}.json").publish_json(last_arrival)
             self.start(landing / "*", out).awaitTermination()
