@@ -75,6 +75,11 @@ def test_a_key_with_a_third_of_the_rows_at_one_time_is_spread(spark, settings):
     assert cut.with_block(skewed).groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] < 4000
 
 
+def test_many_keys_of_equal_length_are_left_whole(spark, tiny_blocks):
+    even = spark.range(600_000).select("id", (F.col("id") % 6000).alias("key"), F.lit(0).alias("time"))
+    assert not WHOLE.cut_to_fit(even).cuts
+
+
 def test_rows_are_numbered_without_gaps(rows, tiny_blocks):
     numbered, total = number_rows(rows, ["key", "time", "id"], "position", start=10)
     assert total == 900

@@ -1,5 +1,6 @@
 """Streams resume without losing or doubling rows, whatever the order of arrival."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -58,8 +59,12 @@ def test_rows_may_land_in_any_order(spark, awkward_dir, tmp_path, out, job, tabl
 
 def test_a_table_of_several_files_is_streamed_in_place_as_it_grows(spark, awkward_dir, tmp_path, out):
     lines, table = read_table(spark, awkward_dir, "till_lines"), str(tmp_path / "till_lines.parquet")
-    for part in lines.randomSplit([1.0, 1.0], seed=0):
+    for part, year in zip(lines.randomSplit([1.0, 1.0], seed=0), (2024, 2020), strict=True):
+        before = set(tmp_path.glob("till_lines.parquet/*/*"))
         part.write.mode("append").partitionBy("shop_id").parquet(table)
+        # The second part lands with modification times from long before the first.
+        for file in set(tmp_path.glob("till_lines.parquet/*/*")) - before:
+            os.utime(file, (0, datetime(year, 1, 1).timestamp()))
         bins = sales_streams.stream_ten_minute_sales(spark, str(tmp_path), out.path)
     assert not (out / "landing").exists()
     assert_same_rows(bins, run_sql(awkward_dir, final_tables_sql.TEN_MINUTE_SALES))

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from tillcast.operators.rows import with_column_once
 from tillcast.schemas import STRING, struct_of
+from tillcast.session import compute_partitions
 
 BLOCK_ROWS_SETTING = "spark.tillcast.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
@@ -27,6 +28,9 @@ DEFAULT_BLOCK_ROWS = 100_000
 MAX_BLOCKS = 32_768
 _DRAWS_PER_BLOCK = 8
 
+# A key with less than this part of a task's fair share of the rows does not hold that task up.
+_HARMLESS_SHARE = 0.25
+
 BLOCK = "_block"
 
 
@@ -49,7 +53,10 @@ class Series:
     cuts: Sequence[dict[str, str | None]] = ()
 
     def cut_to_fit(self, rows: DataFrame) -> Series:
-        """This series with cuts that suit ``rows``, found in one scan. Keys shorter than two blocks stay whole."""
+        """This series with cuts that suit ``rows``, found from a bounded sample in one scan.
+
+        Keys shorter than two blocks stay whole. So do all keys if even the longest is small beside a task's share.
+        """
         draws = (
             rows.select(*self._place_columns, F.rand(seed=0).alias("_draw"))
             .where(F.col("_draw") < _DRAWS_PER_BLOCK / block_rows(rows.sparkSession))
@@ -57,11 +64,11 @@ class Series:
             .limit(MAX_BLOCKS * _DRAWS_PER_BLOCK)
             .orderBy(*self._place_columns)
         )
-        cuts = []
-        for _, group in groupby(self.collect_places(draws), key=lambda place: [place[key] for key in self.keys]):
-            places = list(group)
-            cuts += places[_DRAWS_PER_BLOCK : len(places) - _DRAWS_PER_BLOCK + 1 : _DRAWS_PER_BLOCK]
-        return replace(self, cuts=cuts)
+        drawn, step = self.collect_places(draws), _DRAWS_PER_BLOCK
+        by_key = [list(group) for _, group in groupby(drawn, key=lambda place: [place[key] for key in self.keys])]
+        if all(len(places) < _HARMLESS_SHARE * len(drawn) / compute_partitions(rows.sparkSession) for places in by_key):
+            return replace(self, cuts=())
+        return replace(self, cuts=[cut for places in by_key for cut in places[step : 1 - step : step]])
 
     def ordered_by(self, *leading: str) -> Series:
         """The same series and cuts for rows that were grouped by the ``leading`` order columns."""

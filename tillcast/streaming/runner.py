@@ -47,7 +47,8 @@ class StreamJob:
             if batch_id >= store.loads:
                 self.apply(store, batch)
 
-        reader = out.spark.readStream.schema(INPUT_TABLES[self.source])
+        # By default Spark ignores a file that is a week older than the newest, but every line counts.
+        reader = out.spark.readStream.schema(INPUT_TABLES[self.source]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         rows = reader.parquet(landing.path).select(*self.columns)
