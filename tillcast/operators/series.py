@@ -22,7 +22,7 @@ from tillcast.schemas import STRING, struct_of
 from tillcast.session import compute_partitions
 
 BLOCK_ROWS_SETTING = "spark.tillcast.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
+DEFAULT_BLOCK_ROWS = 50_000
 
 # Blocks grow beyond the wanted size rather than beyond this number, which bounds everything kept per block.
 MAX_BLOCKS = 32_768
@@ -55,7 +55,7 @@ class Series:
     def cut_to_fit(self, rows: DataFrame) -> Series:
         """This series with cuts that suit ``rows``, found from a bounded sample in one scan.
 
-        Keys shorter than two blocks stay whole. So do all keys if even the longest is small beside a task's share.
+        A key stays whole if it is shorter than two blocks, or small beside a task's share of the rows.
         """
         draws = (
             rows.select(*self._place_columns, F.rand(seed=0).alias("_draw"))
@@ -66,9 +66,9 @@ class Series:
         )
         drawn, step = self.collect_places(draws), _DRAWS_PER_BLOCK
         by_key = [list(group) for _, group in groupby(drawn, key=lambda place: [place[key] for key in self.keys])]
-        if all(len(places) < _HARMLESS_SHARE * len(drawn) / compute_partitions(rows.sparkSession) for places in by_key):
-            return replace(self, cuts=())
-        return replace(self, cuts=[cut for places in by_key for cut in places[step : 1 - step : step]])
+        harmless = _HARMLESS_SHARE * len(drawn) / compute_partitions(rows.sparkSession)
+        cuts = [cut for places in by_key if len(places) > harmless for cut in places[step : 1 - step : step]]
+        return replace(self, cuts=cuts)
 
     def ordered_by(self, *leading: str) -> Series:
         """The same series and cuts for rows that were grouped by the ``leading`` order columns."""
