@@ -10,7 +10,7 @@ import pytest
 from tests.by_hand import run_network
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.datasets import awkward_tables, random_network, sales, till_lines_of, write_tables
-from tests.faults import failing_commit
+from tests.faults import failing_commit, failing_record
 from tillcast.models.network import Network
 from tillcast.plans import enrichment_sql, features_sql, tills_sql
 from tillcast.sources.folders import Folder
@@ -28,6 +28,13 @@ def test_counts_resume_after_a_stop(spark, awkward_dir, out, committed):
     assert_same_rows(resumed, run_sql(awkward_dir, final_tables_sql.TEN_MINUTE_SALES))
 
 
+def test_a_delivery_that_landed_but_was_not_recorded_counts_once(spark, awkward_dir, out):
+    with failing_record("deliveries/1.json"):
+        sales_streams.stream_ten_minute_sales(spark, awkward_dir, out.path)
+    resumed = sales_streams.stream_ten_minute_sales(spark, awkward_dir, out.path, batches=1)
+    assert_same_rows(resumed, run_sql(awkward_dir, final_tables_sql.TEN_MINUTE_SALES))
+
+
 def test_appended_facts_and_their_quarantine_resume_after_a_stop(spark, awkward_dir, out):
     with failing_commit(load=1):
         sales_streams.stream_enrich_sales(spark, awkward_dir, out.path, batches=2)

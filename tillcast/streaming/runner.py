@@ -71,13 +71,19 @@ class StreamJob:
         return self.store(out)
 
     def _deliver(self, rows: DataFrame, out: Folder, batches: int) -> None:
-        """Land the undelivered rows in order of arrival, which is their first column, and stream each delivery."""
+        """Land the undelivered rows in order of arrival, which is their first column, and stream each delivery.
+
+        A delivery is streamed only once it is recorded. One that a stopped run left unrecorded is written again before
+        the stream starts, which would otherwise take its rows both under the old file names and under the new.
+        """
         landing, receipts = out / "landing", out / "deliveries"
         arrival, delivered = rows.columns[0], receipts.count_published()
         if delivered:
             rows = rows.where(F.col(arrival) > (receipts / f"{delivered - 1}.json").read_json())
+        pending = list(in_arrival_order(rows, arrival, batches))
+        if delivered and not pending:
             self.start(landing / "*", out).awaitTermination()
-        for number, (load, last_arrival) in enumerate(in_arrival_order(rows, arrival, batches), delivered):
+        for number, (load, last_arrival) in enumerate(pending, delivered):
             (landing / str(number)).write_parquet(spread(load, splits_per_core=batches).select(*self.columns))
             (receipts / f"{number}.json").publish_json(last_arrival)
             self.start(landing / "*", out).awaitTermination()
