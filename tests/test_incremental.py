@@ -25,8 +25,8 @@ from tillcast.sources.store import Store, Table
 from tillcast.sources.tables import read_fact, read_table
 
 
-def test_a_store_behaves_like_a_dictionary_across_snapshots(spark, out, monkeypatch):
-    monkeypatch.setattr(store_module, "LOADS_PER_SNAPSHOT", 3)
+def test_a_store_behaves_like_a_dictionary_across_merges(spark, out, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     table, rng, expected = Table("values", struct_of(key=INT, value=INT), ["key"]), random.Random(0), {}
     for load in range(8):
         changes = {key: rng.choice([[None], [load], [load, -load]]) for key in rng.sample(range(9), 4)}
@@ -39,6 +39,22 @@ def test_a_store_behaves_like_a_dictionary_across_snapshots(spark, out, monkeypa
         assert_same_rows(store.read(table), alive)
 
 
+def test_small_loads_are_merged_without_rewriting_a_long_history(spark, out, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    table = Table("values", struct_of(key=INT, value=INT), ["key"])
+    store = Store(out, [table])
+    store.write(table, spark.range(50_000).select(F.col("id").cast("int").alias("key"), F.hash("id").alias("value")))
+    store.commit()
+    for change in [(0, None), (1, 10), (2, None), (2, 20), (1, 11)]:
+        store.write(table, frame(spark, table.schema, [change]), deleted=F.col("value").isNull())
+        store.commit()
+
+    stored = Store(out, [table]).read(table)
+    assert {path.split("/")[-2] for path in stored.inputFiles()} == {"load-0", "merged-5"}
+    assert_same_rows(stored.where("key < 3"), [(1, 11), (2, 20)])
+    assert stored.count() == 49_999
+
+
 @pytest.mark.parametrize(
     "job, statement",
     [

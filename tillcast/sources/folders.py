@@ -40,6 +40,11 @@ class Folder:
         if files.makeQualified(own).equals(other_files.makeQualified(other)):
             raise ValueError(f"writing to {self.path} would overwrite input tables; choose another output folder")
 
+    def size(self) -> int:
+        """The bytes in all files under this path."""
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
     def signature(self) -> list:
         """Place, file count, size and modification time: enough to notice that a table was replaced or added to."""
         files, path = self._resolve()

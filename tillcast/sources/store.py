@@ -1,7 +1,8 @@
 """Parquet tables that are kept current load by load.
 
 A load writes only its changed rows, to ``<table>/load-<n>``, and then publishes one commit file for all its tables.
-Readers see committed loads only, so a stopped load leaves no trace and is simply written again.
+Readers see committed loads only, so a stopped load leaves no trace and is simply written again. The commit lists the
+*parts* of each keyed table: the folders that hold its rows, oldest first.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,8 +16,11 @@ from tillcast.schemas import BOOLEAN, INT, extended
 from tillcast.session import small_table
 from tillcast.sources.folders import Folder
 
-# Keyed tables are rewritten whole after this many loads, which bounds the changes that a reader has to apply.
-LOADS_PER_SNAPSHOT = 32
+# Beyond this many parts the newest are merged into one, which bounds the changes that a reader has to apply.
+MAX_PARTS = 32
+
+# A part this many times as large as all newer ones is left out of a merge, so small loads rarely rewrite long history.
+_SETTLED_RATIO = 8
 
 _BOOKKEEPING = {"_load": INT, "_deleted": BOOLEAN, "_day": INT}
 
@@ -44,6 +48,7 @@ class Store:
     def __init__(self, folder: Folder, tables: Sequence[Table]):
         self._folder, self._tables = folder, tables
         self.loads = (folder / "_commits").count_published()
+        self._last_commit = self._commit_file(self.loads - 1).read_json() if self.loads else {"notes": {}, "parts": {}}
 
     def write(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Write the open load's rows for ``table`` and return them.
@@ -57,7 +62,7 @@ class Store:
             (F.lit(False) if deleted is None else deleted).alias("_deleted"),
             table.day().alias("_day"),
         )
-        return self._load_folder(table, self.loads).write_parquet(stamped).drop(*_BOOKKEEPING)
+        return self._part_folder(table, _load_part(self.loads)).write_parquet(stamped).drop(*_BOOKKEEPING)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute an intermediate table of the open load once. The next load reuses its space."""
@@ -74,27 +79,27 @@ class Store:
 
     def commit(self, **notes) -> None:
         """Make the open load visible, with ``notes`` for the next one."""
-        if self.loads and self.loads % LOADS_PER_SNAPSHOT == 0:
-            for table in self._tables:
-                if table.key:
-                    merged = self._merged(table, self.loads - LOADS_PER_SNAPSHOT, self.loads, F.lit(True))
-                    self._snapshot_folder(table, self.loads).write_parquet(merged.sortWithinPartitions("_day"))
-        (self._folder / f"_commits/{self.loads}.json").publish_json(notes)
-        self.loads += 1
+        parts = {
+            table.name: self._compact(table, [*self._parts(table), _load_part(self.loads)])
+            for table in self._tables
+            if table.key
+        }
+        record = {"notes": notes, "parts": parts}
+        self._commit_file(self.loads).publish_json(record)
+        self.loads, self._last_commit = self.loads + 1, record
 
     def notes(self) -> dict:
         """The notes of the last committed load."""
-        return (self._folder / f"_commits/{self.loads - 1}.json").read_json() if self.loads else {}
+        return self._last_commit["notes"]
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The committed rows; with ``matching``, only those that equal one of its rows in its columns."""
         if not self.loads:
             return small_table(self._folder.spark, [], table.schema)
-        last = self.loads - 1
         if table.key:
-            rows = self._merged(table, last - last % LOADS_PER_SNAPSHOT, last, _days_to_read(table, matching))
+            rows = self._newest_rows(table, self._parts(table), _days_to_read(table, matching)).where(~F.col("_deleted"))
         else:
-            rows = self._scan(table, [self._load_folder(table, load) for load in range(self.loads)])
+            rows = self._scan(table, [_load_part(load) for load in range(self.loads)])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         return rows.select(*table.schema.names)
@@ -103,31 +108,53 @@ class Store:
         """The rows that the last committed load inserted or updated."""
         if not self.loads:
             return self.read(table)
-        changes = self._scan(table, [self._load_folder(table, self.loads - 1)])
+        changes = self._scan(table, [_load_part(self.loads - 1)])
         return changes.where(~F.col("_deleted")).select(*table.schema.names)
 
-    def _merged(self, table: Table, snapshot: int, last: int, days: Column) -> DataFrame:
-        """A snapshot with the later loads applied. Only the changes are ranked; the snapshot is just probed."""
-        rows = self._scan(table, [self._snapshot_folder(table, snapshot)]).where(days)
-        later = [self._load_folder(table, load) for load in range(snapshot + 1, last + 1)]
-        if later:
-            changes = self._scan(table, later).where(days)
-            untouched = rows.join(changes, list(table.key), "left_anti")
-            if len(later) > 1:
-                age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_load")))
-                changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            rows = untouched.unionByName(changes)
-        return rows.where(~F.col("_deleted"))
-
-    def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
+    def _compact(self, table: Table, parts: list[str]) -> list[str]:
+        """The parts to commit. If there are too many, all but the settled ones are first merged into one."""
+        if len(parts) <= MAX_PARTS:
+            return parts
+        sizes, settled = [self._part_folder(table, part).size() for part in parts], 0
+        while settled < len(parts) - 2 and sizes[settled] > _SETTLED_RATIO * sum(sizes[settled + 1 :]):
+            settled += 1
+        rows = self._newest_rows(table, parts[settled:], F.lit(True))
+        # A deletion has to be remembered for as long as an older part may hold the row.
+        if not settled:
+            rows = rows.where(~F.col("_deleted"))
+        merged = f"merged-{self.loads}"
+        self._part_folder(table, merged).write_parquet(rows.sortWithinPartitions("_day"))
+        return [*parts[:settled], merged]
+
+    def _newest_rows(self, table: Table, parts: Sequence[str], days: Column) -> DataFrame:
+        """Each key's rows from its latest load. The oldest part, usually the largest, is probed but not ranked."""
+        oldest, *later = parts
+        rows = self._scan(table, [oldest]).where(days)
+        if not later:
+            return rows
+        changes = self._scan(table, later).where(days)
+        untouched = rows.join(changes, list(table.key), "left_anti")
+        if len(later) > 1:
+            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_load")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return untouched.unionByName(changes)
+
+    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         reader = self._folder.spark.read.schema(extended(table.schema, **_BOOKKEEPING))
-        return reader.parquet(*[folder.path for folder in folders])
+        return reader.parquet(*[self._part_folder(table, part).path for part in parts])
+
+    def _parts(self, table: Table) -> list[str]:
+        return self._last_commit["parts"].get(table.name, [])
+
+    def _part_folder(self, table: Table, part: str) -> Folder:
+        return self._folder / f"{table.name}/{part}"
+
+    def _commit_file(self, load: int) -> Folder:
+        return self._folder / f"_commits/{load}.json"
 
-    def _load_folder(self, table: Table, load: int) -> Folder:
-        return self._folder / f"{table.name}/load-{load}"
 
-    def _snapshot_folder(self, table: Table, load: int) -> Folder:
-        return self._folder / f"{table.name}/snapshot-{load}" if load else self._load_folder(table, 0)
+def _load_part(load: int) -> str:
+    return f"load-{load}"
 
 
 def _days_to_read(table: Table, matching: DataFrame | None) -> Column:
