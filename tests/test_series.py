@@ -12,7 +12,7 @@ from tests.datasets import frame
 from tillcast.operators import series as series_module
 from tillcast.operators.dictionary import encode_items
 from tillcast.operators.ordering import in_arrival_order, number_rows, place_after_share, share_of
-from tillcast.operators.series import BLOCK, BLOCK_ROWS_SETTING, Series
+from tillcast.operators.series import BLOCK, BLOCK_ROWS_SETTING, LAYOUT, Series
 
 WHOLE = Series(["key"], ["time", "id"])
 
@@ -53,11 +53,19 @@ def test_exact_copies_keep_their_own_positions_at_a_seam(rows, tiny_blocks):
     assert_same_rows(cut.with_columns(copies, 3, neighbours), WHOLE.with_columns(copies, 3, neighbours))
 
 
-def test_salting_large_groups_changes_no_joined_row(rows, tiny_blocks):
-    groups = rows.groupBy("key", "time").count()
-    salted = WHOLE.cut_to_fit(rows).join_groups(rows, groups, "time")
-    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
-    assert_same_rows(salted, rows.join(groups, ["key", "time"]))
+def test_spreading_large_groups_over_blocks_changes_no_joined_row(rows, tiny_blocks):
+    groups = rows.groupBy("key", "time").count().where("count <> 2")
+    expected = rows.join(groups, ["key", "time"])
+    joined = WHOLE.cut_to_fit(rows).join_groups(rows, groups, "time")
+    assert joined.where("key = 'hot' AND time = 5").select(BLOCK).distinct().count() > 5
+    assert_same_rows(joined.drop(*LAYOUT), expected)
+    assert_same_rows(WHOLE.join_groups(rows, groups, "time"), expected)
+
+
+def test_a_window_can_follow_a_join_of_groups(rows, tiny_blocks):
+    groups, cut = rows.groupBy("key", "time").count().where("count <> 2"), WHOLE.cut_to_fit(rows)
+    in_blocks = cut.with_columns(cut.join_groups(rows, groups, "time"), 3, neighbours)
+    assert_same_rows(in_blocks, WHOLE.with_columns(rows.join(groups, ["key", "time"]), 3, neighbours))
 
 
 def test_a_large_dictionary_encodes_best_sellers_rare_unknown_and_null_names(spark, rows, tiny_blocks):

@@ -33,6 +33,9 @@ _HARMLESS_SHARE = 0.25
 
 BLOCK = "_block"
 
+# The columns of rows that have been shuffled into their blocks.
+LAYOUT = (BLOCK, "_is_cut")
+
 
 def block_rows(spark: SparkSession) -> int:
     """The wanted number of rows per block."""
@@ -80,9 +83,8 @@ class Series:
         """Add new window ``columns`` that look at most ``reach`` rows back or ahead."""
         if not self.cuts:
             return rows.withColumns(columns(self._window()))
-        # Both branches below read this one shuffle, since no filter can pass the flag to get beneath it.
-        blocks = with_column_once(self.with_block(rows).repartition(*self.keys, BLOCK), "_is_cut", self._is_cut(rows))
-        in_block, across_blocks = self._window(BLOCK), Window.partitionBy(*self.keys).orderBy(BLOCK, "_row")
+        blocks = rows if BLOCK in rows.columns else self._lay_out(rows)
+        in_block, across_blocks = self._window(*LAYOUT), Window.partitionBy(*self.keys).orderBy(BLOCK, "_row")
 
         def near_an_end(distance: int) -> Column:
             return F.lag(BLOCK, distance).over(in_block).isNull() | F.lead(BLOCK, distance).over(in_block).isNull()
@@ -92,7 +94,7 @@ class Series:
         # The rows at a seam, and the rows that they can see, form a short series of their own.
         seams = blocks.where("_is_cut").withColumns(marks).where("_seen").withColumns(columns(across_blocks))
         mended = inner.where(~F.col("_at_seam")).unionByName(seams.where("_at_seam").drop("_row", "_seen"))
-        return mended.drop(BLOCK, "_is_cut", "_at_seam")
+        return mended.drop(*LAYOUT, "_at_seam")
 
     def with_running(
         self,
@@ -124,21 +126,24 @@ class Series:
         )
 
     def join_groups(self, rows: DataFrame, groups: DataFrame, *leading: str) -> DataFrame:
-        """Join ``rows`` to ``groups``, which has one row per keys and ``leading`` order columns.
+        """Inner-join ``rows`` to ``groups``, which has one row per keys and ``leading`` order columns.
 
-        A group that holds several cuts is salted: its row is copied once per cut, and its members are dealt among
-        the copies. Both sides grow with the data, so neither is broadcast, however well its files compress.
+        Each group's row is sorted in ahead of its members, which then take its values. That leaves them in series
+        order, with the ``LAYOUT`` columns if there are cuts, so ``with_columns`` can follow without another shuffle.
         """
-        coarse, on = self.ordered_by(*leading), [*self.keys, *leading]
-        if len({tuple(cut[name] for name in on) for cut in self.cuts}) == len(self.cuts):
-            return rows.join(groups.hint("merge"), on)
-        # At most one row per cut.
-        sizes = F.broadcast(coarse.cut_table(rows).groupBy(coarse.place()).count().toDF("_group", "_copies"))
-        is_large, copies = coarse.place() == F.col("_group"), F.coalesce("_copies", F.lit(1))
-
-        dealt = rows.join(sizes, is_large, "left").withColumn("_salt", F.pmod(F.xxhash64(*self.order_by), copies))
-        copied = groups.join(sizes, is_large, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return dealt.join(copied.hint("merge"), [*on, "_salt"]).drop("_group", "_copies", "_salt")
+        on = [*self.keys, *leading]
+        values = groups.drop(*on).columns
+        heads = groups.dropna(subset=on).select(*on, F.struct(*leading, *values).alias("_group"))
+        if self.cuts:
+            heads = self._repeat_at_cuts(heads, rows, on)
+        mixed = rows.withColumn("_is_member", F.lit(True)).unionByName(heads, allowMissingColumns=True)
+        mixed, layout = (self._lay_out(mixed), LAYOUT) if self.cuts else (mixed, ())
+
+        heads_first = replace(self, tie_breakers=[*self.tie_breakers, "_is_member"])._window(*layout)
+        members = mixed.withColumn("_group", F.last("_group", ignorenulls=True).over(_up_to(heads_first, 0)))
+        for name in leading:
+            members = members.where(F.col("_group")[name] == F.col(name))
+        return members.where("_is_member").select(*rows.columns, *[f"_group.{name}" for name in values], *layout)
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         """Add the column ``BLOCK``: the number of cuts at or before a row's place.
@@ -150,7 +155,7 @@ class Series:
         for power in reversed(range(len(self.cuts).bit_length())):
             middles = self.places_literal(rows, self.cuts[2**power - 1 :: 2 ** (power + 1)])
             beyond = F.when(F.get(middles, passed) <= F.col("_place"), 1).otherwise(0)
-            rows = rows.withColumn("_passed", 2 * passed + beyond)
+            rows = rows.withColumn("_passed", F.shiftleft(passed, 1).bitwiseOR(beyond))
         return with_column_once(rows, BLOCK, passed).drop("_place", "_passed")
 
     def cut_table(self, rows: DataFrame) -> DataFrame:
@@ -176,6 +181,19 @@ class Series:
     def _place_columns(self) -> tuple[str, ...]:
         return (*self.keys, *self.order_by)
 
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into their blocks. All readers share this shuffle, since no filter can pass beneath the flag."""
+        return with_column_once(self.with_block(rows).repartition(*self.keys, BLOCK), "_is_cut", self._is_cut(rows))
+
+    def _repeat_at_cuts(self, heads: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
+        """Place each group's row at the group's start, and a copy at every cut inside it, so all its blocks get one."""
+        finer = F.struct(*[name for name in self.order_by if name not in on])
+        # At most one entry per cut.
+        inside = F.broadcast(self.cut_table(rows).groupBy(on).agg(F.collect_list(finer).alias("_places")))
+        places = F.array_append("_places", F.lit(None))
+        placed = heads.join(inside, on, "left").select(*heads.columns, F.explode_outer(places).alias("_finer"))
+        return placed.select(*heads.columns, "_finer.*")
+
     def _window(self, *finer_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer_keys).orderBy(*self.order_by, *self.tie_breakers)
 

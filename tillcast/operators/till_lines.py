@@ -61,7 +61,8 @@ def arrival_delays(lines: DataFrame) -> DataFrame:
     arrivals = Series(SHOP, ["line_no"]).cut_to_fit(lines)
     sales = timed_lines(lines).select("shop_id", "line_no", "date_time")
     sales = arrivals.with_running(sales, "latest", F.col("date_time"), F.max, F.greatest)
-    delay = F.timestamp_diff("MINUTE", "date_time", "latest")
+    # Few lines are late, and a comparison costs far less than a difference in minutes.
+    delay = F.when(F.col("date_time") < F.col("latest"), F.timestamp_diff("MINUTE", "date_time", "latest")).otherwise(0)
     return sales.groupBy("shop_id").agg(
         F.count("*").alias("lines"),
         F.count_if(delay > 0).alias("late_lines"),
