@@ -107,3 +107,10 @@ def test_a_stage_runs_again_only_after_a_failure_or_with_other_inputs(out):
     with pytest.raises(RuntimeError):
         Stages(out, "monday").run("count", work)
     assert [Stages(out, day).run("count", work) for day in ("monday", "monday", "tuesday", "monday")] == [1, 1, 2, 3]
+
+
+@pytest.mark.parametrize("name, column", [("shops", "shop_id"), ("weather_hourly", "station_id")])
+def test_partition_folders_keep_their_declared_type(spark, awkward_dir, tmp_path, name, column):
+    table = read_table(spark, awkward_dir, name)
+    table.write.partitionBy(column).parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same_rows(read_table(spark, str(tmp_path), name), table)

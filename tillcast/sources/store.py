@@ -97,7 +97,8 @@ class Store:
         if not self.loads:
             return small_table(self._folder.spark, [], table.schema)
         if table.key:
-            rows = self._newest_rows(table, self._parts(table), _days_to_read(table, matching)).where(~F.col("_deleted"))
+            rows = self._newest_rows(table, self._parts(table), _days_to_read(table, matching))
+            rows = rows.where(~F.col("_deleted"))
         else:
             rows = self._scan(table, [_load_part(load) for load in range(self.loads)])
         if matching is not None:

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table."""
     source, schema = locate_table(spark, data_dir, name), INPUT_TABLES[name]
     if source.path.endswith(".parquet"):
-        stored = spark.read.parquet(source.path)
+        stored = _read_parquet(source, schema)
     elif source.path.endswith(".csv"):
         stored = read_csv_by_name(source, schema)
     else:
@@ -69,3 +69,18 @@ def check_schema(table: DataFrame, schema: StructType, name: str) -> DataFrame:
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
     return table.select(*schema.names)
+
+
+def _read_parquet(source: Folder, schema: StructType) -> DataFrame:
+    """A Parquet table as stored, but with the declared types for the columns that are ``name=value`` folders.
+
+    Spark would guess those from the folder names, and so take small ids for ints and station 007 for the number 7.
+    """
+    stored = source.spark.read.parquet(source.path)
+    found = dict(stored.dtypes)
+    doubtful = [field for field in schema if found.get(field.name) not in (None, field.dataType.simpleString())]
+    if not doubtful:
+        return stored
+    files = stored.select("_metadata.file_path").take(1)
+    declared = {field.name: field for field in doubtful for file in files if f"/{field.name}=" in file.file_path}
+    return source.read_parquet(StructType([declared.get(field.name, field) for field in stored.schema]))
