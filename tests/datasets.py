@@ -161,6 +161,7 @@ def _as_dicts(schema: StructType, rows) -> list[dict]:
 
 def _awkward_fact(rng: random.Random) -> list[dict]:
     lines = [(1, 0, datetime(2024, 3, 31, 1, 35), 900), (2**40, 7, datetime(2024, 3, 1), 1)]
+    lines += [(2**40, 7, datetime(2024, 3, day, 23, 59), 1) for day in (12, 19, 22)]
     for _ in range(1300):
         minute = rng.choice([0, 90, 540, 600, 1410]) + rng.randrange(30)
         time = datetime(2024, 2, 25) + timedelta(days=rng.randrange(40), minutes=minute)

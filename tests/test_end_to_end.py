@@ -76,3 +76,8 @@ trees.strategic_gbt_per_shop(spark, data, max_rounds=2).collect()
     command, environment = [sys.executable, "-c", script], {**os.environ, "PYTHONPATH": ""}
     run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
     assert run.returncode == 0, run.stderr.decode()[-2000:]
+
+
+def test_the_readme_describes_every_job():
+    readme = (Path(tillcast.__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.find_jobs() if f"| `{name.removesuffix('_trial')}` |" not in readme] == []

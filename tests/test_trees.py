@@ -74,18 +74,41 @@ def test_a_tree_with_a_cycle_is_refused():
         TreeModel(DAILY_FEATURES, [saved_tree(7, (0, 1.0, 2.0, 3.0), DAILY_FEATURES) | {"left_child": [0]}])
 
 
-def test_a_week_ahead_feeds_each_forecast_back(spark, awkward_dir):
-    model, expected = awkward_tables()["saved_trees"], []
-    for shop, item, last_date, latest_first in rows_of(run_sql(awkward_dir, features_sql.FORECAST_SERIES)):
+def week_ahead_by_hand(series: list[tuple]) -> list[tuple]:
+    model, forecasts = awkward_tables()["saved_trees"], []
+    for shop, item, last_date, latest_first in series:
         for ahead in range(1, 8):
             day, s = last_date + timedelta(days=ahead), latest_first
             values = [s[0], s[1], s[2], s[6], fmean(s[:3]), fmean(s[:7]), day.weekday(), day.day, day.month]
             s.insert(0, walk_trees(model, dict(zip(DAILY_FEATURES, values, strict=True))))
-            expected.append((shop, item, ahead, day, s[0]))
+            forecasts.append((shop, item, ahead, day, s[0]))
+    return forecasts
+
+
+def test_a_week_ahead_feeds_each_forecast_back(spark, awkward_dir):
+    expected = week_ahead_by_hand(rows_of(run_sql(awkward_dir, features_sql.FORECAST_SERIES)))
     assert expected
     assert_same_rows(saved_models.saved_trees_week_ahead(spark, awkward_dir), expected)
 
 
+def test_errors_by_horizon_come_from_forecasts_that_never_saw_the_last_week(spark, awkward_dir):
+    sold = {row[:3]: row[3] for row in rows_of(run_sql(awkward_dir, features_sql.ITEM_DAYS))}
+    last_known = max(day for _, _, day in sold) - timedelta(days=7)
+    known = f"WITH sales_history AS (FROM main.sales_history WHERE date_time::DATE <= '{last_known}')"
+    forecasts = week_ahead_by_hand(rows_of(run_sql(awkward_dir, f"{known} FROM ({features_sql.FORECAST_SERIES})")))
+    expected = []
+    for horizon in range(1, 8):
+        cases = [
+            (sold.get((shop, item, day), 0), prediction)
+            for shop, item, ahead, day, prediction in forecasts
+            if ahead == horizon and day > last_known
+        ]
+        misses, unsold = [prediction - sales for sales, prediction in cases], sum(not sales for sales, _ in cases)
+        expected.append((horizon, len(cases), unsold, fmean(misses), fmean(map(abs, misses))))
+    assert any(row[2] for row in expected)
+    assert_same_rows(saved_models.saved_trees_horizon_errors(spark, awkward_dir), expected)
+
+
 def test_a_tree_corrects_the_stated_share_of_the_error(spark):
     cases = [(a, b, 100.0 * a + 20 * b) for a in (0, 1) for b in (0, 1)] * 20
     stumps = Boosting("rmse", rate=0.1, leaves=2, max_rounds=1)

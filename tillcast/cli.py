@@ -45,8 +45,13 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser = argparse.ArgumentParser(prog="tillcast", description="Retail demand analytics and forecasting.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(
+            name,
+            help=description.split("\n")[0].replace("%", "%%"),
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--master", help="Spark master, such as local[8]")

@@ -59,6 +59,20 @@ def item_codes(fact: DataFrame) -> DataFrame:
     return coded.unionByName(missing).select("item_code", "item_id", "lines")
 
 
+def name_variants(lines: DataFrame) -> DataFrame:
+    """The names that equal another but for case, outer spaces or Unicode form, each with its ``usual_name``.
+
+    That is the spelling with the most lines, or on a tie the one seen first. ``all_lines`` counts all spellings.
+    """
+    seen = materialize(_items_seen(lines)).withColumn("_name", F.collate(F.trim("item"), "UNICODE_CI"))
+    products = seen.groupBy("_name").agg(
+        F.min_by("item", F.struct(-F.col("lines"), "first_line_no")).alias("usual_name"),
+        F.sum("lines").alias("all_lines"),
+    )
+    variants = seen.join(products, "_name").where(F.col("lines") < F.col("all_lines"))
+    return variants.select("item", "lines", "usual_name", "all_lines")
+
+
 def _items_seen(lines: DataFrame) -> DataFrame:
     named = lines.where(F.col("item").isNotNull())
     return named.groupBy("item").agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("lines"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.series import BLOCK, Series, block_rows
 
+# Loads may be off their share by one row in this many. That keeps small the summaries that one task has to merge.
+_LOAD_ACCURACY = 200
+
 
 def share_of(total: int, fraction: float) -> int:
     """``floor(fraction * total)``, free of binary rounding."""
@@ -54,7 +57,7 @@ def place_after_share(rows: DataFrame, order_by: Sequence[str], fraction: float)
 def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> Iterator[tuple[DataFrame, int]]:
     """Cut rows into up to ``parts`` successive loads of about equal size. Yields each with its highest ``arrival``."""
     shares = [part / parts for part in range(1, parts + 1)]
-    quantiles, highest = rows.agg(F.percentile_approx(arrival, shares), F.max(arrival)).first()
+    quantiles, highest = rows.agg(F.percentile_approx(arrival, shares, _LOAD_ACCURACY), F.max(arrival)).first()
     if highest is None:
         return
     remaining = rows

@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from tillcast.functions.clock import hour_start, month_start
 from tillcast.functions.metrics import mean_absolute_error, mean_squared_error
 from tillcast.functions.values import nan_to_null
-from tillcast.operators.counts import item_sales, timed_sales, units_sold
+from tillcast.operators.counts import item_sales, sales_by_day, timed_sales, units_sold
+from tillcast.operators.holidays import flag_holidays
 from tillcast.operators.rows import top_per_key
 from tillcast.schemas import FACT_MEASURES
 
 # Daily features that are forecasts in their own right.
 BASELINES = ("lag_1", "lag_7", "roll_mean_3", "roll_mean_7")
 
+# A shop that trades on less than this share of a weekday's dates is taken to close on that weekday.
+USUALLY_OPEN = 0.5
+
 
 def weather_correlations(fact: DataFrame) -> DataFrame:
     """Per shop and measure, the Pearson correlation of hourly sales with the hour's highest value."""
@@ -52,6 +56,32 @@ def weekly_rhythm(fact: DataFrame) -> DataFrame:
     )
 
 
+def silent_days(fact: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The dates without a sale between each shop's first and last, with the likeliest ``reason``.
+
+    ``open_share`` is the share of that weekday's dates on which the shop did sell.
+    """
+    next_sale = F.lead("sale_date").over(Window.partitionBy("shop_id").orderBy("sale_date"))
+    days_since_sale = F.sequence(F.lit(0), F.zeroifnull(F.datediff("_next", "sale_date") - 1))
+    sold = F.col("_since") == 0
+    silent = (
+        sales_by_day(fact)
+        .withColumn("_next", next_sale)
+        .withColumn("_since", F.explode(days_since_sale))
+        .withColumn("silent_date", F.date_add("sale_date", "_since"))
+        .withColumn("weekday", F.weekday("silent_date"))
+        .withColumn("open_share", F.avg(sold.cast("int")).over(Window.partitionBy("shop_id", "weekday")))
+        .where(~sold)
+    )
+    reason = (
+        F.when(F.col("open_share") < USUALLY_OPEN, "usually_closed")
+        .when(F.col("is_holiday") == 1, "holiday")
+        .otherwise("unexplained")
+    )
+    flagged = flag_holidays(silent, holidays, F.col("silent_date"), "date")
+    return flagged.select("shop_id", "silent_date", "weekday", "open_share", reason.alias("reason"))
+
+
 def monthly_best_sellers(fact: DataFrame, count: int) -> DataFrame:
     """Each shop's ``count`` best sellers per month, with their ``share`` of its sales."""
     shop_month = ["shop_id", "month_start"]
@@ -71,14 +101,3 @@ def baseline_errors(test_rows: DataFrame) -> DataFrame:
         mean_squared_error("sales", "prediction").alias("mse"),
     )
     return errors.withColumn("rmse", F.sqrt("mse"))
-
-
-def item_errors(scored: DataFrame) -> DataFrame:
-    """Per item: the ``bias``, above 0 if too much would be baked, and the error beside that of a weekly mean."""
-    return scored.groupBy("item_id").agg(
-        F.count("*").alias("test_rows"),
-        F.sum("sales").alias("sales"),
-        F.avg(F.col("prediction") - F.col("sales")).alias("bias"),
-        mean_absolute_error("sales", "prediction").alias("mae"),
-        mean_absolute_error("sales", "roll_mean_7").alias("weekly_mean_mae"),
-    )

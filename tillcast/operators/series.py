@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillcast.operators.rows import with_column_once
+from tillcast.operators.rows import top_per_key, with_column_once
 from tillcast.schemas import STRING, struct_of
 from tillcast.session import compute_partitions
 
@@ -63,11 +63,12 @@ class Series:
         draws = (
             rows.select(*self._place_columns, F.rand(seed=0).alias("_draw"))
             .where(F.col("_draw") < _DRAWS_PER_BLOCK / block_rows(rows.sparkSession))
-            .orderBy("_draw")
-            .limit(MAX_BLOCKS * _DRAWS_PER_BLOCK)
-            .orderBy(*self._place_columns)
+            .withColumn("_pool", F.pmod(F.hash("_draw"), F.lit(MAX_BLOCKS)))
         )
-        drawn, step = self.collect_places(draws), _DRAWS_PER_BLOCK
+        # The draws grow with the table. Random pools thin them side by side, so no one task sees them all.
+        step = _DRAWS_PER_BLOCK
+        thinned = top_per_key(draws, ["_pool"], ["_draw"], step)
+        drawn = self.collect_places(thinned.orderBy(*self._place_columns).limit(MAX_BLOCKS * step))
         by_key = [list(group) for _, group in groupby(drawn, key=lambda place: [place[key] for key in self.keys])]
         harmless = _HARMLESS_SHARE * len(drawn) / compute_partitions(rows.sparkSession)
         cuts = [cut for places in by_key if len(places) > harmless for cut in places[step : 1 - step : step]]
@@ -110,15 +111,15 @@ class Series:
         """
         if not self.cuts:
             return rows.withColumn(name, aggregate(value).over(_up_to(self._window(), 0)))
-        blocks = self.with_block(rows)
-        totals = blocks.where(self._is_cut(rows)).groupBy(*self.keys, BLOCK).agg(aggregate(value).alias("_total"))
+        totals = self._cut_series_only(rows).groupBy(*self.keys, BLOCK).agg(aggregate(value).alias("_total"))
         earlier = _up_to(Window.partitionBy(*self.keys).orderBy(BLOCK), -1)
         stretch = F.struct(*self.keys, BLOCK)
         carried = totals.select(stretch.alias("_stretch"), aggregate(F.col("_total")).over(earlier).alias("_carried"))
 
         own, before = F.col(name), F.col("_carried")
         return (
-            blocks.withColumn(name, aggregate(value).over(_up_to(self._window(BLOCK), 0)))
+            self.with_block(rows)
+            .withColumn(name, aggregate(value).over(_up_to(self._window(BLOCK), 0)))
             # At most two rows per cut.
             .join(F.broadcast(carried), stretch == F.col("_stretch"), "left")
             .withColumn(name, F.when(before.isNull(), own).otherwise(combine(before, own)))
@@ -185,6 +186,13 @@ class Series:
         """Shuffle rows into their blocks. All readers share this shuffle, since no filter can pass beneath the flag."""
         return with_column_once(self.with_block(rows).repartition(*self.keys, BLOCK), "_is_cut", self._is_cut(rows))
 
+    def _cut_series_only(self, rows: DataFrame) -> DataFrame:
+        """The rows of the series that are cut, with their block. Rough filters on the keys run before any parsing."""
+        for key in self.keys:
+            named_by_a_cut = F.col(key).cast("string").isin(list(dict.fromkeys(cut[key] for cut in self.cuts)))
+            rows = rows.where(named_by_a_cut | F.col(key).isNull())
+        return self.with_block(rows).where(self._is_cut(rows))
+
     def _repeat_at_cuts(self, heads: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
         """Place each group's row at the group's start, and a copy at every cut inside it, so all its blocks get one."""
         finer = F.struct(*[name for name in self.order_by if name not in on])

@@ -47,9 +47,10 @@ log = logging.getLogger(__name__)
 
 
 def landed_to_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a fact table and its dictionary from nothing but what has landed: till uploads and web replies.
+    """Go from nothing but till uploads and web replies to the fact table.
 
-    Stations, weather and holidays all come from the replies, and lines are numbered from 1 in file order.
+    Stations, weather and holidays all come from the replies, and lines are numbered from 1 in file order. Writes each
+    stage's table, last ``item_dictionary.parquet`` and ``sales_fact.parquet``, and returns the fact rows.
     """
     run = _Run(data_dir, LANDED_INPUTS, output_folder(spark, out_dir, "landed_to_sales_fact"))
 
@@ -68,7 +69,11 @@ def landed_to_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def raw_to_training_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the fact table, its dictionary and every training table, and report the size of each."""
+    """Go from raw till lines to everything that the four forecasters learn from.
+
+    Writes the fact table, its dictionary, the intraday features, the daily train and test rows and both kinds of
+    samples as Parquet. Returns one row per table with the rows and shops read back from it.
+    """
     run = _Run(data_dir, RAW_INPUTS, output_folder(spark, out_dir, "raw_to_training_tables"))
     fact = run.enrich_raw_lines()
     concurrently(
@@ -90,7 +95,12 @@ def raw_to_training_tables(spark: SparkSession, data_dir: str, out_dir: str | No
 def raw_to_daily_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
-    """Write the fact table, its dictionary, daily features, a trained model and next-day forecasts by item name."""
+    """Go from raw till lines to tomorrow's forecast by item name, training on the way.
+
+    Writes the fact table, its dictionary, the daily features, ``model/`` and ``forecasts.parquet``, and logs the
+    holdout error. Returns one row per shop and item with at least 14 selling days. A restart does not train a saved
+    model again.
+    """
     run = _Run(data_dir, RAW_INPUTS, output_folder(spark, out_dir, "raw_to_daily_forecast"), max_rounds=max_rounds)
     fact = run.enrich_raw_lines()
     rows = run.daily_features(fact)

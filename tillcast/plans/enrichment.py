@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.errors import reject_any
-from tillcast.operators.dictionary import encode_items, extend_dictionary, name_items, number_items
+from tillcast.operators.dictionary import encode_items, extend_dictionary, name_items, name_variants, number_items
 from tillcast.operators.enrichment import (
     LASTING_MEASURES,
     build_fact,
@@ -33,10 +33,13 @@ def enrich_sales(
     strict: bool = False,
     holiday_match: HolidayMatch = "month_day",
 ) -> DataFrame:
-    """Build the fact table: till lines with hourly weather, a holiday flag and item numbers.
+    """Make the fact table that all features and models start from.
 
-    It is written with its dictionary under the names that the feature jobs read, so ``out_dir`` can be their
-    ``data_dir``. Lines without a valid time are set aside, or with ``strict`` fail the job before it writes.
+    Each till line gets its station's weather for that hour, a holiday flag, a weekend flag and an item number. An hour
+    with several readings repeats the line; one with none leaves rain and snow 0 and the other measures null.
+
+    Writes ``sales_history.csv`` and ``item_dictionary.csv``, so ``out_dir`` can be the ``data_dir`` of later jobs.
+    Lines without a valid time are quarantined, or with ``strict`` fail the job before it writes.
     """
     out, raw = output_folder(spark, out_dir, "enrich_sales"), spread(read_table(spark, data_dir, "till_lines"))
     context = read_tables(spark, data_dir, "shops", "weather_hourly", "holidays")
@@ -49,14 +52,25 @@ def enrich_sales(
 
 
 def item_dictionary_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number item names in order of first appearance and save the dictionary as CSV."""
+    """Give every item name the number that ``enrich_sales`` uses for it.
+
+    Numbers run from 1 in the order in which names first arrive among the lines with a valid time. Names that differ in
+    any way, be it a trailing space, are different items. Writes ``item_dictionary.csv``.
+    """
     dictionary = number_items(timed_lines(read_table(spark, data_dir, "till_lines")))
     _export(dictionary, output_folder(spark, out_dir, "item_dictionary_export"))
     return dictionary
 
 
 def item_dictionary_extend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add unseen items to a stored copy of the dictionary, keeping the numbers in use, and encode the lines with it."""
+    """Number new items without renumbering those that saved models know.
+
+    One row per saved or sold item, with ``is_new`` and its ``lines``. New names continue after the highest saved
+    number, in order of arrival.
+
+    Appends them to ``stored_dictionary/``, which starts as ``item_dictionary``, and writes the lines with numbers for
+    names to ``encoded_lines.parquet``.
+    """
     out, lines = output_folder(spark, out_dir, "item_dictionary_extend"), read_table(spark, data_dir, "till_lines")
     store = Store(out / "stored_dictionary", [STORED_ITEMS])
     if not store.loads:
@@ -69,8 +83,21 @@ def item_dictionary_extend(spark: SparkSession, data_dir: str, out_dir: str | No
     return extended
 
 
+def item_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find products whose sales are split over several spellings, and so over several forecasts.
+
+    One row per raw name that equals another but for case, outer spaces or Unicode form: its ``lines``, the
+    ``usual_name`` to correct it to on the tills, and the lines of all the spellings together.
+    """
+    return name_variants(read_table(spark, data_dir, "till_lines"))
+
+
 def fact_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hand the fact table and its dictionary on as CSV, and return the named rows as the next job will read them."""
+    """Export the fact table and its dictionary for tools that want CSV, with every value intact.
+
+    Writes ``sales_history.csv`` and ``item_dictionary.csv``, and returns the fact rows with their item names as they
+    read back from those files. A row that does not fit its schema fails the read.
+    """
     out = output_folder(spark, out_dir, "fact_csv_round_trip")
     out.require_apart_from(data_dir)
     fact, dictionary = concurrently(
@@ -82,13 +109,21 @@ def fact_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values present per shop and column once weather is joined, before anything is filled in."""
+    """Show which shops lack weather or till fields, before any gap is filled with zeros.
+
+    One row per shop and column: the ``total_rows`` after the weather join, and in how many a value is ``present``. NaN
+    is missing; empty text is not.
+    """
     lines, shops, weather = read_tables(spark, data_dir, "till_lines", "shops", "weather_hourly")
     return join_coverage(timed_lines(lines), shops, weather).select("shop_id", "column_name", "total_rows", "present")
 
 
 def weather_repeated_hours(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Find station hours with several readings, and the sales that they multiply. ``strict`` fails on any."""
+    """Explain why the fact table has more rows than there are valid till lines.
+
+    One row per station and hour with several readings: how many of them differ, the ``lines`` sold in that hour, and
+    the ``extra_rows`` that joining them adds. ``strict`` fails if there is any such hour.
+    """
     lines, shops, weather = read_tables(spark, data_dir, "till_lines", "shops", "weather_hourly")
     hours = repeated_hours(timed_lines(lines), shops, weather)
     if strict:
@@ -97,7 +132,12 @@ def weather_repeated_hours(spark: SparkSession, data_dir: str, *, strict: bool =
 
 
 def weather_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every till line the last known weather, so that gaps cost no rows and repeats add none."""
+    """Attach weather to till lines without losing or repeating any.
+
+    One row per line with a valid time. Each measure is the latest that the station reported at or before the sale,
+    however old, and the highest if several share that time. ``temp_observed_at`` shows how stale the temperature is.
+    Rain and snow are not carried.
+    """
     lines, shops, weather = read_tables(spark, data_dir, "till_lines", "shops", "weather_hourly")
     return join_last_known_weather(timed_lines(lines), shops, weather).select(
         "line_no", "shop_id", "date_time", F.col("temp_c_observed_at").alias("temp_observed_at"), *LASTING_MEASURES
@@ -105,7 +145,11 @@ def weather_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each shop's daily sales beside that day's weather and holiday flag."""
+    """Put each shop's daily trade next to the weather and holidays that may explain it.
+
+    One row per shop and date: units, receipts, the lowest and highest temperature, the rain with each hour counted
+    once, and the holiday flag by month and day.
+    """
     lines, *context = read_tables(spark, data_dir, "till_lines", "shops", "weather_hourly", "holidays")
     return daily_context(timed_lines(lines), *context)
 

@@ -79,3 +79,10 @@ DAILY_CONTEXT = f"""
            (strftime(sale_date, '%m-%d') IN ({MONTH_DAYS}))::INT AS is_holiday
     FROM sold LEFT JOIN hours USING (station_id, sale_date)
     GROUP BY shop_id, sale_date, sales, transactions"""
+
+NAME_VARIANTS = """
+    SELECT item, lines, first(item) OVER (product ORDER BY lines DESC, first_line_no) AS usual_name,
+           (sum(lines) OVER product)::BIGINT AS all_lines
+    FROM (SELECT item, count(*) AS lines, min(line_no) AS first_line_no FROM till_lines GROUP BY item)
+    WINDOW product AS (PARTITION BY lower(nfc_normalize(trim(item, ' '))))
+    QUALIFY lines < all_lines"""

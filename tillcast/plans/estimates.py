@@ -16,25 +16,43 @@ from tillcast.sources.tables import read_fact, read_table, spread
 
 
 def approx_item_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate how many receipts contain each item, per week and overall, from stored summaries that can be merged."""
+    """Estimate each item's reach in receipts rather than in units.
+
+    One row per item and week from Monday, and one over all weeks with a null ``week_start``. ``sales`` is exact;
+    ``transactions`` has a standard error of about 1%.
+
+    The overall rows are merged from ``weekly_receipt_sketches.parquet``, as any other span of weeks can be.
+    """
     sketches = output_folder(spark, out_dir, "approx_item_transactions") / "weekly_receipt_sketches.parquet"
     return receipt_estimates(sketches.write_parquet(weekly_receipt_sketches(read_fact(spark, data_dir))))
 
 
 def approx_demand_quantiles(spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimate typical and high daily demand per item and weekday, to size the day's baking."""
+    """Estimate how much of an item a shop sells on an ordinary and on a very good day.
+
+    One row per item and weekday, over all shops' days with a sale. Each ``p<percent>`` is a count that did occur,
+    within a thousandth of the true rank.
+    """
     return demand_quantiles(read_fact(spark, data_dir), percents)
 
 
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Compare the spread of each weather feature month by month, to spot drift between training and holdout."""
+    """Show whether the weather has drifted away from what a model was trained on.
+
+    One row per month, measure and percent. Every fact row with a value counts, so busy hours weigh more, as they do in
+    training. Each ``estimate`` is within a thousandth of the true rank.
+    """
     return weather_quantiles(spread(read_table(spark, data_dir, "sales_history")), percents)
 
 
 def approx_best_sellers(
     spark: SparkSession, data_dir: str, *, share: float = 0.01, tolerance: float = 0.002
 ) -> DataFrame:
-    """Find the raw item names with at least ``share`` of the chain's sales, without counting every name."""
+    """Name the chain's best sellers in fixed memory, however many names staff have typed in.
+
+    Reports every raw name with at least ``share`` of the named lines, and none below ``share - tolerance``.
+    ``estimated_sales`` is off by at most ``tolerance`` of the exact ``total_sales``.
+    """
     return heavy_hitters(read_table(spark, data_dir, "till_lines"), share, tolerance)

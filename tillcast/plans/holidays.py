@@ -17,7 +17,11 @@ DIVISION = "scotland"
 def holiday_calendar_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, division: str = DIVISION
 ) -> DataFrame:
-    """Flatten one division of the newest published calendar into a CSV table of holidays."""
+    """Read the shops' holidays out of the published calendar document.
+
+    One row per event of ``division`` in the newest usable reply, in the published order; repeated and undated events
+    stay. Writes ``holidays.csv``, which the other jobs accept as their ``holidays`` table.
+    """
     out = output_folder(spark, out_dir, "holiday_calendar_extract")
     published = published_holidays(read_table(spark, data_dir, "responses"), division)
     return write_csv(published, out / "holidays.csv")
@@ -26,7 +30,12 @@ def holiday_calendar_extract(
 def holiday_calendar_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, division: str = DIVISION
 ) -> DataFrame:
-    """Refresh the stored calendar with the published years, and keep the years that are no longer published."""
+    """Update the stored holidays while keeping the years that are no longer published.
+
+    The table in ``stored_calendar/`` starts as ``holidays``. Each published year replaces the stored one, so a
+    withdrawn or moved holiday disappears. Returns the distinct dated holidays with their ``origin``, 'published' or
+    'stored'.
+    """
     store = Store(output_folder(spark, out_dir, "holiday_calendar_merge") / "stored_calendar", [CALENDAR])
     if not store.loads:
         merge_calendar(store, read_table(spark, data_dir, "holidays"), "stored")
@@ -35,10 +44,19 @@ def holiday_calendar_merge(
 
 
 def holiday_flag_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare holiday flags by month and day with flags by exact date, beside the sales that they affect."""
+    """Show how many sales are flagged only because a holiday fell on that day in another year.
+
+    One row per shop and selling date with its sales, the flag ``by_month_day`` that enrichment uses by default, and the
+    exact flag ``by_date``.
+    """
     return compare_holiday_flags(*read_tables(spark, data_dir, "sales_history", "holidays"))
 
 
 def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each item's sales per trading day on holidays and on other days."""
+    """Tell which items need more or less baking on a holiday.
+
+    One row per item. ``uplift`` divides its sales per trading day on exact holiday dates by those on other days. All
+    trading days of the shops that ever sold the item count, also those on which it did not sell. Without holidays or
+    without other sales there is no uplift.
+    """
     return item_holiday_uplift(*read_tables(spark, data_dir, "sales_history", "holidays"))

@@ -6,48 +6,95 @@ from tillcast.operators.baskets import baskets_with_context, co_occurrences, fre
 from tillcast.operators.counts import sales_by_grain
 from tillcast.operators.daily_features import daily_training_table
 from tillcast.operators.dictionary import name_items
-from tillcast.operators.reports import baseline_errors, monthly_best_sellers, weather_correlations, weekly_rhythm
+from tillcast.operators.reports import (
+    baseline_errors,
+    monthly_best_sellers,
+    silent_days,
+    weather_correlations,
+    weekly_rhythm,
+)
 from tillcast.operators.splits import in_split
 from tillcast.sources.tables import read_fact, read_table
 
 
 def sales_at_four_grains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count sales per item and time, item and day, shop and ten minutes, and shop and day."""
+    """Count units at every level of detail that a forecaster works on.
+
+    One row per ``grain``, shop, item and ``period_start`` with a sale. 'item_time' and 'item_day' need an item;
+    'shop_10min' and 'shop_day' count all lines and have a null ``item_id``.
+    """
     return sales_by_grain(read_fact(spark, data_dir))
 
 
 def weather_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per shop how hourly sales move with each weather measure."""
+    """Tell which shops are sensitive to which kind of weather.
+
+    One row per shop and measure: the Pearson correlation of an hour's units with its highest reading, over the
+    ``hours`` that have both. It is null if either never varies.
+    """
     return weather_correlations(read_fact(spark, data_dir))
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each shop's usual and peak demand by weekday and hour, for baking and staffing plans."""
+    """Show when each shop is busy, for oven times and rotas.
+
+    One row per shop, weekday and hour with a sale. ``mean_sales`` is per trading day, so a quiet hour lowers it and a
+    closed day does not. ``peak_sales`` is the record, first set on ``peak_date``.
+    """
     return weekly_rhythm(read_fact(spark, data_dir))
 
 
+def shop_silent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a shop sold nothing, since a lost upload silently shifts all its lags.
+
+    One row per shop and date without a sale between its first and last. The ``reason`` is 'usually_closed' if the shop
+    trades on under half of such weekdays, else 'holiday' on an exact holiday date, else 'unexplained'.
+    """
+    return silent_days(read_fact(spark, data_dir), read_table(spark, data_dir, "holidays"))
+
+
 def top_items_per_shop(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Rank each shop's best sellers per month, to choose the series worth forecasting."""
+    """List the items that carry each shop's trade, month by month.
+
+    The ``count`` items with the most units per shop and month, with their name and their ``share`` of all its item
+    sales. Ties go to the lower ``item_id``.
+    """
     best = monthly_best_sellers(read_fact(spark, data_dir), count)
     named = name_items(best, read_table(spark, data_dir, "item_dictionary"))
     return named.select("shop_id", "month_start", "place", "item_id", "item", "sales", "share")
 
 
 def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the holdout error of the simple forecasts that any trained daily model should beat."""
+    """Set the bar for the daily models: the error of just repeating a recent count or mean.
+
+    One row per baseline and shop over the 'test' rows of ``strategic_features``, and one per baseline over all of them
+    with a null ``shop_id``.
+    """
     return baseline_errors(daily_training_table(read_fact(spark, data_dir)).where(in_split("test")))
 
 
 def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the items of each receipt with its time, weather and holiday flag."""
+    """Gather each receipt's lines into one row, for models of what is bought together.
+
+    ``item_ids`` keeps line order, repeats and nulls. Lines with a missing receipt number, time, day kind or weather are
+    dropped, and a receipt that spans two minutes gives two baskets.
+    """
     return baskets_with_context(read_fact(spark, data_dir))
 
 
 def basket_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which items sell together, with confidence and lift."""
+    """Measure how much buying one item goes with buying another.
+
+    One row per ordered pair that shares a receipt. ``confidence`` is the share of the receipts with ``item_a`` that
+    also hold ``item_b``, and ``lift`` compares that with the share of all receipts that do.
+    """
     return co_occurrences(item_sets(read_fact(spark, data_dir)))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, *, min_support: float = 0.001) -> DataFrame:
-    """Find all sets of items, of any size, that at least ``min_support`` of the receipts contain."""
+    """Discover common combinations of any size, such as candidates for a meal deal.
+
+    One row per set of items that at least ``min_support`` of all receipts contain, with its exact count. Buying an item
+    twice makes no difference.
+    """
     return frequent_sets(item_sets(read_fact(spark, data_dir)), min_support)

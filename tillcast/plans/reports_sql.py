@@ -78,3 +78,16 @@ FREQUENT_SETS = f"""
         QUALIFY 1000 * count(*) OVER (PARTITION BY item_ids, item_id) >= (FROM total))
     SELECT item_ids, len(item_ids)::INT AS set_size, count(*) AS baskets, count(*) / (FROM total) AS support
     FROM occurrences WHERE len(item_ids) > 0 GROUP BY item_ids"""
+
+SILENT_DAYS = """
+    WITH traded AS (
+        SELECT DISTINCT shop_id, date_time::DATE AS day, 1 AS sold FROM sales_history WHERE date_time IS NOT NULL),
+    calendar AS (
+        SELECT shop_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+        FROM traded GROUP BY shop_id)
+    SELECT shop_id, day AS silent_date, (isodow(day) - 1)::INT AS weekday,
+           avg(coalesce(sold, 0)) OVER (PARTITION BY shop_id, isodow(day)) AS open_share,
+           CASE WHEN open_share < 0.5 THEN 'usually_closed'
+                WHEN day IN (SELECT holiday_date FROM holidays) THEN 'holiday' ELSE 'unexplained' END AS reason
+    FROM calendar LEFT JOIN traded USING (shop_id, day)
+    QUALIFY sold IS NULL"""

@@ -15,30 +15,50 @@ from tillcast.sources.tables import read_fact
 
 
 def tactical_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each shop's ten-minute totals into samples of twelve inputs and three targets."""
+    """Prepare the samples that the intraday network learns from.
+
+    One row per shop and ``first_bin``: ``x`` holds twelve successive ten-minute totals and ``y`` the next three. Bins
+    without sales are skipped, and a shop's latest bin, which may still be growing, is never used.
+    """
     return intraday_samples(read_fact(spark, data_dir)).select(*INTRADAY_SAMPLE, "sample_no", "x", "y")
 
 
 def strategic_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each shop's daily totals into samples of thirty inputs and one target."""
+    """Prepare the samples that the daily network learns from.
+
+    One row per shop and ``first_date``: ``x`` holds the totals of thirty successive selling days and ``y`` that of the
+    next, the ``target_date``.
+    """
     return daily_samples(read_fact(spark, data_dir)).select(*DAILY_SAMPLE, "target_date", "sample_no", "x", "y")
 
 
 def sequence_random_split(
     spark: SparkSession, data_dir: str, *, fraction: float = TRAIN_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split the intraday samples at random into training and validation sets of exact size."""
+    """Draw the intraday samples for training by lot.
+
+    Exactly ``fraction`` of all samples, rounded down, are 'train' and the rest 'valid'. The draw depends on ``seed``
+    alone, not on the order or layout of the input.
+    """
     samples = materialize(intraday_samples(read_fact(spark, data_dir)).select(*INTRADAY_SAMPLE))
     return split_at_random(samples, INTRADAY_SAMPLE, fraction, seed)
 
 
 def sequence_time_split(spark: SparkSession, data_dir: str, *, fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Split the intraday samples by time, so that no validation target is seen in training."""
+    """Hold out the latest intraday samples, for a validation error that overlap cannot flatter.
+
+    The cutoff is the target time that ``fraction`` of the samples precede. Samples whose targets end before it are
+    'train', those whose targets start at or after it 'valid', and those across it 'gap'.
+    """
     samples = intraday_samples(read_fact(spark, data_dir)).select(*INTRADAY_SAMPLE, "target_start", "target_end")
     return split_by_target_time(materialize(samples), INTRADAY_SAMPLE, fraction)
 
 
 def chronological_split(spark: SparkSession, data_dir: str, *, fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Number all fact rows in time order and mark the first ``fraction`` of them for training."""
+    """Give every sale its position in the chain's history, and hold out the latest.
+
+    ``row_position`` runs from 0 by time, item and line number, with nulls last. The first ``fraction`` of the rows,
+    rounded down, are 'train' and the rest 'valid', even if that cuts through one minute.
+    """
     numbered = split_by_position(read_fact(spark, data_dir), ["date_time", "item_id", "line_no"], fraction)
     return numbered.select("line_no", "date_time", "row_position", "split")

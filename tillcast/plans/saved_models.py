@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.models.daily_forecasts import forecast_days_ahead, next_day_prediction
 from tillcast.models.network import Network, batch_losses
 from tillcast.models.network_training import DAILY_SCHEDULE, INTRADAY_SCHEDULE, fine_tune
+from tillcast.models.tree_diagnostics import feature_importance, horizon_errors, item_errors
 from tillcast.models.tree_model import CURVE_SCHEMA, TreeModel
 from tillcast.models.tree_training import DAILY_BOOSTING, score_holdout
 from tillcast.operators.baking import bake_plan, safety_margins
@@ -19,7 +20,6 @@ from tillcast.operators.daily_features import (
 )
 from tillcast.operators.dictionary import name_items
 from tillcast.operators.ordering import number_rows, share_of
-from tillcast.operators.reports import item_errors
 from tillcast.operators.sequences import (
     INTRADAY_SAMPLE,
     daily_samples,
@@ -28,7 +28,7 @@ from tillcast.operators.sequences import (
     next_day_inputs,
     recent_bins,
 )
-from tillcast.operators.splits import TRAIN_FRACTION
+from tillcast.operators.splits import TRAIN_FRACTION, in_split
 from tillcast.schemas import SHOP_ITEM
 from tillcast.session import small_table
 from tillcast.sources.folders import materialize, output_folder
@@ -36,19 +36,31 @@ from tillcast.sources.tables import read_fact, read_table
 
 
 def saved_trees_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the whole daily feature table with the saved trees."""
+    """Lay the saved trees' predictions beside what really sold.
+
+    One row per row of ``strategic_features``, of both splits. Predictions are neither rounded nor clipped. Fails if the
+    model splits on a feature that the table lacks.
+    """
     prediction = _saved_trees(spark, data_dir).prediction().alias("prediction")
     return daily_training_table(read_fact(spark, data_dir)).select(*SERIES_DAY, "split", "sales", prediction)
 
 
 def saved_trees_item_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per item whether the saved trees run high or low on the holdout, and whether they beat a weekly mean."""
+    """Show for which items the saved trees run high or low.
+
+    One row per item in the holdout. A ``bias`` above 0 means baking too much, and an ``mae`` above ``weekly_mean_mae``
+    that the mean of seven selling days would have done better.
+    """
     scored = score_holdout(daily_training_table(read_fact(spark, data_dir)), _saved_trees(spark, data_dir))
     return name_items(item_errors(scored), read_table(spark, data_dir, "item_dictionary"))
 
 
 def saved_trees_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the next day for every shop and item from the saved trees, also with the means aligned to training."""
+    """Make the routine next-day forecast with the saved trees.
+
+    One row per row of ``next_day_features``, with the item's name. ``prediction`` uses the default means and
+    ``aligned_prediction`` those that include the latest day.
+    """
     model = _saved_trees(spark, data_dir)
     named = name_items(next_day_table(read_fact(spark, data_dir)), read_table(spark, data_dir, "item_dictionary"))
     return named.select(
@@ -61,9 +73,10 @@ def saved_trees_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_trees_bake_plan(spark: SparkSession, data_dir: str, *, service_level: float = 0.9) -> DataFrame:
-    """Say how many units each shop should bake for the next day, to meet demand on ``service_level`` of its days.
+    """Turn next-day forecasts into whole units to bake.
 
-    The margins come from the holdout rows, so the forecasts use the aligned means that those rows have.
+    One row per shop and item. Its ``margin`` is the least addition that would have met the item's demand on
+    ``service_level`` of its holdout days. Those rows have aligned means, so the forecasts here use them too.
     """
     fact, model = read_fact(spark, data_dir), _saved_trees(spark, data_dir)
     prediction = next_day_prediction(model, aligned=True).alias("prediction")
@@ -72,7 +85,11 @@ def saved_trees_bake_plan(spark: SparkSession, data_dir: str, *, service_level:
 
 
 def saved_trees_best_round(spark: SparkSession, data_dir: str, *, patience: int = DAILY_BOOSTING.patience) -> DataFrame:
-    """Trace the saved trees' error round by round, up to where early stopping would have ended."""
+    """Check how many of the saved trees still help on today's data.
+
+    One row per number of trees used, with the errors on both splits, until ``patience`` more trees have brought no
+    lower test error. ``is_best`` marks the earliest minimum.
+    """
     model = _saved_trees(spark, data_dir)
     curve = model.error_curve(daily_training_table(read_fact(spark, data_dir)), "sales", "mae", patience)
     renamed = {"holdout_mae": "test_mae", "holdout_rmse": "test_rmse"}
@@ -80,29 +97,69 @@ def saved_trees_best_round(spark: SparkSession, data_dir: str, *, patience: int
 
 
 def saved_trees_week_ahead(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
-    """Forecast several days ahead by feeding each day's forecast into the next day's features."""
+    """Extend the saved trees' forecast over several days, for ordering ingredients.
+
+    ``days`` rows per shop and item with at least 14 selling days, starting after its own last sale. Each prediction
+    stands in for that day's sales in the next day's lags and means.
+    """
     recent = recent_item_days(sales_by_item_day(read_fact(spark, data_dir)))
     return forecast_days_ahead(recent, _saved_trees(spark, data_dir), days)
 
 
+def saved_trees_horizon_errors(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
+    """Show how far ahead ``saved_trees_week_ahead`` can be trusted.
+
+    The chain's last ``days`` dates are hidden and forecast. One row per ``days_ahead`` with the bias and error. Unlike
+    in the holdout, dates ``without_sales`` count, as 0, which the trees have never seen.
+    """
+    daily_sales = materialize(sales_by_item_day(read_fact(spark, data_dir)))
+    return horizon_errors(daily_sales, _saved_trees(spark, data_dir), days)
+
+
+def saved_trees_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which inputs the saved trees depend on.
+
+    One row per feature: the holdout error when it is replaced by its mean, and the ``mae_increase`` over the usual
+    error. A feature that no longer helps has an increase of 0 or less.
+    """
+    holdout = daily_training_table(read_fact(spark, data_dir)).where(in_split("test"))
+    return feature_importance(holdout, _saved_trees(spark, data_dir))
+
+
 def saved_gru_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every intraday sample with the saved GRU network."""
+    """Run the saved intraday GRU over the whole history.
+
+    One row per sample of ``tactical_sequences``, with its three forecast totals as ``pred_1`` to ``pred_3``. Fails if a
+    tensor of 'intraday_gru' is missing or misshapen.
+    """
     return _score_intraday_samples(spark, data_dir, "intraday_gru")
 
 
 def saved_lstm_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every intraday sample with the saved LSTM network."""
+    """Run the saved intraday LSTM over the whole history.
+
+    The rows and columns are those of ``saved_gru_score``, from the weights named 'intraday_lstm', so the two can be
+    compared sample by sample.
+    """
     return _score_intraday_samples(spark, data_dir, "intraday_lstm")
 
 
 def saved_gru_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each shop's total for its next selling day from its latest thirty, with the saved daily network."""
+    """Forecast each shop's overall trade on its next selling day.
+
+    One row per shop with at least thirty selling days. The saved 'daily_gru' reads the latest thirty totals, which run
+    from ``first_date`` to ``last_date`` and add up to ``input_sales``.
+    """
     scored = _saved_network(spark, data_dir, "daily_gru").score(next_day_inputs(read_fact(spark, data_dir)))
     return scored.withColumn("prediction", F.get("prediction", 0)).drop("x")
 
 
 def saved_gru_next_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each shop's next three ten-minute totals from its latest twelve, with the saved intraday network."""
+    """Forecast each shop's next three ten-minute totals.
+
+    One row per shop with at least twelve bins. The saved 'intraday_gru' reads the latest twelve, given as ``x``.
+    ``stream_intraday_forecast`` keeps the same table current from raw lines.
+    """
     inputs = next_bins_inputs(recent_bins(read_fact(spark, data_dir)))
     return _saved_network(spark, data_dir, "intraday_gru").score_in_columns(inputs)
 
@@ -110,7 +167,11 @@ def saved_gru_next_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_gru_validation_loss(
     spark: SparkSession, data_dir: str, *, batch_size: int = INTRADAY_SCHEDULE.batch_size
 ) -> DataFrame:
-    """Evaluate the saved intraday network on the latest fifth of the samples: true errors and batch-averaged loss."""
+    """Measure the saved intraday GRU on the latest fifth of the samples.
+
+    One row. ``mae``, ``mse`` and ``rmse`` weigh every output alike. ``batch_mean_mse`` is the figure that a training
+    loop would print, in which a short last batch weighs as much as a full one.
+    """
     network = _saved_network(spark, data_dir, "intraday_gru")
     samples = materialize(intraday_samples(read_fact(spark, data_dir)).select(*INTRADAY_SAMPLE, "x", "y"))
     numbered, total = number_rows(samples, ["first_bin", "shop_id"], "position")
@@ -121,7 +182,11 @@ def saved_gru_validation_loss(
 def saved_gru_fine_tune(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, updates: int = 5
 ) -> DataFrame:
-    """Go on training the saved daily network by exact gradients over all samples, and save the new weights."""
+    """Adapt the saved daily GRU to the current history with a few exact steps.
+
+    Each of the Adam ``updates`` uses the gradient over all samples, so the cluster's size cannot change the result. One
+    row with the loss before the first update and after each. Writes ``rnn_weights.parquet``.
+    """
     network, samples = _saved_network(spark, data_dir, "daily_gru"), daily_samples(read_fact(spark, data_dir))
     tuned, progress = fine_tune(network, samples, DAILY_SCHEDULE.rate, updates)
     tuned.save(output_folder(spark, out_dir, "saved_gru_fine_tune"))

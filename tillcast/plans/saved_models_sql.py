@@ -66,3 +66,15 @@ ERROR_CURVE = f"""
     tracked AS (SELECT *, (min((test_mae, round_no)) OVER (ORDER BY round_no))[2] AS best FROM curve)
     SELECT * EXCLUDE (best), round_no = max(best) OVER () AS is_best FROM tracked
     WHERE round_no <= ALL (SELECT round_no FROM tracked WHERE round_no = best + 50)"""
+
+_BLINDED = ", ".join(f"if(feature = '{name}', avg({name}) OVER same_feature, {name})" for name in DAILY_FEATURES)
+
+FEATURE_IMPORTANCE = f"""
+    WITH RECURSIVE cases AS (
+        SELECT sales, feature, {_FEATURES} AS usual, [{_BLINDED}] AS blinded
+        FROM (SELECT *, unnest({list(DAILY_FEATURES)}) AS feature FROM ({DAILY_TRAINING_TABLE}) WHERE split = 'test')
+        WINDOW same_feature AS (PARTITION BY feature)),
+    inputs AS (SELECT unnest([usual, blinded]) AS f FROM cases), {_RUNNING_SUMS}
+    SELECT feature, avg(abs(sales - b.prediction)) AS mae_without,
+           mae_without - avg(abs(sales - a.prediction)) AS mae_increase
+    FROM cases JOIN scores a ON a.f = usual JOIN scores b ON b.f = blinded GROUP BY feature"""

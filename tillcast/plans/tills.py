@@ -20,7 +20,14 @@ from tillcast.sources.uploads import audit_uploads, bad_lines, checked_lines, cu
 
 
 def till_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the current uploads into typed lines, and set bad lines aside with their file, number and text."""
+    """Turn the CSV files that shops upload into one typed row per unit sold.
+
+    Only the latest upload of each shop and file name counts, even an empty one. ``file_id`` and ``file_line`` keep the
+    file order. A line needs five fields, closed quotes, a numeric or empty receipt number and a valid time; nothing is
+    trimmed.
+
+    Writes ``uploaded_lines.parquet``, and the other lines with their text to ``quarantine/upload_lines.parquet``.
+    """
     out, files = output_folder(spark, out_dir, "till_file_ingest"), read_table(spark, data_dir, "till_files")
     lines = materialize(checked_lines(files.join(current_uploads(files), "file_id", "left_semi")))
     good, _ = concurrently(
@@ -32,12 +39,23 @@ def till_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def till_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every upload: whether it is current, and how many of its lines are good or bad."""
+    """Show what each upload held, so that a shop can be asked to send a damaged file again.
+
+    One row per upload, replaced ones too: ``is_current``, the lines that ``till_file_ingest`` would take and refuse,
+    and the times of its first and last good sale.
+    """
     return audit_uploads(read_table(spark, data_dir, "till_files"))
 
 
 def daily_sales_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, loads: int = 3) -> DataFrame:
-    """Merge the uploads, in successive loads, into stored daily item sales. Corrections replace what they correct."""
+    """Maintain units per shop, item and date from the uploads, without recounting old files.
+
+    Uploads are applied in ``loads`` steps by ``file_id``. A newer upload of a file name takes back all that the older
+    one added, and rows left without sales are deleted. An outdated or repeated upload changes nothing, so a stopped run
+    is simply started again.
+
+    Keeps the counts, the applied uploads and the bad lines in ``daily_sales/``, and returns the counts.
+    """
     store = Store(output_folder(spark, out_dir, "daily_sales_upsert") / "daily_sales", UPLOAD_TABLES)
     for files, _ in in_arrival_order(read_table(spark, data_dir, "till_files"), "file_id", loads):
         apply_uploads(store, files)
@@ -45,7 +63,13 @@ def daily_sales_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def till_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Divide the raw lines into a clean table and a quarantine, and report every failed check."""
+    """Separate sound till lines from faulty ones, and say what is wrong with each.
+
+    One row per line and ``reason``: 'no_time', 'bad_time', 'no_item', 'no_transaction', 'bad_day_kind' or
+    'unknown_shop'. Equal lines are separate sales, not a fault.
+
+    Every line is written to exactly one of ``clean_lines.parquet`` and ``quarantine/failed_lines.parquet``.
+    """
     out = output_folder(spark, out_dir, "till_line_quarantine")
     lines = spread(read_table(spark, data_dir, "till_lines"))
     checked, passes = with_failed_checks(lines, read_table(spark, data_dir, "shops")), F.col("reasons").isNull()
@@ -58,15 +82,27 @@ def till_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far out of time order each shop's lines arrive, to tell when its daily counts are final."""
+    """Tell how long to wait before a shop's daily counts can be trusted.
+
+    A line is late by the minutes that its sale lies before the latest one which the shop had already sent. One row per
+    shop: its lines with a valid time, how many were late, how many by over a day, and the worst delay.
+    """
     return arrival_delays(read_table(spark, data_dir, "till_lines"))
 
 
 def shop_extents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each shop's raw lines: size, bounds, distinct items and selling days."""
+    """Give a first overview of how much each shop has sent, and for which period.
+
+    One row per shop. Lines, line numbers and distinct items cover all rows; the first and last sale and the selling
+    days cover those with a valid time.
+    """
     return shop_profiles(read_table(spark, data_dir, "till_lines"))
 
 
 def first_last_lines(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """Show the first and last few raw lines of every shop, dirt included."""
+    """Peek at both ends of each shop's raw feed, to notice a till that has changed its format.
+
+    The ``count`` earliest and latest lines by ``line_no``, exactly as they arrived. In a very short feed a line appears
+    on both sides.
+    """
     return outermost_lines(read_table(spark, data_dir, "till_lines"), count)

@@ -31,7 +31,11 @@ from tillcast.sources.tables import read_table, read_tables, spread
 
 
 def station_choice(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Choose each shop's station from its nearby-station replies. ``strict`` fails if a shop is left without one."""
+    """Decide whose weather each shop gets, from the replies of the nearby-station service.
+
+    One row per shop, with the second station in its newest usable reply. The ``outcome`` is 'chosen', 'too_few' or
+    'no_reply'; ``strict`` fails on the last two.
+    """
     choices = choose_stations(*read_tables(spark, data_dir, "shops", "responses"))
     if strict:
         reject_any(choices.where(F.col("outcome") != "chosen"), "some shops have no station")
@@ -39,13 +43,21 @@ def station_choice(spark: SparkSession, data_dir: str, *, strict: bool = False)
 
 
 def nearest_stations(spark: SparkSession, data_dir: str, *, count: int = 5, chosen: int = CHOSEN_PLACE) -> DataFrame:
-    """Rank the stations nearest to each shop by great-circle distance, and mark the one to use."""
+    """Find each shop's closest weather stations from coordinates alone, without the web service.
+
+    Up to ``count`` rows per shop by great-circle distance, however far; ties go to the lower ``station_id``. The one at
+    place ``chosen`` is marked. Shops and stations without a valid position are left out.
+    """
     ranked = rank_nearest_stations(*read_tables(spark, data_dir, "shops", "stations"), count)
     return ranked.withColumn("is_chosen", F.col("place") == chosen)
 
 
 def weather_chunk_plan(spark: SparkSession, data_dir: str, *, days: int = CHUNK_DAYS) -> DataFrame:
-    """Cut each station's backfill range into numbered requests, with dates written as the service expects them."""
+    """List the requests that a weather backfill takes, as the service answers only a month at a time.
+
+    One row per station and chunk of ``days`` dates, numbered from 1. Bounds are inclusive and given as text, ready for
+    the request. A missing or reversed range gives no chunk.
+    """
     return plan_chunks(read_table(spark, data_dir, "stations"), days).select(
         *CHUNK,
         F.col("start_date").cast("string"),
@@ -57,9 +69,13 @@ def weather_chunk_plan(spark: SparkSession, data_dir: str, *, days: int = CHUNK_
 def weather_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Turn the hourly replies into CSV per station and chunk, and into one merged table if there are any rows.
+    """Unpack the weather service's replies into hourly readings.
 
-    ``strict`` fails if a requested chunk has no usable reply.
+    Each station and chunk is taken from its newest reply with status 200 and a complete JSON body. One row per record,
+    repeats included. ``strict`` fails if a requested chunk has no such reply.
+
+    Writes ``weather_chunks/`` and the merged ``weather_backfill.csv`` if there are any readings, and the unusable
+    replies to ``quarantine/weather_replies.parquet``.
     """
     out = output_folder(spark, out_dir, "weather_backfill")
     replies = _parse_and_quarantine(spark, data_dir, out)
@@ -77,13 +93,21 @@ def weather_backfill(
 
 
 def weather_backfill_resume(spark: SparkSession, data_dir: str, *, days: int = CHUNK_DAYS) -> DataFrame:
-    """List the planned chunks that still have to be fetched, with what has been tried for each."""
+    """Say which requests are still open, so that an interrupted backfill fetches nothing twice.
+
+    One row per planned chunk without a usable reply, with its ``attempts`` so far and the ``last_status``. A usable
+    reply without records settles its chunk too.
+    """
     stations, responses = read_tables(spark, data_dir, "stations", "responses")
     return pending_chunks(plan_chunks(stations, days), hourly_replies(responses))
 
 
 def response_audit(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Class every hourly reply as failed, malformed, empty or ok. ``strict`` fails on any status other than 200."""
+    """Check how well the weather service has been answering.
+
+    One row per hourly reply: which ``attempt`` at its chunk it was, its number of ``records``, and the ``outcome``
+    'failed', 'malformed', 'empty' or 'ok'. ``strict`` fails on any status other than 200 and shows the body.
+    """
     replies = hourly_replies(spread(read_table(spark, data_dir, "responses")))
     if strict:
         failed = replies.where(F.col("status_code") != HTTP_OK).select("response_id", "status_code", "body")
@@ -92,7 +116,14 @@ def response_audit(spark: SparkSession, data_dir: str, *, strict: bool = False)
 
 
 def weather_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge newly fetched and revised weather into the stored table, which starts as ``weather_hourly``."""
+    """Fold new and revised readings into the stored weather.
+
+    The table in ``stored_weather/`` starts as ``weather_hourly``. Fetched rows replace, nulls and all, the stored rows
+    of their station and exact time. Exact copies collapse, but differing readings of one time stay, as when clocks go
+    back.
+
+    Returns the whole table, with the ``origin`` 'kept', 'updated' or 'inserted'. Unusable replies are quarantined.
+    """
     out = output_folder(spark, out_dir, "weather_upsert")
     store = Store(out / "stored_weather", [WEATHER])
     if not store.loads:
@@ -102,7 +133,11 @@ def weather_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of hours for which a station has no stored weather."""
+    """Find the holes in the stored weather, since sales in them are lost to intraday training.
+
+    One row per station and unbroken run of hours without a reading. Every date has 24 hours here, so the hour skipped
+    in spring shows as a gap.
+    """
     return uncovered_hours(read_table(spark, data_dir, "weather_hourly"))
 
 

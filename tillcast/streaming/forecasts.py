@@ -78,7 +78,11 @@ def intraday_forecast_stream(network: Network) -> StreamJob:
 def stream_next_day_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """Keep every shop and item's next-day feature row current as fact rows arrive, late ones included."""
+    """Have tomorrow's model input ready at any moment.
+
+    The table equals ``next_day_features`` over all fact rows so far. A late row can raise an earlier count, add a date
+    between known ones or make a series long enough to appear.
+    """
     out = output_folder(spark, out_dir, "stream_next_day_features")
     return NEXT_DAY_STREAM.catch_up(data_dir, out, batches).read(NEXT_DAY_ROWS)
 
@@ -86,6 +90,10 @@ def stream_next_day_features(
 def stream_intraday_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """Refresh each shop's forecast for its next three ten-minute totals as till lines arrive."""
+    """Keep a live forecast of each shop's next three ten-minute totals.
+
+    One row per shop with at least twelve bins: the latest twelve by sale time as ``x``, and the outputs of the saved
+    'intraday_gru' for them. Only shops with new lines are scored again.
+    """
     job = intraday_forecast_stream(Network.from_table(read_table(spark, data_dir, "rnn_weights"), "intraday_gru"))
     return job.catch_up(data_dir, output_folder(spark, out_dir, "stream_intraday_forecast"), batches).read(FORECASTS)

@@ -76,10 +76,11 @@ def _open_bins(kept: DataFrame, arrived: DataFrame) -> DataFrame:
 def stream_model_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """Keep training the saved intraday network as till lines arrive, with one published version per batch.
+    """Let the intraday network keep learning from the tills, with one published version per batch.
 
-    ``mse_before`` is the previous version's error on samples that it has never seen, and so measures the forecaster in
-    service. ``mse_after`` is the new version's error on the same samples.
+    One row per ``version``, with the ``samples`` that its batch completed. ``mse_before`` is the previous version's
+    error on them, unseen, and so measures the forecaster in service. ``mse_after`` is the new version's error on the
+    same samples.
     """
     job = training_stream(Network.from_table(read_table(spark, data_dir, "rnn_weights"), "intraday_gru"))
     return job.catch_up(data_dir, output_folder(spark, out_dir, "stream_model_refresh"), batches).read(VERSIONS)

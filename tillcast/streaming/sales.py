@@ -87,7 +87,11 @@ UPLOAD_STREAM = StreamJob("till_files", UPLOAD_TABLES, apply_uploads)
 def stream_enrich_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """Enrich till lines as they arrive, with item numbers from the saved dictionary."""
+    """Grow the fact table as till lines arrive.
+
+    The rows are those of ``enrich_sales``, except that item numbers come from the saved dictionary, so that models keep
+    their meaning; an unknown name gives null. Lines without a valid time are quarantined.
+    """
     job = enrichment_stream(*read_tables(spark, data_dir, "shops", "weather_hourly", "holidays", "item_dictionary"))
     return job.catch_up(data_dir, output_folder(spark, out_dir, "stream_enrich_sales"), batches).read(FACT)
 
@@ -95,7 +99,10 @@ def stream_enrich_sales(
 def stream_ten_minute_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """Keep each shop's ten-minute totals current, counting every line however late."""
+    """Follow each shop's trade in ten-minute steps.
+
+    One row per shop and ``bin_start`` with a sale. A line raises the bin of its sale time however late it arrives.
+    """
     out = output_folder(spark, out_dir, "stream_ten_minute_sales")
     return TEN_MINUTE_STREAM.catch_up(data_dir, out, batches).read(BINS)
 
@@ -103,7 +110,11 @@ def stream_ten_minute_sales(
 def stream_daily_item_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """Keep daily item sales current as till files and their corrections are uploaded."""
+    """Follow daily item sales as till files and their corrections are uploaded.
+
+    One row per shop, item and date, with its units and ``last_sale``. Uploads may come in any order: as in
+    ``daily_sales_upsert``, only the latest of each file name counts.
+    """
     out = output_folder(spark, out_dir, "stream_daily_item_sales")
     return UPLOAD_STREAM.catch_up(data_dir, out, batches).read(DAILY_ITEM_SALES)
 
@@ -111,6 +122,10 @@ def stream_daily_item_sales(
 def stream_baskets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """Assemble receipts from till lines that arrive apart and out of order."""
+    """Put receipts back together from lines that arrive in different batches.
+
+    One row per shop and receipt number, with its ``item_names`` in line order and its first and last time. Lines
+    without a receipt number, an item or a valid time are left out.
+    """
     store = RECEIPT_STREAM.catch_up(data_dir, output_folder(spark, out_dir, "stream_baskets"), batches)
     return store.read(RECEIPTS).withColumn("item_names", F.col("lines.item")).drop("lines")

@@ -46,6 +46,10 @@ WEATHER_STREAM = StreamJob("responses", [LATEST_WEATHER, UNUSABLE_REPLIES], _kee
 def stream_weather_latest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = CATCH_UP_BATCHES
 ) -> DataFrame:
-    """Keep each station's latest observation as replies land; on equal times the newer reply and later record win."""
+    """Follow the current weather at every station.
+
+    One row per station: its record with the latest time, whole, never filled from older ones. On equal times the newer
+    reply wins, then the later record. Failed and malformed replies are quarantined.
+    """
     store = WEATHER_STREAM.catch_up(data_dir, output_folder(spark, out_dir, "stream_weather_latest"), batches)
     return store.read(LATEST_WEATHER).drop("fetched_at", "record_no")
