@@ -22,11 +22,10 @@ def share_of(total: int, fraction: float) -> int:
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> tuple[DataFrame, int]:
     """Number all rows from ``start`` in an order without ties. Returns them and their count.
 
-    Rows are numbered within their block and shifted by the sizes of the blocks before it. ``rows`` is scanned three
+    Rows are numbered within their block and shifted by the sizes of the blocks before it. ``rows`` is scanned several
     times and shuffled once, so materialize it first if it is costly.
     """
-    table = Series((), order_by).cut_to_fit(rows)
-    starts = _block_starts(rows, table)
+    table, starts = _cut_and_count(rows, order_by)
     offsets = F.from_json(F.lit(str(starts)), "array<bigint>")
     in_block = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order_by))
     position = F.get(offsets, BLOCK) + in_block + (start - 1)
@@ -38,8 +37,7 @@ def place_after_share(rows: DataFrame, order_by: Sequence[str], fraction: float)
 
     Null if there is no such row. The search narrows down to one block by counting, so no rows are shuffled.
     """
-    table = Series((), order_by).cut_to_fit(rows)
-    starts = _block_starts(rows, table)
+    table, starts = _cut_and_count(rows, order_by)
     position = share_of(starts[-1], fraction)
     if position >= starts[-1]:
         return F.get(table.places_literal(rows, []), 0)
@@ -48,8 +46,7 @@ def place_after_share(rows: DataFrame, order_by: Sequence[str], fraction: float)
         rows, position = table.with_block(rows).where(F.col(BLOCK) == block).drop(BLOCK), position - starts[block]
         if starts[block + 1] - starts[block] < 3 * block_rows(rows.sparkSession):
             break
-        table = table.cut_to_fit(rows)
-        starts = _block_starts(rows, table)
+        table, starts = _cut_and_count(rows, order_by)
     found = table.collect_places(rows.select(*order_by).orderBy(*order_by).offset(position).limit(1))
     return F.get(table.places_literal(rows, found), 0)
 
@@ -66,9 +63,11 @@ def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> Iterator[tupl
         remaining = rows.where(F.col(arrival) > end)
 
 
-def _block_starts(rows: DataFrame, table: Series) -> list[int]:
-    """The number of rows before each block, and last the number of all rows."""
-    if not table.cuts:
-        return [0, rows.count()]
+def _cut_and_count(rows: DataFrame, order_by: Sequence[str]) -> tuple[Series, list[int]]:
+    """The table as one series in blocks, with the number of rows before each block and last the number of all."""
+    table, total = Series((), order_by), rows.count()
+    if total < 2 * block_rows(rows.sparkSession):
+        return table, [0, total]
+    table = table.cut_to_fit(rows)
     sizes = dict(table.with_block(rows).groupBy(BLOCK).count().collect())
-    return list(accumulate((sizes.get(block, 0) for block in range(len(table.cuts) + 1)), initial=0))
+    return table, list(accumulate((sizes.get(block, 0) for block in range(len(table.cuts) + 1)), initial=0))
