@@ -14,7 +14,7 @@ from tillcast.plans import enrichment, features, holidays, reports, samples, til
 from tillcast.schemas import HOLIDAYS
 from tillcast.sources.store import Store
 from tillcast.sources.tables import read_fact, read_tables
-from tillcast.streaming.sales import BINS
+from tillcast.streaming.sales import BINS, RECEIPTS
 
 
 def final_plan(result: DataFrame) -> str:
@@ -86,3 +86,14 @@ def test_a_load_looks_up_only_the_days_that_it_touches(spark, out):
     found = store.read(BINS, matching=frame(spark, BINS.schema, bins[1:2]).select(*BINS.key))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_day,2\)", final_plan(found))
     assert found.count() == 1
+
+
+def test_old_receipts_are_dropped_before_anything_is_shuffled(spark, out):
+    store = Store(out, [RECEIPTS])
+    for numbers in (range(50), range(40, 90)):
+        store.write(RECEIPTS, frame(spark, RECEIPTS.schema, [{"shop_id": 1, "transaction_no": n} for n in numbers]))
+        store.commit()
+    found = store.read(RECEIPTS, matching=frame(spark, "shop_id bigint, transaction_no bigint", [(1, 45), (1, 99)]))
+    plan = final_plan(found)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index(">= _lowest")
+    assert [row.transaction_no for row in found.collect()] == [45]

@@ -1,6 +1,6 @@
 """Daily features that follow new and late sales without a rebuild from the lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.counts import sales_by_item_day, sum_counts
@@ -9,6 +9,7 @@ from tillcast.operators.daily_features import (
     DAILY_FEATURES,
     HISTORY_FEATURES,
     SERIES_DAY,
+    WARM_UP_DAYS,
     add_daily_features,
 )
 from tillcast.schemas import BIGINT, DATE, DOUBLE, INT, SHOP_ITEM, STRING, struct_of
@@ -16,11 +17,10 @@ from tillcast.sources.store import Store, Table
 
 _COUNT = {"shop_id": BIGINT, "item_id": BIGINT, "sale_date": DATE, "sales": BIGINT}
 _FEATURES = {**dict.fromkeys(HISTORY_FEATURES, DOUBLE), **dict.fromkeys(CALENDAR_FEATURES, INT)}
+_CHANGE = {"previous_sales": BIGINT, "change": STRING}
 
 STORED_COUNTS = Table("daily_counts", struct_of(**_COUNT), SERIES_DAY, time="sale_date")
-STORED_FEATURES = Table(
-    "daily_features", struct_of(**_COUNT, **_FEATURES, previous_sales=BIGINT, change=STRING), SERIES_DAY
-)
+STORED_FEATURES = Table("daily_features", struct_of(**_COUNT, **_FEATURES, **_CHANGE), SERIES_DAY, time="sale_date")
 FEATURE_TABLES = (STORED_COUNTS, STORED_FEATURES)
 
 
@@ -37,13 +37,22 @@ def apply_sales(store: Store, fact: DataFrame) -> None:
         return
 
     recounted = store.fold(STORED_COUNTS, sales_by_item_day(arrived), sum_counts)
-    touched = recounted.select(*SHOP_ITEM)
-    other_days = store.read(STORED_COUNTS, matching=touched).join(recounted, list(SERIES_DAY), "left_anti")
-    features = add_daily_features(other_days.unionByName(recounted))
+    features = _affected_features(store, recounted) if store.loads else add_daily_features(recounted)
 
     values, before = F.struct("sales", *DAILY_FEATURES), F.col("_before")
-    stored = store.read(STORED_FEATURES, matching=touched).select(*SERIES_DAY, values.alias("_before"))
+    stored = store.read(STORED_FEATURES, matching=features.select(*SERIES_DAY))
+    stored = stored.select(*SERIES_DAY, values.alias("_before"))
     changed = features.join(stored, list(SERIES_DAY), "left").where(~values.eqNullSafe(before))
     change = F.when(before.isNull(), "insert").otherwise("update")
     store.write(STORED_FEATURES, changed.withColumns({"previous_sales": before["sales"], "change": change}))
     store.commit(last_line_no=last_line_no)
+
+
+def _affected_features(store: Store, recounted: DataFrame) -> DataFrame:
+    """The feature rows that can see a recounted day: its own, and those of the next seven selling days."""
+    history = store.read(STORED_COUNTS, matching=recounted.select(*SHOP_ITEM))
+    other_days = history.join(recounted, list(SERIES_DAY), "left_anti").withColumn("_affected", F.lit(False))
+    days = other_days.unionByName(recounted.withColumn("_affected", F.lit(True)))
+    in_view = Window.partitionBy(*SHOP_ITEM).orderBy("sale_date").rowsBetween(-WARM_UP_DAYS, 0)
+    features = add_daily_features(days.withColumn("_affected", F.max("_affected").over(in_view)))
+    return store.stage("affected_features", features.where("_affected").drop("_affected"))

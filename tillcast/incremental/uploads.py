@@ -15,7 +15,7 @@ _SALES = {"shop_id": BIGINT, "item": STRING, "sale_date": DATE, "sales": BIGINT,
 APPLIED_UPLOADS = Table(
     "applied_uploads", struct_of(shop_id=BIGINT, file_name=STRING, landed_at=WALL_CLOCK, file_id=BIGINT), UPLOAD_NAME
 )
-UPLOAD_SALES = Table("upload_sales", struct_of(file_name=STRING, **_SALES), UPLOAD_NAME)
+UPLOAD_SALES = Table("upload_sales", struct_of(file_name=STRING, **_SALES), (*_ITEM_DAY, "file_name"), time="sale_date")
 DAILY_ITEM_SALES = Table("daily_item_sales", struct_of(**_SALES), _ITEM_DAY, time="sale_date")
 QUARANTINED_LINES = Table("quarantine", BAD_LINES)
 UPLOAD_TABLES = (APPLIED_UPLOADS, UPLOAD_SALES, DAILY_ITEM_SALES, QUARANTINED_LINES)
@@ -27,7 +27,7 @@ def apply_uploads(store: Store, files: DataFrame) -> None:
     names = accepted.select(*UPLOAD_NAME)
     lines = store.stage("lines", checked_lines(files.join(accepted, "file_id", "left_semi")))
 
-    # What the replaced uploads held stays in the load without its sales, to mark the days that must be recounted.
+    # What the replaced uploads held stays in the load without its sales, to delete it and have its days recounted.
     withdrawn = store.read(UPLOAD_SALES, matching=names).drop("sales", "last_sale")
     replacement = _sales_per_upload(lines).unionByName(withdrawn, allowMissingColumns=True)
     no_sales = F.col("sales").isNull()

@@ -30,13 +30,15 @@ class Table:
     """A stored table. The rows that a load writes replace all earlier ones with the same non-null ``key``.
 
     A table without a key only grows. If the key includes a date or time, ``time`` names it, and looking up recent
-    keys then skips the stored data of older days.
+    keys then skips the stored data of older days. If it includes a number that mostly rises among rows that share the
+    rest of the key, ``serial`` names it, and lower numbers are dropped as they are read. Neither changes a result.
     """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
     time: str | None = None
+    serial: str | None = None
 
     def day(self) -> Column:
         return F.unix_date(F.to_date(self.time)) if self.time else F.lit(0)
@@ -93,17 +95,21 @@ class Store:
         return self._last_commit["notes"]
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The committed rows; with ``matching``, only those that equal one of its rows in its columns."""
+        """The committed rows; with ``matching``, which has some or all key columns, only those that match a row.
+
+        A lookup by ``serial`` stages a small table for the open load, so it is for the writing job alone.
+        """
+        if matching is not None and not set(matching.columns) <= set(table.key):
+            raise ValueError(f"{table.name} can be looked up by {list(table.key)}, not by {matching.columns}")
         if not self.loads:
             return small_table(self._folder.spark, [], table.schema)
-        if table.key:
-            rows = self._newest_rows(table, self._parts(table), _days_to_read(table, matching))
-            rows = rows.where(~F.col("_deleted"))
+        if matching is not None:
+            rows = self._look_up(table, matching)
+        elif table.key:
+            rows = self._newest_rows(table, self._parts(table))
         else:
             rows = self._scan(table, [_load_part(load) for load in range(self.loads)])
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return rows.select(*table.schema.names)
+        return rows.where(~F.col("_deleted")).select(*table.schema.names)
 
     def last_changes(self, table: Table) -> DataFrame:
         """The rows that the last committed load inserted or updated."""
@@ -119,7 +125,7 @@ class Store:
         sizes, settled = [self._part_folder(table, part).size() for part in parts], 0
         while settled < len(parts) - 2 and sizes[settled] > _SETTLED_RATIO * sum(sizes[settled + 1 :]):
             settled += 1
-        rows = self._newest_rows(table, parts[settled:], F.lit(True))
+        rows = self._newest_rows(table, parts[settled:])
         # A deletion has to be remembered for as long as an older part may hold the row.
         if not settled:
             rows = rows.where(~F.col("_deleted"))
@@ -127,18 +133,31 @@ class Store:
         self._part_folder(table, merged).write_parquet(rows.sortWithinPartitions("_day"))
         return [*parts[:settled], merged]
 
-    def _newest_rows(self, table: Table, parts: Sequence[str], days: Column) -> DataFrame:
-        """Each key's rows from its latest load. The oldest part, usually the largest, is probed but not ranked."""
+    def _look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The latest rows of some keys. The parts are narrowed down first, so only the matches are ranked."""
+        parts = self._parts(table)
+        rows = self._scan(table, parts)
+        if table.time in keys.columns:
+            # Constant bounds, which the Parquet reader checks against its statistics.
+            rows = rows.where(F.col("_day").between(*keys.agg(F.min(table.day()), F.max(table.day())).first()))
+        if table.serial in keys.columns:
+            # Far fewer rows than the keys, so Spark can still broadcast these when it has to shuffle those.
+            owners = keys.drop(table.serial).columns
+            lowest = self.stage(f"{table.name}_lowest", keys.groupBy(owners).agg(F.min(table.serial).alias("_lowest")))
+            is_recent = [*[rows[name] == lowest[name] for name in owners], rows[table.serial] >= lowest["_lowest"]]
+            rows = rows.join(lowest, is_recent, "left_semi")
+        rows = rows.join(keys, keys.columns, "left_semi")
+        return _of_latest_load(rows, table) if len(parts) > 1 else rows
+
+    def _newest_rows(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        """The latest rows of all keys. The oldest part, usually the largest, is probed but not ranked."""
         oldest, *later = parts
-        rows = self._scan(table, [oldest]).where(days)
+        rows = self._scan(table, [oldest])
         if not later:
             return rows
-        changes = self._scan(table, later).where(days)
+        changes = self._scan(table, later)
         untouched = rows.join(changes, list(table.key), "left_anti")
-        if len(later) > 1:
-            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_load")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return untouched.unionByName(changes)
+        return untouched.unionByName(_of_latest_load(changes, table) if len(later) > 1 else changes)
 
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         reader = self._folder.spark.read.schema(extended(table.schema, **_BOOKKEEPING))
@@ -158,8 +177,6 @@ def _load_part(load: int) -> str:
     return f"load-{load}"
 
 
-def _days_to_read(table: Table, matching: DataFrame | None) -> Column:
-    """A filter with constant bounds, which the Parquet reader checks against its statistics."""
-    if matching is None or table.time not in matching.columns:
-        return F.lit(True)
-    return F.col("_day").between(*matching.agg(F.min(table.day()), F.max(table.day())).first())
+def _of_latest_load(rows: DataFrame, table: Table) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_load")))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

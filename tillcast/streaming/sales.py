@@ -33,6 +33,7 @@ RECEIPTS = Table(
         lines=ArrayType(struct_of(line_no=BIGINT, item=STRING)),
     ),
     key=["shop_id", "transaction_no"],
+    serial="transaction_no",
 )
 
 
