@@ -34,6 +34,11 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def uri(self) -> str:
+        """This path in full, with its scheme, for tasks that open files themselves."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def require_apart_from(self, data_dir: str) -> None:
         """Refuse to be the input folder, for a job whose outputs bear the names of input tables."""
         (files, own), (other_files, other) = self._resolve(), Folder(self.spark, str(data_dir))._resolve()
