@@ -1,7 +1,7 @@
 """Wall-clock arithmetic.
 
-``date_trunc``, ``date_format`` and ``unix_timestamp`` pass through the session's time zone and move times on the
-days when clocks change. Nothing here does.
+``date_trunc``, ``date_format``, ``timestamp_diff`` and ``unix_timestamp`` pass through the session's time zone and move
+times on the days when clocks change. Nothing here does.
 """
 
 from pyspark.sql import Column
@@ -23,6 +23,16 @@ def parse_iso(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    """How far the clock on the wall advances from one time to another."""
+    return ((end - start).cast("decimal(19, 6)") * 1_000_000).cast("bigint")
+
+
+def minutes_between(start: Column, end: Column) -> Column:
+    """``microseconds_between`` in whole minutes."""
+    return F.call_function("div", (end - start).cast("bigint"), F.lit(60))
+
+
 def midnight(time: Column | str) -> Column:
     """The start of the day that holds a time or date."""
     return F.to_date(time).cast("timestamp_ntz")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.clock import parse_day_first
+from tillcast.functions.clock import minutes_between, parse_day_first
 from tillcast.functions.values import recode
 from tillcast.operators.rows import top_per_key, with_column_once
 from tillcast.operators.series import Series
@@ -14,7 +14,9 @@ DAY_KINDS = {"weekday": 0, "weekend": 1}
 
 
 def with_sale_time(lines: DataFrame) -> DataFrame:
-    """Add ``sale_time``, the parsed ``date_time``; null where that is null or invalid."""
+    """Add ``sale_time``, the parsed ``date_time``; null where that is null or invalid. Lines that have it keep it."""
+    if "sale_time" in lines.columns:
+        return lines
     return with_column_once(lines, "sale_time", parse_day_first(F.col("date_time")))
 
 
@@ -61,8 +63,7 @@ def arrival_delays(lines: DataFrame) -> DataFrame:
     arrivals = Series(SHOP, ["line_no"]).cut_to_fit(lines)
     sales = timed_lines(lines).select("shop_id", "line_no", "date_time")
     sales = arrivals.with_running(sales, "latest", F.col("date_time"), F.max, F.greatest)
-    # Few lines are late, and a comparison costs far less than a difference in minutes.
-    delay = F.when(F.col("date_time") < F.col("latest"), F.timestamp_diff("MINUTE", "date_time", "latest")).otherwise(0)
+    delay = minutes_between(F.col("date_time"), F.col("latest"))
     return sales.groupBy("shop_id").agg(
         F.count("*").alias("lines"),
         F.count_if(delay > 0).alias("late_lines"),

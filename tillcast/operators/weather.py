@@ -5,7 +5,7 @@ import operator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.clock import hour_start
+from tillcast.functions.clock import hour_start, minutes_between
 from tillcast.functions.values import without_nan
 from tillcast.operators.series import Series
 from tillcast.schemas import WEATHER_MEASURES
@@ -74,7 +74,7 @@ def uncovered_hours(weather: DataFrame) -> DataFrame:
         "station_id",
         F.timestamp_add("HOUR", F.lit(1), "_previous").alias("gap_start"),
         F.timestamp_add("HOUR", F.lit(-1), "hour_start").alias("gap_end"),
-        (F.timestamp_diff("HOUR", "_previous", "hour_start") - 1).alias("hours"),
+        (F.floor(minutes_between(F.col("_previous"), F.col("hour_start")) / 60) - 1).alias("hours"),
     )
     return runs.where(F.col("hours") > 0)
 
