@@ -1,10 +1,12 @@
 """Boosted trees: scoring against a plain walk, and training against held-out accuracy."""
 
 import json
+import logging
 import math
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from itertools import product
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -13,20 +15,20 @@ from pyspark.sql import functions as F
 
 from tests.by_hand import walk_trees
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.datasets import awkward_tables, frame, patterned_tables, random_trees, write_tables
+from tests.datasets import awkward_tables, frame, patterned_tables, random_trees, sales, write_tables
 from tillcast.errors import ModelError
-from tillcast.models import tree_model
+from tillcast.models import boosting, sums, tree_model
 from tillcast.models.kernels.leaves import LeafIndex
-from tillcast.models.kernels.trees import Boosting, boost, saved_tree, stop_early
+from tillcast.models.kernels.trees import Boosting, saved_tree, stop_early
 from tillcast.models.shop_trees import fit_shop_trees, score_by_shop
 from tillcast.models.tree_model import TreeModel
-from tillcast.models.tree_training import DAILY_BOOSTING, fit_trees, grow_trees
+from tillcast.models.tree_training import DAILY_BOOSTING, fit_daily_trees, fit_variants
 from tillcast.operators.daily_features import DAILY_FEATURES, daily_training_table
 from tillcast.plans import features_sql, saved_models, trees
 from tillcast.schemas import SAVED_TREES
 from tillcast.sources.tables import read_fact
 
-ROUNDS = 4
+ROUNDS = 30
 
 
 @pytest.fixture(scope="module")
@@ -103,35 +105,86 @@ def test_errors_by_horizon_come_from_forecasts_that_never_saw_the_last_week(spar
             for shop, item, ahead, day, prediction in forecasts
             if ahead == horizon and day > last_known
         ]
-        misses, unsold = [prediction - sales for sales, prediction in cases], sum(not sales for sales, _ in cases)
+        misses, unsold = [prediction - units for units, prediction in cases], sum(not units for units, _ in cases)
         expected.append((horizon, len(cases), unsold, fmean(misses), fmean(map(abs, misses))))
     assert any(row[2] for row in expected)
     assert_same_rows(saved_models.saved_trees_horizon_errors(spark, awkward_dir), expected)
 
 
-def test_a_tree_corrects_the_stated_share_of_the_error(spark):
-    cases = [(a, b, 100.0 * a + 20 * b) for a in (0, 1) for b in (0, 1)] * 20
-    stumps = Boosting("rmse", rate=0.1, leaves=2, max_rounds=1)
-    model = grow_trees(frame(spark, "a int, b int, y double", cases), ["a", "b"], "y", stumps, rounds=2)
-    assert [tree["leaf_value"] for tree in model.trees] == [[10, 110], [-1, 1]]
-
-    table = np.array(cases)
-    assert boost(table[:, :2], table[:, 2], np.arange(80) < 60, stumps) == [(0, 0, 55, 65)]
-
-
-def test_training_goes_beyond_its_first_try_only_while_the_error_improves(spark):
+def test_every_tree_corrects_the_stated_share_of_the_error_from_the_mean(spark):
+    cases = [(a, b, 100.0 * a + 95 * b, "train") for a in (0, 1) for b in (0, 1)] * 20
+    stumps = ["a", "b"], Boosting("rmse", rate=0.1, leaves=2, max_rounds=3)
+    (fit,) = fit_variants(frame(spark, "a int, b int, y double, split string", cases), [stumps], "y", ["y"])
+    assert [tree["split_feature"] for tree in fit.model.trees] == [["a"], ["b"], ["a"]]
+    assert [tree["leaf_value"] for tree in fit.model.trees] == [[92.5, 102.5], [-4.75, 4.75], [-4.5, 4.5]]
+
+
+def test_deep_leaves_hold_the_mean_residual_of_the_rows_that_reach_them(spark, patterned_dir, days):
+    rows, train = daily_training_table(read_fact(spark, patterned_dir)), days.query("split == 'train'")
+    first, *later = fit_daily_trees(rows, row_share=1.0, max_rounds=ROUNDS).model.trees
+    residuals = train.sales - [walk_trees([first], row) for row in train.to_dict("records")]
+    for tree in later:
+        values = np.array([walk_trees([tree], row) for row in train.to_dict("records")])
+        leaves = residuals.groupby(values).agg(["mean", "size"])
+        assert np.allclose(leaves.index, 0.05 * leaves["mean"]) and leaves["size"].min() >= 20
+        residuals -= values
+
+
+def test_a_model_does_not_depend_on_tasks_or_on_where_sums_meet(spark, patterned_dir, monkeypatch, settings):
+    rows = daily_training_table(read_fact(spark, patterned_dir))
+    in_one_task = fit_daily_trees(rows, max_rounds=6).model.trees
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 97})
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 250)
+    monkeypatch.setattr(sums, "MOST_COLLECTED", 0)
+    monkeypatch.setattr(sums, "MOST_PER_REDUCER", 2)
+    assert fit_daily_trees(rows.repartition(3), max_rounds=6).model.trees == in_one_task
+
+
+def test_by_default_growth_ends_fifty_rounds_after_the_best_and_reports_progress(spark, patterned_dir, caplog):
+    with caplog.at_level(logging.INFO, "tillcast"):
+        fit = fit_daily_trees(daily_training_table(read_fact(spark, patterned_dir)))
+    last_round = fit.curve[-1]["round_no"]
+    assert last_round == fit.best_round + 50 < 500
+    assert fit.holdout_error == min(point["holdout_mae"] for point in fit.curve)
+    assert sum("in the holdout" in message for message in caplog.messages) == last_round // 100
+
+
+def test_without_training_rows_every_series_keeps_a_null_forecast(spark, tmp_path, out):
+    fact = sales(*[(1, 1, datetime(2024, 1, day), 2) for day in range(1, 15)])
+    result = trees.strategic_next_day_forecast(spark, write_tables(tmp_path / "data", sales_history=fact), out.path)
+    assert_same_rows(result, [(1, 1, date(2024, 1, 15), 2, None)])
+    assert not out.exists()
+
+
+def test_feature_files_alone_give_the_models_of_the_fact_table(spark, patterned_dir, out):
+    curves = trees.stored_features_to_trees(spark, patterned_dir, out.path, max_rounds=4)
+    for job in (trees.tactical_gbt, trees.strategic_gbt):
+        job(spark, patterned_dir, (out / "direct").path, max_rounds=4)
+        assert TreeModel.load(out / job.__name__) == TreeModel.load(out / "direct")
+        own = curves.where(F.col("model_name") == job.__name__).toPandas()
+        assert list(own.round_no) == [0, 1, 2, 3, 4] and list(own.is_best) == [False] * 4 + [True]
+        assert (own.train_error / own.train_error.shift())[1:].between(0.95, 1).all()
+    assert_same_rows(trees.stored_features_to_trees(spark, out.path, max_rounds=4, already_stored=True), curves)
+
+    # A damaged file, made up for the test.
+    header = next(Path(out.path, "strategic_test.csv").glob("*.csv")).read_text().splitlines()[0]
+    Path(out.path, "strategic_test.csv/damaged.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        trees.stored_features_to_trees(spark, out.path, max_rounds=1, already_stored=True)
+
+
+def test_training_goes_on_only_while_the_error_improves(spark):
     def rows(holdout_effect: int):
-        effects = {"train": 20, "test": holdout_effect}
+        effects = {"train": 99, "test": holdout_effect}
         cases = [(a, b, 100.0 * a + effects[split] * b, split) for a, b, split in product((0, 1), (0, 1), effects)]
         return frame(spark, "a int, b int, y double, split string", cases * 20)
 
-    settings = Boosting("rmse", leaves=2, max_rounds=8, patience=1)
-    improving, worsening = (fit_trees(rows(effect), ["a", "b"], "y", settings) for effect in (20, -20))
-    assert (improving.best_round, len(improving.curve)) == (8, 8)
-    assert (worsening.best_round, len(worsening.curve)) == (1, 2)
+    stumps = ["a", "b"], Boosting("rmse", leaves=2, max_rounds=8, patience=1)
+    (improving,), (worsening,) = (fit_variants(rows(effect), [stumps], "y", ["y"]) for effect in (99, -99))
+    assert (improving.best_round, improving.curve[-1]["round_no"]) == (8, 8)
+    assert (worsening.best_round, worsening.curve[-1]["round_no"]) == (1, 2)
 
 
-@pytest.mark.xfail(strict=True, reason="MLlib adds its first tree at full weight, which overfits a thousand rows")
 def test_daily_trees_beat_the_mean_on_a_small_table(spark, patterned_dir, days):
     assert mae(trees.strategic_gbt(spark, patterned_dir, max_rounds=ROUNDS).toPandas()) < 0.9 * mean_baseline(days)
 
@@ -189,19 +242,22 @@ def test_each_shop_beats_its_own_mean_with_its_saved_trees(spark, patterned_dir,
         assert np.allclose(own[["train_rows", "best_round", "shop_mae"]], summary)
 
 
-def test_other_shops_do_not_affect_a_shop_and_large_shops_leave_the_task(spark, patterned_dir):
-    rows, settings = daily_training_table(read_fact(spark, patterned_dir)), replace(DAILY_BOOSTING, max_rounds=ROUNDS)
+def test_a_shop_gets_the_same_model_alone_among_others_and_in_any_cohort(spark, patterned_dir):
+    rows, settings = daily_training_table(read_fact(spark, patterned_dir)), replace(DAILY_BOOSTING, max_rounds=4)
     small = rows.where("shop_id = 1 AND item_id = 1")
     with_others = rows.where("shop_id = 2 OR (shop_id = 3 AND split = 'train')").union(small).repartition(3)
-    grown = fit_shop_trees(with_others, DAILY_FEATURES, "sales", settings, task_rows=100)
+    grown = fit_shop_trees(with_others, DAILY_FEATURES, "sales", settings)
     assert_same_rows(grown.select("shop_id").distinct(), [(1,), (2,)])
     assert_same_rows(grown.where("shop_id = 1"), fit_shop_trees(small, DAILY_FEATURES, "sales", settings))
+    assert_same_rows(grown, fit_shop_trees(with_others, DAILY_FEATURES, "sales", settings, cohort_shops=1))
+    alone = fit_daily_trees(small, max_rounds=4).model
+    assert TreeModel.from_table(grown.where("shop_id = 1"), DAILY_FEATURES) == alone
     in_parts = score_by_shop(rows, grown, DAILY_FEATURES, task_rows=100)
     assert_same_rows(in_parts, score_by_shop(rows.where("shop_id <= 2"), grown, DAILY_FEATURES))
 
 
 def test_a_backtest_fold_knows_nothing_of_later_sales(spark, patterned_dir, days, tmp_path):
-    result = trees.strategic_gbt_backtest(spark, patterned_dir, rounds=2, folds=2)
+    result = trees.strategic_gbt_backtest(spark, patterned_dir, rounds=3, folds=2)
     folds = result.toPandas()
     for fold, rows in folds.groupby("fold"):
         assert rows.sale_date.nunique() == 7 and set(rows.train_rows) == {len(days) - fold * len(rows)}
@@ -210,7 +266,7 @@ def test_a_backtest_fold_knows_nothing_of_later_sales(spark, patterned_dir, days
     fact, last_week = patterned_tables()["sales_history"], folds.query("fold == 1").sale_date.min()
     late = [row for row in fact if row["date_time"] and row["date_time"].date() >= last_week]
     boom = [{**row, "line_no": -row["line_no"]} for row in late]
-    altered = trees.strategic_gbt_backtest(spark, write_tables(tmp_path, sales_history=fact + boom), rounds=2, folds=2)
+    altered = trees.strategic_gbt_backtest(spark, write_tables(tmp_path, sales_history=fact + boom), rounds=3, folds=2)
     known = F.col("sale_date") <= last_week
     assert_same_rows(*[run.where(known).drop("sales", "fold_mae") for run in (altered, result)])
 

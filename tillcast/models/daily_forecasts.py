@@ -26,11 +26,11 @@ def next_day_prediction(model: TreeModel, aligned: bool = False) -> Column:
 
 
 def forecast_next_day(fact: DataFrame, model: TreeModel, aligned: bool = False) -> DataFrame:
-    """The ``prediction`` for the day after each series' last sale; none if the model has no trees."""
+    """The ``prediction`` for the day after each series' last sale; null if the model has no trees."""
+    prediction = F.when(F.lit(bool(model.trees)), next_day_prediction(model, aligned))
     return (
         next_day_table(fact)
-        .where(F.lit(bool(model.trees)))
-        .withColumns({"last_sales": F.col("lag_1").cast("bigint"), "prediction": next_day_prediction(model, aligned)})
+        .withColumns({"last_sales": F.col("lag_1").cast("bigint"), "prediction": prediction})
         .select(*SHOP_ITEM, "forecast_date", "last_sales", "prediction")
     )
 

@@ -1,9 +1,9 @@
-"""Boosting settings, the stopping rule, and boosting for tables that are small enough for one task."""
+"""Boosting settings, and the arithmetic on binned rows that the tasks of one boosting pass apply."""
 
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 
@@ -12,6 +12,9 @@ MAX_ROUNDS = 500
 # A leaf's value, or a split: (feature, threshold, left, right).
 Node = float | tuple
 
+# Bins are numbered below this, so a node with this cut sends every row left.
+NO_SPLIT = 255
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -23,9 +26,10 @@ class Boosting:
     max_rounds: int = MAX_ROUNDS
     patience: int = 50
     row_share: float = 1.0
+    rounds_per_draw: int = 5
     feature_share: float = 1.0
     min_leaf_rows: int = 20
-    max_bins: int = 255
+    max_bins: int = NO_SPLIT
     seed: int = 42
 
     @property
@@ -33,6 +37,67 @@ class Boosting:
         """Trees grow level by level, so 31 leaves become at most 32."""
         return math.ceil(math.log2(self.leaves))
 
+    def drawn_features(self, tree_no: int, count: int) -> np.ndarray:
+        """The positions of the features that a tree may split on."""
+        order = np.random.default_rng([self.seed, 0, tree_no]).permutation(count)
+        return np.sort(order[: max(1, round(self.feature_share * count))])
+
+    def drawn_rows(self, tree_no: int, lots: np.ndarray) -> np.ndarray:
+        """Which rows a tree learns from, by a hash of each row's lot, the seed and the round."""
+        factor = np.random.default_rng([self.seed, 1, tree_no // self.rounds_per_draw]).integers(2**63, dtype=np.uint64)
+        return (lots * (2 * factor + 1)) >> 32 < self.row_share * 2**32
+
+
+class Tree(NamedTuple):
+    """The levels of a tree so far. Node i has the children 2i + 1 and 2i + 2; bins above its cut go right."""
+
+    features: np.ndarray = np.zeros(0, np.int16)
+    cuts: np.ndarray = np.zeros(0, np.uint8)
+    values: np.ndarray = np.zeros(1)
+
+    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
+        """The position in the lowest level of each row of ``bins``, which is features by rows."""
+        count, goes_right = bins.shape[1], bins[self.features] > self.cuts[:, None]
+        nodes, rows = np.zeros(count, np.intp), np.arange(count)
+        for _ in range(len(self.cuts).bit_length()):
+            nodes += nodes + 1 + goes_right.take(nodes * count + rows)
+        return nodes - len(self.cuts)
+
+    def with_level(self, features: np.ndarray, cuts: np.ndarray, values: np.ndarray) -> "Tree":
+        return Tree(np.append(self.features, np.int16(features)), np.append(self.cuts, np.uint8(cuts)), values)
+
+    def nested(self, thresholds: Sequence[np.ndarray], shift: float, node: int = 0) -> Node:
+        """The tree over feature values rather than bins, with ``shift`` added to every leaf."""
+        if node >= len(self.cuts):
+            return self.values[node - len(self.cuts)] + shift
+        feature, cut, left = self.features[node], self.cuts[node], self.nested(thresholds, shift, 2 * node + 1)
+        if cut == NO_SPLIT:
+            return left
+        return feature, thresholds[feature][cut], left, self.nested(thresholds, shift, 2 * node + 2)
+
+
+def level_sums(tree: Tree, bins: np.ndarray, residuals: np.ndarray, features: np.ndarray, sizes: np.ndarray):
+    """The rows and their residuals, summed by lowest node and by bin of the ``features``, which have ``sizes`` bins."""
+    width = sizes.sum()
+    cells = (bins[features] + (np.cumsum(sizes) - sizes)[:, None] + tree.leaves_of(bins) * width).ravel()
+    weights = (None, np.tile(residuals, len(features)))
+    return np.concatenate([np.bincount(cells, weight, len(tree.values) * width) for weight in weights], dtype=float)
+
+
+def best_splits(sums: np.ndarray, features: np.ndarray, sizes: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """From complete ``level_sums``, four rows: each node's best feature and cut, and its sides' mean residuals."""
+    starts, through = np.cumsum(sizes) - sizes, sums.reshape(2, -1, sizes.sum()).cumsum(axis=2)
+    owners, total = np.repeat(np.arange(len(sizes)), sizes), through[..., sizes[0] - 1, None]
+    (left, left_sum), (right, right_sum) = through - owners * total, (owners + 1) * total - through
+    # The fall in squared error, times the node's size.
+    gains = np.square(left_sum * right - right_sum * left) / np.maximum(left * right, 1)
+    gains[np.minimum(left, right) < min_leaf_rows] = 0
+    is_split = gains.max(axis=1) > 1e-9
+    best = np.where(is_split, gains.argmax(axis=1), sizes[0] - 1)
+    at, cuts = (np.arange(len(best)), best), np.where(is_split, best - starts[owners[best]], NO_SPLIT)
+    means = left_sum[at] / np.maximum(left[at], 1), right_sum[at] / np.maximum(right[at], 1)
+    return np.stack([features[owners[best]], cuts, *means])
+
 
 def stop_early(errors: Iterable[float], patience: int) -> tuple[int, int]:
     """The best round and the round at which to stop, both from 1. Errors beyond the stop are never asked for."""
@@ -62,61 +127,3 @@ def saved_tree(tree_no: int, root: Node, features: Sequence[str]) -> dict:
     add(root if isinstance(root, tuple) else (0, 0.0, root, root))
     columns = zip(("split_feature", "threshold", "left_child", "right_child"), zip(*splits, strict=True), strict=True)
     return {"tree_no": tree_no, **{name: list(values) for name, values in columns}, "leaf_value": leaves}
-
-
-def boost(rows: np.ndarray, labels: np.ndarray, trains: np.ndarray, settings: Boosting) -> list[Node]:
-    """The trees up to the best round, grown on the rows where ``trains`` holds and judged on the others."""
-    random = np.random.default_rng(settings.seed)
-    shares = np.linspace(0, 1, settings.max_bins)
-    thresholds = [np.unique(np.quantile(values, shares, method="lower")) for values in rows[trains].T]
-    bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(thresholds, rows.T, strict=True)])
-    training, trees = np.flatnonzero(trains), []
-
-    def holdout_errors():
-        base = labels[trains].mean()
-        residuals = labels - base
-        for _ in range(settings.max_rounds):
-            bag = random.permutation(training)[: math.ceil(settings.row_share * len(training))]
-            columns = random.permutation(bins.shape[1])[: max(1, round(settings.feature_share * bins.shape[1]))]
-            levels, values, leaf = _grow(bins, residuals, bag, columns, settings)
-            trees.append((levels, values if trees else values + base))
-            residuals -= values[leaf]
-            misses = residuals[~trains]
-            yield np.abs(misses).mean() if settings.metric == "mae" else np.sqrt(np.square(misses).mean())
-
-    best, _ = stop_early(holdout_errors(), settings.patience)
-    return [_nest(levels, values, thresholds) for levels, values in trees[:best]]
-
-
-def _grow(bins: np.ndarray, residuals: np.ndarray, bag: np.ndarray, columns: np.ndarray, settings: Boosting):
-    """One tree's splits level by level, its leaf values and every row's leaf. Node i has children 2i and 2i + 1."""
-    width = int(bins.max()) + 1
-    cells = bins[np.ix_(bag, columns)] + np.arange(len(columns)) * width
-    weights = np.repeat(residuals[bag], len(columns))
-    node, levels = np.zeros(len(bins), int), []
-    for level in range(settings.depth):
-        shape = (2**level, len(columns), width)
-        index = (cells + node[bag, None] * len(columns) * width).ravel()
-        sums = np.bincount(index, weights, math.prod(shape)).reshape(shape).cumsum(axis=2)
-        left = np.bincount(index, None, math.prod(shape)).reshape(shape).cumsum(axis=2)
-        right = left[..., -1:] - left
-        # The fall in squared error, times the node's size.
-        gain = np.square(sums * right - (sums[..., -1:] - sums) * left) / np.maximum(left * right, 1)
-        gain = np.where(np.minimum(left, right) >= settings.min_leaf_rows, gain, 0).reshape(shape[0], -1)
-        best = gain.argmax(axis=1)
-        splits, column, last_left = gain.max(axis=1) > 1e-9, columns[best // width], best % width
-        levels.append((splits, column, last_left))
-        node = 2 * node + (splits[node] & (bins[np.arange(len(bins)), column[node]] > last_left[node]))
-    sizes = np.bincount(node[bag], None, 2**settings.depth)
-    values = settings.rate * np.bincount(node[bag], residuals[bag], len(sizes)) / np.maximum(sizes, 1)
-    return levels, values, node
-
-
-def _nest(levels: list, values: np.ndarray, thresholds: list[np.ndarray]) -> Node:
-    nodes = list(values)
-    for splits, column, last_left in reversed(levels):
-        nodes = [
-            (column[i], thresholds[column[i]][last_left[i]], nodes[2 * i], nodes[2 * i + 1]) if split else nodes[2 * i]
-            for i, split in enumerate(splits)
-        ]
-    return nodes[0]

@@ -1,9 +1,6 @@
-"""One boosted-tree model per shop.
-
-A chain has far too many shops for a Spark job each, and most have few feature rows, so Spark groups the rows by shop
-and tasks train those shops side by side. A shop with more rows than a task should hold is trained by all the cluster.
-"""
+"""One boosted-tree model per shop. Hundreds of shops, of any size, share each pass of the training."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -11,57 +8,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillcast.models.boosting import Booster, boost
 from tillcast.models.kernels.arrays import to_matrix
 from tillcast.models.kernels.leaves import LeafIndex
-from tillcast.models.kernels.trees import Boosting, boost, saved_tree
+from tillcast.models.kernels.trees import Boosting
 from tillcast.models.tree_model import feature_array
-from tillcast.models.tree_training import fit_trees
+from tillcast.operators.daily_features import SERIES_DAY
+from tillcast.operators.ordering import number_rows
 from tillcast.operators.splits import in_split
 from tillcast.schemas import BIGINT, DOUBLE, SAVED_TREES, extended
 from tillcast.session import compute_partitions, small_table
+from tillcast.sources.folders import materialize, scratch_folder
 
 # About 40 MB of feature rows.
 MAX_ROWS_PER_TASK = 500_000
 
+# So many shops grow together. It bounds the trees in memory to about 250 MB, however many shops there are.
+COHORT_SHOPS = 512
+
 SHOP_TREES = extended(SAVED_TREES, shop_id=BIGINT)
 
 
 def fit_shop_trees(
-    rows: DataFrame, features: Sequence[str], label: str, settings: Boosting, task_rows: int = MAX_ROWS_PER_TASK
+    rows: DataFrame, features: Sequence[str], label: str, settings: Boosting, cohort_shops: int = COHORT_SHOPS
 ) -> DataFrame:
     """The kept trees of every shop that has both 'train' and holdout rows, grown on that shop's rows alone."""
-    spark, trains = rows.sparkSession, in_split("train")
-    sizes = rows.groupBy("shop_id").agg(F.count("*").alias("_rows"), F.count_if(trains).alias("_train_rows"))
-    shops = sizes.where(F.col("_train_rows").between(1, F.col("_rows") - 1))
-    is_large, layout = F.col("_rows") > task_rows, to_arrow_schema(SHOP_TREES)
+    spark, trains, layout = rows.sparkSession, in_split("train"), to_arrow_schema(SHOP_TREES)
+    shops = rows.groupBy("shop_id").agg((F.bool_or(trains) & F.bool_or(~trains)).alias("has_both")).where("has_both")
+    shops, count = number_rows(materialize(shops.select("shop_id")), ["shop_id"], "position")
+    if not count:
+        return small_table(spark, [], SHOP_TREES)
 
-    def fit_shop(shop: pa.Table) -> pa.Table:
-        # A fixed order makes the seeded row sampling independent of the shuffle.
-        shop = shop.sort_by("order")
-        matrix = to_matrix(shop["features"].combine_chunks(), len(features))
-        roots = boost(matrix, shop["label"].to_numpy(), shop["trains"].to_numpy(), settings)
-        owner = {"shop_id": shop["shop_id"][0].as_py()}
-        return pa.Table.from_pylist([owner | saved_tree(*tree, features) for tree in enumerate(roots, 1)], layout)
-
-    small = (
-        rows.join(shops.where(~is_large), "shop_id", "left_semi")
-        .select(
-            "shop_id",
-            feature_array(features).alias("features"),
-            F.col(label).cast("double").alias("label"),
-            trains.alias("trains"),
-            F.xxhash64(*features, label).alias("order"),
-        )
-        .repartition(compute_partitions(spark), "shop_id")
-        .groupBy("shop_id")
-        .applyInArrow(fit_shop, SHOP_TREES)
-    )
-    large = [
-        {"shop_id": shop.shop_id, **tree}
-        for shop in shops.where(is_large).select("shop_id").collect()
-        for tree in fit_trees(rows.where(F.col("shop_id") == shop.shop_id), features, label, settings).model.trees
-    ]
-    return small.unionByName(small_table(spark, large, SHOP_TREES))
+    grown, position = scratch_folder(spark), F.col("position")
+    for cohort in range(math.ceil(count / cohort_shops)):
+        members = shops.where(F.floor(position / cohort_shops) == cohort)
+        ids = sorted(members.toArrow()["shop_id"].to_pylist())
+        own = rows.where(F.col("shop_id").between(ids[0], ids[-1]))
+        models = F.broadcast(members.select("shop_id", (position % cohort_shops).alias("model")))
+        boosters = {shop: Booster(features, settings) for shop in ids}
+        boost(own.join(models, "shop_id"), list(boosters.values()), label, SERIES_DAY)
+        trees = [
+            pa.Table.from_pylist([{"shop_id": shop, **tree} for tree in booster.kept_trees()], layout)
+            for shop, booster in boosters.items()
+        ]
+        (grown / str(cohort)).write_parquet(spark.createDataFrame(pa.concat_tables(trees), SHOP_TREES))
+    return (grown / "*").read_parquet(SHOP_TREES)
 
 
 def score_by_shop(

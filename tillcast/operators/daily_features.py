@@ -13,7 +13,7 @@ from tillcast.operators.counts import item_sales, latest_counts, sales_by_item_d
 from tillcast.operators.series import Series
 from tillcast.operators.splits import split_by_date
 from tillcast.operators.windows import add_history
-from tillcast.schemas import SHOP_ITEM
+from tillcast.schemas import BIGINT, DATE, DOUBLE, INT, SHOP_ITEM, extended, struct_of
 from tillcast.sources.folders import materialize
 
 # Lags and lengths of the trailing means, in selling days.
@@ -29,6 +29,11 @@ DAILY_FEATURES = (*HISTORY_FEATURES, *CALENDAR_FEATURES)
 DAY_CONTEXT = ("max_temp", "max_prcp", "is_holiday")
 SERIES_DAY = (*SHOP_ITEM, "sale_date")
 
+DAILY_COUNT_SCHEMA = struct_of(shop_id=BIGINT, item_id=BIGINT, sale_date=DATE, sales=BIGINT)
+DAILY_FEATURE_SCHEMA = extended(
+    DAILY_COUNT_SCHEMA, **dict.fromkeys(HISTORY_FEATURES, DOUBLE), **dict.fromkeys(CALENDAR_FEATURES, INT)
+)
+
 
 def add_daily_features(daily_sales: DataFrame) -> DataFrame:
     """Add lags, trailing means and calendar features, and drop each series' warm-up rows."""
@@ -96,7 +101,7 @@ def next_day_rows(recent_days: DataFrame) -> DataFrame:
         **calendar_features(forecast_date),
         **{f"aligned_mean_{n}": mean(1, n) for n in MEANS},
     }
-    return ready_to_forecast(recent_days).withColumns(columns).select(*SHOP_ITEM, *columns)
+    return ready_to_forecast(recent_days).withColumns(columns).select(*recent_days.drop("recent").columns, *columns)
 
 
 def next_day_table(fact: DataFrame) -> DataFrame:

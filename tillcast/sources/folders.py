@@ -34,6 +34,19 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        files, path = self._resolve()
+        return files.getFileStatus(path).isFile()
+
+    def find(self, pattern: str) -> list[Folder]:
+        """The paths inside this folder that match a glob pattern, in order of name."""
+        files, path = (self / pattern)._resolve()
+        return [Folder(self.spark, status.getPath().toString()) for status in files.globStatus(path) or ()]
+
+    def set_modified(self, milliseconds: int) -> None:
+        files, path = self._resolve()
+        files.setTimes(path, milliseconds, -1)
+
     def uri(self) -> str:
         """This path in full, with its scheme, for tasks that open files themselves."""
         files, path = self._resolve()
@@ -133,3 +146,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a row-wise checkpoint, the table can be read by column and tells the planner its true size.
     """
     return (scratch_folder(rows.sparkSession) / "rows").write_parquet(rows)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. Unlike ``materialize``, this keeps their partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
