@@ -37,9 +37,10 @@ def read_csv(source: Folder, schema: StructType | None = None, line_end: str | N
     """Read headed CSV, failing on a header or row that does not fit. Types are inferred only without a schema."""
     # A null mark that no text equals leaves only unquoted empty fields as null.
     reader = source.spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, nullValue=uuid.uuid4().hex)
-    # Text may hold line breaks; files without text stay splittable.
+    # A file can be split among tasks unless a field runs over several lines.
     has_text = schema is None or any(field.dataType == STRING for field in schema)
-    return reader.csv(source.path, schema=schema, inferSchema=schema is None, multiLine=has_text, lineSep=line_end)
+    whole_files = has_text and _has_open_quote(source)
+    return reader.csv(source.path, schema=schema, inferSchema=schema is None, multiLine=whole_files, lineSep=line_end)
 
 
 def read_csv_by_name(source: Folder, schema: StructType) -> DataFrame:
@@ -49,6 +50,13 @@ def read_csv_by_name(source: Folder, schema: StructType) -> DataFrame:
     return read_csv(source, struct_of(**{name: declared.get(name, STRING) for name in header}))
 
 
+def _has_open_quote(source: Folder) -> bool:
+    """Whether any line has an odd number of quotes, as one has that ends inside a field. All splits look at once."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return not source.spark.read.text(source.path).where(quotes % 2 == 1).isEmpty()
+
+
 def _csv_writer(rows: DataFrame):
     # The cast writes 2023-03-05 09:58:00, with a fraction only where there is one.
     times = {field.name: F.col(field.name).cast("string") for field in rows.schema if field.dataType == WALL_CLOCK}
