@@ -1,42 +1,46 @@
 """Daily features that follow new and late sales without a rebuild from the lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.errors import reject_any
 from tillcast.operators.counts import sales_by_item_day, sum_counts
 from tillcast.operators.daily_features import (
-    CALENDAR_FEATURES,
+    DAILY_COUNT_SCHEMA,
+    DAILY_FEATURE_SCHEMA,
     DAILY_FEATURES,
-    HISTORY_FEATURES,
     SERIES_DAY,
     WARM_UP_DAYS,
     add_daily_features,
 )
-from tillcast.schemas import BIGINT, DATE, DOUBLE, INT, SHOP_ITEM, STRING, struct_of
+from tillcast.schemas import BIGINT, SHOP_ITEM, STRING, extended
 from tillcast.sources.store import Store, Table
 
-_COUNT = {"shop_id": BIGINT, "item_id": BIGINT, "sale_date": DATE, "sales": BIGINT}
-_FEATURES = {**dict.fromkeys(HISTORY_FEATURES, DOUBLE), **dict.fromkeys(CALENDAR_FEATURES, INT)}
-_CHANGE = {"previous_sales": BIGINT, "change": STRING}
+_WITH_CHANGE = extended(DAILY_FEATURE_SCHEMA, previous_sales=BIGINT, change=STRING)
 
-STORED_COUNTS = Table("daily_counts", struct_of(**_COUNT), SERIES_DAY, time="sale_date")
-STORED_FEATURES = Table("daily_features", struct_of(**_COUNT, **_FEATURES, **_CHANGE), SERIES_DAY, time="sale_date")
+STORED_COUNTS = Table("daily_counts", DAILY_COUNT_SCHEMA, SERIES_DAY, time="sale_date", bucket_by="shop_id")
+STORED_FEATURES = Table("daily_features", _WITH_CHANGE, SERIES_DAY, time="sale_date", bucket_by="shop_id")
 FEATURE_TABLES = (STORED_COUNTS, STORED_FEATURES)
 
 
 def apply_sales(store: Store, fact: DataFrame) -> None:
-    """Merge the fact rows beyond the highest ``line_no`` applied so far. Without any, no load is written.
+    """Bring the stored features up to ``fact``, all the fact rows so far. If it has gained none, no load is written.
+
+    Usually the new rows are those beyond the highest ``line_no`` applied. The number and a checksum of the others tell
+    whether that is so; if not, all days are counted again and compared. A day that has vanished is a ``DataError``.
 
     Only the series that got sales are worked out again, from their stored daily counts, and only the feature rows
     that differ are written, each with its ``change`` and its ``previous_sales``.
     """
-    applied = store.notes().get("last_line_no")
-    arrived = fact if applied is None else fact.where(F.col("line_no") > applied)
-    last_line_no = arrived.agg(F.max("line_no")).first()[0]
-    if last_line_no is None:
+    applied = store.notes()
+    is_old = (F.col("line_no") <= applied.get("last_line_no")).eqNullSafe(True)
+    last_line_no, old_lines, lines = fact.agg(F.max("line_no"), _tally(is_old), _tally(F.lit(True))).first()
+    if last_line_no is None or lines == applied.get("lines"):
         return
 
-    recounted = store.fold(STORED_COUNTS, sales_by_item_day(arrived), sum_counts)
+    in_order = old_lines == applied.get("lines", old_lines)
+    gained = sales_by_item_day(fact.where(~is_old)) if in_order else _differences(store, sales_by_item_day(fact))
+    recounted = store.fold(STORED_COUNTS, gained, sum_counts)
     features = _affected_features(store, recounted) if store.loads else add_daily_features(recounted)
 
     values, before = F.struct("sales", *DAILY_FEATURES), F.col("_before")
@@ -45,7 +49,22 @@ def apply_sales(store: Store, fact: DataFrame) -> None:
     changed = features.join(stored, list(SERIES_DAY), "left").where(~values.eqNullSafe(before))
     change = F.when(before.isNull(), "insert").otherwise("update")
     store.write(STORED_FEATURES, changed.withColumns({"previous_sales": before["sales"], "change": change}))
-    store.commit(last_line_no=last_line_no)
+    store.commit(last_line_no=last_line_no, lines=lines)
+
+
+def _tally(counts: Column) -> Column:
+    """Aggregate: the number of rows for which ``counts`` holds, and a checksum of their line numbers, as text."""
+    checksum = F.sum(F.when(counts, F.hash("line_no")).cast("decimal(20, 0)"))
+    return F.concat_ws(":", F.count_if(counts), checksum)
+
+
+def _differences(store: Store, counts: DataFrame) -> DataFrame:
+    """What has to be added to the stored daily counts to make them ``counts``."""
+    stored = store.read(STORED_COUNTS).withColumnRenamed("sales", "_stored")
+    compared = counts.join(stored, list(SERIES_DAY), "full")
+    differing = store.stage("differences", compared.where(~F.col("sales").eqNullSafe(F.col("_stored"))))
+    reject_any(differing.where(F.col("sales").isNull()), "the fact table has lost days that were applied")
+    return differing.select(*SERIES_DAY, (F.col("sales") - F.zeroifnull("_stored")).alias("sales"))
 
 
 def _affected_features(store: Store, recounted: DataFrame) -> DataFrame:

@@ -11,18 +11,30 @@ from tillcast.sources.uploads import BAD_LINES, UPLOAD_AGE, UPLOAD_NAME, bad_lin
 
 _ITEM_DAY = ("shop_id", "item", "sale_date")
 _SALES = {"shop_id": BIGINT, "item": STRING, "sale_date": DATE, "sales": BIGINT, "last_sale": WALL_CLOCK}
+_BY_SHOP_AND_DAY = {"time": "sale_date", "bucket_by": "shop_id"}
 
 APPLIED_UPLOADS = Table(
-    "applied_uploads", struct_of(shop_id=BIGINT, file_name=STRING, landed_at=WALL_CLOCK, file_id=BIGINT), UPLOAD_NAME
+    "applied_uploads",
+    struct_of(shop_id=BIGINT, file_name=STRING, landed_at=WALL_CLOCK, file_id=BIGINT),
+    UPLOAD_NAME,
+    bucket_by="shop_id",
 )
-UPLOAD_SALES = Table("upload_sales", struct_of(file_name=STRING, **_SALES), (*_ITEM_DAY, "file_name"), time="sale_date")
-DAILY_ITEM_SALES = Table("daily_item_sales", struct_of(**_SALES), _ITEM_DAY, time="sale_date")
+UPLOAD_SALES = Table(
+    "upload_sales", struct_of(file_name=STRING, **_SALES), (*_ITEM_DAY, "file_name"), **_BY_SHOP_AND_DAY
+)
+DAILY_ITEM_SALES = Table("daily_item_sales", struct_of(**_SALES), _ITEM_DAY, **_BY_SHOP_AND_DAY)
 QUARANTINED_LINES = Table("quarantine", BAD_LINES)
 UPLOAD_TABLES = (APPLIED_UPLOADS, UPLOAD_SALES, DAILY_ITEM_SALES, QUARANTINED_LINES)
 
 
 def apply_uploads(store: Store, files: DataFrame) -> None:
     """Apply the uploads that are newer than the applied one of their name. No body is parsed twice."""
+    write_uploads(store, files)
+    store.commit()
+
+
+def write_uploads(store: Store, files: DataFrame) -> DataFrame:
+    """``apply_uploads`` up to its commit. Returns the recounted item days, with null ``sales`` where none are left."""
     accepted = store.write(APPLIED_UPLOADS, _newer_than_applied(store, files))
     names = accepted.select(*UPLOAD_NAME)
     lines = store.stage("lines", checked_lines(files.join(accepted, "file_id", "left_semi")))
@@ -41,14 +53,13 @@ def apply_uploads(store: Store, files: DataFrame) -> None:
     recounted = changed.unionByName(standing).groupBy(*_ITEM_DAY).agg(
         F.sum("sales").alias("sales"), F.max("last_sale").alias("last_sale")
     )
-    store.write(DAILY_ITEM_SALES, recounted, deleted=no_sales)
-    store.commit()
+    return store.write(DAILY_ITEM_SALES, recounted, deleted=no_sales)
 
 
 def _newer_than_applied(store: Store, files: DataFrame) -> DataFrame:
-    offered, age = current_uploads(files), F.struct(*UPLOAD_AGE)
-    applied = store.read(APPLIED_UPLOADS).select(*UPLOAD_NAME, age.alias("_applied"))
-    compared = offered.join(applied, list(UPLOAD_NAME), "left")
+    offered, age = store.stage("offered", current_uploads(files)), F.struct(*UPLOAD_AGE)
+    applied = store.read(APPLIED_UPLOADS, matching=offered.select(*UPLOAD_NAME))
+    compared = offered.join(applied.select(*UPLOAD_NAME, age.alias("_applied")), list(UPLOAD_NAME), "left")
     return compared.where(F.col("_applied").isNull() | (age > F.col("_applied")))
 
 

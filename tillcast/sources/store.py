@@ -2,7 +2,7 @@
 
 A load writes only its changed rows, to ``<table>/load-<n>``, and then publishes one commit file for all its tables.
 Readers see committed loads only, so a stopped load leaves no trace and is simply written again. The commit lists the
-*parts* of each keyed table: the folders that hold its rows, oldest first.
+*parts* of each table: the folders that hold its rows, oldest first.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,6 +22,9 @@ MAX_PARTS = 32
 # A part this many times as large as all newer ones is left out of a merge, so small loads rarely rewrite long history.
 _SETTLED_RATIO = 8
 
+# The folders per part of a table that names a column to ``bucket_by``. Stored tables depend on this number.
+BUCKETS = 16
+
 _BOOKKEEPING = {"_load": INT, "_deleted": BOOLEAN, "_day": INT}
 
 
@@ -31,7 +34,8 @@ class Table:
 
     A table without a key only grows. If the key includes a date or time, ``time`` names it, and looking up recent
     keys then skips the stored data of older days. If it includes a number that mostly rises among rows that share the
-    rest of the key, ``serial`` names it, and lower numbers are dropped as they are read. Neither changes a result.
+    rest of the key, ``serial`` names it, and lower numbers are dropped as they are read. ``bucket_by`` names a key
+    column by whose hash the rows are filed, so that a lookup opens only its keys' folders. None changes a result.
     """
 
     name: str
@@ -39,6 +43,10 @@ class Table:
     key: Sequence[str] = ()
     time: str | None = None
     serial: str | None = None
+    bucket_by: str | None = None
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType)), F.lit(BUCKETS))
 
     def day(self) -> Column:
         return F.unix_date(F.to_date(self.time)) if self.time else F.lit(0)
@@ -64,7 +72,8 @@ class Store:
             (F.lit(False) if deleted is None else deleted).alias("_deleted"),
             table.day().alias("_day"),
         )
-        return self._part_folder(table, _load_part(self.loads)).write_parquet(stamped).drop(*_BOOKKEEPING)
+        self._write_part(table, _load_part(self.loads), stamped)
+        return self._scan(table, [_load_part(self.loads)]).drop(*_BOOKKEEPING)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute an intermediate table of the open load once. The next load reuses its space."""
@@ -81,11 +90,8 @@ class Store:
 
     def commit(self, **notes) -> None:
         """Make the open load visible, with ``notes`` for the next one."""
-        parts = {
-            table.name: self._compact(table, [*self._parts(table), _load_part(self.loads)])
-            for table in self._tables
-            if table.key
-        }
+        newest = _load_part(self.loads)
+        parts = {table.name: self._compact(table, [*self._parts(table), newest]) for table in self._tables}
         record = {"notes": notes, "parts": parts}
         self._commit_file(self.loads).publish_json(record)
         self.loads, self._last_commit = self.loads + 1, record
@@ -103,12 +109,7 @@ class Store:
             raise ValueError(f"{table.name} can be looked up by {list(table.key)}, not by {matching.columns}")
         if not self.loads:
             return small_table(self._folder.spark, [], table.schema)
-        if matching is not None:
-            rows = self._look_up(table, matching)
-        elif table.key:
-            rows = self._newest_rows(table, self._parts(table))
-        else:
-            rows = self._scan(table, [_load_part(load) for load in range(self.loads)])
+        rows = self._newest_rows(table, self._parts(table)) if matching is None else self._look_up(table, matching)
         return rows.where(~F.col("_deleted")).select(*table.schema.names)
 
     def last_changes(self, table: Table) -> DataFrame:
@@ -130,16 +131,20 @@ class Store:
         if not settled:
             rows = rows.where(~F.col("_deleted"))
         merged = f"merged-{self.loads}"
-        self._part_folder(table, merged).write_parquet(rows.sortWithinPartitions("_day"))
+        self._write_part(table, merged, rows)
         return [*parts[:settled], merged]
 
     def _look_up(self, table: Table, keys: DataFrame) -> DataFrame:
         """The latest rows of some keys. The parts are narrowed down first, so only the matches are ranked."""
         parts = self._parts(table)
-        rows = self._scan(table, parts)
+        reach = {"buckets": F.collect_set(table.bucket())} if table.bucket_by in keys.columns else {}
         if table.time in keys.columns:
+            reach |= {"days": F.array(F.min(table.day()), F.max(table.day()))}
+        found = dict(zip(reach, keys.agg(*reach.values()).first(), strict=True)) if reach else {}
+        rows = self._scan(table, parts, found.get("buckets"))
+        if "days" in found:
             # Constant bounds, which the Parquet reader checks against its statistics.
-            rows = rows.where(F.col("_day").between(*keys.agg(F.min(table.day()), F.max(table.day())).first()))
+            rows = rows.where(F.col("_day").between(*found["days"]))
         if table.serial in keys.columns:
             # Far fewer rows than the keys, so Spark can still broadcast these when it has to shuffle those.
             owners = keys.drop(table.serial).columns
@@ -151,6 +156,8 @@ class Store:
 
     def _newest_rows(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """The latest rows of all keys. The oldest part, usually the largest, is probed but not ranked."""
+        if not table.key:
+            return self._scan(table, parts)
         oldest, *later = parts
         rows = self._scan(table, [oldest])
         if not later:
@@ -159,9 +166,21 @@ class Store:
         untouched = rows.join(changes, list(table.key), "left_anti")
         return untouched.unionByName(_of_latest_load(changes, table) if len(later) > 1 else changes)
 
-    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        reader = self._folder.spark.read.schema(extended(table.schema, **_BOOKKEEPING))
-        return reader.parquet(*[self._part_folder(table, part).path for part in parts])
+    def _write_part(self, table: Table, part: str, rows: DataFrame) -> None:
+        folders = ["bucket"] if table.bucket_by else []
+        if folders:
+            # One file per bucket while it is small; Spark splits the bucket of a very large key.
+            rows = rows.withColumn("bucket", table.bucket()).hint("rebalance", "bucket")
+        writer = rows.sortWithinPartitions(*folders, "_day").write.mode("overwrite").partitionBy(*folders)
+        writer.parquet(self._part_folder(table, part).path)
+
+    def _scan(self, table: Table, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        folders, schema = [self._part_folder(table, part) for part in parts], extended(table.schema, **_BOOKKEEPING)
+        if buckets is not None and len(buckets) < BUCKETS:
+            wanted = f"bucket={{{','.join(map(str, buckets))}}}"
+            folders = [bucket for folder in folders for bucket in folder.find(wanted)]
+        reader = self._folder.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[folder.path for folder in folders])
 
     def _parts(self, table: Table) -> list[str]:
         return self._last_commit["parts"].get(table.name, [])

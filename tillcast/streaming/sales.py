@@ -22,6 +22,7 @@ BINS = Table(
     struct_of(shop_id=BIGINT, bin_start=WALL_CLOCK, sales=BIGINT),
     key=["shop_id", "bin_start"],
     time="bin_start",
+    bucket_by="shop_id",
 )
 RECEIPTS = Table(
     "receipts",
@@ -34,6 +35,7 @@ RECEIPTS = Table(
     ),
     key=["shop_id", "transaction_no"],
     serial="transaction_no",
+    bucket_by="shop_id",
 )
 
 
