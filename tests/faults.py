@@ -5,7 +5,6 @@ from unittest.mock import patch
 
 import pytest
 
-from tillcast.sources.folders import Folder
 from tillcast.sources.store import Store
 
 FAILURE = "made-up failure"
@@ -27,20 +26,6 @@ def failing_commit(load: int, committed: bool = False):
         yield
 
 
-@contextmanager
-def failing_record(path_end: str):
-    """Expect the body to stop just before it publishes the file whose path ends like this."""
-    publish = Folder.publish_json
-
-    def publish_or_fail(file: Folder, value) -> None:
-        if file.path.endswith(path_end):
-            raise RuntimeError(FAILURE)
-        publish(file, value)
-
-    with patch.object(Folder, "publish_json", publish_or_fail), pytest.raises(Exception, match=FAILURE):
-        yield
-
-
 def broken(owner, name: str):
     """Make a function fail whenever it is called."""
     return patch.object(owner, name, side_effect=RuntimeError(FAILURE))

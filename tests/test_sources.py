@@ -19,13 +19,23 @@ from tillcast.sources.stages import Stages
 from tillcast.sources.tables import read_table
 
 
-def test_any_text_survives_csv(spark, out):
-    rng, pieces = random.Random(0), [*' ,"\\\n\r\t#a', "null", "NaN", "\0", "\ufeff", "\u2028", "\U0001f382"]
+@pytest.mark.parametrize("breaks", ["\n\r", "\r", ""], ids=["both_breaks", "returns", "single_lines"])
+def test_any_text_survives_csv(spark, out, breaks):
+    rng, pieces = random.Random(0), [*' ,"\\\t#a', *breaks, "null", "NaN", "\0", "\ufeff", "\u2028", "\U0001f382"]
     texts = [None, *ODD_NAMES, *["".join(rng.choices(pieces, k=rng.randrange(1, 6))) for _ in range(2000)]]
     rows = frame(spark, "first string, id int, last string", [(text, n, text) for n, text in enumerate(texts)])
     assert_same_rows(write_csv(rows, out), rows)
 
 
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 20_000})
+    for name, is_split in (("soup, big", True), ("soup,\nbig", False)):
+        (tmp_path / "item_dictionary.csv").write_text("item,item_id\n" + f'"{name}",1\n' * 5000)
+        table = read_table(spark, str(tmp_path), "item_dictionary")
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(table, [(name, 1)] * 5000)
+
+
 def test_numbers_and_times_survive_csv(spark, out):
     rows = frame(
         spark,
@@ -68,11 +78,18 @@ def test_uploads_may_be_plain_files(spark, tmp_path):
         file.write_text(f"é {name}", encoding="utf-8")
         os.utime(file, (modified, modified))
     expected = [
-        (1, 7, "b.csv", datetime(1970, 1, 1, 0, 1), "é shop_id=7/b.csv"),
-        (2, 8, "a.csv", datetime(1970, 1, 1, 0, 1), "é shop_id=8/a.csv"),
-        (3, 7, "a.csv", datetime(1970, 1, 1, 0, 2), "é shop_id=7/a.csv"),
+        (7, "b.csv", datetime(1970, 1, 1, 0, 1), "é shop_id=7/b.csv"),
+        (8, "a.csv", datetime(1970, 1, 1, 0, 1), "é shop_id=8/a.csv"),
+        (7, "a.csv", datetime(1970, 1, 1, 0, 2), "é shop_id=7/a.csv"),
     ]
-    assert_same_rows(read_table(spark, str(tmp_path), "till_files"), expected)
+    assert_same_rows(read_table(spark, str(tmp_path), "till_files").drop("file_id"), expected)
+
+    def ids() -> set[int]:
+        return {row.file_id for row in read_table(spark, str(tmp_path), "till_files").collect()}
+
+    before = ids()
+    (tmp_path / "till_files/shop_id=7/b.csv").write_text("corrected")
+    assert (len(before), len(before & ids()), len(ids())) == (3, 2, 3)
 
 
 def test_absent_tables_absent_columns_and_wrong_types_are_named(spark, tmp_path):

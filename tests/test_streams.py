@@ -3,21 +3,26 @@
 import os
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.by_hand import run_network
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.datasets import awkward_tables, random_network, sales, till_lines_of, write_tables
-from tests.faults import failing_commit, failing_record
+from tests.datasets import HEADER, awkward_tables, random_network, sales, till_lines_of, write_tables
+from tests.faults import FAILURE, broken, failing_commit
+from tillcast.errors import DataError
 from tillcast.models.network import Network
+from tillcast.operators.sequences import intraday_samples
+from tillcast.operators.till_lines import timed_lines
 from tillcast.plans import enrichment_sql, features_sql, tills_sql
 from tillcast.sources.folders import Folder
 from tillcast.sources.store import Store
 from tillcast.sources.tables import read_table
 from tillcast.streaming import final_tables_sql, forecasts, learning, weather
 from tillcast.streaming import sales as sales_streams
+from tillcast.streaming.runner import StreamJob
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
@@ -28,8 +33,62 @@ def test_counts_resume_after_a_stop(spark, awkward_dir, out, committed):
     assert_same_rows(resumed, run_sql(awkward_dir, final_tables_sql.TEN_MINUTE_SALES))
 
 
-def test_a_delivery_that_landed_but_was_not_recorded_counts_once(spark, awkward_dir, out):
-    with failing_record("deliveries/1.json"):
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (sales_streams.stream_baskets, final_tables_sql.RECEIPTS),
+        (sales_streams.stream_daily_item_sales, tills_sql.UPLOADED_ITEM_DAYS),
+        (weather.stream_weather_latest, final_tables_sql.LATEST_WEATHER),
+        (forecasts.stream_next_day_features, features_sql.NEXT_DAY_ROWS),
+    ],
+    ids=["baskets", "uploads", "weather", "next_day"],
+)
+def test_upserts_resume_after_a_stop(spark, awkward_dir, out, job, statement):
+    with failing_commit(load=1):
+        job(spark, awkward_dir, out.path, batches=2)
+    assert_same_rows(job(spark, awkward_dir, out.path), run_sql(awkward_dir, statement))
+
+
+def land(data_dir, lines: list[dict], earlier: list[dict], in_one_file: bool) -> str:
+    """Add till lines to a table, by replacing its only file or by adding one to its folder."""
+    if in_one_file:
+        return write_tables(data_dir, till_lines=earlier + lines)
+    draft = Path(write_tables(data_dir.with_name("draft"), till_lines=lines), "till_lines.parquet")
+    (data_dir / "till_lines.parquet").mkdir(parents=True, exist_ok=True)
+    (data_dir / f"till_lines.parquet/{len(earlier)}.parquet").write_bytes(draft.read_bytes())
+    return str(data_dir)
+
+
+@pytest.mark.parametrize("in_one_file", [True, False], ids=["one_file", "many_files"])
+def test_a_line_with_a_lower_number_counts_when_it_lands_late(spark, tmp_path, out, in_one_file):
+    (line,) = till_lines_of(sales((1, 1, datetime(2024, 1, 1, 9), 1)))
+    first, late = ([{**line, "line_no": number} for number in load] for load in ([10, 20, 30], [15, 40]))
+    for lines, earlier in ((first, []), (late, first), ([], first + late)):
+        data_dir = land(tmp_path / "data", lines, earlier, in_one_file)
+        bins = sales_streams.stream_ten_minute_sales(spark, data_dir, out.path, batches=2)
+        assert_same_rows(bins, [(1, datetime(2024, 1, 1, 9), len(earlier + lines))])
+
+
+def test_a_rewritten_folder_is_refused_rather_than_miscounted(spark, tmp_path, out):
+    lines = till_lines_of(sales((1, 1, datetime(2024, 1, 1, 9), 9)))
+    sales_streams.stream_ten_minute_sales(spark, land(tmp_path / "data", lines[:1], [], False), out.path)
+    with pytest.raises(DataError, match="rewritten"):
+        sales_streams.stream_ten_minute_sales(spark, land(tmp_path / "data", lines, [], False), out.path)
+
+
+def test_an_overwritten_upload_replaces_what_it_held(spark, tmp_path, out):
+    folder = tmp_path / "till_files/shop_id=1"
+    folder.mkdir(parents=True)
+    for minute, uploads in enumerate([{"bun": 1, "tea": 2}, {"bun": 5}], 1):
+        for item, units in uploads.items():
+            (folder / f"{item}.csv").write_text("\n".join([HEADER, *[f"1,{item},01-04-2024 09:30,,"] * units]))
+            os.utime(folder / f"{item}.csv", (0, 60 * minute))
+        result = sales_streams.stream_daily_item_sales(spark, str(tmp_path), out.path, batches=1)
+    assert_same_rows(result.select("item", "sales"), [("bun", 5), ("tea", 2)])
+
+
+def test_a_delivery_that_landed_but_was_not_streamed_counts_once(spark, awkward_dir, out):
+    with broken(StreamJob, "start"), pytest.raises(RuntimeError, match=FAILURE):
         sales_streams.stream_ten_minute_sales(spark, awkward_dir, out.path)
     resumed = sales_streams.stream_ten_minute_sales(spark, awkward_dir, out.path, batches=1)
     assert_same_rows(resumed, run_sql(awkward_dir, final_tables_sql.TEN_MINUTE_SALES))
@@ -83,25 +142,42 @@ def test_unusable_replies_are_quarantined(spark, awkward_dir, out):
     assert_same_rows(quarantine.select("response_id", "fault"), expected)
 
 
-def test_intraday_forecasts_come_from_the_latest_twelve_bins(spark, awkward_dir):
+def test_intraday_forecasts_come_from_the_latest_twelve_bins_across_a_stop(spark, awkward_dir, out):
     latest = f"""SELECT shop_id, max(bin_start), list(sales::FLOAT ORDER BY bin_start)[-12:]
                  FROM ({final_tables_sql.TEN_MINUTE_SALES}) GROUP BY shop_id HAVING count(*) >= 12"""
     network = random_network("intraday_gru")
     expected = [(*row, *run_network(network, row[2])) for row in rows_of(run_sql(awkward_dir, latest))]
     assert len(expected) == 4
-    assert_same_rows(forecasts.stream_intraday_forecast(spark, awkward_dir), expected)
+    with failing_commit(load=1):
+        forecasts.stream_intraday_forecast(spark, awkward_dir, out.path)
+    assert_same_rows(forecasts.stream_intraday_forecast(spark, awkward_dir, out.path), expected)
+
+
+@pytest.mark.parametrize("in_one_file", [True, False], ids=["one_file", "many_files"])
+def test_the_network_learns_from_every_sample_of_days_that_arrive_out_of_order(spark, tmp_path, out, in_one_file):
+    bins = [(1, 1, datetime(2024, 1, day) + timedelta(minutes=10 * n), day) for day in (3, 1, 2) for n in range(60)]
+    lines, network = till_lines_of(sales(*bins)), random_network("intraday_gru")
+    data_dir = write_tables(tmp_path / "data", rnn_weights=network.tensor_rows())
+    for start, stop in ((0, 180), (180, 240), (240, 360)):
+        land(tmp_path / "data", lines[start:stop], lines[:start], in_one_file)
+        versions = learning.stream_model_refresh(spark, data_dir, out.path, batches=1)
+    # The last 14 samples that start on the first day ran on into the third, until the second arrived.
+    assert_same_rows(versions.select("version", "samples", "revised_samples"), [(1, 45, 0), (2, 60, 0), (3, 60, 14)])
+    trained = Store(out / "tables", []).read(learning.TRAINED_SAMPLES)
+    fresh = intraday_samples(timed_lines(read_table(spark, data_dir, "till_lines")))
+    assert_same_rows(trained, fresh.select(*trained.columns))
 
 
 def test_the_network_learns_from_each_sample_once_and_across_a_restart(spark, tmp_path, out):
     times = [datetime(2024, 1, 1) + timedelta(minutes=10 * n) for n in range(215)]
     bins = [(shop, 1, time, 3 * shop) for time in times for shop in (1, 2)]
-    too_late, network = (1, 1, datetime(2023, 12, 31), 1), random_network("intraday_gru")
-    lines = till_lines_of(sales(*bins, too_late, (1, None, None, 1)))
+    very_late, network = (1, 1, datetime(2023, 12, 31), 1), random_network("intraday_gru")
+    lines = till_lines_of(sales(*bins, very_late, (1, None, None, 1)))
     data_dir = write_tables(tmp_path / "data", till_lines=lines, rnn_weights=network.tensor_rows())
 
     unbroken = rows_of(learning.stream_model_refresh(spark, data_dir))
-    versions, samples, before, after = zip(*unbroken, strict=True)
-    assert versions == (1, 2, 3) and sum(samples) == 2 * (215 - 15)
+    versions, samples, _, before, after = zip(*unbroken, strict=True)
+    assert versions == (1, 2, 3) and sum(samples) == 2 * (215 - 15) + 1
     assert after[0] < before[0] and before[2] < before[0] / 4
 
     with failing_commit(load=2):

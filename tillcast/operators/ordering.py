@@ -51,14 +51,17 @@ def place_after_share(rows: DataFrame, order_by: Sequence[str], fraction: float)
     return F.get(table.places_literal(rows, found), 0)
 
 
-def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> Iterator[tuple[DataFrame, int]]:
-    """Cut rows into up to ``parts`` successive loads of about equal size. Yields each with its highest ``arrival``."""
+def arrival_cuts(rows: DataFrame, arrival: str, parts: int) -> list[int]:
+    """The highest ``arrival`` in each of up to ``parts`` successive loads of about equal size."""
     shares = [part / parts for part in range(1, parts + 1)]
     quantiles, highest = rows.agg(F.percentile_approx(arrival, shares, _LOAD_ACCURACY), F.max(arrival)).first()
-    if highest is None:
-        return
+    return [] if highest is None else sorted({min(quantile, highest) for quantile in quantiles[:-1]} | {highest})
+
+
+def in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> Iterator[tuple[DataFrame, int]]:
+    """The loads of ``arrival_cuts``, each with its highest ``arrival``."""
     remaining = rows
-    for end in sorted({min(quantile, highest) for quantile in quantiles[:-1]} | {highest}):
+    for end in arrival_cuts(rows, arrival, parts):
         yield remaining.where(F.col(arrival) <= end), end
         remaining = rows.where(F.col(arrival) > end)
 

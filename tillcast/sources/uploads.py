@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import parse_day_first
 from tillcast.functions.text import has_csv_fields, parse_csv_line
-from tillcast.operators.ordering import number_rows
 from tillcast.operators.rows import greatest_per_key, with_column_once
 from tillcast.schemas import BIGINT, INT, STRING, struct_of
 from tillcast.sources.folders import Folder
@@ -22,15 +21,17 @@ _LINES_PER_PIECE = 1000
 
 
 def read_upload_folder(folder: Folder) -> DataFrame:
-    """The CSV files in ``shop_id=<n>`` subfolders as a ``till_files`` table, landed when they were last modified."""
+    """The CSV files in ``shop_id=<n>`` subfolders as a ``till_files`` table, landed when they were last modified.
+
+    ``file_id`` is a hash of shop, name, time and size. It never changes, and a file that is overwritten gets a new one.
+    """
     files = folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder.path)
-    listing = files.select("path", F.unix_micros("modificationTime").alias("modified"))
-    numbered, _ = number_rows(listing, ["modified", "path"], "file_id", start=1)
-    return files.join(numbered, "path").select(
-        "file_id",
+    name, modified = F.substring_index("path", "/", -1), F.unix_micros("modificationTime")
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64(F.col("shop_id").cast("bigint"), name, modified, "length"), 1).alias("file_id"),
         F.col("shop_id").cast("bigint"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.timestamp_add("MICROSECOND", "modified", F.lit("1970-01-01").cast("timestamp_ntz")).alias("landed_at"),
+        name.alias("file_name"),
+        F.timestamp_add("MICROSECOND", modified, F.lit("1970-01-01").cast("timestamp_ntz")).alias("landed_at"),
         F.col("content").cast("string").alias("body"),
     )
 

@@ -1,7 +1,7 @@
 """A stream that keeps training the intraday network on the samples that each batch completes.
 
-Each shop keeps its latest sixteen bins: the fifteen that no sample starts at yet, and the start of the last one that
-was trained on. Lines that arrive for still older bins come too late to be learned from, so no sample is used twice.
+All bins are stored, and so is every sample as it was last trained on. A line counts however late it arrives: the
+samples that can see its bin are built again, and those that are new or have changed are learned from.
 """
 
 from dataclasses import replace
@@ -12,37 +12,47 @@ from pyspark.sql import functions as F
 from tillcast.models.kernels.cells import Adam
 from tillcast.models.network import Network, scored_mse
 from tillcast.models.network_training import ADAM_STATE, INTRADAY_SCHEDULE, Schedule, load_state, run_epoch, sharded
-from tillcast.operators.counts import latest_counts, sales_by_bin, sum_counts
+from tillcast.operators.counts import sales_by_bin, sum_counts
+from tillcast.operators.rows import top_per_key
 from tillcast.operators.sequences import INTRADAY_INPUTS, INTRADAY_OUTPUTS, INTRADAY_SAMPLE, samples_from_bins
 from tillcast.operators.till_lines import timed_lines
-from tillcast.schemas import BIGINT, DOUBLE, INT, RNN_WEIGHTS, SHOP, STRING, extended, struct_of
+from tillcast.schemas import BIGINT, DOUBLE, FLOATS, INT, RNN_WEIGHTS, SHOP, STRING, WALL_CLOCK, extended, struct_of
 from tillcast.session import concurrently, small_table
 from tillcast.sources.folders import output_folder
 from tillcast.sources.store import Store, Table
 from tillcast.sources.tables import read_table
-from tillcast.streaming.forecasts import RECENT_BINS
 from tillcast.streaming.runner import CATCH_UP_BATCHES, StreamJob
-
-_KEPT_BINS = INTRADAY_INPUTS + INTRADAY_OUTPUTS + 1
-
+from tillcast.streaming.sales import BINS
+
+# A sample depends on the bins up to this many after its first: its own, and one more that shows them to be complete.
+_REACH = INTRADAY_INPUTS + INTRADAY_OUTPUTS
+
+TRAINED_SAMPLES = Table(
+    "trained_samples",
+    struct_of(shop_id=BIGINT, first_bin=WALL_CLOCK, x=FLOATS, y=FLOATS),
+    key=INTRADAY_SAMPLE,
+    time="first_bin",
+    bucket_by="shop_id",
+)
 OPTIMISER = Table("optimiser", extended(ADAM_STATE, model_name=STRING), key=["model_name"])
 VERSION_WEIGHTS = Table("rnn_weights", extended(RNN_WEIGHTS, version=INT))
-VERSIONS = Table("versions", struct_of(version=INT, samples=BIGINT, mse_before=DOUBLE, mse_after=DOUBLE))
+VERSIONS = Table(
+    "versions", struct_of(version=INT, samples=BIGINT, revised_samples=BIGINT, mse_before=DOUBLE, mse_after=DOUBLE)
+)
 
 
 def training_stream(network: Network, schedule: Schedule = INTRADAY_SCHEDULE) -> StreamJob:
-    """Runs one epoch over each batch's new samples, starting from ``network``, and publishes the next version."""
+    """Runs one epoch over each batch's new and revised samples, from ``network`` on, and publishes a version."""
     network = network.in_single_precision()
 
     def train_on_batch(store: Store, lines: DataFrame) -> None:
         spark, version = lines.sparkSession, store.loads + 1
-        arrived = store.stage("arrived", sales_by_bin(timed_lines(lines)))
-        bins = _open_bins(store.read(RECENT_BINS, matching=arrived.select("shop_id")), arrived)
-        samples = store.stage("samples", samples_from_bins(bins.where("is_open")).select(*INTRADAY_SAMPLE, "x", "y"))
-        count = samples.count()
+        recounted = store.fold(BINS, sales_by_bin(timed_lines(lines)), sum_counts)
+        samples = store.stage("samples", _untrained_samples(store, recounted))
+        new, revised = samples.agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).first()
 
         before = load_state(store.read(OPTIMISER)) if store.loads else Adam.start(network.weights)
-        with sharded(samples, count, schedule) as shards:
+        with sharded(samples, new + revised, schedule) as shards:
             after = run_epoch(shards, network.architecture, before, schedule, version)
         previous, trained = replace(network, weights=before.weights), replace(network, weights=after.weights)
 
@@ -53,24 +63,32 @@ def training_stream(network: Network, schedule: Schedule = INTRADAY_SCHEDULE) ->
             spark,
             lambda: scored_mse(previous.score(samples)),
             lambda: scored_mse(trained.score(samples)),
-            lambda: store.write(RECENT_BINS, latest_counts(bins, SHOP, "bin_start", _KEPT_BINS)),
+            lambda: store.write(TRAINED_SAMPLES, samples),
             lambda: write(OPTIMISER, [{"model_name": network.name, **vars(after)}]),
             lambda: write(VERSION_WEIGHTS, trained.tensor_rows()),
         )
-        write(VERSIONS, [{"samples": count, "mse_before": mse_before, "mse_after": mse_after}])
+        sizes = {"samples": new, "revised_samples": revised}
+        write(VERSIONS, [{**sizes, "mse_before": mse_before, "mse_after": mse_after}])
         store.commit()
 
-    tables = [RECENT_BINS, OPTIMISER, VERSION_WEIGHTS, VERSIONS]
-    return StreamJob("till_lines", tables, train_on_batch, columns=["shop_id", "date_time"], order_matters=True)
+    tables = [BINS, TRAINED_SAMPLES, OPTIMISER, VERSION_WEIGHTS, VERSIONS]
+    return StreamJob("till_lines", tables, train_on_batch, columns=["shop_id", "date_time"])
+
 
+def _untrained_samples(store: Store, recounted: DataFrame) -> DataFrame:
+    """The samples that the ``recounted`` bins complete (``is_new``) or change."""
+    earliest = recounted.groupBy("shop_id").agg(F.min("bin_start").alias("_earliest"))
+    stored = store.read(BINS, matching=earliest.select("shop_id")).join(earliest, "shop_id")
+    is_before = F.col("bin_start") < F.col("_earliest")
+    lead_in = top_per_key(stored.where(is_before), SHOP, [F.desc("bin_start")], _REACH).drop("place")
+    unchanged = stored.where(~is_before).join(recounted, list(BINS.key), "left_anti").unionByName(lead_in)
+    rebuilt = samples_from_bins(unchanged.drop("_earliest").unionByName(recounted))
+    rebuilt = store.stage("rebuilt", rebuilt.select(*TRAINED_SAMPLES.schema.names))
 
-def _open_bins(kept: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The kept bins of the batch's shops plus its counts. A new sample can start at those marked ``is_open``."""
-    trained = kept.where(F.array_size("recent") == _KEPT_BINS)
-    trained = trained.select("shop_id", F.array_min("recent.bin_start").alias("_trained_through"))
-    bins = sum_counts(kept.select("shop_id", F.inline("recent")).unionByName(arrived))
-    is_open = F.col("_trained_through").isNull() | (F.col("bin_start") > F.col("_trained_through"))
-    return bins.join(trained, "shop_id", "left").select(*bins.columns, is_open.alias("is_open"))
+    values, trained = F.struct("x", "y"), store.read(TRAINED_SAMPLES, matching=rebuilt.select(*INTRADAY_SAMPLE))
+    compared = rebuilt.join(trained.select(*INTRADAY_SAMPLE, values.alias("_trained")), list(INTRADAY_SAMPLE), "left")
+    differs = ~values.eqNullSafe(F.col("_trained"))
+    return compared.where(differs).select(*rebuilt.columns, F.col("_trained").isNull().alias("is_new"))
 
 
 def stream_model_refresh(
@@ -78,9 +96,9 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Let the intraday network keep learning from the tills, with one published version per batch.
 
-    One row per ``version``, with the ``samples`` that its batch completed. ``mse_before`` is the previous version's
-    error on them, unseen, and so measures the forecaster in service. ``mse_after`` is the new version's error on the
-    same samples.
+    One row per ``version``, with the ``samples`` that its batch completed and the ``revised_samples`` that its late
+    lines changed. ``mse_before`` is the previous version's error on both, and so measures the forecaster in service.
+    ``mse_after`` is the new version's error on the same samples.
     """
     job = training_stream(Network.from_table(read_table(spark, data_dir, "rnn_weights"), "intraday_gru"))
     return job.catch_up(data_dir, output_folder(spark, out_dir, "stream_model_refresh"), batches).read(VERSIONS)

@@ -4,15 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.operators.ordering import in_arrival_order
 from tillcast.schemas import INPUT_TABLES
 from tillcast.sources.folders import Folder
 from tillcast.sources.stages import Stages
 from tillcast.sources.store import Store, Table
-from tillcast.sources.tables import locate_table, read_table, spread
+from tillcast.sources.tables import locate_table, read_table
+from tillcast.streaming.landing import land_new_rows, require_only_added_files
 
 CATCH_UP_BATCHES = 3
 
@@ -22,14 +21,13 @@ class StreamJob:
     """Keeps ``tables`` current from a stream of the input table ``source``. ``apply`` commits one load per batch.
 
     Spark does not prune a batch's columns by what ``apply`` uses, so a job that needs only some names them as
-    ``columns``. ``order_matters`` marks a job whose result depends on which rows arrive first.
+    ``columns``.
     """
 
     source: str
     tables: Sequence[Table]
     apply: Callable[[Store, DataFrame], None]
     columns: Sequence[str] = ("*",)
-    order_matters: bool = False
 
     def store(self, out: Folder) -> Store:
         """The tables as committed so far."""
@@ -56,34 +54,17 @@ class StreamJob:
         return writer.foreachBatch(apply_once).trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, data_dir: str, out: Folder, batches: int = CATCH_UP_BATCHES) -> Store:
-        """Stream the rows of the source table that this output folder has not seen yet.
-
-        A table of several Parquet files is streamed where it lies. Any other is first cut into deliveries.
-        """
+        """Stream, under one query, every row of the source table that this output folder has not seen yet."""
         source, rows = locate_table(out.spark, data_dir, self.source), read_table(out.spark, data_dir, self.source)
-        files = len(rows.inputFiles()) if source.path.endswith(".parquet") else 0
+        is_parquet_folder = source.path.endswith(".parquet") and not source.is_file()
         # Chosen once per output folder: a change of mind would offer the same rows under new file names.
-        in_place = Stages(out, self.source).run("in_place", lambda: files >= max(2, batches) and not self.order_matters)
-        if in_place:
-            self.start(source, out, files // batches).awaitTermination()
+        if Stages(out, self.source).run("in_place", lambda: is_parquet_folder):
+            require_only_added_files(rows, out / "source_files")
+            self.start(source, out, max(1, len(rows.inputFiles()) // batches)).awaitTermination()
         else:
-            self._deliver(rows, out, batches)
+            landing, row_id = out / "landing", rows.columns[0]
+            needed = rows.select(*dict.fromkeys([row_id, *rows.select(*self.columns).columns]))
+            files_per_batch = land_new_rows(needed, row_id, landing, batches)
+            if landing.exists():
+                self.start(landing / "*", out, files_per_batch).awaitTermination()
         return self.store(out)
-
-    def _deliver(self, rows: DataFrame, out: Folder, batches: int) -> None:
-        """Land the undelivered rows in order of arrival, which is their first column, and stream each delivery.
-
-        A delivery is streamed only once it is recorded. One that a stopped run left unrecorded is written again before
-        the stream starts, which would otherwise take its rows both under the old file names and under the new.
-        """
-        landing, receipts = out / "landing", out / "deliveries"
-        arrival, delivered = rows.columns[0], receipts.count_published()
-        if delivered:
-            rows = rows.where(F.col(arrival) > (receipts / f"{delivered - 1}.json").read_json())
-        pending = list(in_arrival_order(rows, arrival, batches))
-        if delivered and not pending:
-            self.start(landing / "*", out).awaitTermination()
-        for number, (load, last_arrival) in enumerate(pending, delivered):
-            (landing / str(number)).write_parquet(spread(load, splits_per_core=batches).select(*self.columns))
-            (receipts / f"{number}.json").publish_json(last_arrival)
-            self.start(landing / "*", out).awaitTermination()
