@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.schemas import FACT_MEASURES
+from tillcast.session import compute_partitions
 from tillcast.sources.folders import materialize
 
 _BASKET_CONTEXT = ("shop_id", "transaction_id", "date_time", "weekday_weekend", *FACT_MEASURES, "is_holiday")
 
+# A basket is cut into blocks of at least this many items, and into no more blocks than this.
+_BLOCK_ITEMS, _MOST_BLOCKS = 32, 64
+
 
 def baskets_with_context(fact: DataFrame) -> DataFrame:
     """The items of each receipt and complete context, in line order with repeats and nulls."""
@@ -36,20 +40,24 @@ def item_sets(fact: DataFrame) -> DataFrame:
 def co_occurrences(baskets: DataFrame) -> DataFrame:
     """For every two items of ``item_sets`` that share a basket: how often, with confidence and lift, both ways.
 
-    Baskets are not expanded into pairs. As in FP-growth, each item is filed with the items after it, equal entries
-    are counted once, and the shuffle spreads the entries of a large basket over many tasks.
+    A basket is cut into blocks, and every two of its blocks form a tile. Equal tiles are counted once, and only after
+    that shuffle are they expanded. The task that holds a large basket thus does work in proportion to its items, and
+    its pairs are formed all over the cluster.
     """
-    later = F.slice("item_ids", F.col("_index") + 2, F.array_size("item_ids"))
-    entries = materialize(
-        baskets.select("item_ids", F.posexplode("item_ids").alias("_index", "item"))
-        .groupBy("item", later.alias("later"))
-        .agg(F.count("*").alias("baskets"))
+    size = F.array_size("item_ids")
+    step = F.greatest(F.ceil(size / _MOST_BLOCKS).cast("int"), F.lit(_BLOCK_ITEMS))
+    starts, is_first = F.sequence(F.lit(1), size, step), F.col("_other") == 1
+    tiles = materialize(
+        baskets.withColumn("_own", F.explode(starts))
+        .withColumn("_other", F.explode(F.sequence("_own", size, step)))
+        .groupBy(F.slice("item_ids", "_own", step).alias("items"), F.slice("item_ids", "_other", step).alias("later"))
+        .agg(F.count("*").alias("baskets"), F.count_if(is_first).alias("begun"))
     )
-    # Every basket has exactly one last item.
-    total = entries.where(F.array_size("later") == 0).agg(F.sum("baskets")).scalar()
-    per_item = entries.groupBy("item").agg(F.sum("baskets"))
-    partners = entries.withColumn("partner", F.explode("later"))
-    one_way = partners.groupBy("item", "partner").agg(F.sum("baskets").alias("together"))
+    total, items = tiles.agg(F.sum("begun")).scalar(), F.explode("items").alias("item")
+    per_item = tiles.where("items = later").select(items, "baskets").groupBy("item").agg(F.sum("baskets"))
+    spread = tiles.repartition(compute_partitions(baskets.sparkSession), "items", "later")
+    partners = spread.select(items, "later", "baskets").select("item", F.explode("later").alias("partner"), "baskets")
+    one_way = partners.where("item < partner").groupBy("item", "partner").agg(F.sum("baskets").alias("together"))
     directions = F.stack(F.lit(2), "item", "partner", "partner", "item").alias("item_a", "item_b")
 
     confidence = F.col("together") / F.col("baskets_a")
@@ -68,7 +76,8 @@ def frequent_sets(baskets: DataFrame, min_support: float) -> DataFrame:
     total = max(1, baskets.count())
     least = max(1, math.ceil(Fraction(str(min_support)) * total))
     # FP-growth rounds share times total up; half a basket less keeps binary rounding from raising the bar.
-    found = FPGrowth(itemsCol="item_ids", minSupport=(least - 0.5) / total).fit(baskets).freqItemsets
+    miner = FPGrowth(itemsCol="item_ids", minSupport=(least - 0.5) / total)
+    found = miner.setNumPartitions(compute_partitions(baskets.sparkSession)).fit(baskets).freqItemsets
     return found.select(
         F.sort_array("items").alias("item_ids"),
         F.array_size("items").alias("set_size"),
