@@ -3,20 +3,25 @@
 import os
 import subprocess
 import sys
+from collections import Counter
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 import tillcast
 from tests.by_hand import walk_trees
-from tests.compare import assert_same_rows, run_sql
-from tests.faults import FAILURE, broken
+from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.datasets import HEADER, awkward_tables, sales, till_lines_of, write_tables
+from tests.faults import FAILURE, broken, failing_commit
 from tillcast import cli
 from tillcast.models.tree_model import TreeModel
-from tillcast.plans import end_to_end
-from tillcast.plans.end_to_end_sql import TRAINING_TABLE_SIZES
-from tillcast.plans.enrichment_sql import NUMBERED_ITEMS, SALES_FACT
-from tillcast.plans.features_sql import NEXT_DAY_ROWS
+from tillcast.plans import end_to_end, saved_models
+from tillcast.plans.end_to_end_sql import FACT_OF_LANDED_INPUT, TRAINING_TABLE_SIZES
+from tillcast.plans.enrichment_sql import EXTENDED_DICTIONARY, FACT_BY_SAVED_DICTIONARY, NUMBERED_ITEMS, SALES_FACT
+from tillcast.plans.features_sql import DAILY_TRAINING_TABLE, NEXT_DAY_ROWS
+from tillcast.plans.saved_models_sql import KNOWN_SALES
 
 
 def test_training_tables_are_finished_without_redoing_a_stage(spark, awkward_dir, out):
@@ -46,6 +51,87 @@ def test_forecasts_are_finished_without_retraining(spark, awkward_dir, out):
     assert_same_rows(forecasts, expected)
 
 
+def test_landed_input_is_finished_without_parsing_it_again(spark, awkward_dir, out):
+    with broken(end_to_end, "build_fact"), pytest.raises(RuntimeError, match=FAILURE):
+        end_to_end.landed_to_sales_fact(spark, awkward_dir, out.path)
+    with broken(end_to_end, "till_file_ingest"), broken(end_to_end, "weather_backfill"):
+        fact = end_to_end.landed_to_sales_fact(spark, awkward_dir, out.path)
+    assert_same_rows(fact, run_sql(awkward_dir, FACT_OF_LANDED_INPUT))
+
+
+def test_four_models_are_finished_without_retraining_the_saved_ones(spark, awkward_dir, out):
+    def run(folder: str | None):
+        return end_to_end.raw_to_saved_models(spark, awkward_dir, folder, max_rounds=2, epochs=1)
+
+    with broken(end_to_end, "train_and_save"), pytest.raises(RuntimeError, match=FAILURE):
+        run(out.path)
+    with broken(end_to_end, "fit_daily_trees"), broken(end_to_end, "fit_intraday_trees"):
+        report = run(out.path)
+    assert_same_rows(report, run(None), tolerance=1e-5)
+
+    days = run_sql(awkward_dir, f"WITH sales_history AS ({SALES_FACT}) FROM ({DAILY_TRAINING_TABLE})").to_pandas()
+    (_, test), (_, train), trees = *days.groupby("split"), TreeModel.load(out / "models/strategic_gbt").trees
+    predictions = [walk_trees(trees, row) for row in test.to_dict("records")]
+    errors = [np.square(test.sales - predicted).mean() for predicted in (predictions, train.sales.mean())]
+    expected = [("strategic_gbt", len(train), len(test), len(trees), *errors)]
+    assert_same_rows(report.where("model_name = 'strategic_gbt'"), expected)
+    others = report.where("model_name <> 'strategic_gbt'").collect()
+    assert [row.train_rows == (row.train_rows + row.valid_rows) * 4 // 5 for row in others] == [True] * 3
+
+
+def test_a_new_season_promotes_the_better_model_and_is_added_once(spark, awkward_dir, out):
+    with broken(end_to_end, "fit_daily_trees"), pytest.raises(RuntimeError, match=FAILURE):
+        end_to_end.new_season_retrain(spark, awkward_dir, out.path, max_rounds=3)
+    result = end_to_end.new_season_retrain(spark, awkward_dir, out.path, max_rounds=3)
+
+    season = f"WITH item_dictionary AS (FROM extended) {FACT_BY_SAVED_DICTIONARY}"
+    both = f"WITH extended AS ({EXTENDED_DICTIONARY}), sales_history AS (FROM main.sales_history UNION ALL ({season}))"
+    test = run_sql(awkward_dir, f"{both} FROM ({DAILY_TRAINING_TABLE}) WHERE split = 'test'").to_pylist()
+    models = awkward_tables()["saved_trees"], TreeModel.load(out / "models/new").trees
+    scored = [(*list(row.values())[:4], *[walk_trees(model, row) for model in models]) for row in test]
+    saved_mae, new_mae = (float(np.mean([abs(row[3] - row[column]) for row in scored])) for column in (4, 5))
+    assert_same_rows(result, [(*row, saved_mae, new_mae, True) for row in scored])
+    assert spark.read.parquet((out / "current_model.parquet").path).first().current == "new"
+    assert len(TreeModel.load(out / "models/saved").trees) == len(models[0])
+
+
+def test_the_ledger_keeps_its_forecasts_and_follows_corrections_across_a_stop(spark, tmp_path, out):
+    def file(file_id: int, name: str, landed: int, *sold: tuple[str, int]) -> tuple:
+        lines = [f"1,{item},{day}-01-2024 09:00,morning,weekday" for item, day in sold]
+        return file_id, 1, name, datetime(2024, 1, landed, 22), "\n".join([HEADER, *lines, "made-up bad line"])
+
+    first_day, trees = datetime(2024, 1, 1, 9), awkward_tables()["saved_trees"]
+    history = [(shop, item, first_day + timedelta(n), 1 + n % 3) for n in range(14) for shop, item in ((1, 0), (2, 0))]
+    lines = till_lines_of(sales(*history, *[(1, 3, first_day + timedelta(n), 1) for n in range(13)]))
+    files = [
+        file(1, "15.csv", 15, ("jam", 15), ("jam", 15), ("Jam", 15)),
+        file(3, "16.csv", 16, ("Jam", 16)),
+        file(2, "15.csv", 18, ("Jam", 15)),
+        file(4, "16.csv", 18),
+    ]
+
+    def known_on(day: int) -> str:
+        landed = [upload for upload in files if upload[3].day <= day]
+        return write_tables(tmp_path / str(day), till_lines=lines, till_files=landed, saved_trees=trees)
+
+    data_dir, by_name = known_on(18), f"WITH sales_history AS (SELECT *, item AS item_id FROM ({KNOWN_SALES}))"
+    sold = Counter((shop, item, time.date()) for shop, item, time in rows_of(run_sql(data_dir, KNOWN_SALES)))
+    expected = []
+    for day in (15, 16, 18):
+        for row in run_sql(known_on(day), f"{by_name} {NEXT_DAY_ROWS}").to_pylist():
+            key = row["shop_id"], row["item_id"], row["forecast_date"]
+            actual = sold[key] if any(other[::2] == key[::2] for other in sold) else None
+            expected.append((date(2024, 1, day), *key, row["lag_1"], walk_trees(trees, row), actual))
+    assert {row[-1] for row in expected} == {None, 0}
+
+    early = saved_models.nightly_forecast_ledger(spark, known_on(16), out.path)
+    assert_same_rows(early.dropna().select("item", "actual_sales"), [("Jam", 1), ("jam", 0), ("jam", 0)])
+    with failing_commit(load=2):
+        saved_models.nightly_forecast_ledger(spark, data_dir, out.path)
+    for _ in range(2):
+        assert_same_rows(saved_models.nightly_forecast_ledger(spark, data_dir, out.path), expected)
+
+
 def test_the_command_line_passes_options_and_saves_the_result(spark, awkward_dir, out):
     cli.main(["weather_chunk_plan", "--data", awkward_dir, "--days", "100", "--save", out.path])
     assert_same_rows(spark.read.parquet(out.path).select("days"), [(1,), (30,), (91,)])
@@ -80,4 +166,4 @@ trees.strategic_gbt_per_shop(spark, data, max_rounds=2).collect()
 
 def test_the_readme_describes_every_job():
     readme = (Path(tillcast.__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in cli.find_jobs() if f"| `{name.removesuffix('_trial')}` |" not in readme] == []
+    assert [name for name in cli.find_jobs() if f"| `{name}` |" not in readme] == []

@@ -2,13 +2,16 @@
 
 import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.datasets import awkward_tables, frame, sales
-from tests.faults import failing_commit
+from tests.datasets import awkward_tables, frame, sales, upload
+from tests.faults import FAILURE, broken, failing_commit
+from tillcast.errors import DataError
+from tillcast.incremental.facts import FACT_TABLES, STORED_FACT
 from tillcast.incremental.features import FEATURE_TABLES, STORED_FEATURES, apply_sales
 from tillcast.incremental.uploads import (
     APPLIED_UPLOADS,
@@ -19,6 +22,7 @@ from tillcast.incremental.uploads import (
 )
 from tillcast.operators.daily_features import daily_training_table
 from tillcast.plans import enrichment, features, features_sql, holidays, tills, tills_sql, weather, weather_sql
+from tillcast.plans.enrichment_sql import REBUILT_FACT, RESTATED_SALES
 from tillcast.schemas import INT, SALES_FACT, TILL_FILES, struct_of
 from tillcast.sources import store as store_module
 from tillcast.sources.store import Store, Table
@@ -110,3 +114,55 @@ def test_a_late_sale_changes_its_own_row_and_the_next_seven(spark, out):
         apply_sales(store, frame(spark, SALES_FACT, load))
     changes = store.last_changes(STORED_FEATURES).select("sale_date", "previous_sales", "sales", "change")
     assert_same_rows(changes, [(date(2024, 1, day), 1, 2 if day == 10 else 1, "update") for day in range(10, 18)])
+
+
+def test_a_late_row_with_a_lower_number_is_merged_and_a_lost_day_is_refused(spark, out):
+    store = Store(out, FEATURE_TABLES)
+    fact = sales(*[(1, 1, datetime(2024, 1, 1) + timedelta(days=day), 1) for day in [9, 4, *range(5, 30), *range(4)]])
+    for load in (fact[2:-1], fact):
+        apply_sales(store, frame(spark, SALES_FACT, load))
+    rebuilt = daily_training_table(frame(spark, SALES_FACT, fact)).drop("split")
+    assert_same_rows(store.read(STORED_FEATURES).select(*rebuilt.columns), rebuilt)
+    with pytest.raises(DataError, match="lost days"):
+        apply_sales(store, frame(spark, SALES_FACT, fact[3:]))
+
+
+def test_a_load_of_one_shop_opens_only_that_shops_bucket(spark, out):
+    store, line = Store(out, UPLOAD_TABLES), "1,bun,01-04-2024 09:30,morning,weekday"
+    apply_uploads(store, frame(spark, TILL_FILES, [upload(shop, "a.csv", 1, line, shop=shop) for shop in range(6)]))
+    own = frame(spark, "shop_id bigint", [(1,)]).select(DAILY_ITEM_SALES.bucket()).first()[0]
+    others = {file: file.read_bytes() for file in Path(out.path).glob("*/load-0/bucket=*/*.parquet")}
+    others = {file: data for file, data in others.items() if file.parent.name != f"bucket={own}"}
+    assert len(others) >= 3
+
+    # Deliberately corrupted for the test: opening any of these files would fail the load.
+    for file in others:
+        file.write_text("unreadable")
+    apply_uploads(store, frame(spark, TILL_FILES, [upload(9, "a.csv", 2, line, line, shop=1)]))
+    for file, data in others.items():
+        file.write_bytes(data)
+    expected = [(shop, 2 if shop == 1 else 1) for shop in range(6)]
+    assert_same_rows(store.read(DAILY_ITEM_SALES).select("shop_id", "sales"), expected)
+
+
+def test_a_table_that_only_grows_keeps_few_parts(spark, out, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    table = Table("values", struct_of(value=INT))
+    store = Store(out, [table])
+    for value in (1, 1, 2, 3, 3, 4):
+        store.write(table, frame(spark, table.schema, [(value,)]))
+        store.commit()
+    assert len({path.split("/")[-2] for path in store.read(table).inputFiles()}) <= 2
+    assert_same_rows(store.read(table), list(zip((1, 1, 2, 3, 3, 4))))
+
+
+def test_a_restated_fact_table_equals_a_rebuild_after_a_stop_and_a_repeat(spark, sample_dir, out):
+    with broken(enrichment, "restate_fact"), pytest.raises(RuntimeError, match=FAILURE):
+        enrichment.sales_fact_restatement(spark, sample_dir, out.path)
+    expected = run_sql(sample_dir, RESTATED_SALES)
+    assert len(expected) > 0
+    for _ in range(2):
+        assert_same_rows(enrichment.sales_fact_restatement(spark, sample_dir, out.path), expected)
+    store = Store(out / "stored_fact", FACT_TABLES)
+    assert store.loads == 2
+    assert_same_rows(store.read(STORED_FACT).select(*SALES_FACT.names), run_sql(sample_dir, REBUILT_FACT))

@@ -2,12 +2,15 @@
 
 import re
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.datasets import frame
+from tillcast.operators import till_lines
+from tillcast.operators.baskets import co_occurrences
 from tillcast.operators.enrichment import build_fact
 from tillcast.operators.intraday_features import line_features
 from tillcast.plans import enrichment, features, holidays, reports, samples, tills, weather
@@ -53,6 +56,26 @@ def test_times_are_parsed_once(spark, awkward_dir):
     assert final_plan(enrichment.enrichment_coverage(spark, awkward_dir)).count("regexp_replace") == 1
 
 
+def test_the_enrichment_parses_its_lines_once_for_all_its_outputs(spark, awkward_dir):
+    with patch.object(till_lines, "parse_day_first", wraps=till_lines.parse_day_first) as parse:
+        enrichment.enrich_sales(spark, awkward_dir)
+    assert parse.call_count == 1
+
+
+def test_whole_series_are_counted_where_their_lags_are_taken(spark, awkward_dir):
+    plan = final_plan(line_features(read_fact(spark, awkward_dir)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert sum("shop_id" in keys for keys in shuffles) == 3 and not any("date_time" in keys for keys in shuffles)
+
+
+def test_the_pairs_of_a_large_basket_are_formed_from_small_tiles(spark):
+    pairs = co_occurrences(frame(spark, "item_ids array<bigint>", [(list(range(300)),), ([0, 299],), ([7],)]))
+    tiles = spark.read.parquet(*pairs.inputFiles())
+    assert tuple(tiles.agg(F.count("*"), F.max(F.array_size("items"))).first()) == (55 + 2, 32)
+    assert tuple(pairs.agg(F.count("*"), F.sum("together")).first()) == (300 * 299, 300 * 299 + 2)
+    assert tuple(pairs.where("item_a = 299 AND item_b = 0").first()) == (299, 0, 2, 2, 2, 1.0, 1.5)
+
+
 def test_mending_the_seams_reuses_each_shuffle(spark, awkward_dir, tiny_blocks):
     assert final_plan(line_features(read_fact(spark, awkward_dir))).count("ReusedExchange") >= 3
 

@@ -5,34 +5,40 @@ Each stage reads what earlier ones wrote, so a restarted run and an unbroken one
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.metrics import mean_absolute_error, mean_squared_error
 from tillcast.models.daily_forecasts import forecast_next_day
 from tillcast.models.kernels.trees import MAX_ROUNDS
+from tillcast.models.network import scored_mse
+from tillcast.models.network_training import DAILY_SCHEDULE, EPOCHS, INTRADAY_SCHEDULE, Schedule
 from tillcast.models.tree_model import TreeModel
-from tillcast.models.tree_training import fit_daily_trees
-from tillcast.operators.daily_features import daily_training_table
-from tillcast.operators.dictionary import name_items, number_items
+from tillcast.models.tree_training import TreeFit, fit_daily_trees, fit_intraday_trees, score_holdout
+from tillcast.operators.daily_features import DAILY_FEATURES, SERIES_DAY, daily_training_table
+from tillcast.operators.dictionary import extend_dictionary, name_items, number_items
 from tillcast.operators.enrichment import build_fact
-from tillcast.operators.intraday_features import line_features
+from tillcast.operators.intraday_features import intraday_training_table, line_features
 from tillcast.operators.ordering import number_rows
-from tillcast.operators.sequences import daily_samples, intraday_samples
-from tillcast.operators.splits import in_split
+from tillcast.operators.sequences import DAILY_SAMPLE, INTRADAY_SAMPLE, daily_samples, intraday_samples
+from tillcast.operators.splits import in_split, split_at_random
 from tillcast.operators.till_lines import timed_lines
 from tillcast.plans.enrichment import quarantine_untimed
 from tillcast.plans.holidays import holiday_calendar_extract
+from tillcast.plans.networks import train_and_save
 from tillcast.plans.tills import till_file_ingest
 from tillcast.plans.weather import station_choice, weather_backfill
 from tillcast.session import concurrently
 from tillcast.sources.folders import Folder, output_folder
 from tillcast.sources.stages import Stages
-from tillcast.sources.tables import locate_table, read_tables, spread
+from tillcast.sources.tables import locate_table, read_table, read_tables, spread
 
 RAW_INPUTS = ("till_lines", "shops", "weather_hourly", "holidays")
 LANDED_INPUTS = ("till_files", "shops", "responses")
+SEASON_INPUTS = (*RAW_INPUTS, "sales_history", "item_dictionary", "saved_trees")
 TRAINING_TABLES = (
     "sales_fact",
     "item_dictionary",
@@ -43,6 +49,10 @@ TRAINING_TABLES = (
     "strategic_sequences",
 )
 
+_MODEL_SCHEMA = """model_name string, train_rows bigint, valid_rows bigint, rounds int, valid_mse double,
+    baseline_mse double"""
+_CHOICE_SCHEMA = "current string, saved_mae double, new_mae double, promoted boolean"
+
 log = logging.getLogger(__name__)
 
 
@@ -75,14 +85,7 @@ def raw_to_training_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     samples as Parquet. Returns one row per table with the rows and shops read back from it.
     """
     run = _Run(data_dir, RAW_INPUTS, output_folder(spark, out_dir, "raw_to_training_tables"))
-    fact = run.enrich_raw_lines()
-    concurrently(
-        spark,
-        lambda: run.table("tactical_features", line_features, fact),
-        lambda: run.table("tactical_sequences", intraday_samples, fact),
-        lambda: run.table("strategic_sequences", daily_samples, fact),
-        lambda: run.daily_features(fact),
-    )
+    run.training_tables()
 
     def size(name: str) -> DataFrame:
         table = run.read(name)
@@ -118,6 +121,109 @@ def raw_to_daily_forecast(
     return run.table("forecasts", forecasts)
 
 
+def raw_to_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_rounds: int = MAX_ROUNDS,
+    epochs: int = EPOCHS,
+) -> DataFrame:
+    """Go from raw till lines to all four forecasters, trained, evaluated and saved.
+
+    Writes the tables of ``raw_to_training_tables`` and trains from them into ``models/<model_name>/``. One row per
+    model: its training and held-out rows, the ``rounds`` (trees kept or epochs run), and the reloaded model's
+    ``valid_mse`` beside the ``baseline_mse`` of predicting the training mean. Without training rows these three are
+    null and no model is saved. A restart does not train a saved model again.
+    """
+    out = output_folder(spark, out_dir, "raw_to_saved_models")
+    run = _Run(data_dir, RAW_INPUTS, out, max_rounds=max_rounds, epochs=epochs)
+    lines, days, bin_samples, day_samples = run.training_tables()
+
+    def intraday_trees(folder: Folder) -> dict:
+        rows = intraday_training_table(lines)
+        return _saved_trees_report(fit_intraday_trees(rows, max_rounds=max_rounds), rows, "target", folder)
+
+    def daily_trees(folder: Folder) -> dict:
+        return _saved_trees_report(fit_daily_trees(days, max_rounds=max_rounds), days, "sales", folder)
+
+    def network(samples: DataFrame, key: Sequence[str], name: str, usual: Schedule, folder: Folder) -> dict:
+        split = split_at_random(samples.select(*key, "x", "y"), key)
+        return _saved_network_report(split, name, replace(usual, epochs=epochs), folder)
+
+    def stage(name: str, train: Callable[..., dict], *arguments) -> dict:
+        return {"model_name": name, **run.stages.run(name, lambda: train(*arguments, out / f"models/{name}"))}
+
+    reports = concurrently(
+        spark,
+        partial(stage, "tactical_gbt", intraday_trees),
+        partial(stage, "strategic_gbt", daily_trees),
+        partial(stage, "tactical_recurrent", network, bin_samples, INTRADAY_SAMPLE, "intraday_gru", INTRADAY_SCHEDULE),
+        partial(stage, "strategic_recurrent", network, day_samples, DAILY_SAMPLE, "daily_gru", DAILY_SCHEDULE),
+    )
+    return (out / "model_report.parquet").write_rows(reports, _MODEL_SCHEMA)
+
+
+def new_season_retrain(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
+    """Retrain the daily trees with a new season, and put them in service only if they beat the saved ones.
+
+    The till lines are enriched under the saved item numbers and join a copy of ``sales_history``, so series run on
+    across seasons. Returns the 'test' rows of the combined table with both models' predictions and errors, and whether
+    the new one was ``promoted``. Without training rows there is no new model, and its columns are null.
+
+    Writes ``sales_fact.parquet``, ``item_dictionary.parquet``, ``models/saved/``, ``models/new/`` and
+    ``current_model.parquet``, which names the one to use.
+    """
+    out = output_folder(spark, out_dir, "new_season_retrain")
+    run = _Run(data_dir, SEASON_INPUTS, out, max_rounds=max_rounds)
+    rows = run.daily_features(run.both_seasons())
+    saved = TreeModel.from_table(read_table(spark, data_dir, "saved_trees"), DAILY_FEATURES)
+    run.stages.run("saved_model", lambda: saved.save(out / "models/saved", {}))
+
+    def train() -> bool:
+        return bool(fit_daily_trees(rows, max_rounds=max_rounds).save(out / "models/new").trees)
+
+    def score_both() -> DataFrame:
+        new = TreeModel.load(out / "models/new").prediction() if run.stages.run("new_model", train) else F.lit(None)
+        predictions = saved.prediction().alias("saved_prediction"), new.cast("double").alias("new_prediction")
+        return rows.where(in_split("test")).select(*SERIES_DAY, "sales", *predictions)
+
+    def choose(scored: DataFrame) -> dict:
+        errors = [mean_absolute_error("sales", f"{name}_prediction").alias(f"{name}_mae") for name in ("saved", "new")]
+        promoted = (F.col("new_mae") < F.col("saved_mae")).eqNullSafe(True)
+        choice = scored.agg(*errors).withColumn("promoted", promoted).first().asDict()
+        current = {"current": "new" if choice["promoted"] else "saved"}
+        (out / "current_model.parquet").write_rows([current | choice], _CHOICE_SCHEMA)
+        return choice
+
+    scored = run.table("comparison", score_both)
+    choice = run.stages.run("choice", lambda: choose(scored))
+    errors = {name: F.lit(choice[name]).cast("double") for name in ("saved_mae", "new_mae")}
+    return scored.withColumns({**errors, "promoted": F.lit(choice["promoted"])})
+
+
+def _saved_trees_report(fit: TreeFit, rows: DataFrame, label: str, folder: Folder) -> dict:
+    sizes = {"train_rows": fit.train_rows, "valid_rows": fit.holdout_rows}
+    if fit.holdout_error is None:
+        return sizes
+    mse = score_holdout(rows, fit.save(folder)).agg(mean_squared_error(label, "prediction")).first()[0]
+    return {**sizes, "rounds": fit.best_round, "valid_mse": mse, "baseline_mse": fit.curve[0]["holdout_rmse"] ** 2}
+
+
+def _saved_network_report(samples: DataFrame, name: str, schedule: Schedule, folder: Folder) -> dict:
+    train, valid = samples.where(in_split("train")), samples.where(~in_split("train"))
+    sizes = {"train_rows": train.count(), "valid_rows": valid.count()}
+    if not sizes["train_rows"]:
+        return sizes
+    network, _ = train_and_save(samples, name, schedule, folder)
+    mean = train.select(F.explode("y").alias("target")).agg(F.avg("target")).first()[0]
+    baseline = valid.withColumn("prediction", F.array_repeat(F.lit(mean), F.array_size("y")))
+    errors = {"valid_mse": scored_mse(network.in_single_precision().score(valid)), "baseline_mse": scored_mse(baseline)}
+    return {**sizes, "rounds": schedule.epochs, **errors}
+
+
 class _Run:
     """The output folder of one run, and the stages that the jobs share."""
 
@@ -149,6 +255,31 @@ class _Run:
         )
         return fact
 
+    def training_tables(self) -> list[DataFrame]:
+        """All stages up to the intraday and daily features and the intraday and daily samples, which it returns."""
+        fact = self.enrich_raw_lines()
+        return concurrently(
+            self.spark,
+            lambda: self.table("tactical_features", line_features, fact),
+            lambda: self.daily_features(fact),
+            lambda: self.table("tactical_sequences", intraday_samples, fact),
+            lambda: self.table("strategic_sequences", daily_samples, fact),
+        )
+
+    def both_seasons(self) -> DataFrame:
+        """The stages that extend the dictionary and file the enriched till lines beside the stored fact rows."""
+        raw, *context, history, saved_items = read_tables(self.spark, self.data_dir, *SEASON_INPUTS[:-1])
+        self.stages.run("quarantine", lambda: quarantine_untimed(raw, self.out))
+        items = self.table("item_dictionary", extend_dictionary, saved_items, raw)
+        numbers = items.groupBy("item").agg(F.min("item_id").alias("item_id"))
+
+        def add(season: str, fact: DataFrame) -> None:
+            (self.out / f"sales_fact.parquet/season={season}").write_parquet(fact)
+
+        self.stages.run("earlier_season", lambda: add("earlier", history))
+        self.stages.run("new_season", lambda: add("new", build_fact(timed_lines(spread(raw)), *context, numbers)))
+        return self.read("sales_fact")
+
     def daily_features(self, fact: DataFrame) -> DataFrame:
         """The stage that writes the train and test parts of the daily training table. Returns both as one."""
 

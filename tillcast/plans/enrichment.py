@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.errors import reject_any
+from tillcast.incremental.facts import FACT_TABLES, restate_fact, restated_rows, seed_fact
 from tillcast.operators.dictionary import encode_items, extend_dictionary, name_items, name_variants, number_items
 from tillcast.operators.enrichment import (
     LASTING_MEASURES,
@@ -14,11 +15,13 @@ from tillcast.operators.enrichment import (
     repeated_hours,
 )
 from tillcast.operators.holidays import HolidayMatch
-from tillcast.operators.till_lines import timed_lines, untimed_lines
+from tillcast.operators.till_lines import timed_lines, untimed_lines, with_sale_time
+from tillcast.plans.holidays import holiday_calendar_merge
+from tillcast.plans.weather import weather_upsert
 from tillcast.schemas import ITEM_DICTIONARY
 from tillcast.session import concurrently
 from tillcast.sources.csv_files import write_csv
-from tillcast.sources.folders import Folder, output_folder
+from tillcast.sources.folders import Folder, materialize, output_folder
 from tillcast.sources.store import Store, Table
 from tillcast.sources.tables import read_table, read_tables, spread
 
@@ -43,12 +46,44 @@ def enrich_sales(
     """
     out, raw = output_folder(spark, out_dir, "enrich_sales"), spread(read_table(spark, data_dir, "till_lines"))
     context = read_tables(spark, data_dir, "shops", "weather_hourly", "holidays")
+    parsed = materialize(with_sale_time(raw))
     if strict:
-        reject_any(untimed_lines(raw), "some till lines have no valid date_time")
+        reject_any(untimed_lines(parsed), "some till lines have no valid date_time")
     dictionary, _ = concurrently(
-        spark, lambda: _export(number_items(timed_lines(raw)), out), lambda: quarantine_untimed(raw, out)
+        spark, lambda: _export(number_items(timed_lines(parsed)), out), lambda: quarantine_untimed(parsed, out)
     )
-    return write_csv(build_fact(timed_lines(raw), *context, dictionary, holiday_match), out / "sales_history.csv")
+    return write_csv(build_fact(timed_lines(parsed), *context, dictionary, holiday_match), out / "sales_history.csv")
+
+
+def sales_fact_restatement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct the stored fact table once weather has been revised or a new holiday calendar published.
+
+    The table in ``stored_fact/`` starts as that of ``enrich_sales``. The replies are merged as in ``weather_upsert``
+    and ``holiday_calendar_merge``, and every line whose readings or holiday flag then differ gets new rows, so the
+    table equals a full rebuild. Unusable lines and replies are quarantined.
+
+    Returns the rows of the lines that the latest restatement changed, with ``weather_changed``, ``holiday_changed``
+    and the line's ``previous_rows``. The same replies again change nothing, so a stopped run is simply started again.
+    """
+    out = output_folder(spark, out_dir, "sales_fact_restatement")
+    store = Store(out / "stored_fact", FACT_TABLES)
+    raw, shops, *context = read_tables(spark, data_dir, "till_lines", "shops", "weather_hourly", "holidays")
+
+    def seed() -> None:
+        if not store.loads:
+            parsed = materialize(with_sale_time(spread(raw)))
+            lines = timed_lines(parsed)
+            quarantine_untimed(parsed, out)
+            seed_fact(store, build_fact(lines, shops, *context, number_items(lines)), shops, *context)
+
+    _, weather, holidays = concurrently(
+        spark,
+        seed,
+        lambda: weather_upsert(spark, data_dir, out.path),
+        lambda: holiday_calendar_merge(spark, data_dir, out.path),
+    )
+    restate_fact(store, shops, weather, holidays)
+    return restated_rows(store)
 
 
 def item_dictionary_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """The results of the enrichment jobs, as DuckDB SQL over views of the input tables."""
 
-from tillcast.plans.holidays_sql import MONTH_DAYS
+from tillcast.plans.holidays_sql import MERGED_CALENDAR, MONTH_DAYS
 from tillcast.plans.tills_sql import TIMED_LINES
-from tillcast.plans.weather_sql import MEASURES, READINGS
+from tillcast.plans.weather_sql import MEASURES, MERGED_WEATHER, READINGS
 
 _LOCATED_LINES = f"SELECT l.*, station_id FROM ({TIMED_LINES}) l LEFT JOIN shops USING (shop_id)"
 
@@ -24,6 +24,24 @@ FACT_BY_SAVED_DICTIONARY = f"""
 
 SALES_FACT = f"WITH item_dictionary AS ({NUMBERED_ITEMS}) {FACT_BY_SAVED_DICTIONARY}"
 
+REBUILT_FACT = f"""
+    WITH merged_weather AS ({MERGED_WEATHER}), merged_calendar AS ({MERGED_CALENDAR})
+    FROM (WITH weather_hourly AS (FROM merged_weather), holidays AS (FROM merged_calendar) FROM ({SALES_FACT}))"""
+
+_LINE_CONTEXT = """
+    line_no, any_value(is_holiday) AS flag,
+    list_sort(list([temp_c, dwpt, rhum, prcp, snow, wspd, pres])) AS readings"""
+
+RESTATED_SALES = f"""
+    WITH rebuilt AS ({REBUILT_FACT}),
+    earlier AS (SELECT {_LINE_CONTEXT} FROM ({SALES_FACT}) GROUP BY line_no),
+    later AS (SELECT {_LINE_CONTEXT} FROM rebuilt GROUP BY line_no)
+    SELECT rebuilt.*, len(earlier.readings) AS previous_rows,
+           earlier.readings IS DISTINCT FROM later.readings AS weather_changed,
+           earlier.flag <> later.flag AS holiday_changed
+    FROM rebuilt JOIN earlier USING (line_no) JOIN later USING (line_no)
+    WHERE weather_changed OR holiday_changed"""
+
 EXTENDED_DICTIONARY = """
     WITH seen AS (
         SELECT item, min(line_no) AS first_line_no, count(*) AS lines

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.incremental.ledger import LEDGER, NIGHTLY_TABLES, NightlyCycle
 from tillcast.models.daily_forecasts import forecast_days_ahead, next_day_prediction
 from tillcast.models.network import Network, batch_losses
 from tillcast.models.network_training import DAILY_SCHEDULE, INTRADAY_SCHEDULE, fine_tune
@@ -29,10 +30,12 @@ from tillcast.operators.sequences import (
     recent_bins,
 )
 from tillcast.operators.splits import TRAIN_FRACTION, in_split
+from tillcast.operators.till_lines import timed_lines
 from tillcast.schemas import SHOP_ITEM
 from tillcast.session import small_table
 from tillcast.sources.folders import materialize, output_folder
-from tillcast.sources.tables import read_fact, read_table
+from tillcast.sources.store import Store
+from tillcast.sources.tables import read_fact, read_table, read_tables
 
 
 def saved_trees_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +75,24 @@ def saved_trees_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nightly_forecast_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the nightly cycle, and keep every forecast beside what then sold.
+
+    Each date on which uploads landed is a ``run_date``. Its run merges those uploads, corrections included, into the
+    daily sales, and forecasts every shop and item name with at least 14 selling days from them and ``till_lines``.
+    Forecasts never change afterwards, but their ``actual_sales`` do: 0 if the shop sold only other items that day, and
+    null while it has sold nothing.
+
+    Sales, bad lines and the ledger are kept in ``nightly/``. A rerun goes on with the first unfinished date.
+    """
+    lines, files = read_tables(spark, data_dir, "till_lines", "till_files")
+    store = Store(output_folder(spark, out_dir, "nightly_forecast_ledger") / "nightly", NIGHTLY_TABLES)
+    cycle = NightlyCycle(store, timed_lines(lines), _saved_trees(spark, data_dir))
+    for (run_date,) in sorted(files.select(F.to_date("landed_at")).dropna().distinct().collect()):
+        cycle.run(run_date, files)
+    return store.read(LEDGER)
+
+
 def saved_trees_bake_plan(spark: SparkSession, data_dir: str, *, service_level: float = 0.9) -> DataFrame:
     """Turn next-day forecasts into whole units to bake.
 

@@ -2,6 +2,7 @@
 
 from tillcast.operators.daily_features import DAILY_FEATURES
 from tillcast.plans.features_sql import DAILY_TRAINING_TABLE, NEXT_DAY_ROWS
+from tillcast.plans.tills_sql import INGESTED_LINES, TIMED_LINES
 
 _FEATURES = f"[{', '.join(DAILY_FEATURES)}]"
 
@@ -47,6 +48,11 @@ NEXT_DAY_FORECASTS = f"""
     SELECT shop_id, item_id, item, forecast_date, a.prediction, b.prediction AS aligned_prediction
     FROM series JOIN scores a ON a.f = usual JOIN scores b ON b.f = aligned"""
 
+# All named sales, from the till lines and from the current uploads.
+KNOWN_SALES = f"""
+    SELECT shop_id, item, date_time FROM ({TIMED_LINES}) WHERE item IS NOT NULL
+    UNION ALL SELECT shop_id, item, date_time FROM ({INGESTED_LINES}) WHERE item IS NOT NULL"""
+
 BAKE_PLAN = f"""
     WITH margins AS (
         SELECT item_id, list(sales - prediction ORDER BY sales - prediction)[(9 * count(*) + 9) // 10] AS quantile
