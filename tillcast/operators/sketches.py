@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.clock import month_start, week_start
@@ -16,9 +16,12 @@ _REGISTER_BITS = 14
 # An estimated quantile is off by at most one in this many ranks.
 _RANK_ACCURACY = 1000
 
-# Frequent-item summaries are merged in this many groups first, so that no task takes one from every split.
+# Summaries are merged in this many groups first, so that no task takes one from every split.
 _MERGE_GROUPS = 256
 
+# A merge group is represented by this many quantiles, which adds at most half a step to the error in rank.
+_GROUP_POINTS = 250
+
 
 def weekly_receipt_sketches(fact: DataFrame) -> DataFrame:
     """Per item and week: exact ``sales`` and a mergeable ``sketch`` of the receipts."""
@@ -47,23 +50,31 @@ def demand_quantiles(fact: DataFrame, percents: Sequence[int]) -> DataFrame:
 
 
 def weather_quantiles(fact: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per month, weather measure and percent, the ``estimate`` of that quantile over the fact rows."""
-    fractions = [percent / 100 for percent in percents]
+    """Per month, weather measure and percent, the ``estimate`` of that quantile over the fact rows.
+
+    Each merge group boils its month down to evenly spaced quantiles, which then stand in for its rows.
+    """
+    fractions = F.lit([(point + 0.5) / _GROUP_POINTS for point in range(_GROUP_POINTS)])
     summaries = [
-        F.struct(
-            F.count(name).alias("present"), F.percentile_approx(name, fractions, _RANK_ACCURACY).alias("estimates")
-        ).alias(name)
+        F.struct(F.count(name).alias("rows"), F.percentile_approx(name, fractions, _RANK_ACCURACY).alias("points"))
         for name in FACT_MEASURES
     ]
-    return (
+    points = (
         timed_sales(fact)
         .withColumns(without_nan(FACT_MEASURES))
-        .groupBy(month_start("date_time").alias("month_start"))
-        .agg(*summaries)
+        .groupBy(month_start("date_time").alias("month_start"), _merge_group())
+        .agg(*[summary.alias(name) for summary, name in zip(summaries, FACT_MEASURES, strict=True)])
         .unpivot("month_start", list(FACT_MEASURES), "measure", "summary")
-        .select("*", F.posexplode("summary.estimates").alias("_index", "estimate"))
-        .withColumn("percent", F.get(F.lit(list(percents)), "_index"))
-        .select("month_start", "measure", "percent", "summary.present", "estimate")
+        .select("month_start", "measure", "summary.rows", F.explode("summary.points").alias("point"))
+    )
+    month = Window.partitionBy("month_start", "measure")
+    weights = {"_all": F.sum("rows").over(month), "_reached": F.sum("rows").over(month.orderBy("point"))}
+    return (
+        points.withColumns(weights)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(100 * F.col("_reached") >= F.col("percent") * F.col("_all"))
+        .groupBy("month_start", "measure", "percent")
+        .agg((F.max("_all") / _GROUP_POINTS).cast("bigint").alias("present"), F.min("point").alias("estimate"))
     )
 
 
@@ -75,7 +86,7 @@ def heavy_hitters(lines: DataFrame, share: float, tolerance: float) -> DataFrame
     counters, reported = F.lit(round(7 / tolerance)), F.lit(round(1 / (share - tolerance)) + 1)
     partial = (
         lines.where(F.col("item").isNotNull())
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .groupBy(_merge_group())
         .agg(units_sold(), F.call_function("approx_top_k_accumulate", F.col("item"), counters).alias("summary"))
     )
     # Without a grouping key, Spark would try to merge the empty summary of an empty partition, and fail.
@@ -86,3 +97,7 @@ def heavy_hitters(lines: DataFrame, share: float, tolerance: float) -> DataFrame
     leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), reported))
     estimates = merged.select(leaders.alias("item", "estimated_sales"), "total_sales")
     return estimates.where(F.col("estimated_sales") >= (share - tolerance / 2) * F.col("total_sales"))
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
