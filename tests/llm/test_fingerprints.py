@@ -59,3 +59,9 @@ def test_odd_rows_share_a_fingerprint_only_if_they_share_a_text(odd_docs, no_doc
     assert len(rows) == len(ODD_TEXTS) and all(row.alone == row.fingerprint for row in rows)
     assert len({row.fingerprint for row in rows}) == len({text or "" for text in ODD_TEXTS})
     assert compare_versions(no_docs, "text", ["lang"]).collect() == []
+
+
+def test_bytes_that_are_not_text_count_as_replacement_characters(spark):
+    # Deliberately corrupted for the test.
+    damaged = F.lit(b"a\xffb").cast("string")
+    assert len(set(spark.range(1).select(fingerprint(damaged), fingerprint(F.lit("a\ufffdb"))).first())) == 1

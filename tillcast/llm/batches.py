@@ -52,8 +52,8 @@ def byte_sizes(texts: pa.Array) -> np.ndarray:
 
 
 def as_strings(texts: pa.Array) -> list[str]:
-    """The texts as Python strings, with null as the empty text."""
-    return [text or "" for text in texts.to_pylist()]
+    """The texts as Python strings. Null is the empty text, and bytes that are not UTF-8 become U+FFFD."""
+    return [(data or b"").decode(errors="replace") for data in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def code_points(texts: Sequence[str], separator: str = "") -> tuple[np.ndarray, np.ndarray]:
