@@ -22,6 +22,10 @@ _CONTRAST = np.array([-1.0, 1.0])
 # An n-gram's gradient is weighed as if it had also been seen in this many texts where it explained nothing.
 _DOUBT = 10
 
+# Vectors, softmax weights and bias take full Newton steps divided by about these. Undamped, the weights would sharpen
+# the first few n-grams learned until no error was left to learn the others from.
+_DAMPING = (1, 12, 1)
+
 
 @dataclass(frozen=True)
 class SubwordSettings:
@@ -168,7 +172,9 @@ def _step_sizes(effects: np.ndarray, errors: np.ndarray, curvature: np.ndarray)
     """The Newton step along directions whose effects on each text's log odds are the columns of ``effects``."""
     scale = np.abs(effects).max(axis=0) + np.finfo(np.float32).tiny
     effects = effects / scale
-    return -np.linalg.solve((effects.T * curvature) @ effects + 1e-3 * np.eye(len(scale)), effects.T @ errors) / scale
+    hessian = (effects.T * curvature) @ effects
+    np.fill_diagonal(hessian, hessian.diagonal() * _DAMPING + 1e-3)
+    return -np.linalg.solve(hessian, effects.T @ errors) / scale
 
 
 def _word_folding() -> np.ndarray:
