@@ -79,11 +79,13 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 
     block_width = F.coalesce(F.try_divide("target", "quota"), F.lit(settings.block_words))
     block = F.floor((F.col("middle") + F.col("repeat") * F.col("source_size")) / block_width)
+    # The blocks unfold from a small table, so Spark would take them for few and broadcast them.
+    dealt = _dealt_blocks(sources, settings).hint("shuffle_hash")
     placed = (
         _in_stream_order(rows, stretches.join(sources, "source"))
         .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(settings.max_repeats - 1))))
         .withColumn("block", block)
-        .join(_dealt_blocks(sources, settings), ["source", "block"], "left")
+        .join(dealt, ["source", "block"], "left")
     )
     shards = F.sort_array(F.collect_list(F.when(F.col("size") > 0, F.col("shard"))))
     described = ["doc_id", "size", "source_size", "target", "row_key"]
