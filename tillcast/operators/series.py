@@ -42,6 +42,13 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def draw_rows(rows: DataFrame) -> DataFrame:
+    """A few rows for every block's worth, from which to choose cuts."""
+    is_drawn = F.col("_draw") < _DRAWS_PER_BLOCK / block_rows(rows.sparkSession)
+    draws = rows.withColumn("_draw", F.rand(seed=0)).where(is_drawn)
+    return draws.withColumn("_pool", F.pmod(F.hash("_draw"), F.lit(MAX_BLOCKS)))
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows that share ``keys``, ascending by ``order_by`` and then ``tie_breakers``, with nulls first.
@@ -56,21 +63,20 @@ class Series:
     cuts: Sequence[dict[str, str | None]] = ()
 
     def cut_to_fit(self, rows: DataFrame) -> Series:
-        """This series with cuts that suit ``rows``, found from a bounded sample in one scan.
+        """This series with cuts that suit ``rows``, found from a bounded sample in one scan."""
+        return self.cut_by(draw_rows(rows.select(*self._place_columns)))
+
+    def cut_by(self, draws: DataFrame) -> Series:
+        """This series with cuts from the result of ``draw_rows``, which may serve several series.
 
         A key stays whole if it is shorter than two blocks, or small beside a task's share of the rows.
         """
-        draws = (
-            rows.select(*self._place_columns, F.rand(seed=0).alias("_draw"))
-            .where(F.col("_draw") < _DRAWS_PER_BLOCK / block_rows(rows.sparkSession))
-            .withColumn("_pool", F.pmod(F.hash("_draw"), F.lit(MAX_BLOCKS)))
-        )
         # The draws grow with the table. Random pools thin them side by side, so no one task sees them all.
         step = _DRAWS_PER_BLOCK
         thinned = top_per_key(draws, ["_pool"], ["_draw"], step)
         drawn = self.collect_places(thinned.orderBy(*self._place_columns).limit(MAX_BLOCKS * step))
         by_key = [list(group) for _, group in groupby(drawn, key=lambda place: [place[key] for key in self.keys])]
-        harmless = _HARMLESS_SHARE * len(drawn) / compute_partitions(rows.sparkSession)
+        harmless = _HARMLESS_SHARE * len(drawn) / compute_partitions(draws.sparkSession)
         cuts = [cut for places in by_key if len(places) > harmless for cut in places[step : 1 - step : step]]
         return replace(self, cuts=cuts)
 
