@@ -101,18 +101,16 @@ def mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings
 
     Each shard lies in one partition in shuffled order, ready for ``write.partitionBy(name)``.
     """
-    key, shard, order = (unused_name(docs, stem) for stem in ("row_key", "shard", "order"))
+    high, low, shard, order = working = [unused_name(docs, stem) for stem in ("high", "low", "shard", "order")]
     placements = plan_mix(docs, weights, settings).select("row_key", F.posexplode("shards").alias("repeat", "shard"))
-    placements = placements.select("row_key", "shard", F.xxhash64(F.lit(settings.seed), "row_key", "repeat"))
-    return (
-        docs.withColumn(key, _row_key(docs))
-        .dropDuplicates([key])
-        .join(placements.toDF(key, shard, order), key)
-        .repartition(shard)
-        .sortWithinPartitions(shard, order)
-        .withColumn(name, F.col(shard))
-        .drop(*{key, shard, order} - {name})
-    )
+    placements = placements.select("row_key.*", "shard", F.xxhash64(F.lit(settings.seed), "row_key", "repeat"))
+    partitions = max(settings.least_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    key = _row_key(docs)
+    # Keyed by two numbers rather than one struct, the texts are not shuffled again between these two steps.
+    distinct = docs.withColumns({high: key["high"], low: key["low"]}).dropDuplicates([high, low])
+    placed = distinct.join(placements.toDF(*working).hint("merge"), [high, low])
+    shuffled = placed.repartitionById(partitions, shard).sortWithinPartitions(shard, order)
+    return shuffled.withColumn(name, F.col(shard)).drop(*set(working) - {name})
 
 
 def _row_key(docs: DataFrame) -> Column:
