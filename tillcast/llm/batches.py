@@ -7,15 +7,28 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
+
 # What a row costs beside its text. It keeps slices of very short texts from holding too many rows.
 _ROW_BYTES = 1024
 
 
+def bound_batches() -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Its default suits rows of numbers. A batch exists in several copies outside the heap, and both sides keep that room.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_function(
     compute: Callable[[list[str]], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -25,6 +38,7 @@ def text_function(
         for texts in batches:
             yield from map(compute, text_slices(texts, slice_bytes))
 
+    bound_batches()
     return F.arrow_udf(apply, result_type)
 
 

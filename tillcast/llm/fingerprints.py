@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import as_strings, as_structs, byte_sizes, code_points, slice_bounds, text_function
+from tillcast.llm.batches import (
+    as_strings,
+    as_structs,
+    bound_batches,
+    byte_sizes,
+    code_points,
+    slice_bounds,
+    text_function,
+)
 from tillcast.llm.frames import with_fields
 
 # The three largest primes below 2 ** 32, each with an arbitrary base.
@@ -150,6 +158,7 @@ def _on_hashes(compute: Callable, result_type: str, texts: Sequence, numbers: Se
             results.append(compute(hashes, *[column[start:stop].to_numpy() for column in columns[width:]]))
         return pa.concat_arrays(results)
 
+    bound_batches()
     whole_numbers = [F.coalesce(number.cast("bigint"), F.lit(-1)) for number in numbers]
     return F.arrow_udf(apply, result_type)(*texts, *whole_numbers)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillcast.llm.batches import bound_batches
 from tillcast.llm.frames import content_digest, lookup_table, or_empty
 from tillcast.llm.seekable import FrameReader, FrameWriter
 from tillcast.llm.warc_records import RESPONSE, REVISIT, Capture, format_record, parse_record
@@ -83,6 +84,7 @@ def write_archive(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_batches(_write_bundles(_as_rows(batches), bundles, date, layout), schema)
 
+    bound_batches()
     records.mapInArrow(write, INDEX_SCHEMA).write.parquet((archive / "index").path)
 
 
