@@ -1,4 +1,8 @@
-"""Connected components of a graph of any size, and the duplicate classes that they stand for."""
+"""Connected components of a graph of any size, and the duplicate classes that they stand for.
+
+Spark splits a join's crowded key among tasks only if neither side is a fresh aggregate. Wherever one component could
+crowd a join, the per-key side is therefore stored first.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_downward(edges))
     while not _are_stars(edges):
         # Large star: a node's greater neighbours attach to its least one.
-        least = edges.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("least"))
+        least = materialize(edges.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("least")))
         edges = _downward(edges.join(least, "component", "left").select("node", F.coalesce("least", "component")))
         # Small star: a node and its lesser neighbours attach to the least of them.
         least = edges.groupBy("node").agg(F.min("component").alias("least"))
@@ -43,13 +47,18 @@ def duplicate_classes(contents: DataFrame, components: DataFrame) -> DataFrame:
     Rows are ordered by id with null last, then by content.
     """
     members = with_component(contents.select("content", "node", "first_id", "copies"), components)
-    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "content"))
+    own = F.struct(F.col("first_id").isNull().alias("unnumbered"), "first_id", "content")
     classes = members.groupBy("component").agg(
+        F.min(own).alias("first"), F.sum("copies").alias("rows"), F.count("*").alias("nodes")
+    )
+    first = F.coalesce("first", own)
+    return members.join(materialize(classes.where("nodes > 1")), "component", "left").select(
+        "content",
+        "node",
         first["first_id"].alias("class_id"),
         first["content"].alias("first_content"),
-        F.sum("copies").alias("class_size"),
+        F.coalesce("rows", "copies").alias("class_size"),
     )
-    return members.join(classes, "component").select("content", "node", "class_id", "first_content", "class_size")
 
 
 def _downward(edges: DataFrame) -> DataFrame:
