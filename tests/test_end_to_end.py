@@ -51,6 +51,12 @@ def test_forecasts_are_finished_without_retraining(spark, awkward_dir, out):
     assert_same_rows(forecasts, expected)
 
 
+def test_forecasts_are_null_when_the_lines_are_too_few_to_train_on(spark, tmp_path):
+    lines = till_lines_of(sales(*[(1, 0, datetime(2024, 1, day), 2) for day in range(1, 15)]))
+    data_dir = write_tables(tmp_path, till_lines=lines, shops=[], weather_hourly=[], holidays=[])
+    assert_same_rows(end_to_end.raw_to_daily_forecast(spark, data_dir), [(1, "jam", 1, date(2024, 1, 15), 2, None)])
+
+
 def test_landed_input_is_finished_without_parsing_it_again(spark, awkward_dir, out):
     with broken(end_to_end, "build_fact"), pytest.raises(RuntimeError, match=FAILURE):
         end_to_end.landed_to_sales_fact(spark, awkward_dir, out.path)

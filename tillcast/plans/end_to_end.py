@@ -101,8 +101,8 @@ def raw_to_daily_forecast(
     """Go from raw till lines to tomorrow's forecast by item name, training on the way.
 
     Writes the fact table, its dictionary, the daily features, ``model/`` and ``forecasts.parquet``, and logs the
-    holdout error. Returns one row per shop and item with at least 14 selling days. A restart does not train a saved
-    model again.
+    holdout error. Returns one row per shop and item with at least 14 selling days, with a null ``prediction`` if there
+    were no training rows. A restart does not train a saved model again.
     """
     run = _Run(data_dir, RAW_INPUTS, output_folder(spark, out_dir, "raw_to_daily_forecast"), max_rounds=max_rounds)
     fact = run.enrich_raw_lines()
@@ -113,12 +113,14 @@ def raw_to_daily_forecast(
         fit.save(run.out / "model")
         return {"holdout_mae": fit.holdout_error}
 
-    def forecasts() -> DataFrame:
-        named = name_items(forecast_next_day(fact, TreeModel.load(run.out / "model")), run.read("item_dictionary"))
+    def forecasts(has_model: bool) -> DataFrame:
+        model = TreeModel.load(run.out / "model") if has_model else TreeModel(DAILY_FEATURES, [])
+        named = name_items(forecast_next_day(fact, model), run.read("item_dictionary"))
         return named.select("shop_id", "item", "item_id", "forecast_date", "last_sales", "prediction")
 
-    log.info("holdout mean absolute error: %s", run.stages.run("model", write_model)["holdout_mae"])
-    return run.table("forecasts", forecasts)
+    holdout_mae = run.stages.run("model", write_model)["holdout_mae"]
+    log.info("holdout mean absolute error: %s", holdout_mae)
+    return run.table("forecasts", forecasts, holdout_mae is not None)
 
 
 def raw_to_saved_models(
