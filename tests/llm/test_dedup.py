@@ -1,12 +1,15 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_IDS, documents, prose, table, with_words
-from tillcast.llm.components import connected_components
+from tillcast.llm import text_dedup
+from tillcast.llm.components import connected_components, distinct_contents
 from tillcast.llm.cross_polytope import HashFamily, hadamard
 from tillcast.llm.embedding_dedup import CosineSettings, near_duplicate_vectors
 from tillcast.llm.probminhash import ExactSimilarity, shingle, signatures
@@ -82,6 +85,22 @@ def test_text_classes_equal_those_of_all_pairs_in_tiny_tiles(spark, never_broadc
     assert sorted(map(tuple, found)) == [(n, own, classes.count(own), n == own) for n, own in enumerate(classes)]
 
 
+def test_a_large_family_led_by_a_stranger_is_settled_without_pairing_its_parts(spark):
+    stranger = with_words(prose(0, 300), dict.fromkeys(range(0, 300, 30), "other"))
+    docs = documents(spark, [stranger, *[f"{prose(0, 300)} copy{n}" for n in range(400)]])
+
+    def in_id_order(*arguments):
+        return distinct_contents(*arguments).withColumn("node", F.col("first_id"))
+
+    with (
+        patch.object(text_dedup, "distinct_contents", in_id_order),
+        patch.object(text_dedup, "_unsettled_tiles", wraps=text_dedup._unsettled_tiles) as last_search,
+    ):
+        classes = near_duplicate_classes(docs).groupBy("class_id").count()
+    assert dict(classes.collect()) == {0: 1, 1: 400}
+    assert dict(last_search.call_args.args[1].collect()) == dict.fromkeys(range(2, 401), 1)
+
+
 def test_one_of_each_odd_class_stays(odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns

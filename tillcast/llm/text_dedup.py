@@ -10,6 +10,7 @@ tile returns only the links that join something new.
    itself. So no link that could join two classes is left untried.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,9 @@ from tillcast.sources.folders import materialize
 # What a text adds to a tile beside its bytes. It bounds the number of very short texts in one.
 _ROW_BYTES = 2048
 
+# Followers need only meet their leader, so their parts can be small, which spreads a large family evenly.
+_MOST_FOLLOWERS = 64
+
 _ROUNDING = 1e-9
 
 
@@ -58,9 +62,9 @@ def drop_near_duplicates(docs: DataFrame, settings: DedupSettings = DedupSetting
     """Exactly one row of each class of ``near_duplicate_classes``, with all the columns of ``docs``."""
     key, own_key = unused_name(docs, "row"), _row_key(F.col("doc_id"), content_digest("text"))
     grouped = _classify(docs, settings).where("class_size > 1")
-    verdicts = materialize(grouped.groupBy(_row_key(F.col("doc_id"), F.col("content")).alias(key), "kept").count())
-    doubtful = lookup_table(verdicts.where("not kept or count > 1").select(key))
-    repeated = lookup_table(verdicts.where("kept and count > 1").select(key))
+    outcomes = materialize(grouped.groupBy(_row_key(F.col("doc_id"), F.col("content")).alias(key), "kept").count())
+    doubtful = lookup_table(outcomes.where("not kept or count > 1").select(key))
+    repeated = lookup_table(outcomes.where("kept and count > 1").select(key))
     once_each = docs.join(repeated, own_key == F.col(key)).dropDuplicates([key]).drop(key)
     return docs.join(doubtful, own_key == F.col(key), "anti").union(once_each)
 
@@ -89,7 +93,7 @@ def _classify(docs: DataFrame, settings: DedupSettings) -> DataFrame:
         filled = texts.join(lookup_table(tiles), "node").drop("node")
         return filled.groupBy("tile").applyInArrow(lambda tile: _link(tile, folding, settings), "one long, other long")
 
-    first = connected_components(links_in(_leader_tiles(members, costs, settings)))
+    first = _follow_leaders(members, costs, links_in, settings)
     components = connected_components(first.union(links_in(_unsettled_tiles(members, first, costs, settings))))
     kept = F.col("id").eqNullSafe(F.col("class_id")) & (F.col("content") == F.col("first_content"))
     classified = sketches.select("id", "content").join(duplicate_classes(contents, components), "content")
@@ -116,15 +120,33 @@ def _in_parts(nodes: DataFrame, costs: DataFrame, group: list[str], settings: De
     """Deal each group's nodes into parts of bounded cost. Returns their ``part``, and each group's ``parts``."""
     nodes = materialize(nodes.join(costs, "node"))
     groups = materialize(nodes.groupBy(group).agg(F.ceil(F.sum("cost") / settings.part_bytes).alias("parts")))
-    return nodes.join(groups, group).withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts"), groups
+    return nodes.join(groups, group).withColumn("part", F.pmod(F.xxhash64("node"), "parts")), groups
+
 
+def _follow_leaders(
+    members: DataFrame, costs: DataFrame, links_in: Callable[[DataFrame], DataFrame], settings: DedupSettings
+) -> DataFrame:
+    """The components found in one tile for each part of a leader's followers, with the leader in every one.
 
-def _leader_tiles(members: DataFrame, costs: DataFrame, settings: DedupSettings) -> DataFrame:
-    """One tile for each part of a leader's followers, with the leader in every one."""
+    A leader may be a stranger to a large family, which then forms one component per part. Their least nodes meet
+    again for as long as that at least halves them.
+    """
     followers = members.where("leader < node").groupBy("node").agg(F.min("leader").alias("leader"))
-    followers, _ = _in_parts(followers, costs, ["leader"], settings)
-    tile, node = F.xxhash64("leader", "part").alias("tile"), F.explode(F.array("leader", "node")).alias("node")
-    return followers.select(tile, node).distinct().withColumn("component", F.col("node"))
+    costs = costs.withColumn("cost", F.greatest("cost", F.lit(settings.part_bytes // _MOST_FOLLOWERS)))
+    components = followers.limit(0)
+    while True:
+        dealt, _ = _in_parts(followers, costs, ["leader"], settings)
+        tile, node = F.xxhash64("leader", "part").alias("tile"), F.explode(F.array("leader", "node")).alias("node")
+        tiles = dealt.select(tile, node).distinct().withColumn("component", F.col("node"))
+        components = connected_components(components.union(links_in(tiles)))
+
+        strangers = with_component(dealt.where("parts > 1"), components).where("component > leader")
+        roots = F.count_if(F.col("component") == F.col("node"))
+        crowds = strangers.groupBy("leader").agg(roots.between(2, F.count("*") / 2).alias("has_halved"))
+        again = materialize(crowds.where("has_halved"))
+        if again.isEmpty():
+            return components
+        followers = strangers.where("component = node").join(again, "leader").select("node", "leader")
 
 
 def _unsettled_tiles(members: DataFrame, components: DataFrame, costs: DataFrame, settings: DedupSettings) -> DataFrame:
@@ -146,7 +168,7 @@ def _unsettled_tiles(members: DataFrame, components: DataFrame, costs: DataFrame
     nodes = nodes.withColumn("is_guest", F.col("component") != F.col("host"))
     nodes, sides = _in_parts(nodes, costs, ["host", "is_guest"], settings)
     guest_parts = F.sum(F.when(is_guest, F.col("parts")))
-    totals = sides.groupBy("host").agg(guest_parts.alias("guests"), F.sum("parts").alias("all"))
+    totals = materialize(sides.groupBy("host").agg(guest_parts.alias("guests"), F.sum("parts").alias("all")))
 
     part = F.when(is_guest, F.col("part")).otherwise(F.col("guests") + F.col("part"))
     others = F.sequence(F.lit(0), F.when(is_guest, F.col("all")).otherwise(F.col("guests")) - 1)
