@@ -1,7 +1,7 @@
 import pytest
 
 from tests.llm.corpus import documents, odd_documents
-from tillcast.llm.frames import BROADCAST_ROWS_SETTING
+from tillcast.llm.lookups import BROADCAST_ROWS_SETTING
 
 
 @pytest.fixture

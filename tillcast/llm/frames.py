@@ -5,22 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.sources.folders import materialize
-
-BROADCAST_ROWS_SETTING = "spark.tillcast.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 400_000
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Narrow rows of bounded width, stored and ready to be joined to a table of texts.
-
-    They are counted first. Up to ``BROADCAST_ROWS_SETTING`` rows are broadcast, and the texts stay where they are.
-    More are hash-joined partition by partition, which moves the texts once but does not sort them.
-    """
-    stored = materialize(rows)
-    bound = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return stored.hint("broadcast" if stored.count() <= bound else "shuffle_hash")
-
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import let, lookup_table, named_struct, running, unused_name
+from tillcast.llm.frames import let, named_struct, running, unused_name
+from tillcast.llm.lookups import join_lookup
 from tillcast.llm.trigram_index import posting_id, posting_lists, search
 from tillcast.llm.trigram_queries import ANYTHING, trigram_query, trigrams_in
 
@@ -73,7 +74,7 @@ def find_secrets(
     key, possible = unused_name(docs, "candidate"), unused_name(docs, "possible")
     if queries:
         lists = posting_lists(docs, set().union(*map(trigrams_in, queries.values()))) if index is None else index
-        docs = docs.join(lookup_table(search(lists, queries).toDF(key, possible)), posting_id() == F.col(key), "left")
+        docs = join_lookup(docs.withColumn(key, posting_id()), search(lists, queries).toDF(key, possible), key, "left")
 
     matches = [
         _matches(rule, rank, F.array_contains(possible, rule.kind) if rule.kind in queries else F.lit(True))

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.batches import as_lists, as_strings, list_entries, text_function
 from tillcast.llm.components import connected_components, distinct_contents, duplicate_classes, with_component
-from tillcast.llm.frames import content_digest, lookup_table, or_empty, unused_name
+from tillcast.llm.frames import content_digest, or_empty, unused_name
+from tillcast.llm.lookups import join_lookup
 from tillcast.llm.probminhash import ExactSimilarity, band_keys, shingle, signatures
 from tillcast.llm.words import character_mask, folding_table
 from tillcast.sources.folders import materialize
@@ -63,10 +64,10 @@ def drop_near_duplicates(docs: DataFrame, settings: DedupSettings = DedupSetting
     key, own_key = unused_name(docs, "row"), _row_key(F.col("doc_id"), content_digest("text"))
     grouped = _classify(docs, settings).where("class_size > 1")
     outcomes = materialize(grouped.groupBy(_row_key(F.col("doc_id"), F.col("content")).alias(key), "kept").count())
-    doubtful = lookup_table(outcomes.where("not kept or count > 1").select(key))
-    repeated = lookup_table(outcomes.where("kept and count > 1").select(key))
-    once_each = docs.join(repeated, own_key == F.col(key)).dropDuplicates([key]).drop(key)
-    return docs.join(doubtful, own_key == F.col(key), "anti").union(once_each)
+    keyed = docs.withColumn(key, own_key)
+    settled = join_lookup(keyed, outcomes.where("not kept or count > 1").select(key), key, "anti")
+    once_each = join_lookup(keyed, outcomes.where("kept and count > 1").select(key), key).dropDuplicates([key])
+    return settled.union(once_each).drop(key)
 
 
 def _row_key(doc_id: Column, content: Column) -> Column:
@@ -90,7 +91,7 @@ def _classify(docs: DataFrame, settings: DedupSettings) -> DataFrame:
     texts, costs = materialize(_texts_of(members, contents, rows)), contents.select("node", "cost")
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        filled = texts.join(lookup_table(tiles), "node").drop("node")
+        filled = join_lookup(texts, tiles, "node").drop("node")
         return filled.groupBy("tile").applyInArrow(lambda tile: _link(tile, folding, settings), "one long, other long")
 
     first = _follow_leaders(members, costs, links_in, settings)
@@ -110,10 +111,10 @@ def _in_shared_buckets(contents: DataFrame) -> DataFrame:
 
 def _texts_of(members: DataFrame, contents: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``text`` and ``buckets`` of every node that shares a bucket, once each."""
-    wanted = contents.join(members, "node", "semi")
-    keys = lookup_table(wanted.select(_row_key(F.col("first_id"), F.col("content")).alias("key"), "node"))
-    texts = rows.join(keys, _row_key(F.col("id"), F.col("content")) == F.col("key")).select("node", "text")
-    return texts.dropDuplicates(["node"]).join(contents.join(keys, "node", "semi").select("node", "buckets"), "node")
+    wanted = join_lookup(contents, members.select("node").distinct(), "node")
+    keys = wanted.select(_row_key(F.col("first_id"), F.col("content")).alias("key"), "node")
+    texts = join_lookup(rows.select(_row_key(F.col("id"), F.col("content")).alias("key"), "text"), keys, "key")
+    return texts.select("node", "text").dropDuplicates(["node"]).join(wanted.select("node", "buckets"), "node")
 
 
 def _in_parts(nodes: DataFrame, costs: DataFrame, group: list[str], settings: DedupSettings) -> tuple[DataFrame, ...]:

@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.llm.batches import bound_batches
-from tillcast.llm.frames import content_digest, lookup_table, or_empty
+from tillcast.llm.frames import content_digest, or_empty
+from tillcast.llm.lookups import join_lookup
 from tillcast.llm.seekable import FrameReader, FrameWriter
 from tillcast.llm.warc_records import RESPONSE, REVISIT, Capture, format_record, parse_record
 from tillcast.session import compute_partitions
@@ -75,7 +76,7 @@ def write_archive(
         .agg(F.min("capture").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    marked = rows.join(lookup_table(repeated.drop("copies")), "content", "left")
+    marked = join_lookup(rows, repeated.drop("copies"), "content", "left")
     records = marked.select("capture", "payload", F.coalesce("original", "capture").alias("original"))
 
     bundles, schema = (archive / "bundles").uri(), to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
