@@ -18,8 +18,9 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.datasets import awkward_tables, frame, patterned_tables, random_trees, sales, write_tables
 from tillcast.errors import ModelError
 from tillcast.models import boosting, sums, tree_model
+from tillcast.models.kernels.blocks import unpack
 from tillcast.models.kernels.leaves import LeafIndex
-from tillcast.models.kernels.trees import Boosting, saved_tree, stop_early
+from tillcast.models.kernels.trees import Boosting, Tree, level_sums, saved_tree, stop_early
 from tillcast.models.shop_trees import fit_shop_trees, score_by_shop
 from tillcast.models.tree_model import TreeModel
 from tillcast.models.tree_training import DAILY_BOOSTING, fit_daily_trees, fit_variants
@@ -140,6 +141,41 @@ def test_a_model_does_not_depend_on_tasks_or_on_where_sums_meet(spark, patterned
     assert fit_daily_trees(rows.repartition(3), max_rounds=6).model.trees == in_one_task
 
 
+@pytest.mark.parametrize("depth", [1, 5, 10])
+def test_one_sweep_gives_each_growing_tree_the_sums_of_its_own_rows(depth):
+    rng, sizes = np.random.default_rng(depth), np.array([3, 255, 1, 40])
+    bins, residuals = rng.integers(sizes[:, None], size=(4, 999)).astype(np.uint8), rng.integers(-99, 99, 999) / 8
+    places, expected = [], []
+    for levels in reversed(range(depth)):
+        features = rng.integers(4, size=2**levels - 1)
+        tree, nodes = Tree(features, np.uint8(rng.integers(sizes[features])), np.zeros(2**levels)), np.zeros(999, int)
+        for _ in range(levels):
+            nodes = 2 * nodes + 1 + (bins[tree.features[nodes], np.arange(999)] > tree.cuts[nodes])
+        leaves, is_drawn = tree.leaves_of(bins), rng.random(999) < 0.8
+        assert np.array_equal(leaves, nodes - len(features))
+        places.append((np.where(is_drawn, leaves, 2**levels), 2**levels))
+        expected.append(np.zeros((2, 2**levels, sizes.sum())))
+        for row in np.flatnonzero(is_drawn):
+            expected[-1][:, leaves[row], np.cumsum(sizes) - sizes + bins[:, row]] += [[1], [residuals[row]]]
+    for found, wanted in zip(level_sums(places, bins, residuals, sizes), expected, strict=True):
+        assert np.array_equal(found, wanted)
+
+
+def test_large_tasks_work_on_whole_blocks_and_fresh_residuals(spark, patterned_dir, monkeypatch, settings):
+    rows = daily_training_table(read_fact(spark, patterned_dir))
+    expected, run_pass, passes = fit_daily_trees(rows, max_rounds=ROUNDS).model.trees, boosting._run_pass, []
+
+    def watched(blocks, tasks, active, applied):
+        passes.append((len(list(unpack(blocks.toArrow().to_batches()))), len(active[0].trees) - applied[0]))
+        run_pass(blocks, tasks, active, applied)
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 97})
+    monkeypatch.setattr(boosting, "REFRESH_TASK_ROWS", 1)
+    monkeypatch.setattr(boosting, "_run_pass", watched)
+    assert fit_daily_trees(rows, max_rounds=ROUNDS).model.trees == expected
+    assert all(blocks == 2 and unapplied < 5 for blocks, unapplied in passes)
+
+
 def test_by_default_growth_ends_fifty_rounds_after_the_best_and_reports_progress(spark, patterned_dir, caplog):
     with caplog.at_level(logging.INFO, "tillcast"):
         fit = fit_daily_trees(daily_training_table(read_fact(spark, patterned_dir)))
