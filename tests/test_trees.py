@@ -325,3 +325,12 @@ def test_weather_improves_the_forecast_where_it_drives_sales(spark, patterned_di
     result = trees.strategic_gbt_with_weather(spark, patterned_dir, max_rounds=ROUNDS).toPandas()
     assert set(result.max_temp) == {5, 25}
     assert mae(result, "context_prediction") < 0.7 * mae(result, "plain_prediction")
+
+
+def test_small_shops_get_the_same_trees_without_a_job_per_pass(spark, patterned_dir, monkeypatch):
+    rows, settings = daily_training_table(read_fact(spark, patterned_dir)), replace(DAILY_BOOSTING, max_rounds=8)
+    monkeypatch.setattr(boosting, "EDGE_SAMPLE_ROWS", 100)
+    spread_out = rows_of(fit_shop_trees(rows, DAILY_FEATURES, "sales", settings, cohort_shops=2, task_rows=0))
+    assert spread_out
+    monkeypatch.delattr(boosting, "_run_pass")
+    assert rows_of(fit_shop_trees(rows, DAILY_FEATURES, "sales", settings)) == spread_out

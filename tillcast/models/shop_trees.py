@@ -1,4 +1,4 @@
-"""One boosted-tree model per shop. Hundreds of shops, of any size, share each pass of the training."""
+"""One boosted-tree model per shop. Small shops are dealt out to tasks; large ones share each pass of the training."""
 
 import math
 from collections.abc import Sequence
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillcast.models.boosting import Booster, boost
+from tillcast.models.boosting import Booster, boost, boost_small_groups
 from tillcast.models.kernels.arrays import to_matrix
 from tillcast.models.kernels.leaves import LeafIndex
 from tillcast.models.kernels.trees import Boosting
@@ -17,29 +17,44 @@ from tillcast.operators.daily_features import SERIES_DAY
 from tillcast.operators.ordering import number_rows
 from tillcast.operators.splits import in_split
 from tillcast.schemas import BIGINT, DOUBLE, SAVED_TREES, extended
-from tillcast.session import compute_partitions, small_table
+from tillcast.session import compute_partitions
 from tillcast.sources.folders import materialize, scratch_folder
 
 # About 40 MB of feature rows.
 MAX_ROWS_PER_TASK = 500_000
 
-# So many shops grow together. It bounds the trees in memory to about 250 MB, however many shops there are.
+# Small shops are dealt out about this many to a task, so that those that stop late even out over the cores.
+_SHOPS_PER_TASK = 32
+
+# So many large shops grow together. It bounds the trees in memory to about 250 MB, however many shops there are.
 COHORT_SHOPS = 512
 
 SHOP_TREES = extended(SAVED_TREES, shop_id=BIGINT)
 
 
 def fit_shop_trees(
-    rows: DataFrame, features: Sequence[str], label: str, settings: Boosting, cohort_shops: int = COHORT_SHOPS
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: Boosting,
+    cohort_shops: int = COHORT_SHOPS,
+    task_rows: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
-    """The kept trees of every shop that has both 'train' and holdout rows, grown on that shop's rows alone."""
+    """The kept trees of every shop that has both 'train' and holdout rows, grown on that shop's rows alone.
+
+    A shop with more than ``task_rows`` rows is spread over several tasks, which does not change its trees.
+    """
     spark, trains, layout = rows.sparkSession, in_split("train"), to_arrow_schema(SHOP_TREES)
-    shops = rows.groupBy("shop_id").agg((F.bool_or(trains) & F.bool_or(~trains)).alias("has_both")).where("has_both")
-    shops, count = number_rows(materialize(shops.select("shop_id")), ["shop_id"], "position")
-    if not count:
-        return small_table(spark, [], SHOP_TREES)
+    has_both, is_small = F.bool_or(trains) & F.bool_or(~trains), F.count("*") <= task_rows
+    shops = rows.groupBy("shop_id").agg(has_both.alias("has_both"), is_small.alias("is_small"))
+    shops, grown, position = materialize(shops.where("has_both")), scratch_folder(spark), F.col("position")
+
+    small = shops.where("is_small")
+    tasks = max(compute_partitions(spark), small.count() // _SHOPS_PER_TASK)
+    dealt = rows.join(small, "shop_id", "left_semi").repartition(tasks, "shop_id")
+    (grown / "small").write_parquet(boost_small_groups(dealt, "shop_id", features, settings, label, SERIES_DAY))
 
-    grown, position = scratch_folder(spark), F.col("position")
+    shops, count = number_rows(shops.where(~F.col("is_small")).select("shop_id"), ["shop_id"], "position")
     for cohort in range(math.ceil(count / cohort_shops)):
         members = shops.where(F.floor(position / cohort_shops) == cohort)
         ids = sorted(members.toArrow()["shop_id"].to_pylist())
