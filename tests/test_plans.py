@@ -68,6 +68,11 @@ def test_whole_series_are_counted_where_their_lags_are_taken(spark, awkward_dir)
     assert sum("shop_id" in keys for keys in shuffles) == 3 and not any("date_time" in keys for keys in shuffles)
 
 
+def test_the_features_per_item_shuffle_their_lines_once_and_before_counting(spark, awkward_dir):
+    above, below = final_plan(features.tactical_features_per_item(spark, awkward_dir)).split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below
+
+
 def test_the_pairs_of_a_large_basket_are_formed_from_small_tiles(spark):
     pairs = co_occurrences(frame(spark, "item_ids array<bigint>", [(list(range(300)),), ([0, 299],), ([7],)]))
     tiles = spark.read.parquet(*pairs.inputFiles())

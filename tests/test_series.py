@@ -41,6 +41,13 @@ def test_windows_and_running_totals_equal_those_of_the_whole_series(rows, settin
         assert_same_rows(cut.with_running(rows, "so_far", *running), WHOLE.with_running(rows, "so_far", *running))
 
 
+def test_rows_divide_into_those_of_cut_and_of_whole_series_even_with_null_keys(rows, tiny_blocks):
+    cut = WHOLE.cut_to_fit(rows)
+    assert rows_of(rows.where(cut.may_be_cut()).select("key").distinct()) == [(None,), ("hot",)]
+    assert_same_rows(rows.where(~cut.may_be_cut()), rows.where("key <> 'hot'"))
+    assert_same_rows(rows.where(~WHOLE.may_be_cut()), rows)
+
+
 def test_windows_reach_across_empty_blocks_and_blocks_of_one_row(rows):
     places = WHOLE.collect_places(rows.orderBy("key", "time", "id"))
     cut = replace(WHOLE, cuts=[places[n] for n in sorted(random.Random(1).choices(range(900), k=400))])
