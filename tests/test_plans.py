@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, rows_of
 from tests.datasets import frame
 from tillcast.operators import till_lines
 from tillcast.operators.baskets import co_occurrences
 from tillcast.operators.enrichment import build_fact
-from tillcast.operators.intraday_features import line_features
+from tillcast.operators.intraday_features import item_time_features, line_features
+from tillcast.operators.series import BLOCK_ROWS_SETTING, Series
 from tillcast.plans import enrichment, features, holidays, reports, samples, tills, weather
-from tillcast.schemas import HOLIDAYS
+from tillcast.schemas import FACT_MEASURES, HOLIDAYS, SHOP
 from tillcast.sources.store import Store
 from tillcast.sources.tables import read_fact, read_tables
 from tillcast.streaming.sales import BINS, RECEIPTS
@@ -65,7 +67,7 @@ def test_the_enrichment_parses_its_lines_once_for_all_its_outputs(spark, awkward
 def test_whole_series_are_counted_where_their_lags_are_taken(spark, awkward_dir):
     plan = final_plan(line_features(read_fact(spark, awkward_dir)))
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
-    assert sum("shop_id" in keys for keys in shuffles) == 3 and not any("date_time" in keys for keys in shuffles)
+    assert sum("shop_id" in keys for keys in shuffles) == 2 and not any("date_time" in keys for keys in shuffles)
 
 
 def test_the_features_per_item_shuffle_their_lines_once_and_before_counting(spark, awkward_dir):
@@ -73,6 +75,25 @@ def test_the_features_per_item_shuffle_their_lines_once_and_before_counting(spar
     assert "Aggregate" in above and "Aggregate" not in below
 
 
+@pytest.mark.parametrize("build", [line_features, item_time_features])
+def test_one_large_shop_among_small_ones_changes_no_feature(spark, settings, build):
+    fact = spark.range(6000, numPartitions=3).selectExpr(
+        "id AS line_no",
+        "IF(id % 3 > 0, 0, id % 20) AS shop_id",
+        "id DIV 2 AS transaction_id",
+        "TIMESTAMP_NTZ '2024-03-01 09:00' + (id DIV 7) * INTERVAL 1 MINUTE AS date_time",
+        "0 AS weekday_weekend",
+        *[f"DOUBLE(NULLIF(id % 50, 0)) AS {name}" for name in FACT_MEASURES],
+        "0 AS is_holiday",
+        "PMOD(XXHASH64(id), 2) AS item_id",
+    )
+    expected = rows_of(build(fact))
+    settings({BLOCK_ROWS_SETTING: 400})
+    assert {cut["shop_id"] for cut in Series(SHOP, ["date_time"]).cut_to_fit(fact).cuts} == {"0"}
+    assert len(expected) > 2000
+    assert_same_rows(build(fact), expected)
+
+
 def test_the_pairs_of_a_large_basket_are_formed_from_small_tiles(spark):
     pairs = co_occurrences(frame(spark, "item_ids array<bigint>", [(list(range(300)),), ([0, 299],), ([7],)]))
     tiles = spark.read.parquet(*pairs.inputFiles())
