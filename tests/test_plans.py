@@ -94,6 +94,16 @@ def test_one_large_shop_among_small_ones_changes_no_feature(spark, settings, bui
     assert_same_rows(build(fact), expected)
 
 
+def test_only_lines_near_an_end_are_sorted_to_find_the_outermost(spark):
+    lines = spark.range(50_000).selectExpr("id AS line_no", "IF(id < 3, 7, NULLIF(id % 2, 0)) AS shop_id")
+    ends, expected = till_lines.outermost_lines(lines, 5), []
+    for shop, numbers in {7: range(3), 1: range(3, 50_000, 2), None: range(4, 50_000, 2)}.items():
+        for side, ordered in (("first", numbers), ("last", numbers[::-1])):
+            expected += [(shop, side, place, number) for place, number in enumerate(ordered[:5], 1)]
+    assert_same_rows(ends, expected)
+    assert spark.read.parquet(*ends.inputFiles()).count() < 100
+
+
 def test_the_pairs_of_a_large_basket_are_formed_from_small_tiles(spark):
     pairs = co_occurrences(frame(spark, "item_ids array<bigint>", [(list(range(300)),), ([0, 299],), ([7],)]))
     tiles = spark.read.parquet(*pairs.inputFiles())

@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A table of two or three numbers per row is sent to every task up to this many rows, some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, marked for broadcast if its counted rows allow."""
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that is filtered or joined on afterwards.

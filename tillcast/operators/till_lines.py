@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.clock import minutes_between, parse_day_first
 from tillcast.functions.values import recode
-from tillcast.operators.rows import top_per_key, with_column_once
+from tillcast.operators.rows import broadcast_if_few, top_per_key, with_column_once
 from tillcast.operators.series import Series
 from tillcast.schemas import SHOP
+from tillcast.sources.folders import materialize
 
 # The only two day kinds that a till may send, and their codes in the fact table.
 DAY_KINDS = {"weekday": 0, "weekend": 1}
 
+# More pools bring the bounds on a shop's outermost lines closer to the true ends.
+_POOLS_PER_PLACE = 4
+
 
 def with_sale_time(lines: DataFrame) -> DataFrame:
     """Add ``sale_time``, the parsed ``date_time``; null where that is null or invalid. Lines that have it keep it."""
@@ -90,7 +94,20 @@ def shop_profiles(lines: DataFrame) -> DataFrame:
 
 
 def outermost_lines(lines: DataFrame, count: int) -> DataFrame:
-    """Each shop's first and last ``count`` lines, with their ``side`` and their ``place`` from that end."""
-    first = top_per_key(lines, SHOP, [F.asc("line_no")], count).withColumn("side", F.lit("first"))
-    last = top_per_key(lines, SHOP, [F.desc("line_no")], count).withColumn("side", F.lit("last"))
+    """Each shop's first and last ``count`` lines, with their ``side`` and their ``place`` from that end.
+
+    Only lines near an end are sorted. A shop's lines fall into a few pools by hash. Of the pools' lowest numbers, the
+    one in place ``count`` has that many lines at or below it, so no later line is among the first; likewise the last.
+    """
+    number, least = F.col("line_no"), max(count, 1)
+    pools = lines.groupBy(F.col("shop_id").alias("_shop"), F.pmod(F.hash(number), F.lit(_POOLS_PER_PLACE * least)))
+    ends = pools.agg(F.min(number).alias("_lowest"), F.max(number).alias("_highest"))
+    bounds = ends.groupBy("_shop").agg(
+        F.get(F.sort_array(F.collect_list("_lowest")), least - 1).alias("_until"),
+        F.get(F.sort_array(F.collect_list("_highest"), asc=False), least - 1).alias("_from"),
+    )
+    is_inner = [F.col("shop_id").eqNullSafe(F.col("_shop")), number > F.col("_until"), number < F.col("_from")]
+    outer = materialize(lines.join(broadcast_if_few(materialize(bounds)), is_inner, "left_anti"))
+    first = top_per_key(outer, SHOP, [number.asc()], count).withColumn("side", F.lit("first"))
+    last = top_per_key(outer, SHOP, [number.desc()], count).withColumn("side", F.lit("last"))
     return first.unionByName(last).select("shop_id", "side", "place", *lines.drop("shop_id").columns)
