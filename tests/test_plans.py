@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import frame
+from tillcast import session
 from tillcast.operators import till_lines
 from tillcast.operators.baskets import co_occurrences
 from tillcast.operators.enrichment import build_fact
@@ -104,6 +105,13 @@ def test_only_lines_near_an_end_are_sorted_to_find_the_outermost(spark):
     assert spark.read.parquet(*ends.inputFiles()).count() < 100
 
 
+def test_the_grains_are_counted_in_tasks_whose_number_grows_with_the_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", read_fact(spark, awkward_dir).count() // 40)
+    counts = reports.sales_at_four_grains(spark, awkward_dir)
+    _, before_the_shuffle = final_plan(counts).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle and counts.rdd.getNumPartitions() >= 40
+
+
 def test_the_pairs_of_a_large_basket_are_formed_from_small_tiles(spark):
     pairs = co_occurrences(frame(spark, "item_ids array<bigint>", [(list(range(300)),), ([0, 299],), ([7],)]))
     tiles = spark.read.parquet(*pairs.inputFiles())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.clock import floor_time, midnight
 from tillcast.operators.rows import top_per_key
 from tillcast.schemas import SHOP_ITEM
+from tillcast.session import partitions_for
 
 BIN_MINUTES = 10
 
@@ -48,7 +49,11 @@ def sales_by_day(fact: DataFrame) -> DataFrame:
 
 
 def sales_by_grain(fact: DataFrame) -> DataFrame:
-    """All four counts in one table, from one scan and one shuffle."""
+    """All four counts in one table, from one shuffle.
+
+    Every period lies within a shop's day, so the lines are dealt out by that first. Counting them where they are read
+    would hold a whole file split in memory, as there are more counts than lines.
+    """
     item, any_item = F.col("item_id"), F.lit(None).cast("bigint")
     grains = {
         "item_time": (item, F.col("date_time")),
@@ -62,10 +67,13 @@ def sales_by_grain(fact: DataFrame) -> DataFrame:
     ]
     return (
         timed_sales(fact)
-        .select("shop_id", F.inline(F.array(*cells)))
+        .withColumn("_day", F.to_date("date_time"))
+        .repartition(partitions_for(fact), "shop_id", "_day")
+        .select("shop_id", "_day", F.inline(F.array(*cells)))
         .where(item.isNotNull() | F.col("grain").startswith("shop_"))
-        .groupBy("grain", *SHOP_ITEM, "period_start")
+        .groupBy("grain", *SHOP_ITEM, "period_start", "_day")
         .agg(units_sold())
+        .drop("_day")
     )
 
 
