@@ -18,6 +18,7 @@ from tillcast.operators.intraday_features import item_time_features, line_featur
 from tillcast.operators.series import BLOCK_ROWS_SETTING, Series
 from tillcast.plans import enrichment, features, holidays, reports, samples, tills, weather
 from tillcast.schemas import FACT_MEASURES, HOLIDAYS, SHOP
+from tillcast.sources.folders import Folder, materialize
 from tillcast.sources.store import Store
 from tillcast.sources.tables import read_fact, read_tables
 from tillcast.streaming.sales import BINS, RECEIPTS
@@ -65,6 +66,12 @@ def test_the_enrichment_parses_its_lines_once_for_all_its_outputs(spark, awkward
     assert parse.call_count == 1
 
 
+def test_rising_ids_take_next_to_no_scratch_space(spark):
+    stored = materialize(spark.range(2**40, 2**40 + 300_000, numPartitions=1))
+    assert sum(Folder(spark, file).size() for file in stored.inputFiles()) < 30_000
+    assert stored.agg(F.sum("id")).first()[0] == sum(range(2**40, 2**40 + 300_000))
+
+
 def test_whole_series_are_counted_where_their_lags_are_taken(spark, awkward_dir):
     plan = final_plan(line_features(read_fact(spark, awkward_dir)))
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
