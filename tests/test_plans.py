@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from dataclasses import replace
 from datetime import datetime
 from unittest.mock import patch
 
@@ -153,6 +154,18 @@ def test_each_join_of_the_enrichment_splits_a_hot_key_when_nothing_can_be_broadc
     assert plan.count("skew=true") == 3
 
 
+def test_a_scattered_lookup_drops_other_days_before_its_shuffle(spark, out, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = replace(BINS, scattered=True)
+    bins = [(shop, datetime(2024, 1, day, hour), 1) for shop in (1, 2) for day in range(1, 30) for hour in (9, 10)]
+    store, wanted = Store(out, [table]), [bins[0], bins[-1]]
+    store.write(table, frame(spark, table.schema, bins), in_bulk=True)
+    store.commit()
+    found = store.read(table, matching=frame(spark, table.schema, wanted).select(*table.key))
+    assert re.search(r"(?s)Exchange hashpartitioning.*BroadcastHashJoin .*_mark", final_plan(found))
+    assert_same_rows(found, wanted)
+
+
 def test_a_load_looks_up_only_the_days_that_it_touches(spark, out):
     store, bins = Store(out, [BINS]), [(1, datetime(1970, 1, day), 1) for day in (2, 3, 4)]
     store.write(BINS, frame(spark, BINS.schema, bins))

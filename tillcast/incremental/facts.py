@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from tillcast.functions.clock import hour_start
 from tillcast.operators.enrichment import ZERO_WHEN_MISSING, join_hourly_weather
 from tillcast.operators.holidays import flag_holidays
+from tillcast.operators.weather import STATION_HOUR
 from tillcast.schemas import BIGINT, BOOLEAN, DOUBLE, FACT_MEASURES, INT, SALES_FACT, WALL_CLOCK, extended, struct_of
 from tillcast.sources.store import Store, Table
 
@@ -24,6 +25,7 @@ STORED_FACT = Table(
     key=[*_SHOP_HOUR, "line_no"],
     time="sale_hour",
     bucket_by="shop_id",
+    scattered=True,
 )
 HOUR_CONTEXT = Table(
     "hour_context",
@@ -36,7 +38,8 @@ FACT_TABLES = (STORED_FACT, HOUR_CONTEXT)
 def seed_fact(store: Store, fact: DataFrame, shops: DataFrame, weather: DataFrame, holidays: DataFrame) -> None:
     """Start the stored table from a fact table and the tables that it was built with."""
     unchanged = {name: F.lit(None).cast(kind) for name, kind in _CHANGE.items()}
-    stored = store.write(STORED_FACT, fact.withColumns({"sale_hour": hour_start("date_time"), **unchanged}))
+    rows = fact.withColumns({"sale_hour": hour_start("date_time"), **unchanged})
+    stored = store.write(STORED_FACT, rows, in_bulk=True)
     store.write(HOUR_CONTEXT, _context(stored.select(_SHOP_HOUR).distinct(), shops, weather, holidays))
     store.commit()
 
@@ -44,7 +47,7 @@ def seed_fact(store: Store, fact: DataFrame, shops: DataFrame, weather: DataFram
 def restate_fact(store: Store, shops: DataFrame, weather: DataFrame, holidays: DataFrame) -> None:
     """Replace the rows of every line that these tables would enrich differently. Without any, no load is written."""
     before = store.read(HOUR_CONTEXT).toDF(*_SHOP_HOUR, "_readings", "_is_holiday")
-    compared = _context(before.select(_SHOP_HOUR), shops, weather, holidays).join(before, _SHOP_HOUR)
+    compared = _context(before, shops, weather, holidays)
     changes = {
         "previous_rows": F.array_size("_readings").cast("bigint"),
         "weather_changed": F.col("readings") != F.col("_readings"),
@@ -65,7 +68,9 @@ def restated_rows(store: Store) -> DataFrame:
 
 
 def _context(hours: DataFrame, shops: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the readings and the flag to one row per shop and hour. They are gathered where the join leaves them."""
     met = join_hourly_weather(hours.withColumn("date_time", F.col("sale_hour")), shops, weather)
     readings = F.sort_array(F.collect_list(F.struct(*FACT_MEASURES))).alias("readings")
-    per_hour = met.fillna(ZERO_WHEN_MISSING).groupBy(_SHOP_HOUR).agg(readings)
+    by_hour = met.fillna(ZERO_WHEN_MISSING).groupBy(*STATION_HOUR, *hours.columns)
+    per_hour = by_hour.agg(readings).select(*hours.columns, "readings")
     return flag_holidays(per_hour, holidays, F.to_date("sale_hour"))

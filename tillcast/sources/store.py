@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.schemas import BOOLEAN, INT, extended
 from tillcast.session import small_table
-from tillcast.sources.folders import Folder
+from tillcast.sources.folders import COMPACT_PARQUET, Folder
 
 # Beyond this many parts the newest are merged into one, which bounds the changes that a reader has to apply.
 MAX_PARTS = 32
@@ -25,6 +25,9 @@ _SETTLED_RATIO = 8
 # The folders per part of a table that names a column to ``bucket_by``. Stored tables depend on this number.
 BUCKETS = 16
 
+# A scattered lookup sends at most this many numbers to every task.
+_DAY_MARKS = 1 << 21
+
 _BOOKKEEPING = {"_load": INT, "_deleted": BOOLEAN, "_day": INT}
 
 
@@ -35,7 +38,9 @@ class Table:
     A table without a key only grows. If the key includes a date or time, ``time`` names it, and looking up recent
     keys then skips the stored data of older days. If it includes a number that mostly rises among rows that share the
     rest of the key, ``serial`` names it, and lower numbers are dropped as they are read. ``bucket_by`` names a key
-    column by whose hash the rows are filed, so that a lookup opens only its keys' folders. None changes a result.
+    column by whose hash the rows are filed, so that a lookup opens only its keys' folders. If lookups are
+    ``scattered`` over the whole history, rows that match no key in that column and day are dropped before the shuffle.
+    None changes a result.
     """
 
     name: str
@@ -44,9 +49,13 @@ class Table:
     time: str | None = None
     serial: str | None = None
     bucket_by: str | None = None
+    scattered: bool = False
+
+    def owner(self) -> Column:
+        return F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType)
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType)), F.lit(BUCKETS))
+        return F.pmod(F.xxhash64(self.owner()), F.lit(BUCKETS))
 
     def day(self) -> Column:
         return F.unix_date(F.to_date(self.time)) if self.time else F.lit(0)
@@ -60,11 +69,12 @@ class Store:
         self.loads = (folder / "_commits").count_published()
         self._last_commit = self._commit_file(self.loads - 1).read_json() if self.loads else {"notes": {}, "parts": {}}
 
-    def write(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame, deleted: Column | None = None, in_bulk: bool = False) -> DataFrame:
         """Write the open load's rows for ``table`` and return them.
 
         Rows where ``deleted`` holds take back their key's earlier rows without being stored themselves. Every load
-        writes each of the store's tables once, be it with no rows.
+        writes each of the store's tables once, be it with no rows. Rows that come ``in_bulk``, in tasks that are large
+        and even already, are filed where they lie instead of being shuffled into their buckets.
         """
         stamped = rows.select(
             *table.schema.names,
@@ -72,7 +82,7 @@ class Store:
             (F.lit(False) if deleted is None else deleted).alias("_deleted"),
             table.day().alias("_day"),
         )
-        self._write_part(table, _load_part(self.loads), stamped)
+        self._write_part(table, _load_part(self.loads), stamped, in_bulk)
         return self._scan(table, [_load_part(self.loads)]).drop(*_BOOKKEEPING)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
@@ -145,6 +155,11 @@ class Store:
         if "days" in found:
             # Constant bounds, which the Parquet reader checks against its statistics.
             rows = rows.where(F.col("_day").between(*found["days"]))
+        if table.scattered and {table.bucket_by, table.time} <= set(keys.columns):
+            # The hash is folded so that the marks are bounded. A row that passes by chance fails the join on the keys.
+            mark = F.pmod(F.xxhash64(table.owner(), table.day()), F.lit(_DAY_MARKS))
+            marks = keys.select(mark.alias("_mark")).distinct()
+            rows = rows.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi")
         if table.serial in keys.columns:
             # Far fewer rows than the keys, so Spark can still broadcast these when it has to shuffle those.
             owners = keys.drop(table.serial).columns
@@ -166,13 +181,14 @@ class Store:
         untouched = rows.join(changes, list(table.key), "left_anti")
         return untouched.unionByName(_of_latest_load(changes, table) if len(later) > 1 else changes)
 
-    def _write_part(self, table: Table, part: str, rows: DataFrame) -> None:
+    def _write_part(self, table: Table, part: str, rows: DataFrame, in_bulk: bool = False) -> None:
         folders = ["bucket"] if table.bucket_by else []
         if folders:
+            rows = rows.withColumn("bucket", table.bucket())
             # One file per bucket while it is small; Spark splits the bucket of a very large key.
-            rows = rows.withColumn("bucket", table.bucket()).hint("rebalance", "bucket")
+            rows = rows if in_bulk else rows.hint("rebalance", "bucket")
         writer = rows.sortWithinPartitions(*folders, "_day").write.mode("overwrite").partitionBy(*folders)
-        writer.parquet(self._part_folder(table, part).path)
+        writer.options(**COMPACT_PARQUET).parquet(self._part_folder(table, part).path)
 
     def _scan(self, table: Table, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
         folders, schema = [self._part_folder(table, part) for part in parts], extended(table.schema, **_BOOKKEEPING)
