@@ -17,7 +17,7 @@ from tillcast.operators.baskets import co_occurrences
 from tillcast.operators.enrichment import build_fact
 from tillcast.operators.intraday_features import item_time_features, line_features
 from tillcast.operators.series import BLOCK_ROWS_SETTING, Series
-from tillcast.plans import enrichment, features, holidays, reports, samples, tills, weather
+from tillcast.plans import end_to_end, enrichment, features, holidays, reports, samples, tills, weather
 from tillcast.schemas import FACT_MEASURES, HOLIDAYS, SHOP
 from tillcast.sources.folders import Folder, materialize
 from tillcast.sources.store import Store
@@ -67,6 +67,13 @@ def test_the_enrichment_parses_its_lines_once_for_all_its_outputs(spark, awkward
     assert parse.call_count == 1
 
 
+def test_the_stages_from_raw_lines_share_one_parse_and_a_restart_needs_none(spark, awkward_dir, out):
+    with patch.object(till_lines, "parse_day_first", wraps=till_lines.parse_day_first) as parse:
+        for _ in range(2):
+            end_to_end.raw_to_training_tables(spark, awkward_dir, out.path)
+    assert parse.call_count == 1
+
+
 def test_rising_ids_take_next_to_no_scratch_space(spark):
     stored = materialize(spark.range(2**40, 2**40 + 300_000, numPartitions=1))
     assert sum(Folder(spark, file).size() for file in stored.inputFiles()) < 30_000

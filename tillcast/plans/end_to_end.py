@@ -25,14 +25,14 @@ from tillcast.operators.intraday_features import intraday_training_table, line_f
 from tillcast.operators.ordering import number_rows
 from tillcast.operators.sequences import DAILY_SAMPLE, INTRADAY_SAMPLE, daily_samples, intraday_samples
 from tillcast.operators.splits import in_split, split_at_random
-from tillcast.operators.till_lines import timed_lines
+from tillcast.operators.till_lines import timed_lines, with_sale_time
 from tillcast.plans.enrichment import quarantine_untimed
 from tillcast.plans.holidays import holiday_calendar_extract
 from tillcast.plans.networks import train_and_save
 from tillcast.plans.tills import till_file_ingest
 from tillcast.plans.weather import station_choice, weather_backfill
 from tillcast.session import concurrently
-from tillcast.sources.folders import Folder, output_folder
+from tillcast.sources.folders import Folder, materialize, output_folder
 from tillcast.sources.stages import Stages
 from tillcast.sources.tables import locate_table, read_table, read_tables, spread
 
@@ -250,10 +250,13 @@ class _Run:
     def enrich_raw_lines(self) -> DataFrame:
         """``enrich`` for the stored till lines, with a stage that sets those without a valid time aside."""
         raw, *context = read_tables(self.spark, self.data_dir, *RAW_INPUTS)
+        if self.stages.is_finished("sales_fact") and self.stages.is_finished("quarantine"):
+            return self.read("sales_fact")
+        parsed = materialize(with_sale_time(spread(raw)))
         fact, _ = concurrently(
             self.spark,
-            lambda: self.enrich(timed_lines(spread(raw)), *context),
-            lambda: self.stages.run("quarantine", lambda: quarantine_untimed(raw, self.out)),
+            lambda: self.enrich(timed_lines(parsed), *context),
+            lambda: self.stages.run("quarantine", lambda: quarantine_untimed(parsed, self.out)),
         )
         return fact
 
