@@ -75,7 +75,7 @@ def test_the_stages_from_raw_lines_share_one_parse_and_a_restart_needs_none(spar
 
 
 def test_rising_ids_take_next_to_no_scratch_space(spark):
-    stored = materialize(spark.range(2**40, 2**40 + 300_000, numPartitions=1))
+    stored = materialize(spark.range(2**40, 2**40 + 300_000, numPartitions=1), compact=True)
     assert sum(Folder(spark, file).size() for file in stored.inputFiles()) < 30_000
     assert stored.agg(F.sum("id")).first()[0] == sum(range(2**40, 2**40 + 300_000))
 
