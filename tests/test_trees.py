@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from itertools import product
 from pathlib import Path
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -334,3 +335,17 @@ def test_small_shops_get_the_same_trees_without_a_job_per_pass(spark, patterned_
     assert spread_out
     monkeypatch.delattr(boosting, "_run_pass")
     assert rows_of(fit_shop_trees(rows, DAILY_FEATURES, "sales", settings)) == spread_out
+
+
+def packed_blocks(spark, *row_shares: float):
+    """The blocks of one model per share, each with 800 training rows and 200 others."""
+    rows = spark.range(1000, numPartitions=2).selectExpr("id", "id % 7 AS a", "if(id % 5 > 0, 'train', 'test') split")
+    with patch.object(boosting, "_grow") as grow:
+        fit_variants(rows, [(["a"], Boosting("rmse", row_share=share)) for share in row_shares], "a", ["id"])
+    return grow.call_args.args[0]
+
+
+def test_only_rows_that_may_be_drawn_carry_lots(spark):
+    blocks = unpack(packed_blocks(spark, 1.0, 0.8).toArrow().to_batches())
+    found = sorted((block.model, block.trains, len(block.residuals), len(block.lots)) for block in blocks)
+    assert found == [(0, False, 200, 0), (0, True, 800, 0), (1, False, 200, 0), (1, True, 800, 800)]
