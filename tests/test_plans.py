@@ -15,7 +15,7 @@ from tillcast import session
 from tillcast.operators import till_lines
 from tillcast.operators.baskets import co_occurrences
 from tillcast.operators.enrichment import build_fact
-from tillcast.operators.intraday_features import item_time_features, line_features
+from tillcast.operators.intraday_features import intraday_training_table, item_time_features, line_features
 from tillcast.operators.series import BLOCK_ROWS_SETTING, Series
 from tillcast.plans import end_to_end, enrichment, features, holidays, reports, samples, tills, weather
 from tillcast.schemas import FACT_MEASURES, HOLIDAYS, SHOP
@@ -191,3 +191,16 @@ def test_old_receipts_are_dropped_before_anything_is_shuffled(spark, out):
     plan = final_plan(found)
     assert plan.rindex("Exchange hashpartitioning") < plan.index(">= _lowest")
     assert [row.transaction_no for row in found.collect()] == [45]
+
+
+@pytest.mark.parametrize("copies", [1, 7])
+def test_intraday_rows_are_split_exactly_where_they_lie(spark, tiny_blocks, copies):
+    line_no = F.floor(F.col("id") / copies)
+    time = F.when(line_no % 10 > 0, F.timestamp_seconds(-line_no).cast("timestamp_ntz"))
+    values = {"line_no": line_no, "date_time": time, "item_code": line_no % 3}
+    stored = materialize(spark.range(500).withColumns(values | dict.fromkeys([*FACT_MEASURES, "target"], F.lit(1.0))))
+    table = intraday_training_table(stored)
+    assert set(table.inputFiles()) == set(stored.inputFiles())
+    assert ("Exchange" in final_plan(table)) == (copies > 1)
+    in_order = table.orderBy(F.asc_nulls_last("date_time"), "item_code", "id").collect()
+    assert [row.split for row in in_order] == ["train"] * 400 + ["valid"] * 100
