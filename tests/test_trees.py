@@ -19,7 +19,7 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.datasets import awkward_tables, frame, patterned_tables, random_trees, sales, write_tables
 from tillcast.errors import ModelError
 from tillcast.models import boosting, sums, tree_model
-from tillcast.models.kernels.blocks import unpack
+from tillcast.models.kernels.blocks import Block, unpack
 from tillcast.models.kernels.leaves import LeafIndex
 from tillcast.models.kernels.trees import Boosting, Tree, level_sums, saved_tree, stop_early
 from tillcast.models.shop_trees import fit_shop_trees, score_by_shop
@@ -349,3 +349,11 @@ def test_only_rows_that_may_be_drawn_carry_lots(spark):
     blocks = unpack(packed_blocks(spark, 1.0, 0.8).toArrow().to_batches())
     found = sorted((block.model, block.trains, len(block.residuals), len(block.lots)) for block in blocks)
     assert found == [(0, False, 200, 0), (0, True, 800, 0), (1, False, 200, 0), (1, True, 800, 800)]
+
+
+def test_a_split_that_several_trees_repeat_is_worked_out_once():
+    block = Block(0, True, np.uint8([[0, 1, 2, 3]]), np.zeros(4), np.zeros(0, np.uint64))
+    tree = Tree(np.int16([0, 0, 0]), np.uint8([1, 0, 2]), np.array([1.0, 2, 3, 4]))
+    with patch.object(np, "packbits", wraps=np.packbits) as packed:
+        assert list(block.after([tree] * 10).residuals) == [-10, -20, -30, -40]
+    assert packed.call_count == 3
