@@ -357,3 +357,12 @@ def test_a_split_that_several_trees_repeat_is_worked_out_once():
     with patch.object(np, "packbits", wraps=np.packbits) as packed:
         assert list(block.after([tree] * 10).residuals) == [-10, -20, -30, -40]
     assert packed.call_count == 3
+
+
+def test_the_rows_of_all_candidates_are_packed_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 500)
+    blocks = packed_blocks(spark, 0.8, 0.8, 0.8)
+    assert "MapInArrow" in blocks._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    found = list(unpack(blocks.toArrow().to_batches()))
+    assert [sum(len(block.residuals) for block in found if block.model == model) for model in range(3)] == [1000] * 3
+    assert all(np.ptp(block.bins[0] - block.residuals) == 0 for block in found)
