@@ -366,3 +366,15 @@ def test_the_rows_of_all_candidates_are_packed_before_they_are_shuffled(spark, m
     found = list(unpack(blocks.toArrow().to_batches()))
     assert [sum(len(block.residuals) for block in found if block.model == model) for model in range(3)] == [1000] * 3
     assert all(np.ptp(block.bins[0] - block.residuals) == 0 for block in found)
+
+
+def test_features_with_few_bins_share_a_sweep_and_keep_their_own_sums():
+    rng, sizes = np.random.default_rng(0), np.array([7, 255, 2, 1, 5])
+    bins, residuals = rng.integers(sizes[:, None], size=(5, 4000)).astype(np.uint8), rng.integers(-99, 99, 4000) / 8
+    nodes = rng.integers(3, size=4000).astype(np.uint8)
+    with patch.object(np, "add", wraps=np.add) as added:
+        (found,) = level_sums([(nodes, 2)], bins, residuals, sizes)
+    assert added.at.call_count == 2
+    for node in (0, 1):
+        for total, weights in zip(found[:, node], (nodes == node, residuals * (nodes == node)), strict=True):
+            assert np.array_equal(total, np.concatenate([np.bincount(own, weights, n) for own, n in zip(bins, sizes)]))

@@ -22,6 +22,9 @@ NO_SPLIT = 255
 # Trees are summed in one sweep as long as their nodes have at most this many combinations. Five levels have 4,590.
 _MOST_COMBINATIONS = 8192
 
+# Several small tables are joined into one while that stays in the processor's cache and has a few rows for each cell.
+_MOST_CELLS, _ROWS_PER_CELL = 65_535, 4
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -104,31 +107,57 @@ def level_sums(
 
     A tree's entry in ``places`` is each row's node and the number of nodes, which also marks the rows that it leaves
     out. Rows are summed once, by their combination of nodes, and each tree adds up the combinations of its own nodes.
+    Features with few bins likewise share a sweep.
     """
-    shape, combined = [], np.zeros(len(residuals), np.uint32)
-    for nodes, count in places:
-        if shape and math.prod(shape) * (count + 1) > _MOST_COMBINATIONS:
-            break
-        shape.append(count + 1)
-        combined *= count + 1
-        combined += nodes
-    is_met = np.bincount(combined) > 0
-    met, numbers = np.flatnonzero(is_met), (is_met.cumsum(dtype=np.int32) - 1).take(combined)
+    counts, cells = [count + 1 for _, count in places], np.empty(len(residuals), np.intp)
+    shape = counts[next(_runs(counts, _MOST_COMBINATIONS))]
+    cells[:] = _combined([nodes for nodes, _ in places[: len(shape)]], shape)
+    is_met = np.bincount(cells) > 0
+    met = np.flatnonzero(is_met)
+    numbers = (is_met.cumsum() - 1).astype(np.min_scalar_type(len(met))).take(cells)
     owns = [nodes == np.arange(count - 1)[:, None] for nodes, count in zip(np.unravel_index(met, shape), shape)]
-    owners, sums, cells = np.concatenate(owns, dtype=float), [], np.empty(len(residuals), np.intp)
+    owners, sums, by_size = np.concatenate(owns, dtype=float), [None] * len(bins), np.argsort(sizes).tolist()
     # As a complex number, a row adds to a count and to a sum of residuals at once.
     weights = np.ones(len(residuals), complex)
     weights.imag = residuals
-    for values, size in zip(bins, sizes.tolist(), strict=True):
-        totals = np.zeros(len(met) * size, complex)
-        np.add.at(totals, np.add(numbers * size, values, out=cells), weights)
-        sums.append(owners @ totals.view(float).reshape(len(met), -1))
+    for run in _runs(sizes[by_size].tolist(), _most_cells(len(residuals)) // len(met)):
+        features, extents = by_size[run], [len(met), *sizes[by_size[run]].tolist()]
+        cells[:], totals = _combined([numbers, *[bins[own] for own in features]], extents), np.zeros(extents, complex)
+        np.add.at(totals.reshape(-1), cells, weights)
+        for feature in features:
+            totals = totals.reshape(len(met), sizes[feature], -1)
+            by_bin = totals.sum(axis=2) if totals.shape[2] > 1 else totals[..., 0]
+            sums[feature] = owners @ by_bin.view(float)
+            if feature != features[-1]:
+                totals = totals.sum(axis=1)
     by_node = np.concatenate(sums, axis=1).reshape(len(owners), -1, 2).transpose(2, 0, 1)
     yield from np.split(by_node, np.cumsum([len(own) for own in owns[:-1]], dtype=int), axis=1)
     if remaining := places[len(shape) :]:
         yield from level_sums(remaining, bins, residuals, sizes)
 
 
+def _most_cells(rows: int) -> int:
+    return min(_MOST_CELLS, rows // _ROWS_PER_CELL)
+
+
+def _runs(sizes: Sequence[int], most: int) -> Iterator[slice]:
+    """Successive stretches of ``sizes`` whose product is at most ``most``, or that have one member."""
+    start = 0
+    for stop in range(1, len(sizes) + 1):
+        if stop == len(sizes) or math.prod(sizes[start : stop + 1]) > most:
+            yield slice(start, stop)
+            start = stop
+
+
+def _combined(positions: Sequence[np.ndarray], shape: Sequence[int]) -> np.ndarray:
+    """Each row's cell in a table of that ``shape``, from its position on each axis, in the narrowest type."""
+    cells = positions[0].astype(np.min_scalar_type(math.prod(shape)))
+    for position, size in zip(positions[1:], shape[1:], strict=True):
+        cells *= size
+        cells += position
+    return cells
+
+
 def best_splits(sums: np.ndarray, features: np.ndarray, sizes: np.ndarray, min_leaf_rows: int) -> np.ndarray:
     """From complete ``level_sums``, four rows: each node's best feature and cut, and its sides' mean residuals."""
     starts, through = np.cumsum(sizes) - sizes, sums.reshape(2, -1, sizes.sum()).cumsum(axis=2)
