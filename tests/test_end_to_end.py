@@ -6,6 +6,7 @@ import sys
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tests.datasets import HEADER, awkward_tables, sales, till_lines_of, write_t
 from tests.faults import FAILURE, broken, failing_commit
 from tillcast import cli
 from tillcast.models.tree_model import TreeModel
+from tillcast.operators import till_lines
 from tillcast.plans import end_to_end, saved_models
 from tillcast.plans.end_to_end_sql import FACT_OF_LANDED_INPUT, TRAINING_TABLE_SIZES
 from tillcast.plans.enrichment_sql import EXTENDED_DICTIONARY, FACT_BY_SAVED_DICTIONARY, NUMBERED_ITEMS, SALES_FACT
@@ -173,3 +175,11 @@ trees.strategic_gbt_per_shop(spark, data, max_rounds=2).collect()
 def test_the_readme_describes_every_job():
     readme = (Path(tillcast.__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in cli.find_jobs() if f"| `{name}` |" not in readme] == []
+
+
+def test_a_new_season_has_its_times_parsed_once_and_not_again_after_a_stop(spark, awkward_dir, out):
+    with patch.object(till_lines, "parse_day_first", wraps=till_lines.parse_day_first) as parse:
+        for _ in range(2):
+            with broken(end_to_end, "daily_training_table"), pytest.raises(RuntimeError, match=FAILURE):
+                end_to_end.new_season_retrain(spark, awkward_dir, out.path)
+            assert parse.call_count == 1
