@@ -378,3 +378,13 @@ def test_features_with_few_bins_share_a_sweep_and_keep_their_own_sums():
     for node in (0, 1):
         for total, weights in zip(found[:, node], (nodes == node, residuals * (nodes == node)), strict=True):
             assert np.array_equal(total, np.concatenate([np.bincount(own, weights, n) for own, n in zip(bins, sizes)]))
+
+
+def test_finished_trees_are_applied_three_to_a_lookup():
+    rng, rows = np.random.default_rng(0), 140_000
+    block = Block(0, True, rng.integers(9, size=(3, rows), dtype=np.uint8), rng.random(rows), np.zeros(0, np.uint64))
+    grown = [Tree(rng.integers(3, size=31), rng.integers(9, size=31), rng.integers(99, size=32) / 8) for _ in range(7)]
+    expected = block.residuals - sum(tree.values[tree.leaves_of(block.bins)] for tree in grown)
+    with patch.object(np, "take", wraps=np.take) as lookup:
+        assert np.array_equal(block.after(grown).residuals, expected)
+    assert lookup.call_count == 3
