@@ -11,6 +11,7 @@ from statistics import fmean
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -388,3 +389,20 @@ def test_finished_trees_are_applied_three_to_a_lookup():
     with patch.object(np, "take", wraps=np.take) as lookup:
         assert np.array_equal(block.after(grown).residuals, expected)
     assert lookup.call_count == 3
+
+
+def test_a_pass_receives_large_blocks_one_by_one_and_leaves_the_session_as_it_was(spark, monkeypatch):
+    def batch_sizes() -> list[int]:
+        long_rows = spark.range(4, numPartitions=1).select(F.repeat(F.col("id").cast("string"), 3_000_000))
+        sizes = long_rows.mapInArrow(lambda parts: (pa.record_batch({"n": [len(part)]}) for part in parts), "n bigint")
+        return [row.n for row in sizes.collect()]
+
+    def watched(*arguments):
+        during.append(batch_sizes())
+        return sums.sum_by_key(*arguments)
+
+    before, during = batch_sizes(), []
+    monkeypatch.setattr(boosting, "sum_by_key", watched)
+    rows = spark.range(99).withColumn("split", F.lit("train"))
+    fit_variants(rows, [(["id"], Boosting("rmse", leaves=2, max_rounds=1))], "id", ["id"])
+    assert during == [[1, 1, 1, 1]] * 2 and batch_sizes() == before
