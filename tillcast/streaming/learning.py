@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.kernels.cells import Adam
-from tillcast.models.network import Network, scored_mse
-from tillcast.models.network_training import ADAM_STATE, INTRADAY_SCHEDULE, Schedule, load_state, run_epoch, sharded
+from tillcast.models.network import Network
+from tillcast.models.network_training import (
+    ADAM_STATE,
+    INTRADAY_SCHEDULE,
+    Schedule,
+    load_state,
+    run_epoch,
+    shard_errors,
+    sharded,
+)
 from tillcast.operators.counts import sales_by_bin, sum_counts
 from tillcast.operators.rows import top_per_key
 from tillcast.operators.sequences import INTRADAY_INPUTS, INTRADAY_OUTPUTS, INTRADAY_SAMPLE, samples_from_bins
@@ -51,24 +59,23 @@ def training_stream(network: Network, schedule: Schedule = INTRADAY_SCHEDULE) ->
         samples = store.stage("samples", _untrained_samples(store, recounted))
         new, revised = samples.agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).first()
 
-        before = load_state(store.read(OPTIMISER)) if store.loads else Adam.start(network.weights)
-        with sharded(samples, new + revised, schedule) as shards:
-            after = run_epoch(shards, network.architecture, before, schedule, version)
-        previous, trained = replace(network, weights=before.weights), replace(network, weights=after.weights)
+        def learn() -> tuple[Adam, list[float | None]]:
+            before = load_state(store.read(OPTIMISER)) if store.loads else Adam.start(network.weights)
+            with sharded(samples, new + revised, schedule) as shards:
+                reached = run_epoch(shards, network.architecture, before, schedule, version)
+                return reached, shard_errors(shards, network.architecture, before.weights, reached.weights)
 
         def write(table: Table, rows: list[dict]) -> None:
             store.write(table, small_table(spark, [{"version": version, **row} for row in rows], table.schema))
 
-        mse_before, mse_after, *_ = concurrently(
+        (after, (mse_before, mse_after)), _ = concurrently(spark, learn, lambda: store.write(TRAINED_SAMPLES, samples))
+        sizes = {"samples": new, "revised_samples": revised}
+        concurrently(
             spark,
-            lambda: scored_mse(previous.score(samples)),
-            lambda: scored_mse(trained.score(samples)),
-            lambda: store.write(TRAINED_SAMPLES, samples),
             lambda: write(OPTIMISER, [{"model_name": network.name, **vars(after)}]),
-            lambda: write(VERSION_WEIGHTS, trained.tensor_rows()),
+            lambda: write(VERSION_WEIGHTS, replace(network, weights=after.weights).tensor_rows()),
+            lambda: write(VERSIONS, [{**sizes, "mse_before": mse_before, "mse_after": mse_after}]),
         )
-        sizes = {"samples": new, "revised_samples": revised}
-        write(VERSIONS, [{**sizes, "mse_before": mse_before, "mse_after": mse_after}])
         store.commit()
 
     tables = [BINS, TRAINED_SAMPLES, OPTIMISER, VERSION_WEIGHTS, VERSIONS]
